@@ -17,11 +17,13 @@ _SUBQUERIES = Path(__file__).parent / "plans" / "subqueries"
 def expected_sql(job: Callable) -> str | None:
     """The statement for a job, or None if SQL cannot state its result."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    return _with_subqueries(path) if path.exists() else None
+    return with_subqueries(path.read_text(encoding="utf-8")) if path.exists() else None
 
 
-def _with_subqueries(path: Path) -> str:
+def with_subqueries(sql: str) -> str:
+    """Write out every ``${name}`` in a statement."""
+
     def subquery(match: re.Match[str]) -> str:
-        return f"({_with_subqueries(_SUBQUERIES / f'{match[1]}.sql')})"
+        return "(" + with_subqueries((_SUBQUERIES / f"{match[1]}.sql").read_text(encoding="utf-8")) + ")"
 
-    return re.sub(r"\$\{(\w+)\}", subquery, path.read_text(encoding="utf-8"))
+    return re.sub(r"\$\{(\w+)\}", subquery, sql)

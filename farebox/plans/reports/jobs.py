@@ -29,6 +29,11 @@ def riders_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.per_capita(read_for_parsing(spark, data_dir, MASTER_TABLE))
 
 
+def approx_ridership_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the median and upper quantiles of monthly service ridership for each mode and year."""
+    return totals.quantiles(read_for_parsing(spark, data_dir, MASTER_TABLE))
+
+
 def seasonal_index_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each mode's ridership varies over the calendar year."""
     return totals.seasonal_index(read_for_parsing(spark, data_dir, MASTER_TABLE))

@@ -61,6 +61,15 @@ def per_capita(master: DataFrame) -> DataFrame:
     )
 
 
+def quantiles(master: DataFrame) -> DataFrame:
+    """Estimates of the median, 90th and 99th percentile of the month cells of each mode and year."""
+    cells = MonthlyRiders(master).cells(["mode_code"])
+    estimates = cells.groupBy("mode_code", "year").agg(
+        F.count("*").alias("cells"), F.percentile_approx("riders", [0.5, 0.9, 0.99], 1000).alias("at")
+    )
+    return estimates.selectExpr("mode_code", "year", "cells", "at[0] AS p50", "at[1] AS p90", "at[2] AS p99")
+
+
 def seasonal_index(master: DataFrame) -> DataFrame:
     """Each calendar month's riders against a mode's average month, from rows that report a whole year."""
     row_years = MonthlyRiders(master.where("mode_code IS NOT NULL")).row_years(["mode_code"])

@@ -19,7 +19,7 @@ from farebox.plans.warehouse.master import MASTER_TABLE, MONTH_COLUMN, REQUIRED_
 from farebox.sinks.database import Database, StoredTable
 from farebox.sinks.scratch import cached
 from farebox.sources.csv_files import list_files
-from farebox.sources.csv_text import csv_records
+from farebox.sources.csv_text import csv_records, with_distinct_header
 
 log = logging.getLogger(__name__)
 
@@ -72,7 +72,7 @@ def with_inferred_numbers(sheets: DataFrame) -> DataFrame:
 
 def master_rows(sheets: DataFrame, infer_numbers: bool = True) -> DataFrame:
     """The records of the accepted sheets as text, with a column for every header that any of them keeps."""
-    accepted = sheets.where("accepted")
+    accepted = with_distinct_header(sheets.where("accepted"))
     headers, overflow = discover_fields(accepted, kept_headers(), preferred=MONTH_HEADER)
     cells = with_inferred_numbers(accepted) if infer_numbers else accepted
     return csv_records(cells, FILE_COLUMNS, Layout(master_names(headers), overflow))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.periods import YearMonth, month_index
+from farebox.operators.columns import array_of
 from farebox.operators.reshape import parse_columns
 from farebox.plans.warehouse.master import RIDERS, month_columns
 
@@ -55,6 +56,13 @@ class MonthlyRiders:
         """How many month cells of one of ``rows`` hold riders."""
         return F.expr(_count_sql(self._names))
 
+    def cells(self, keep: Sequence[str]) -> DataFrame:
+        """One row per month cell that holds ``riders``, with its ``year``."""
+        years = [year for year, names in self._by_year.items() for _ in names]
+        cells = self.rows.select(*keep, F.posexplode(array_of(self._names).cast("array<bigint>")).alias("slot", "riders"))
+        year = F.get(F.lit(years), "slot").cast("int").alias("year")
+        return cells.where("riders IS NOT NULL").select(*keep, year, "riders")
+
     def series(self, keys: Sequence[str]) -> DataFrame:
         """One row per key with ``totals``, an array parallel to ``months`` that is null where missing."""
         totals = ", ".join(f"sum({self._cell_sql(month)})" for month in self.months)

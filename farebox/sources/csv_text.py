@@ -111,6 +111,18 @@ def parse_csv(files: DataFrame) -> DataFrame:
     return evaluate_once(parse_headers(files), records=records).drop("csv_text")
 
 
+def with_distinct_header(parsed: DataFrame) -> DataFrame:
+    """Tell apart names that are still equal after tidying, as the last two of ``a,a,a.1`` are."""
+
+    def distinct(name: Column, position: Column) -> Column:
+        # Tidied names are trimmed, so none of them ends in a space.
+        is_first = F.array_position("_header", name) > position
+        return F.when(is_first, name).otherwise(F.format_string("%s at %d ", name, position))
+
+    renamed = parsed.withColumnRenamed("header", "_header")
+    return evaluate_once(renamed, header=F.transform("_header", distinct)).drop("_header")
+
+
 def column_cells(position: Column) -> Column:
     """All cells of one column of a parsed file, from top to bottom."""
     return F.transform("records", lambda record: F.get(record, position))
@@ -145,11 +157,8 @@ def csv_records(parsed: DataFrame, keep: Sequence[str], layout: Layout) -> DataF
 
 
 def _unplaced_cells(record: Column) -> Column:
-    """The record's non-null cells that have no column, keyed ``position:name``, as names may repeat."""
-    entries = F.transform(
-        "header",
-        lambda name, at: F.struct(F.format_string("%d:%s", at, name), F.get(record, at).alias("cell")),
-    )
+    """The record's non-null cells that have no column, as a map by header name."""
+    entries = F.transform("header", lambda name, at: F.struct(name, F.get(record, at).alias("cell")))
     unplaced = F.filter(entries, lambda entry, at: entry.cell.isNotNull() & ~F.array_contains("_positions", at))
     return F.map_from_entries(unplaced).alias(OVERFLOW_COLUMN)
 
