@@ -19,12 +19,13 @@ from farebox.plans.models import jobs as models
 from farebox.plans.quality import jobs as quality
 from farebox.plans.reports import jobs as reports
 from farebox.plans.sheets import jobs as sheets
-from farebox.plans.sheets.loading import load_master
+from farebox.plans.sheets.loading import as_master, load_master
 from farebox.plans.warehouse import jobs as warehouse
 from farebox.plans.warehouse.build import BuildRefusedError, WarehouseBuild
 from farebox.plans.warehouse.master import MASTER_TABLE
 from farebox.session import build_session
 from farebox.sinks.database import Database, TableNotFoundError
+from farebox.sources.csv_files import read_csv
 from farebox.sources.paged_feed import HttpPages, Paging
 from farebox.streaming import jobs as streaming
 
@@ -79,6 +80,8 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("load-master", _load_master)
     load.add_argument("path", help="a CSV sheet, or a folder or glob of sheets")
+    load.add_argument("--one-layout", action="store_true", help="all files share one header and may be of any size")
+    load.add_argument("--multi-line", action="store_true", help="with --one-layout: cells may hold line breaks")
 
     build = command("build", _build)
     build.add_argument("--strict", action="store_true", help="publish only if no rule is violated")
@@ -101,7 +104,11 @@ def _refresh_feed(arguments: argparse.Namespace, target: Database) -> None:
 
 def _load_master(arguments: argparse.Namespace, target: Database) -> None:
     """Replace the master table with curated CSV sheets."""
-    load_master(target.spark, arguments.path, target)
+    if arguments.one_layout:
+        master = as_master(read_csv(target.spark, arguments.path, arguments.multi_line))
+        log.info("Loaded %d rows", target.replace_table(MASTER_TABLE, master).row_count)
+    else:
+        load_master(target.spark, arguments.path, target).rejected.rows.show(truncate=False)
 
 
 def _build(arguments: argparse.Namespace, target: Database) -> None:

@@ -113,8 +113,9 @@ class NumberFormat:
             whole = (cell == F.rint(cell)) & (F.abs(cell) < _EXACT_DOUBLES)
             return F.when(whole, cell.try_cast(self.target)).otherwise(number)
         if self.is_integer and cell_type == "string":
+            starts_with_digit = (cell >= "0") & (cell < ":")
             digits = F.replace(cell, F.lit(",")).try_cast(self.target)
-            return F.when(matches_regex(cell, "[0-9][0-9,]*+"), digits).otherwise(number)
+            return F.coalesce(F.when(starts_with_digit & ~cell.contains("."), digits), number)
         return number
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.operators.columns import update_where
-from farebox.operators.partitioning import estimated_bytes
+from farebox.operators.partitioning import fits_broadcast
 from farebox.operators.survivors import first_per_key
 
 ROWS_PER_SALT = 1_000_000
@@ -28,8 +28,7 @@ def lookup_join(
     into salts of about ``rows_per_salt`` rows, and only their lookup rows are replicated.
     """
     keys = list(keys)
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if estimated_bytes(lookup) <= threshold:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
     # Struct equality holds for null fields too, so a mass of null keys is salted like any other.

@@ -88,7 +88,7 @@ def running_totals(
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Add the struct ``previous``: ``values`` of the key's row before in ascending order, or null.
 
-    The result keeps the column ``BLOCK``, for further steps along the same order.
+    The result is partitioned by the column ``BLOCK``, for further steps along the same order.
     """
     total_order = [*keys, *order]
     rows = with_range_blocks(df, total_order)
@@ -100,7 +100,9 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     )
     before = F.coalesce(F.lag(entry).over(Window.partitionBy(BLOCK).orderBy(*total_order)), "_carried")
     previous = F.when(F.col("_before.key") == F.struct(*keys), F.col("_before.values"))
-    joined = rows.join(F.broadcast(carried), BLOCK).withColumn("_before", before)
+    # Hashing would put several blocks into some partitions and none into others.
+    placed = rows.repartitionById(max(rows.rdd.getNumPartitions(), 1), BLOCK)
+    joined = placed.join(F.broadcast(carried), BLOCK).withColumn("_before", before)
     return joined.withColumn("previous", previous).drop("_carried", "_before")
 
 

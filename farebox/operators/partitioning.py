@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _ROW_GROUP_BYTES = 128 << 20
@@ -16,18 +16,35 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether a frame is under the session's broadcast threshold."""
+    settings = df.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Prefer broadcasting this side of a join, so that the other keeps its partitions, if it is small."""
+    return F.broadcast(df) if fits_broadcast(df) else df
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small scan out over all cores ahead of work that is heavy per row.
+    """Deal a small scan or stream batch out over all cores ahead of work that is heavy per row.
 
     A Parquet file splits no finer than its row groups, so a few small files would keep most cores
     idle. Inputs that are large or have many files are returned as they are, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(scan)
-    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    if size >= cores * _ROW_GROUP_BYTES or len(scan.inputFiles()) >= tasks:
+    if size >= cores * _ROW_GROUP_BYTES:
         return scan
-    return scan.repartition(tasks)
+    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    pieces = len(scan.inputFiles()) or scan.rdd.getNumPartitions()
+    return scan.repartition(tasks) if pieces < tasks else scan
+
+
+def full_parallelism(spark: SparkSession) -> int:
+    """A partition count for work whose cost is not in its bytes, which adaptive execution would merge."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def partition_by_range(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:

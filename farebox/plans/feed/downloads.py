@@ -17,6 +17,7 @@ from farebox.functions.numbers import safe_ratio
 from farebox.operators.joins import lookup_join
 from farebox.operators.layout import discover_layout, records_to_table
 from farebox.operators.ordering import running_totals
+from farebox.operators.partitioning import broadcast_if_small
 from farebox.sinks.scratch import checkpoint
 from farebox.sources.json_pages import parse_responses
 
@@ -120,7 +121,7 @@ class Downloads:
     def with_records(self, pages: DataFrame) -> DataFrame:
         """Add the array ``records`` to rows that have a ``page_id``."""
         texts = self.responses.select("page_id", "http_status", "response_text")
-        return parse_responses(texts.join(pages, "page_id")).drop("http_status", "response_text")
+        return parse_responses(texts.join(broadcast_if_small(pages), "page_id")).drop("http_status", "response_text")
 
     def records(self, complete: bool) -> DataFrame:
         """One row per record of ``pages``, with its ``record_no`` in the download and its ``fields``."""

@@ -15,6 +15,7 @@ from farebox.operators.layout import discover_layout
 from farebox.plans.feed.downloads import RECORD_FIELDS, Downloads
 from farebox.plans.feed.snapshots import MAX_AGE, SnapshotFolder, freshest_snapshots
 from farebox.sinks.database import Database, StoredTable
+from farebox.sources.csv_parts import cut_large_files
 from farebox.sources.csv_text import csv_records, parse_csv, parse_headers, with_distinct_header
 from farebox.sources.paged_feed import PageSource
 
@@ -29,7 +30,7 @@ def snapshot_records(parts: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The records of snapshot files as text, with a column for every named header that any of them has."""
     named = F.filter("header", lambda name: ~name.startswith(UNNAMED_PREFIX))
     layout = discover_layout(with_distinct_header(parse_headers(parts)), named, RECORD_FIELDS, keep)
-    return csv_records(with_distinct_header(parse_csv(parts)), keep, layout)
+    return csv_records(with_distinct_header(parse_csv(cut_large_files(parts))), keep, layout)
 
 
 def typed_records(records: DataFrame) -> DataFrame:

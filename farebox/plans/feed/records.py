@@ -53,15 +53,24 @@ def wide_sheet(totals: DataFrame, columns: Mapping[YearMonth, str]) -> DataFrame
 def name_history(records: DataFrame) -> DataFrame:
     """One row per agency and stretch of time in which its records carry the same normalized name."""
     named = records.where("ntd_id IS NOT NULL AND agency IS NOT NULL")
-    versions = named.select(F.col("ntd_id").alias("agency_id"), "agency", *VERSION_ORDER).distinct()
-    versions = versions.withColumn("agency", normalize_text("agency"))
+    versions = named.select(F.col("ntd_id").alias("agency_id"), normalize_text("agency").alias("agency"), *VERSION_ORDER)
+    steps = with_previous(versions, ["agency_id"], VERSION_ORDER, ["record_id", "agency"])
+    steps = steps.where("record_id IS DISTINCT FROM previous.record_id")
 
-    rows = with_previous(versions, ["agency_id"], VERSION_ORDER, ["agency"])
+    # Each block reduces its records to fragments of runs. Only these are numbered across blocks.
     renamed = F.expr("int(agency IS DISTINCT FROM previous.agency)")
-    numbered = running_totals(rows, ["agency_id"], VERSION_ORDER, F.col(BLOCK), version_no=renamed)
+    in_block = Window.partitionBy(BLOCK).orderBy("agency_id", *VERSION_ORDER)
+    fragments = (
+        steps.withColumn("fragment", F.sum(renamed).over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(BLOCK, "fragment", "agency_id", "agency")
+        .agg(F.max(renamed).alias("starts_run"), F.min("updated_at").alias("since"), F.count("*").alias("size"))
+    )
+    numbered = running_totals(
+        checkpoint(fragments), ["agency_id"], ["fragment"], F.col(BLOCK), version_no=F.col("starts_run")
+    )
     runs = checkpoint(
         numbered.groupBy("agency_id", F.col("version_no").cast("int").alias("version_no"), "agency").agg(
-            F.min("updated_at").alias("valid_from"), F.count("*").alias("records")
+            F.min("since").alias("valid_from"), F.sum("size").alias("records")
         )
     )
     successors = runs.selectExpr("agency_id", "version_no - 1 AS version_no", "valid_from AS valid_to")

@@ -16,11 +16,13 @@ from farebox.functions.periods import local_time_stamp, utc_literal
 from farebox.operators.columns import empty_frame
 from farebox.operators.joins import lookup_join
 from farebox.operators.layout import Layout
+from farebox.operators.partitioning import broadcast_if_small, full_parallelism
 from farebox.operators.survivors import top_per_key
 from farebox.plans.feed.downloads import DOWNLOAD_KEY, RECORD_FIELDS, Downloads
 from farebox.sinks import filesystem
-from farebox.sinks.scratch import checkpoint, unique_suffix
+from farebox.sinks.scratch import checkpoint, materialize, unique_suffix
 from farebox.sources.csv_files import list_files
+from farebox.sources.csv_parts import LARGE_FILE_BYTES, cut_large_files
 from farebox.sources.csv_text import csv_records, parse_csv, to_csv_line
 from farebox.sources.tables import SCHEMAS
 
@@ -29,8 +31,6 @@ SNAPSHOT_PREFIX = "monthly_ridership_"
 SNAPSHOT_ZONE = "America/Chicago"
 MAX_AGE = timedelta(days=60)
 
-BYTES_PER_PART = 16 << 20
-
 
 def archived_files(snapshot_files: DataFrame) -> DataFrame:
     """The table ``snapshot_files`` as a file listing. Each of its rows is a whole file."""
@@ -73,18 +73,20 @@ def _newest_parts(files: DataFrame, count: int) -> DataFrame:
 def freshest_snapshots(files: DataFrame, now: datetime, max_age: timedelta = MAX_AGE) -> DataFrame:
     """The parts of each feed's newest fresh snapshot. They are chosen before any content is read."""
     fresh = files.where(_is_fresh(now, max_age))
-    return fresh.join(checkpoint(_newest_parts(fresh, 1).select("part_id")), "part_id", "left_semi")
+    chosen = materialize(_newest_parts(fresh, 1).select("part_id"))
+    return fresh.join(broadcast_if_small(chosen), "part_id", "left_semi")
 
 
 def snapshot_changes(files: DataFrame) -> DataFrame:
     """The reports that were added, removed or changed between each feed's two newest snapshots."""
     snapshots = files.where(_is_snapshot())
-    newest = _newest_parts(snapshots, 2)
-    comparable = lookup_join(newest, newest.where("recency = 2").select("feed_id").distinct(), ["feed_id"])
-    parts = snapshots.join(comparable.select("part_id", "recency"), "part_id")
+    newest = materialize(_newest_parts(snapshots, 2))
+    with_two = newest.where("recency = 2").select("feed_id").distinct()
+    comparable = lookup_join(newest, with_two, ["feed_id"], "left_semi").select("part_id", "recency")
+    parts = snapshots.join(broadcast_if_small(comparable), "part_id")
 
     compared = [name for name in RECORD_FIELDS if name != "footnote"]
-    records = csv_records(parse_csv(parts), ["feed_id", "recency"], Layout.of(compared))
+    records = csv_records(parse_csv(cut_large_files(parts)), ["feed_id", "recency"], Layout.of(compared))
     contents = (
         records.where("report_id IS NOT NULL")
         .groupBy("feed_id", *compared)
@@ -123,7 +125,7 @@ class SnapshotFolder:
     spark: SparkSession
     root: str
     archive: DataFrame | None = None
-    bytes_per_part: int = BYTES_PER_PART
+    bytes_per_part: int = LARGE_FILE_BYTES
 
     def files(self) -> DataFrame:
         """The listing of all whole files."""
@@ -171,7 +173,8 @@ class SnapshotFolder:
             F.struct("records_before", F.array_join(F.transform("records", line), "\n").alias("text")).alias("page"),
         )
         # A group is one part, so it holds about ``bytes_per_part`` however large the download is.
-        parts = rendered.groupBy("feed_id", "snapshot", "copy", "part_no", "first_line").agg(
+        part = ["feed_id", "snapshot", "copy", "part_no", "first_line"]
+        parts = rendered.repartition(full_parallelism(self.spark), *part).groupBy(*part).agg(
             F.concat_ws("\n", "first_line", F.sort_array(F.collect_list("page")).text, F.lit("")).alias("value")
         )
         writer = parts.drop("part_no", "first_line").write.partitionBy("feed_id", "snapshot", "copy")

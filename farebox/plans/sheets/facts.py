@@ -11,7 +11,6 @@ from farebox.functions.text import matches_regex
 from farebox.operators.columns import evaluate_once
 from farebox.operators.joins import lookup_join
 from farebox.operators.layout import Layout
-from farebox.plans.sheets.loading import with_inferred_numbers
 from farebox.plans.warehouse.master import RIDERS
 from farebox.sources.csv_text import csv_records
 
@@ -29,9 +28,12 @@ def month_headers() -> Column:
 
 
 def record_months(sheets: DataFrame) -> DataFrame:
-    """One row per accepted record: ``file_id``, ``raw_id``, ``agency_id`` and its sheet's month ``cells``."""
+    """One row per accepted record: ``file_id``, ``raw_id``, ``agency_id`` and its sheet's month ``cells``.
+
+    The sheets must have been judged with ``infer_numbers``.
+    """
     accepted = evaluate_once(
-        with_inferred_numbers(sheets.where("accepted")),
+        sheets.where("accepted"),
         months=month_headers(),
         id_position=F.array_position("header", _ID_HEADER).cast("int") - 1,
     )

@@ -1,36 +1,85 @@
-"""What a parsed sheet holds and whether it can be loaded. Every sheet is judged on its own."""
+"""What a sheet holds and whether it can be loaded. Every sheet is judged on its own."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.functions.numbers import drop_trailing_zeros, is_plain_number
 from farebox.operators.columns import UNNAMED_PREFIX, evaluate_once
+from farebox.operators.joins import lookup_join
 from farebox.plans.warehouse.master import REQUIRED_HEADERS
-from farebox.sources.csv_text import csv_columns, inferred_type, parse_csv
+from farebox.sinks.scratch import materialize
+from farebox.sources.csv_parts import IS_PART, combine_parts, cut_large_files
+from farebox.sources.csv_text import common_type, csv_columns, inferred_type, parse_csv
 
+FILE_COLUMNS = ("file_id", "file_name")
 
-def judge_sheets(files: DataFrame) -> DataFrame:
-    """Parse the files and add ``missing`` headers, ``overlong_records`` and whether each is ``accepted``."""
-    judged = evaluate_once(
-        parse_csv(files),
+
+def judge_sheets(files: DataFrame, infer_numbers: bool = False) -> DataFrame:
+    """Parse the files and add ``missing`` headers, ``overlong_records`` and whether each is ``accepted``.
+
+    A large file gives several rows. With ``infer_numbers``, the cells of a file's all-numeric columns
+    are spelled as the numbers they are: ``40.0`` becomes ``40``. That matters because counts are later
+    read by their digits alone. In a column that also holds ``1,200`` the cells are text and stay so.
+    """
+    sheets = evaluate_once(
+        parse_csv(cut_large_files(files.select(*FILE_COLUMNS, "csv_text"))),
         missing=F.array_except(F.lit(sorted(REQUIRED_HEADERS)), "header"),
         overlong_records=F.size(F.filter("records", lambda record: F.size(record) > F.size("header"))),
-    )
-    return judged.withColumn("accepted", F.expr("size(missing) = 0 AND overlong_records = 0"))
+    ).withColumn("accepted", F.expr("size(missing) = 0 AND overlong_records = 0"))
+    if IS_PART in sheets.columns:
+        sheets = _judge_parts_together(evaluate_once(sheets, numeric=_numeric_columns(F.col(IS_PART))))
+    elif infer_numbers:
+        sheets = evaluate_once(sheets, numeric=_numeric_columns(F.lit(False)))
+    return (_respell_numbers(sheets) if infer_numbers else sheets).drop("numeric")
+
+
+def _numeric_columns(check_all: Column) -> Column:
+    """Per column, whether it is all numbers. Unless ``check_all``, those without a dot are passed over."""
+
+    def is_numeric(_: Column, position: Column) -> Column:
+        def cell(record: Column) -> Column:
+            return F.coalesce(F.get(record, position), F.lit("0"))
+
+        has_dot = F.exists("records", lambda record: cell(record).contains("."))
+        return (check_all | has_dot) & F.forall("records", lambda record: is_plain_number(cell(record)))
+
+    return F.transform("header", is_numeric)
+
+
+def _judge_parts_together(sheets: DataFrame) -> DataFrame:
+    """A file that was cut is accepted, and a column of it numeric, only if that holds in every part."""
+    findings = F.collect_set("numeric")
+    in_all_parts = F.aggregate(findings, findings[0], lambda a, b: F.zip_with(a, b, lambda x, y: x & y))
+    files = sheets.where(IS_PART).groupBy("file_id")
+    wholes = materialize(files.agg(F.bool_and("accepted").alias("_accepted"), in_all_parts.alias("_numeric")))
+    overruled = {name: F.coalesce(f"_{name}", name) for name in ("accepted", "numeric")}
+    return lookup_join(sheets, wholes, ["file_id"], "left").withColumns(overruled).drop("_accepted", "_numeric")
+
+
+def _respell_numbers(sheets: DataFrame) -> DataFrame:
+    def respelled(cell: Column, position: Column) -> Column:
+        return F.when(F.get("numeric", position), drop_trailing_zeros(cell)).otherwise(cell)
+
+    records = F.transform("_records", lambda record: F.transform(record, respelled))
+    return evaluate_once(sheets.withColumnRenamed("records", "_records"), records=records).drop("_records")
 
 
 def verdicts(sheets: DataFrame) -> DataFrame:
     """One row per judged sheet that says whether it is accepted and, if not, why."""
-    return sheets.select(
-        "file_id",
-        "file_name",
+    rows = sheets.select(
+        *FILE_COLUMNS,
         F.array_join("missing", ", ").alias("missing_columns"),
         F.size("missing").alias("missing_count"),
         F.size("records").cast("bigint").alias("records"),
         F.col("overlong_records").cast("bigint"),
         "accepted",
     )
+    keys = [*FILE_COLUMNS, "missing_columns", "missing_count"]
+    return combine_parts(
+        rows, keys, IS_PART in sheets.columns, records=F.sum, overlong_records=F.sum, accepted=F.bool_and
+    )
 
 
 def kept_headers() -> Column:
@@ -45,18 +94,21 @@ def kept_headers() -> Column:
 
 def header_changes(files: DataFrame) -> DataFrame:
     """For every column of every file: its name as written and as tidied, and whether it is dropped."""
-    columns = csv_columns(parse_csv(files), ["file_id"])
-    counted = columns.withColumn("filled_cells", F.size(F.array_compact("cells")).cast("bigint"))
+    parts = cut_large_files(files)
+    filled_cells = F.size(F.array_compact("cells")).cast("bigint")
+    columns = csv_columns(parse_csv(parts), ["file_id"]).withColumn("filled_cells", filled_cells)
+    keys = ["file_id", "position", "raw_name", "column_name"]
     dropped = F.col("column_name").startswith(UNNAMED_PREFIX) & (F.col("filled_cells") == 0)
-    return counted.drop("cells").withColumn("dropped", dropped)
+    return combine_parts(columns, keys, IS_PART in parts.columns, filled_cells=F.sum).withColumn("dropped", dropped)
 
 
 def column_types(files: DataFrame) -> DataFrame:
     """For every column of every file that has records: its nulls, and the type that all its cells fit."""
-    return csv_columns(parse_csv(files).where("size(records) > 0"), ["file_id"]).select(
-        "file_id",
-        "position",
-        "column_name",
-        F.size(F.filter("cells", F.isnull)).cast("bigint").alias("null_cells"),
-        inferred_type(F.col("cells")).alias("inferred_type"),
-    )
+    parts = cut_large_files(files)
+    findings = {
+        "null_cells": F.size(F.filter("cells", F.isnull)).cast("bigint"),
+        "inferred_type": inferred_type(F.col("cells")),
+    }
+    columns = csv_columns(parse_csv(parts).where("size(records) > 0"), ["file_id"]).withColumns(findings)
+    keys = ["file_id", "position", "column_name"]
+    return combine_parts(columns, keys, IS_PART in parts.columns, null_cells=F.sum, inferred_type=common_type)

@@ -9,7 +9,7 @@ from farebox.operators.columns import array_of
 from farebox.operators.layout import OVERFLOW_COLUMN
 from farebox.operators.partitioning import partition_by_range
 from farebox.plans.sheets import facts, inspection
-from farebox.plans.sheets.loading import FILE_COLUMNS, load_master, rejections
+from farebox.plans.sheets.loading import load_master, rejections
 from farebox.plans.warehouse import dimensions
 from farebox.plans.warehouse.facts import LOOKUP_KEY, METRIC_RATIOS, costs_and_trips, publish_metrics_view
 from farebox.plans.warehouse.master import REQUIRED_HEADERS, agency_key
@@ -24,7 +24,7 @@ def load_curated_master(spark: SparkSession, data_dir: str, target: Database | N
     files = read_for_parsing(spark, data_dir, "master_files")
     master = load_master(spark, files, target, infer_numbers=False).master.rows
     required = REQUIRED_HEADERS.values()
-    others = array_of(name for name in master.columns if name not in (*FILE_COLUMNS, *required, OVERFLOW_COLUMN))
+    others = array_of(master.drop(*inspection.FILE_COLUMNS, *required, OVERFLOW_COLUMN).columns)
     if OVERFLOW_COLUMN in master.columns:
         others = F.concat(others, F.map_values(OVERFLOW_COLUMN))
     return master.select("file_id", *required, F.size(F.array_compact(others)).alias("extra_cells"))
@@ -46,7 +46,8 @@ def sheets_to_cost_metrics(spark: SparkSession, data_dir: str, target: Database
 def sheets_to_monthly_ridership(spark: SparkSession, data_dir: str, target: Database | None = None) -> DataFrame:
     """Replace the monthly fact from sheets whose month columns differ, and report what could not be used."""
     target = target or Database.scratch(spark, "curated")
-    with cached(inspection.judge_sheets(read_for_parsing(spark, data_dir, "master_files"))) as sheets:
+    files = read_for_parsing(spark, data_dir, "master_files")
+    with cached(inspection.judge_sheets(files, infer_numbers=True)) as sheets:
         records = facts.record_months(sheets)
         fact = facts.monthly_fact(partition_by_range(records, ["agency_id"]))
         stored = target.replace_tables(

@@ -7,14 +7,12 @@ import re
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from farebox.functions.numbers import drop_trailing_zeros, is_plain_number
 from farebox.functions.periods import MONTH_HEADER
-from farebox.operators.columns import evaluate_once
+from farebox.operators.columns import drop_empty_unnamed, require_columns, trim_headers
 from farebox.operators.layout import Layout, discover_fields, storage_names
-from farebox.plans.sheets.inspection import judge_sheets, kept_headers, verdicts
+from farebox.plans.sheets.inspection import FILE_COLUMNS, judge_sheets, kept_headers, verdicts
 from farebox.plans.warehouse.master import MASTER_TABLE, MONTH_COLUMN, REQUIRED_HEADERS
 from farebox.sinks.database import Database, StoredTable
 from farebox.sinks.scratch import cached
@@ -23,7 +21,6 @@ from farebox.sources.csv_text import csv_records, with_distinct_header
 
 log = logging.getLogger(__name__)
 
-FILE_COLUMNS = ("file_id", "file_name")
 REJECTED_TABLE = "rejected_sheets"
 
 
@@ -46,36 +43,18 @@ def master_names(headers: Collection[str]) -> dict[str, str]:
     return {**known, **others}
 
 
-def with_inferred_numbers(sheets: DataFrame) -> DataFrame:
-    """Spell the cells of a sheet's all-numeric columns as the numbers they are: ``40.0`` becomes ``40``.
-
-    This matters because counts are later read by their digits alone. In a column that also holds
-    ``1,200`` the cells are text, and ``40.0`` stays as it is.
-    """
-
-    def is_numeric(_: Column, position: Column) -> Column:
-        def cell(record: Column) -> Column:
-            return F.coalesce(F.get(record, position), F.lit("0"))
-
-        has_fraction = F.exists("records", lambda record: cell(record).contains("."))
-        return has_fraction & F.forall("records", lambda record: is_plain_number(cell(record)))
-
-    def respelled(record: Column) -> Column:
-        return F.transform(
-            record, lambda cell, at: F.when(F.get("_numeric", at), drop_trailing_zeros(cell)).otherwise(cell)
-        )
-
-    flagged = evaluate_once(sheets, _numeric=F.transform("header", is_numeric))
-    settled = evaluate_once(flagged, _records=F.transform("records", respelled))
-    return settled.drop("records", "_numeric").withColumnRenamed("_records", "records")
+def as_master(sheet: DataFrame) -> DataFrame:
+    """Check and rename a typed table that has sheet headers, such as one very large file from ``read_csv``."""
+    tidied = drop_empty_unnamed(trim_headers(sheet))
+    require_columns(tidied, REQUIRED_HEADERS, "The sheet")
+    return tidied.toDF(*map(master_names(tidied.columns).get, tidied.columns))
 
 
-def master_rows(sheets: DataFrame, infer_numbers: bool = True) -> DataFrame:
+def master_rows(sheets: DataFrame) -> DataFrame:
     """The records of the accepted sheets as text, with a column for every header that any of them keeps."""
     accepted = with_distinct_header(sheets.where("accepted"))
     headers, overflow = discover_fields(accepted, kept_headers(), preferred=MONTH_HEADER)
-    cells = with_inferred_numbers(accepted) if infer_numbers else accepted
-    return csv_records(cells, FILE_COLUMNS, Layout(master_names(headers), overflow))
+    return csv_records(accepted, FILE_COLUMNS, Layout(master_names(headers), overflow))
 
 
 def rejections(sheets: DataFrame) -> DataFrame:
@@ -93,10 +72,8 @@ def load_master(
     """
     if isinstance(source, str):
         source = list_files(spark, source).selectExpr("xxhash64(path) AS file_id", "path AS file_name", "csv_text")
-    with cached(judge_sheets(source.select(*FILE_COLUMNS, "csv_text"))) as sheets:
-        stored = target.replace_tables(
-            **{MASTER_TABLE: master_rows(sheets, infer_numbers), REJECTED_TABLE: rejections(sheets)}
-        )
+    with cached(judge_sheets(source, infer_numbers)) as sheets:
+        stored = target.replace_tables(**{MASTER_TABLE: master_rows(sheets), REJECTED_TABLE: rejections(sheets)})
     loaded = LoadedMaster(stored[MASTER_TABLE], stored[REJECTED_TABLE])
     log.info(
         "Loaded %d rows into %s and rejected %d files",

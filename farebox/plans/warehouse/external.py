@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from itertools import pairwise
 
@@ -13,7 +14,7 @@ from farebox.plans.warehouse.build import CONSTRAINTS, TABLES
 from farebox.plans.warehouse.facts import COSTS_TABLE, FORMATTED_AMOUNTS, LOOKUP_KEY, METRIC_RATIOS, METRICS_VIEW
 from farebox.plans.warehouse.master import MASTER_TABLE
 from farebox.sinks.jdbc import JdbcDatabase, identifier
-from farebox.sinks.scratch import is_local, scratch_folder
+from farebox.sinks.scratch import scratch_folder
 
 URL_SETTING = "spark.farebox.jdbc.url"
 
@@ -21,17 +22,17 @@ URL_SETTING = "spark.farebox.jdbc.url"
 def configured_database(spark: SparkSession) -> JdbcDatabase:
     """The database named by ``spark.farebox.jdbc.url``, ``.user`` and ``.password``.
 
-    A local session without that setting gets a new embedded Derby database, which only this process
+    A single-process session without that setting gets a new embedded Derby database, which only this process
     can see. It is there for trying the job out.
     """
     if url := spark.conf.get(URL_SETTING, None):
         login = {key: spark.conf.get(f"spark.farebox.jdbc.{key}", None) for key in ("user", "password")}
         return JdbcDatabase(spark, url, {key: value for key, value in login.items() if value})
-    if not is_local(spark):
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
     folder = scratch_folder(spark, "derby").removeprefix("file:")
     spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")
-    return JdbcDatabase(spark, f"jdbc:derby:{folder};create=true")
+    return JdbcDatabase(spark, f"jdbc:derby:{folder};create=true", connections_per_table=1)
 
 
 def _currency_sql(amount: str, derby: bool) -> str:

@@ -79,8 +79,10 @@ class Database:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION {_literal(self.root)}")
         registered = {table for table in tables if self._is_registered(table)}
         number = max(map(number_of, self._releases()), default=0) + 1
-        release = json.dumps({table: stored.path for table, stored in tables.items()}, indent=2)
-        filesystem.write_text(self.spark, f"{self.root}/_releases/{numbered_name(number)}.json", release)
+        release = {
+            table: {"path": stored.path, "schema": stored.rows.schema.jsonValue()} for table, stored in tables.items()
+        }
+        filesystem.write_text(self.spark, f"{self.root}/_releases/{numbered_name(number)}.json", json.dumps(release))
         for table, stored in tables.items():
             self._point_catalog_at(table, stored, table in registered)
 
@@ -122,13 +124,16 @@ class Database:
 
     def tables(self, *names: str) -> dict[str, DataFrame]:
         """The current versions of tables, all as of one moment. This needs no catalog."""
-        paths: dict[str, str] = {}
+        current: dict[str, dict] = {}
         releases = self._releases()
-        while missing := sorted(set(names).difference(paths)):
+        while missing := sorted(set(names).difference(current)):
             if not releases:
                 raise TableNotFoundError(f"Not found in {self.name}: {', '.join(missing)}")
-            paths = json.loads(filesystem.read_text(self.spark, releases.pop())) | paths
-        return {name: self.spark.read.parquet(paths[name]) for name in names}
+            current = json.loads(filesystem.read_text(self.spark, releases.pop())) | current
+        return {
+            name: self.spark.read.schema(StructType.fromJson(current[name]["schema"])).parquet(current[name]["path"])
+            for name in names
+        }
 
     def table(self, name: str) -> DataFrame:
         """The current version of a table."""

@@ -10,7 +10,7 @@ not trimmed. A short record is padded with nulls; the surplus of an overlong one
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,8 +45,8 @@ NULL_TOKENS = (
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # All quantifiers are possessive: matching takes linear time and no stack, however long the record.
-INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_QUOTED = rf'"{INSIDE_QUOTES}"?+'
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_QUOTED = rf'"{_INSIDE_QUOTES}"?+'
 RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 _CELL = rf",((?:{_QUOTED})?+[^,]*+)"
 
@@ -62,7 +62,7 @@ def null_if_token(cell: Column) -> Column:
 
 
 def _unquote(cell: Column) -> Column:
-    inside, after = (F.regexp_extract(cell, rf'(?s)"({INSIDE_QUOTES})"?(.*)', group) for group in (1, 2))
+    inside, after = (F.regexp_extract(cell, rf'(?s)"({_INSIDE_QUOTES})"?(.*)', group) for group in (1, 2))
     return (
         F.when(~cell.startswith('"'), cell)
         .when(F.locate('"', cell, 2) == F.length(cell), F.substr(cell, F.lit(2), F.length(cell) - 2))
@@ -87,11 +87,20 @@ def with_tidy_header(files: DataFrame) -> DataFrame:
 
     def numbered(name: Column, position: Column) -> Column:
         earlier = position - F.size(F.array_remove(F.slice("_names", 1, position), name))
-        is_first = F.array_position("_names", name) > position
-        return F.when(is_first, name).otherwise(F.format_string("%s.%d", name, earlier))
+        return F.format_string("%s.%d", name, earlier)
 
     trimmed = evaluate_once(files, _names=F.transform("raw_header", named))
-    return evaluate_once(trimmed, header=F.transform("_names", numbered)).drop("_names")
+    return evaluate_once(trimmed, header=_rename_repeats("_names", numbered)).drop("_names")
+
+
+def _rename_repeats(names: str, rename: Callable[[Column, Column], Column]) -> Column:
+    """Apply ``rename(name, position)`` to every name in an array that has occurred before."""
+
+    def if_repeated(name: Column, position: Column) -> Column:
+        return F.when(F.array_position(names, name) > position, name).otherwise(rename(name, position))
+
+    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+    return F.when(has_repeats, F.transform(names, if_repeated)).otherwise(F.col(names))
 
 
 def parse_headers(files: DataFrame) -> DataFrame:
@@ -113,14 +122,9 @@ def parse_csv(files: DataFrame) -> DataFrame:
 
 def with_distinct_header(parsed: DataFrame) -> DataFrame:
     """Tell apart names that are still equal after tidying, as the last two of ``a,a,a.1`` are."""
-
-    def distinct(name: Column, position: Column) -> Column:
-        # Tidied names are trimmed, so none of them ends in a space.
-        is_first = F.array_position("_header", name) > position
-        return F.when(is_first, name).otherwise(F.format_string("%s at %d ", name, position))
-
-    renamed = parsed.withColumnRenamed("header", "_header")
-    return evaluate_once(renamed, header=F.transform("_header", distinct)).drop("_header")
+    # Tidied names are trimmed, so none of them ends in a space.
+    distinct = _rename_repeats("_header", lambda name, position: F.format_string("%s at %d ", name, position))
+    return evaluate_once(parsed.withColumnRenamed("header", "_header"), header=distinct).drop("_header")
 
 
 def column_cells(position: Column) -> Column:
@@ -186,6 +190,12 @@ def inferred_type(cells: Column) -> Column:
     return F.coalesce(if_all_fit("bigint"), if_all_fit("double"), if_all_fit("boolean"), F.lit("string"))
 
 
+def common_type(types: str) -> Column:
+    """An aggregate: the type of a column whose parts were inferred to have these types."""
+    numeric = F.bool_and(F.col(types).isin("bigint", "double"))
+    return F.when(F.min(types) == F.max(types), F.min(types)).when(numeric, "double").otherwise("string")
+
+
 def to_csv_line(cells: Column) -> Column:
     """An array of cells as one CSV record, without the line end."""
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from farebox.operators.joins import lookup_join
+from farebox.operators.partitioning import spread
 from farebox.plans.sheets.facts import monthly_fact, record_months
 from farebox.plans.sheets.inspection import judge_sheets
 from farebox.plans.sheets.loading import master_rows, rejections
@@ -43,7 +44,7 @@ class PageIngest(StreamJob):
     def _store(self, responses: DataFrame, batch_no: int) -> None:
         # Only quarantined responses need their text any longer.
         kept_text = F.when(F.isnull("records"), F.col("response_text"))
-        with cached(parse_responses(responses).withColumn("response_text", kept_text)) as pages:
+        with cached(parse_responses(spread(responses)).withColumn("response_text", kept_text)) as pages:
             records = pages.select("*", F.posexplode("records").alias("place", "fields")).selectExpr(
                 "page_id", "place + 1 AS record_no", "feed_id", "download_id", "fields"
             )
@@ -72,7 +73,7 @@ class SheetLoader(StreamJob):
         return stream.writeStream.foreachBatch(self._store)
 
     def _store(self, files: DataFrame, batch_no: int) -> None:
-        with cached(judge_sheets(files)) as sheets:
+        with cached(judge_sheets(spread(files), infer_numbers=True)) as sheets:
             rows = {
                 self.master: master_rows(sheets),
                 self.ridership: monthly_fact(record_months(sheets)),
@@ -118,7 +119,7 @@ class RecordValidator(StreamJob):
         return stream.writeStream.foreachBatch(self._store)
 
     def _store(self, records: DataFrame, batch_no: int) -> None:
-        named = lookup_join(records, self._agencies, ["ntd_id"], "left")
+        named = lookup_join(spread(records), self._agencies, ["ntd_id"], "left")
         typed = lookup_join(named, self._org_types, ["org_type_id"], "left")
         verdict = (
             F.when(F.isnull("ntd_id"), "no_agency")
@@ -127,6 +128,6 @@ class RecordValidator(StreamJob):
             .when(F.col("riders") >= 0, "ok")
             .otherwise("bad_riders")
         )
-        with cached(typed.select(*records.columns, "stored_agency", "org_type", verdict.alias("verdict"))) as judged:
-            rows = {self.accepted: judged.where("verdict = 'ok'"), self.quarantine: judged.where("verdict != 'ok'")}
-            _append_all(self.spark, batch_no, rows)
+        judged = typed.select(*records.columns, "stored_agency", "org_type", verdict.alias("verdict"))
+        is_ok = F.col("verdict") == "ok"
+        _append_all(self.spark, batch_no, {self.accepted: judged.where(is_ok), self.quarantine: judged.where(~is_ok)})

@@ -9,6 +9,7 @@ import pytest
 
 from farebox.session import build_session
 from farebox.sinks.database import Database
+from farebox.sources import csv_parts
 from tests.samples import write_empty_tables, write_odd_tables
 
 
@@ -20,6 +21,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "8g",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         # No result may depend on the session's zone, so the tests run in one with daylight saving time.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
@@ -50,6 +52,15 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(params=["sample", "odd", "odd in parts"])
+def csv_dir(request, monkeypatch):
+    """Like ``data_dir``, and once more with nearly every CSV file treated as large and cut into parts."""
+    if request.param == "odd in parts":
+        monkeypatch.setattr(csv_parts, "LARGE_FILE_BYTES", 1)
+        monkeypatch.setattr(csv_parts, "RECORDS_PER_PART", 1)
+    return request.getfixturevalue(f"{request.param.split()[0]}_dir")
+
+
 @pytest.fixture
 def database(spark):
     return Database.scratch(spark, "test")

@@ -86,7 +86,7 @@ def test_field_inventory(spark, data_dir):
     assert_same_rows(jobs.feed_field_inventory(spark, data_dir).collect(), expected)
 
 
-def test_latest_snapshots(spark, data_dir, database):
+def test_latest_snapshots(spark, csv_dir, database):
     def typed(name, cell):
         if name == "report_date":
             try:
@@ -98,24 +98,24 @@ def test_latest_snapshots(spark, data_dir, database):
 
     expected = [
         (feed, file["file_id"], *map(typed, RECORD_FIELDS, record))
-        for feed, file in fresh_snapshots(data_dir).items()
+        for feed, file in fresh_snapshots(csv_dir).items()
         for record in CsvFile(file["csv_text"]).columns(RECORD_FIELDS)
     ]
-    assert_same_rows(jobs.load_latest_snapshots(spark, data_dir, database).collect(), expected)
+    assert_same_rows(jobs.load_latest_snapshots(spark, csv_dir, database).collect(), expected)
     assert "fleet_size" in database.table("raw_feed").columns
 
 
-def test_refreshed_raw_feed(spark, data_dir):
-    result = jobs.refresh_raw_feed(spark, data_dir)
-    names, fresh = result.columns[2:], fresh_snapshots(data_dir)
+def test_refreshed_raw_feed(spark, csv_dir):
+    result = jobs.refresh_raw_feed(spark, csv_dir)
+    names, fresh = result.columns[2:], fresh_snapshots(csv_dir)
     expected = [(feed, "reused", *row) for feed in fresh for row in CsvFile(fresh[feed]["csv_text"]).columns(names)]
-    for feed, latest in {feed: download for (feed, _), download in downloads(data_dir).items()}.items():
+    for feed, latest in {feed: download for (feed, _), download in downloads(csv_dir).items()}.items():
         if feed not in fresh and latest.complete:
             expected += [(feed, "downloaded", *as_read_from_csv(record, names)) for record in latest.records]
     assert_same_rows(result.collect(), expected)
 
 
-def test_snapshot_changes(spark, data_dir):
+def test_snapshot_changes(spark, csv_dir):
     def reports(file):
         contents = defaultdict(list)
         for report_id, *content in CsvFile(file["csv_text"]).columns(RECORD_FIELDS[:-1]):
@@ -123,13 +123,13 @@ def test_snapshot_changes(spark, data_dir):
         return contents
 
     expected = []
-    for feed, files in snapshots_by_feed(data_dir).items():
+    for feed, files in snapshots_by_feed(csv_dir).items():
         old, new = map(reports, files[-2:]) if len(files) > 1 else ({}, {})
         for report in {*old, *new} - {None}:
             if set(old[report]) != set(new[report]):
                 change = "added" if not old[report] else "removed" if not new[report] else "changed"
                 expected.append((feed, report, change, len(old[report]), len(new[report])))
-    assert_same_rows(jobs.diff_snapshots(spark, data_dir).collect(), expected)
+    assert_same_rows(jobs.diff_snapshots(spark, csv_dir).collect(), expected)
 
 
 def test_a_second_refresh_reuses_what_the_first_downloaded(spark, odd_dir, tmp_path, database, as_on_a_cluster):
