@@ -19,13 +19,12 @@ from farebox.plans.models import jobs as models
 from farebox.plans.quality import jobs as quality
 from farebox.plans.reports import jobs as reports
 from farebox.plans.sheets import jobs as sheets
-from farebox.plans.sheets.loading import as_master, load_master
+from farebox.plans.sheets.loading import load_master, load_uniform_master
 from farebox.plans.warehouse import jobs as warehouse
 from farebox.plans.warehouse.build import BuildRefusedError, WarehouseBuild
 from farebox.plans.warehouse.master import MASTER_TABLE
 from farebox.session import build_session
 from farebox.sinks.database import Database, TableNotFoundError
-from farebox.sources.csv_files import read_csv
 from farebox.sources.paged_feed import HttpPages, Paging
 from farebox.streaming import jobs as streaming
 
@@ -105,8 +104,7 @@ def _refresh_feed(arguments: argparse.Namespace, target: Database) -> None:
 def _load_master(arguments: argparse.Namespace, target: Database) -> None:
     """Replace the master table with curated CSV sheets."""
     if arguments.one_layout:
-        master = as_master(read_csv(target.spark, arguments.path, arguments.multi_line))
-        log.info("Loaded %d rows", target.replace_table(MASTER_TABLE, master).row_count)
+        load_uniform_master(target.spark, arguments.path, target, arguments.multi_line)
     else:
         load_master(target.spark, arguments.path, target).rejected.rows.show(truncate=False)
 

@@ -1,11 +1,24 @@
-"""Statistics of short arrays of numbers, such as one agency's months. Nulls are skipped."""
+"""Constant arrays, and statistics of short arrays such as one agency's months. Statistics skip nulls."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant_array(values: Iterable[object], element_type: str = "string") -> Column:
+    """A literal array. Unlike ``lit`` it has a type even when empty, and takes one call at any length."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def pick(values: Iterable[object], position: Column | str, element_type: str = "string") -> Column:
+    """The constant at a position, counted from 0."""
+    return F.get(constant_array(values, element_type), position)
+
+
 def array_count(values: Column | str) -> Column:
     """The number of values."""
     return F.size(F.array_compact(values))

@@ -29,8 +29,6 @@ WELL_FORMED_NUMBER = r"[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)"
 
 # A number pattern with room for every fractional digit of the smallest double.
 _ALL_DIGITS = "0." + "#" * 340
-# Below this magnitude a whole double converts to bigint digit for digit.
-_EXACT_DOUBLES = 1e15
 
 OnError = Literal["null", "fail"]
 
@@ -46,11 +44,17 @@ def to_plain_text(cell: Column, cell_type: str = "string") -> Column:
         return _all_digits(cell)
     if cell_type != "double":
         return cell.cast("string")
+    whole = F.when(_is_exact_integer(cell), cell.try_cast("bigint").cast("string"))
     # Java 17 prints surplus digits for some large doubles, so take the fewest that read back equal.
     spellings = [F.format_string(f"%.{digits}e", cell) for digits in (14, 15, 16)]
     shortest = F.coalesce(*[F.when(text.try_cast("double") == cell, text) for text in spellings])
     large = F.when(F.abs(cell) >= 2.0**53, shortest.try_cast("decimal(38,0)").cast("string"))
-    return F.coalesce(large, _all_digits(cell))
+    return F.coalesce(whole, large, _all_digits(cell))
+
+
+def _is_exact_integer(double: Column) -> Column:
+    """Whether a double is whole, and small enough to convert to bigint digit for digit."""
+    return (double == F.rint(double)) & (F.abs(double) < 1e15)
 
 
 def _all_digits(number: Column) -> Column:
@@ -110,8 +114,7 @@ class NumberFormat:
         number = F.when(matches_regex(stripped, WELL_FORMED_NUMBER), stripped.try_cast(self.target))
         # Nearly all counts are whole doubles or comma-grouped digits, which need no stripping.
         if self.is_integer and cell_type == "double":
-            whole = (cell == F.rint(cell)) & (F.abs(cell) < _EXACT_DOUBLES)
-            return F.when(whole, cell.try_cast(self.target)).otherwise(number)
+            return F.when(_is_exact_integer(cell), cell.try_cast(self.target)).otherwise(number)
         if self.is_integer and cell_type == "string":
             starts_with_digit = (cell >= "0") & (cell < ":")
             digits = F.replace(cell, F.lit(",")).try_cast(self.target)

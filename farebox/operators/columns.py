@@ -91,10 +91,11 @@ def update_where(df: DataFrame, condition: Column, assignments: Mapping[str, Col
 
 
 def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is computed once per row.
+    """Add or replace costly columns so that each is computed once per row.
 
     The optimizer copies an ordinary projection into the filters and lambdas that use it. It does
     not look through a generator, and this one emits exactly one row per input row.
     """
     row = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return df.select("*", F.inline(F.array(row)))
+    replaced = ", ".join(quoted(name) for name in df.columns if name in columns)
+    return df.select(F.expr(f"* EXCEPT ({replaced})") if replaced else "*", F.inline(F.array(row)))

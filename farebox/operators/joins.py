@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.operators.columns import update_where
-from farebox.operators.partitioning import fits_broadcast
+from farebox.operators.partitioning import fits_broadcast, full_parallelism
 from farebox.operators.survivors import first_per_key
 
-ROWS_PER_SALT = 1_000_000
+ROWS_PER_SALT = 100_000
 _MAX_SALTED_KEYS = 10_000
 
 
@@ -33,9 +33,11 @@ def lookup_join(
 
     # Struct equality holds for null fields too, so a mass of null keys is salted like any other.
     key = F.struct(*keys).alias("_key")
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias("_salts"))
-    hot = sizes.where("_salts > 1").orderBy(F.desc("_salts"), *keys).limit(_MAX_SALTED_KEYS)
-    hot = F.broadcast(hot.select(key, "_salts"))
+    size = F.col("_size")
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    largest = sizes.where(size > rows_per_salt).orderBy(size.desc(), *keys).limit(_MAX_SALTED_KEYS)
+    needed = F.least(F.ceil(size / rows_per_salt), F.lit(4 * full_parallelism(rows.sparkSession)))
+    hot = F.broadcast(largest.select(key, needed.cast("int").alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

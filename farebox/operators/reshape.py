@@ -13,28 +13,44 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.functions.arrays import pick
 from farebox.functions.numbers import to_plain_text
 from farebox.operators.columns import array_of, columns_matching, evaluate_once, quoted, text_columns
 
 CellParser = Callable[[Column, str], Column]
 
 
-def parse_columns(df: DataFrame, names: Sequence[str], parser: CellParser) -> DataFrame:
-    """Replace each named column with ``parser(cell, cell_type)``."""
-    if not names:
-        return df
+def _parse_into_array(df: DataFrame, names: Sequence[str], parser: CellParser) -> tuple[DataFrame, list[str]]:
+    """Add the array ``_parsed``, and say in which order it holds the named columns."""
     types = dict(df.dtypes)
     by_type = defaultdict(list)
     for name in names:
         by_type[types[name]].append(name)
 
     def parse_all(cell_type: str) -> Column:
-        return F.transform(array_of(by_type[cell_type]), lambda cell: parser(cell, cell_type))
+        cells = array_of(by_type[cell_type]).cast(f"array<{cell_type}>")
+        return F.transform(cells, lambda cell: parser(cell, cell_type))
 
-    slots = {name: slot for slot, name in enumerate(name for group in by_type.values() for name in group)}
-    return evaluate_once(df, _parsed=F.concat(*map(parse_all, by_type))).selectExpr(
-        *[f"_parsed[{slots[name]}] AS {quoted(name)}" if name in slots else quoted(name) for name in types]
-    )
+    parsed = F.concat(*map(parse_all, list(by_type) or ["string"]))
+    return evaluate_once(df, _parsed=parsed), [name for group in by_type.values() for name in group]
+
+
+def parse_columns(df: DataFrame, names: Sequence[str], parser: CellParser) -> DataFrame:
+    """Replace each named column with ``parser(cell, cell_type)``."""
+    parsed, order = _parse_into_array(df, names, parser)
+    values = {name: f"_parsed[{slot}] AS {quoted(name)}" for slot, name in enumerate(order)}
+    return parsed.selectExpr(*[values.get(name, quoted(name)) for name in df.columns])
+
+
+def unpivot_parsed(
+    df: DataFrame, ids: Sequence[Column | str], names: Sequence[str], parser: CellParser
+) -> tuple[DataFrame, list[str]]:
+    """One row per input row and named column, of any types: the ids, a ``slot`` and the parsed ``val``.
+
+    Also returns the column name of each slot, from which callers ``pick`` what they need.
+    """
+    parsed, order = _parse_into_array(df, names, parser)
+    return parsed.select(*ids, F.posexplode("_parsed").alias("slot", "val")), order
 
 
 def unpivot_columns(
@@ -48,13 +64,13 @@ def unpivot_columns(
         nothing = F.lit(None).cast("string")
         return df.select(*ids, nothing.alias("column_name"), nothing.alias("val")).limit(0)
     cells = df.select(*ids, F.posexplode(array_of(names, template)).alias("column_name", "val"))
-    return cells.withColumn("column_name", F.lit(list(names))[F.col("column_name")])
+    return cells.withColumn("column_name", pick(names, "column_name"))
 
 
 def unpivot_matching(df: DataFrame, ids: Sequence[Column | str], pattern: str) -> DataFrame:
     """Unpivot the columns whose name matches a regex, whatever their types, into plain text."""
-    names = columns_matching(df, pattern)
-    return unpivot_columns(parse_columns(df, names, to_plain_text), ids, names)
+    cells, order = unpivot_parsed(df, ids, columns_matching(df, pattern), to_plain_text)
+    return cells.withColumn("slot", pick(order, "slot")).withColumnRenamed("slot", "column_name")
 
 
 def melt_text_columns(df: DataFrame, ids: Sequence[Column | str] = ()) -> DataFrame:

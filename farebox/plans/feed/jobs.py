@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.functions.periods import YearMonth, months_from
 from farebox.plans.feed import records, snapshots
 from farebox.plans.feed.downloads import DOWNLOAD_KEY, RECORD_FIELDS, Downloads, field_inventory
-from farebox.plans.feed.raw_table import refresh_raw_table, replace_raw_table, snapshot_records, typed_records
+from farebox.plans.feed.raw_table import load_raw_table, refresh_raw_table
 from farebox.plans.warehouse.master import SERVICE_KEY, sheet_headers
 from farebox.sinks.database import Database
 from farebox.sinks.scratch import checkpoint
@@ -77,8 +77,8 @@ def load_latest_snapshots(
     """Replace the raw table with the typed records of each feed's newest fresh snapshot."""
     target = target or Database.scratch(spark, "raw")
     files = snapshots.archived_files(read_for_parsing(spark, data_dir, "snapshot_files"))
-    loaded = snapshot_records(snapshots.freshest_snapshots(files, now), ["feed_id", "file_id"])
-    return replace_raw_table(typed_records(loaded), target).rows.select("feed_id", "file_id", *RECORD_FIELDS)
+    stored = load_raw_table(snapshots.freshest_snapshots(files, now), ["feed_id", "file_id"], target, typed=True)
+    return stored.rows.select("feed_id", "file_id", *RECORD_FIELDS)
 
 
 def diff_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

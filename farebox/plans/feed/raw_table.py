@@ -15,6 +15,7 @@ from farebox.operators.layout import discover_layout
 from farebox.plans.feed.downloads import RECORD_FIELDS, Downloads
 from farebox.plans.feed.snapshots import MAX_AGE, SnapshotFolder, freshest_snapshots
 from farebox.sinks.database import Database, StoredTable
+from farebox.sinks.scratch import cached
 from farebox.sources.csv_parts import cut_large_files
 from farebox.sources.csv_text import csv_records, parse_csv, parse_headers, with_distinct_header
 from farebox.sources.paged_feed import PageSource
@@ -44,9 +45,11 @@ def typed_records(records: DataFrame) -> DataFrame:
     return records.withColumns({**integers, "report_date": date})
 
 
-def replace_raw_table(records: DataFrame, target: Database) -> StoredTable:
+def load_raw_table(parts: DataFrame, keep: Sequence[str], target: Database, typed: bool = False) -> StoredTable:
     """Replace the raw table, which is kept apart from the curated master, and report its size."""
-    stored = target.replace_table(RAW_TABLE, records)
+    with cached(parts.select(*keep, "csv_text")) as texts:
+        records = snapshot_records(texts, keep)
+        stored = target.replace_table(RAW_TABLE, typed_records(records) if typed else records)
     log.info("Loaded %d rows into %s", stored.row_count, target.qualified(RAW_TABLE))
     return stored
 
@@ -63,4 +66,4 @@ def refresh_raw_table(
     parts = reused.withColumn("origin", F.lit("reused")).unionByName(
         folder.files_of(saved).withColumn("origin", F.lit("downloaded"))
     )
-    return replace_raw_table(snapshot_records(parts, ["feed_id", "origin"]), target)
+    return load_raw_table(parts, ["feed_id", "origin"], target)

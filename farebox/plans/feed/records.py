@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.periods import YearMonth, index_month, index_year, month_index, month_start
 from farebox.functions.text import normalize_text
-from farebox.operators.ordering import BLOCK, running_totals, with_previous, with_range_blocks
+from farebox.operators.ordering import BLOCK, running_totals, with_previous
 from farebox.operators.profile import SKETCH_BITS
 from farebox.operators.survivors import first_per_key
 from farebox.plans.warehouse.master import SERVICE_KEY, state_label
@@ -52,8 +52,8 @@ def wide_sheet(totals: DataFrame, columns: Mapping[YearMonth, str]) -> DataFrame
 
 def name_history(records: DataFrame) -> DataFrame:
     """One row per agency and stretch of time in which its records carry the same normalized name."""
-    named = records.where("ntd_id IS NOT NULL AND agency IS NOT NULL")
-    versions = named.select(F.col("ntd_id").alias("agency_id"), normalize_text("agency").alias("agency"), *VERSION_ORDER)
+    named = records.where("ntd_id IS NOT NULL AND agency IS NOT NULL").withColumnRenamed("ntd_id", "agency_id")
+    versions = named.select("agency_id", normalize_text("agency").alias("agency"), *VERSION_ORDER)
     steps = with_previous(versions, ["agency_id"], VERSION_ORDER, ["record_id", "agency"])
     steps = steps.where("record_id IS DISTINCT FROM previous.record_id")
 

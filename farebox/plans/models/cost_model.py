@@ -19,18 +19,21 @@ def cost_elasticities(master: DataFrame, min_rows: int) -> DataFrame:
     """
     riders = MonthlyRiders(with_figures(master.where("mode_code IS NOT NULL"), "expenses", "miles"), *FISCAL_YEAR)
     rows = riders.rows.withColumn("trips", riders.row_sum()).where("expenses > 0 AND miles > 0 AND trips > 0")
-    y, m, t = F.ln("expenses"), F.ln("miles"), F.ln("trips")
-    mm, tt, mt = F.var_pop(m), F.var_pop(t), F.covar_pop(m, t)
-    my, ty = F.covar_pop(m, y), F.covar_pop(t, y)
-
-    determinant = mm * tt - mt * mt
-    divisor = F.when(determinant > _COLLINEAR * mm * tt, determinant)
-    miles_coef, trips_coef = (my * tt - ty * mt) / divisor, (ty * mm - my * mt) / divisor
+    expenses, miles, trips = F.ln("expenses"), F.ln("miles"), F.ln("trips")
+    miles_variance, trips_variance, covariance = F.var_pop(miles), F.var_pop(trips), F.covar_pop(miles, trips)
+    with_miles, with_trips = F.covar_pop(expenses, miles), F.covar_pop(expenses, trips)
+
+    determinant = miles_variance * trips_variance - covariance * covariance
+    # The variance of a constant need not come out as exactly zero, so constants are found by their range.
+    both_vary = (F.min(miles) < F.max(miles)) & (F.min(trips) < F.max(trips))
+    divisor = F.when(both_vary & (determinant > _COLLINEAR * miles_variance * trips_variance), determinant)
+    miles_coef = (with_miles * trips_variance - with_trips * covariance) / divisor
+    trips_coef = (with_trips * miles_variance - with_miles * covariance) / divisor
     fits = rows.groupBy("mode_code").agg(
         F.count("*").alias("row_count"),
-        (F.avg(y) - miles_coef * F.avg(m) - trips_coef * F.avg(t)).alias("intercept"),
+        (F.avg(expenses) - miles_coef * F.avg(miles) - trips_coef * F.avg(trips)).alias("intercept"),
         miles_coef.alias("miles_coef"),
         trips_coef.alias("trips_coef"),
-        F.sqrt(F.abs(F.var_pop(y) - miles_coef * my - trips_coef * ty)).alias("rmse"),
+        F.sqrt(F.abs(F.var_pop(expenses) - miles_coef * with_miles - trips_coef * with_trips)).alias("rmse"),
     )
     return fits.where(F.col("row_count") >= min_rows)

@@ -7,6 +7,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.functions.arrays import constant_array, pick
 from farebox.functions.numbers import parse_numeric_or_null, safe_ratio
 from farebox.plans.warehouse import dimensions
 from farebox.plans.warehouse.master import identified_rows, with_figures
@@ -37,7 +38,7 @@ def _clues(master: DataFrame) -> DataFrame:
     }
     words = F.regexp_extract_all(F.upper(F.concat_ws("", "agency")), F.lit(r"\p{L}+"), 0)
     clues = F.concat(words, F.array(*[F.concat_ws("=", F.lit(name), value) for name, value in traits.items()]))
-    rows = with_figures(identified_rows(master), "fares", "expenses").select("agency_id", F.explode(clues).alias("clue"))
+    rows = with_figures(identified_rows(master), "fares", "expenses").withColumn("clue", F.explode(clues))
     slots = rows.select("agency_id", F.pmod(F.hash("clue"), CLUE_SLOTS).alias("slot")).distinct()
     return slots.groupBy("agency_id").agg(F.collect_set(F.col("slot").cast("string")).alias("clues"))
 
@@ -62,7 +63,7 @@ def suggest_org_types(master: DataFrame) -> DataFrame:
     vocabulary = sorted(row.clue for row in counts.where(F.col("count") >= MIN_AGENCIES_PER_CLUE).collect())
 
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary or ["none"], "clues", "features")
-    classes = training.withColumn("class", F.array_position(F.lit(names), F.col("label")) - 1)
+    classes = training.withColumn("class", F.array_position(constant_array(names), F.col("label")) - 1)
     model = NaiveBayes(labelCol="class", smoothing=0.1, probabilityCol="").fit(vectorizer.transform(classes))
-    predicted = F.get(F.lit(names), F.col("prediction").cast("int")).alias("predicted")
+    predicted = pick(names, F.col("prediction").cast("int")).alias("predicted")
     return model.transform(vectorizer.transform(agencies)).select("agency_id", "role", "label", predicted)

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.arrays import array_count, array_mean
+from farebox.functions.arrays import array_count, array_mean, pick
 from farebox.operators.columns import evaluate_once
 from farebox.plans.warehouse.master import identified_rows
 from farebox.plans.warehouse.riders import MonthlyRiders
@@ -27,7 +27,7 @@ def fixed_effects_index(master: DataFrame) -> DataFrame:
     overlap = np.array([[row.overlap[slot] for slot in slots] for row in months])
     effects = dict(zip(slots, _month_effects(overlap, np.array([row.excess for row in months])).tolist()))
 
-    effect = F.get(F.lit([effects.get(slot) for slot in range(len(riders.months))]), "slot").cast("double")
+    effect = pick(map(effects.get, range(len(riders.months))), "slot", "double")
     index = F.when(~F.isnan(effect), 100 * F.exp(effect))
     return equations.select(*riders.month_of("slot"), "agencies", index.alias("ridership_index"))
 

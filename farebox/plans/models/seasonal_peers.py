@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.arrays import array_mean
+from farebox.functions.arrays import array_mean, constant_array
 from farebox.operators.columns import evaluate_once
 from farebox.operators.survivors import first_per_key
 from farebox.plans.warehouse.master import identified_rows
@@ -57,17 +57,19 @@ def peer_groups(master: DataFrame) -> DataFrame:
 def _distances(centers: _Centers) -> Column:
     """The profile's squared distance from the center of each group; null for a group without one."""
 
-    def distance(center: Sequence[float]) -> str:
-        squares = f"zip_with(profile, array({', '.join(f'{value!r}D' for value in center)}), (x, c) -> (x - c) * (x - c))"
-        return f"aggregate({squares}, 0D, (total, square) -> total + square)"
+    def distance(center: Column) -> Column:
+        squares = F.zip_with("profile", center, lambda value, mean: (value - mean) * (value - mean))
+        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
-    distances = [distance(centers[group]) if group in centers else "double(NULL)" for group in range(GROUPS)]
-    return F.expr(f"array({', '.join(distances)})")
+    return F.transform(constant_array(map(centers.get, range(GROUPS)), "array<double>"), distance)
 
 
 def _nearest(centers: _Centers) -> Column:
-    position = F.transform(F.array(_distances(centers)), lambda all_: F.array_position(all_, F.array_min(all_)))
-    return position[0].cast("int") - 1
+    """The group whose center is nearest to the profile."""
+    ranked = F.transform(
+        _distances(centers), lambda distance, group: F.when(distance.isNotNull(), F.struct(distance, group.alias("id")))
+    )
+    return F.array_min(ranked)["id"]
 
 
 def _means(profiles: DataFrame, assignment: Column, earlier: Column) -> tuple[_Centers, float]:

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from farebox.functions.numbers import MEASURE
 from farebox.functions.text import matches_regex
-from farebox.operators.columns import union_all
+from farebox.operators.columns import evaluate_once, union_all
 from farebox.operators.constraints import check_foreign_key
 from farebox.operators.joins import lookup_join
 from farebox.operators.ordering import running_totals
+from farebox.operators.reshape import unpivot_matching
 from farebox.plans.warehouse.dimensions import stripped_service_area
-from farebox.plans.warehouse.master import SERVICE_KEY, identified_rows, service_rows
+from farebox.plans.warehouse.master import MONTH_COLUMN, RIDERS, SERVICE_KEY, identified_rows, service_rows
 
 
 def orphaned_keys(master: DataFrame, records: DataFrame, agencies: DataFrame, org_types: DataFrame) -> DataFrame:
@@ -35,6 +36,19 @@ def unreadable_service_areas(master: DataFrame) -> DataFrame:
     return stripped.where(unreadable("miles_raw") | unreadable("pop_raw"))
 
 
+def month_coverage(master: DataFrame) -> DataFrame:
+    """Per month column, how many cells give riders, how many of those are zero, and why the others do not."""
+    cells = unpivot_matching(master, [], MONTH_COLUMN)
+    counted = evaluate_once(cells, riders=RIDERS.parse(F.col("val")))
+    unusable = F.isnull("riders") & F.isnotnull("val")
+    return counted.groupBy("column_name").agg(
+        F.count("riders").alias("counted_cells"),
+        F.count_if(F.col("riders") == 0).alias("zero_cells"),
+        F.count_if(F.isnull("val")).alias("null_cells"),
+        F.count_if(unusable).alias("unusable_cells"),
+    )
+
+
 def org_type_support(master: DataFrame) -> DataFrame:
     """On every typed row: how many of its agency's rows agree with it, and whether more agree on another."""
     typed = identified_rows(master).where("organization_type IS NOT NULL")

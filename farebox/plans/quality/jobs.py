@@ -24,6 +24,11 @@ def profile_non_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.non_numeric_profile(read_for_parsing(spark, data_dir, MASTER_TABLE))
 
 
+def profile_month_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how well each month column is filled, to catch a month that arrived blank or half-entered."""
+    return audits.month_coverage(read_for_parsing(spark, data_dir, MASTER_TABLE))
+
+
 def melt_text_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn all text columns of the master into one long table of cells, for profiling and search."""
     return melt_text_columns(read_table(spark, data_dir, MASTER_TABLE), ["ntd_id"])

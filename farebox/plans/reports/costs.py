@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.numbers import safe_ratio
+from farebox.functions.numbers import format_currency, safe_ratio
 from farebox.functions.text import label_by_pattern
 from farebox.operators.joins import lookup_join
 from farebox.operators.ordering import exact_median, running_totals
-from farebox.plans.warehouse.dimensions import SERVICE_NAMES, prevailing_org_types
+from farebox.plans.warehouse.dimensions import SERVICE_NAMES, agencies, prevailing_org_types
 from farebox.plans.warehouse.master import identified_rows, mode_label, with_figures
 from farebox.plans.warehouse.riders import FISCAL_YEAR, MonthlyRiders
 from farebox.sinks.scratch import checkpoint
@@ -69,6 +69,24 @@ def peer_rank(master: DataFrame) -> DataFrame:
     return lookup_join(costs, ranks, level).select(*costs.columns, "peers", "cost_rank", percentile.alias("percentile"))
 
 
+def scorecards(master: DataFrame) -> DataFrame:
+    """One line per agency for people to read: its name and type, fares, expenses and fare recovery.
+
+    Only rows that state both amounts count, so that the ratio compares like with like.
+    """
+    rows = with_figures(identified_rows(master), "fares", "expenses").dropna(subset=["fares", "expenses"])
+    totals = rows.groupBy("agency_id").agg(_total("fares"), _total("expenses"))
+    described = agencies(master).join(prevailing_org_types(master), "agency_id", "left")
+    return described.join(totals, "agency_id", "left").select(
+        "agency_id",
+        "agency",
+        "org_type",
+        format_currency("fares").alias("fares"),
+        format_currency("expenses").alias("expenses"),
+        safe_ratio("fares", "expenses").alias("cost_recovery_ratio"),
+    )
+
+
 def subsidies(master: DataFrame) -> DataFrame:
     """Each agency's expenses not covered by fares, against its riders of the same fiscal year.
 
@@ -87,9 +105,9 @@ def subsidies(master: DataFrame) -> DataFrame:
 def concentration(master: DataFrame) -> DataFrame:
     """All agencies from the greatest expenses down, with the share of all spending reached at each."""
     rows = with_figures(identified_rows(master), "expenses").where("expenses > 0")
-    agencies = rows.groupBy("agency_id").agg(_total("expenses"))
+    totals = rows.groupBy("agency_id").agg(_total("expenses"))
     order = [F.desc("expenses"), F.asc("agency_id")]
-    return running_totals(agencies, [], order, position=F.lit(1), spent=F.col("expenses")).select(
+    return running_totals(totals, [], order, position=F.lit(1), spent=F.col("expenses")).select(
         "agency_id",
         "expenses",
         "position",

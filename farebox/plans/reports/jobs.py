@@ -86,6 +86,11 @@ def cost_per_mile_peer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.peer_rank(read_table(spark, data_dir, MASTER_TABLE))
 
 
+def agency_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each agency by name with its total fares and expenses, formatted, and its fare recovery."""
+    return costs.scorecards(read_table(spark, data_dir, MASTER_TABLE))
+
+
 def subsidy_per_rider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out each agency's operating subsidy per rider in the fiscal year."""
     return costs.subsidies(read_table(spark, data_dir, MASTER_TABLE))

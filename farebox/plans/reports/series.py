@@ -107,6 +107,5 @@ def outliers(master: DataFrame, threshold: float, min_months: int = 6) -> DataFr
     years = evaluate_once(years, mad=array_median(F.transform("totals", lambda total: F.abs(total - median))))
     months = years.where(mad > 0).select("*", F.posexplode("totals").alias("slot", "riders"))
     deviation = F.col("riders") - median
-    return months.where(F.abs(deviation) > threshold * mad).select(
-        *SERVICE_KEY, "year", (F.col("slot") + 1).alias("month"), "riders", median, mad, (deviation / mad).alias("score")
-    )
+    far = months.where(F.abs(deviation) > threshold * mad).withColumn("month", F.col("slot") + 1)
+    return far.select(*SERVICE_KEY, "year", "month", "riders", median, mad, (deviation / mad).alias("score"))

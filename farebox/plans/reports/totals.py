@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from farebox.functions.numbers import parse_numeric_or_null, safe_ratio
 from farebox.operators.survivors import top_per_key
 from farebox.plans.warehouse import dimensions
-from farebox.plans.warehouse.master import agency_key, identified_rows, mode_label, state_label
+from farebox.plans.warehouse.facts import ridership_unpivoted
+from farebox.plans.warehouse.master import agency_key, calendar_columns, identified_rows, mode_label, state_label
 from farebox.plans.warehouse.riders import MonthlyRiders
 
 
@@ -63,9 +64,9 @@ def per_capita(master: DataFrame) -> DataFrame:
 
 def quantiles(master: DataFrame) -> DataFrame:
     """Estimates of the median, 90th and 99th percentile of the month cells of each mode and year."""
-    cells = MonthlyRiders(master).cells(["mode_code"])
+    cells = ridership_unpivoted(master, calendar_columns(master), ["mode_code"]).where("rider IS NOT NULL")
     estimates = cells.groupBy("mode_code", "year").agg(
-        F.count("*").alias("cells"), F.percentile_approx("riders", [0.5, 0.9, 0.99], 1000).alias("at")
+        F.count("*").alias("cells"), F.percentile_approx("rider", [0.5, 0.9, 0.99], 1000).alias("at")
     )
     return estimates.selectExpr("mode_code", "year", "cells", "at[0] AS p50", "at[1] AS p90", "at[2] AS p99")
 

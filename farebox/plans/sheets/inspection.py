@@ -62,8 +62,7 @@ def _respell_numbers(sheets: DataFrame) -> DataFrame:
     def respelled(cell: Column, position: Column) -> Column:
         return F.when(F.get("numeric", position), drop_trailing_zeros(cell)).otherwise(cell)
 
-    records = F.transform("_records", lambda record: F.transform(record, respelled))
-    return evaluate_once(sheets.withColumnRenamed("records", "_records"), records=records).drop("_records")
+    return evaluate_once(sheets, records=F.transform("records", lambda record: F.transform(record, respelled)))
 
 
 def verdicts(sheets: DataFrame) -> DataFrame:

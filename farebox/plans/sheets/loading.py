@@ -16,7 +16,7 @@ from farebox.plans.sheets.inspection import FILE_COLUMNS, judge_sheets, kept_hea
 from farebox.plans.warehouse.master import MASTER_TABLE, MONTH_COLUMN, REQUIRED_HEADERS
 from farebox.sinks.database import Database, StoredTable
 from farebox.sinks.scratch import cached
-from farebox.sources.csv_files import list_files
+from farebox.sources.csv_files import list_files, read_csv
 from farebox.sources.csv_text import csv_records, with_distinct_header
 
 log = logging.getLogger(__name__)
@@ -44,7 +44,7 @@ def master_names(headers: Collection[str]) -> dict[str, str]:
 
 
 def as_master(sheet: DataFrame) -> DataFrame:
-    """Check and rename a typed table that has sheet headers, such as one very large file from ``read_csv``."""
+    """Check and rename a typed table that has sheet headers. Missing headers are an error."""
     tidied = drop_empty_unnamed(trim_headers(sheet))
     require_columns(tidied, REQUIRED_HEADERS, "The sheet")
     return tidied.toDF(*map(master_names(tidied.columns).get, tidied.columns))
@@ -82,3 +82,13 @@ def load_master(
         loaded.rejected.row_count,
     )
     return loaded
+
+
+def load_uniform_master(spark: SparkSession, path: str, target: Database, multi_line: bool = False) -> StoredTable:
+    """Replace the master with one sheet of any size, or with files that share a header, inferring types.
+
+    Files are split across tasks as they are read, unless ``multi_line`` allows line breaks in cells.
+    """
+    stored = target.replace_table(MASTER_TABLE, as_master(read_csv(spark, path, multi_line)))
+    log.info("Loaded %d rows into %s", stored.row_count, target.qualified(MASTER_TABLE))
+    return stored

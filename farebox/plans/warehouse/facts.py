@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.operators.columns import array_of
+from farebox.functions.arrays import pick
 from farebox.operators.partitioning import partition_by_range
-from farebox.operators.reshape import parse_columns
+from farebox.operators.reshape import unpivot_parsed
 from farebox.plans.warehouse.master import (
     FISCAL_FORMATS,
     RIDERS,
@@ -44,17 +44,17 @@ def ridership(cleaned: DataFrame) -> DataFrame:
     return cleaned.withColumn("agency_id", agency_key(cleaned))
 
 
-def ridership_unpivoted(wide: DataFrame, months: Sequence[MonthColumn] | None = None) -> DataFrame:
+def ridership_unpivoted(
+    wide: DataFrame, months: Sequence[MonthColumn] | None = None, ids: Sequence[str] = ("agency_id",)
+) -> DataFrame:
     """The monthly fact: one row per row and month column. Nulls and repeats stay; nothing is summed."""
-    months = month_columns(wide) if months is None else months
-    names = [column.name for column in months]
-    parsed = parse_columns(wide, names, RIDERS.parse)
-    cells = parsed.select("agency_id", F.posexplode(array_of(names).cast("array<bigint>")).alias("slot", "rider"))
+    by_name = {column.name: column for column in (month_columns(wide) if months is None else months)}
+    cells, order = unpivot_parsed(wide, ids, list(by_name), RIDERS.parse)
     return cells.select(
-        "agency_id",
-        F.get(F.lit([column.month for column in months]), "slot").cast("int").alias("month"),
-        F.get(F.lit([column.year for column in months]), "slot").cast("int").alias("year"),
-        "rider",
+        *ids,
+        pick([by_name[name].month for name in order], "slot", "int").alias("month"),
+        pick([by_name[name].year for name in order], "slot", "int").alias("year"),
+        F.col("val").alias("rider"),
     )
 
 

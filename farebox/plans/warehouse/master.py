@@ -69,6 +69,11 @@ def month_columns(master: DataFrame) -> list[MonthColumn]:
     return sorted(MonthColumn(int(match[2]), int(match[1]), match[0]) for match in matches if match)
 
 
+def calendar_columns(master: DataFrame) -> list[MonthColumn]:
+    """The month columns of January to December, without adjustment periods."""
+    return [column for column in month_columns(master) if 1 <= column.month <= 12]
+
+
 def month_formats(master: DataFrame) -> dict[str, NumberFormat]:
     """The number format of every month column."""
     return {column.name: RIDERS for column in month_columns(master)}

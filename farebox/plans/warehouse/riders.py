@@ -13,10 +13,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.functions.arrays import pick
 from farebox.functions.periods import YearMonth, month_index
-from farebox.operators.columns import array_of
 from farebox.operators.reshape import parse_columns
-from farebox.plans.warehouse.master import RIDERS, month_columns
+from farebox.plans.warehouse.master import RIDERS, calendar_columns
 
 # The months that the master's fiscal-year figures cover.
 FISCAL_YEAR = ((2023, 7), (2024, 6))
@@ -34,7 +34,7 @@ class MonthlyRiders:
     """The riders of a master in the calendar months ``first`` to ``last``; other months are not read."""
 
     def __init__(self, master: DataFrame, first: YearMonth = (0, 1), last: YearMonth = (9999, 12)):
-        months = [m for m in month_columns(master) if 1 <= m.month <= 12 and first <= (m.year, m.month) <= last]
+        months = [column for column in calendar_columns(master) if first <= (column.year, column.month) <= last]
         self._names = [month.name for month in months]
         # A month has several columns if it is spelled both with and without a leading zero.
         self._by_month, self._by_year = defaultdict(list), defaultdict(list)
@@ -56,13 +56,6 @@ class MonthlyRiders:
         """How many month cells of one of ``rows`` hold riders."""
         return F.expr(_count_sql(self._names))
 
-    def cells(self, keep: Sequence[str]) -> DataFrame:
-        """One row per month cell that holds ``riders``, with its ``year``."""
-        years = [year for year, names in self._by_year.items() for _ in names]
-        cells = self.rows.select(*keep, F.posexplode(array_of(self._names).cast("array<bigint>")).alias("slot", "riders"))
-        year = F.get(F.lit(years), "slot").cast("int").alias("year")
-        return cells.where("riders IS NOT NULL").select(*keep, year, "riders")
-
     def series(self, keys: Sequence[str]) -> DataFrame:
         """One row per key with ``totals``, an array parallel to ``months`` that is null where missing."""
         totals = ", ".join(f"sum({self._cell_sql(month)})" for month in self.months)
@@ -71,8 +64,8 @@ class MonthlyRiders:
     def month_of(self, slot: str) -> tuple[Column, Column]:
         """The ``year`` and ``month`` of a position in ``months``."""
         return (
-            F.get(F.lit([year for year, _ in self.months]), slot).cast("int").alias("year"),
-            F.get(F.lit([month for _, month in self.months]), slot).cast("int").alias("month"),
+            pick([year for year, _ in self.months], slot, "int").alias("year"),
+            pick([month for _, month in self.months], slot, "int").alias("month"),
         )
 
     def by_month(self, keys: Sequence[str]) -> DataFrame:

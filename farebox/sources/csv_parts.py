@@ -29,10 +29,9 @@ def cut_large_files(files: DataFrame) -> DataFrame:
     if not large.count():
         return files
 
-    text = without_byte_order_mark(F.col("csv_text"))
     line_ends = r"(?:\r?\n)*+"
-    # The header, and then runs of records.
-    chunks = F.regexp_extract_all(text, F.lit(rf"\A{line_ends}{RECORD}|(?:{RECORD}{line_ends}){{1,{RECORDS_PER_PART}}}+"), 0)
+    header, records = rf"\A{line_ends}{RECORD}", rf"(?:{RECORD}{line_ends}){{1,{RECORDS_PER_PART}}}+"
+    chunks = F.regexp_extract_all(without_byte_order_mark(F.col("csv_text")), F.lit(f"{header}|{records}"), 0)
     chunked = evaluate_once(large, _chunks=chunks).withColumn("_header", F.get("_chunks", 0))
     bodies = F.posexplode_outer(F.filter("_chunks", lambda _, position: position > 0))
     others = [name for name in files.columns if name != "csv_text"]

@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.functions.arrays import constant_array
 from farebox.functions.text import matches_regex
 from farebox.operators.columns import UNNAMED_PREFIX, evaluate_once, quoted
 from farebox.operators.layout import OVERFLOW_COLUMN, Layout
@@ -86,21 +87,27 @@ def with_tidy_header(files: DataFrame) -> DataFrame:
         return F.when(name == "", F.format_string(f"{UNNAMED_PREFIX} %d", position)).otherwise(name)
 
     def numbered(name: Column, position: Column) -> Column:
-        earlier = position - F.size(F.array_remove(F.slice("_names", 1, position), name))
+        earlier = position - F.size(F.array_remove(F.slice("header", 1, position), name))
         return F.format_string("%s.%d", name, earlier)
 
-    trimmed = evaluate_once(files, _names=F.transform("raw_header", named))
-    return evaluate_once(trimmed, header=_rename_repeats("_names", numbered)).drop("_names")
+    return _rename_repeats(evaluate_once(files, header=F.transform("raw_header", named)), numbered)
 
 
-def _rename_repeats(names: str, rename: Callable[[Column, Column], Column]) -> Column:
-    """Apply ``rename(name, position)`` to every name in an array that has occurred before."""
+def with_distinct_header(parsed: DataFrame) -> DataFrame:
+    """Tell apart names that are still equal after tidying, as the last two of ``a,a,a.1`` are."""
+    # Tidied names are trimmed, so none of them ends in a space.
+    return _rename_repeats(parsed, lambda name, position: F.format_string("%s at %d ", name, position))
+
+
+def _rename_repeats(files: DataFrame, rename: Callable[[Column, Column], Column]) -> DataFrame:
+    """Apply ``rename(name, position)`` to every name in ``header`` that has occurred before."""
 
     def if_repeated(name: Column, position: Column) -> Column:
-        return F.when(F.array_position(names, name) > position, name).otherwise(rename(name, position))
+        return F.when(F.array_position("header", name) > position, name).otherwise(rename(name, position))
 
-    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
-    return F.when(has_repeats, F.transform(names, if_repeated)).otherwise(F.col(names))
+    has_repeats = F.size(F.array_distinct("header")) < F.size("header")
+    renamed = F.when(has_repeats, F.transform("header", if_repeated)).otherwise(F.col("header"))
+    return evaluate_once(files, header=renamed)
 
 
 def parse_headers(files: DataFrame) -> DataFrame:
@@ -120,18 +127,6 @@ def parse_csv(files: DataFrame) -> DataFrame:
     return evaluate_once(parse_headers(files), records=records).drop("csv_text")
 
 
-def with_distinct_header(parsed: DataFrame) -> DataFrame:
-    """Tell apart names that are still equal after tidying, as the last two of ``a,a,a.1`` are."""
-    # Tidied names are trimmed, so none of them ends in a space.
-    distinct = _rename_repeats("_header", lambda name, position: F.format_string("%s at %d ", name, position))
-    return evaluate_once(parsed.withColumnRenamed("header", "_header"), header=distinct).drop("_header")
-
-
-def column_cells(position: Column) -> Column:
-    """All cells of one column of a parsed file, from top to bottom."""
-    return F.transform("records", lambda record: F.get(record, position))
-
-
 def csv_columns(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per file and column: ``keep``, ``position``, ``raw_name``, ``column_name`` and ``cells``."""
 
@@ -140,7 +135,7 @@ def csv_columns(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
             position.alias("position"),
             F.get("raw_header", position).alias("raw_name"),
             name.alias("column_name"),
-            column_cells(position).alias("cells"),
+            F.transform("records", lambda record: F.get(record, position)).alias("cells"),
         )
 
     return parsed.select(*keep, F.inline(F.transform("header", column)))
@@ -148,8 +143,8 @@ def csv_columns(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def csv_records(parsed: DataFrame, keep: Sequence[str], layout: Layout) -> DataFrame:
     """One row per record: ``keep``, then the layout's columns, matched by name to each file's header."""
-    names = list(layout.columns)
-    positions = F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int") - 1)
+    names = constant_array(layout.columns)
+    positions = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
 
     def row(record: Column) -> Column:
         cells = F.transform("_positions", lambda position: F.get(record, position)).alias("_cells")

@@ -61,7 +61,4 @@ def parse_responses(responses: DataFrame, exact_numbers: bool = True) -> DataFra
     )
     records = F.when(good, F.transform(body, _last_value_wins))
     pages = evaluate_once(evaluate_once(responses, _framed=parsed), records=records).drop("_framed")
-    if not exact_numbers:
-        return pages
-    pages = pages.withColumnRenamed("records", "_respelled")
-    return evaluate_once(pages, records=_numbers_as_written(F.col("_respelled"), text)).drop("_respelled")
+    return evaluate_once(pages, records=_numbers_as_written(F.col("records"), text)) if exact_numbers else pages

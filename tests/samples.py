@@ -230,7 +230,12 @@ def odd_pages() -> list[dict]:
 
 def odd_tables() -> dict[str, list[dict]]:
     """All seven input tables."""
-    stored = [(1, "Zeta", None, "tx", 2), (2, "Old", "Reno", "NV", None), (3, "Hill", "x", "y", 99), (500, "Gone", "", "", 7)]
+    stored = [
+        (1, "Zeta", None, "tx", 2),
+        (2, "Old", "Reno", "NV", None),
+        (3, "Hill", "x", "y", 99),
+        (500, "Gone", "", "", 98),
+    ]
     return {
         "curated_master": odd_master(),
         "feed_records": odd_records(),

@@ -73,12 +73,14 @@ def test_doubles_are_read_through_their_plain_text(spark):
 
 def test_keys_round_half_to_even(spark):
     assert evaluate(spark, [6.5, 7.5, 1e30], "double", lambda cell: numbers.to_int_key(cell, "double")) == [6, 8, None]
-    assert evaluate(spark, ["007", " 6.50 ", "6.501", "A1", "7\n"], "string", numbers.to_int_key) == [7, 6, 7, None, None]
+    texts = ["007", " 6.50 ", "6.501", "A1", "7\n"]
+    assert evaluate(spark, texts, "string", numbers.to_int_key) == [7, 6, 7, None, None]
 
 
 def test_currency(spark):
     amounts = [Decimal("1234.5"), Decimal("0.5"), Decimal("-1234.5"), None]
-    assert evaluate(spark, amounts, "decimal(14,2)", numbers.format_currency) == ["$1,234.50", "$0.50", "$-1,234.50", None]
+    shown = evaluate(spark, amounts, "decimal(14,2)", numbers.format_currency)
+    assert shown == ["$1,234.50", "$0.50", "$-1,234.50", None]
 
 
 def test_ratios_are_null_without_a_divisor(spark):
@@ -86,7 +88,8 @@ def test_ratios_are_null_without_a_divisor(spark):
 
 
 def test_normalizing_trims_only_spaces(spark):
-    assert evaluate(spark, [" straße ", "\té", "  ", None], "string", text.normalize_text) == ["STRASSE", "\tÉ", "", None]
+    normalized = evaluate(spark, [" straße ", "\té", "  ", None], "string", text.normalize_text)
+    assert normalized == ["STRASSE", "\tÉ", "", None]
 
 
 def test_the_last_matching_pattern_gives_the_label(spark):

@@ -91,23 +91,24 @@ def test_forecast_beats_repeating_last_year_without_seeing_the_answer(spark, sam
 
 def test_cost_model_is_null_where_the_fit_is_not_unique(spark, tmp_path):
     def rows(mode, miles, trips, count=20):
-        return [
-            {"mode_code": mode, "operating_expenses_fy": str(n), "passenger_miles_fy": str(miles(n)), "m_7_2023": trips(n)}
-            for n in range(1, count + 1)
-        ]
+        names = ("mode_code", "operating_expenses_fy", "passenger_miles_fy", "m_7_2023")
+        return [dict(zip(names, (mode, str(n), str(miles(n)), trips(n)))) for n in range(1, count + 1)]
 
     master = [
         *rows("collinear", lambda n: 7 * n, lambda n: n),
         *rows("constant", lambda n: 7, lambda n: n),
         *rows("few", lambda n: n, lambda n: n % 3 + 1, count=19),
     ]
-    result = jobs.fit_operating_cost_model(spark, write_table(tmp_path, "curated_master", master)).collect()
+    for part in range(7):
+        write_table(tmp_path, "curated_master", master[part::7], f"part-{part}")
+    result = jobs.fit_operating_cost_model(spark, str(tmp_path)).collect()
     assert_same_rows(result, [(mode, 20, None, None, None, None) for mode in ("collinear", "constant")])
 
 
 def test_seasonal_clusters(spark, data_dir):
     result = jobs.cluster_seasonal_profiles(spark, data_dir).toPandas().set_index("agency_id").sort_index()
-    years = agency_months(data_dir).query("riders > 0").pivot(index=["agency_id", "year"], columns="month", values="riders")
+    totals = agency_months(data_dir).query("riders > 0")
+    years = totals.pivot(index=["agency_id", "year"], columns="month", values="riders")
     latest = years.dropna().sort_index().groupby("agency_id").tail(1)
     assert list(zip(result.index, result.profile_year)) == list(latest.index)
     assert list(result.peak_month) == list(latest.idxmax(axis=1))
@@ -170,7 +171,8 @@ def test_column_cardinality(spark, data_dir):
 
 def test_frequent_values(spark, data_dir):
     exact = query(
-        "SELECT column_name, val, count(*), sum(count(*)) OVER (PARTITION BY column_name) FROM ${text_cells} GROUP BY 1, 2",
+        """SELECT column_name, val, count(*), sum(count(*)) OVER (PARTITION BY column_name)
+           FROM ${text_cells} GROUP BY column_name, val""",
         data_dir,
     )
     found = {row[:2]: row for row in quality.frequent_cell_values(spark, data_dir).collect()}

@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows
 
 
 def failing_rows(spark):
-    return spark.range(0, 8, 1, 4).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    return spark.range(0, 8, 1, 4).selectExpr("if(id < 7, id, raise_error('stop')) AS id")
 
 
 def test_replacing_a_table_leaves_the_old_version_readable(spark, database):

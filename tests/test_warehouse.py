@@ -52,10 +52,14 @@ def test_the_sheet_loads_with_inferred_types(golden_master):
 
 def test_dimensions(golden):
     assert_same_rows(golden.table("org_types").collect(), enumerate(["Authority", "City", "State", "Summary"], 1))
-    agencies = [(1, "Zeta Transit", " Austin ", "tx", 2), (2, "Lake Lines", "Reno", "NV", 1), (3, "Hill Cars", "  ", None, None)]
+    agencies = [
+        (1, "Zeta Transit", " Austin ", "tx", 2),
+        (2, "Lake Lines", "Reno", "NV", 1),
+        (3, "Hill Cars", "  ", None, None),
+    ]
     assert_same_rows(golden.table("agencies").collect(), agencies)
-    modes = golden.table("modes").selectExpr("mode_id", "mode_name", "mode_desc IS NOT NULL")
-    assert_same_rows(modes.collect(), [("B", "Bus", True), ("F", "Ferry", True), ("O", "Other", False), ("R", "Rail", True)])
+    modes = golden.table("modes").selectExpr("mode_id", "mode_name", "mode_desc IS NOT NULL").collect()
+    assert_same_rows(modes, [("B", "Bus", True), ("F", "Ferry", True), ("O", "Other", False), ("R", "Rail", True)])
     names = dict(golden.table("types_of_service").collect())
     assert (len(names), names["XDO"], names["ZZ"]) == (6, "Directly Operated (DO)", None)
     austin, nowhere = ("AUSTIN", "TX", 10, 1000), (None,) * 4
