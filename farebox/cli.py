@@ -19,7 +19,7 @@ from farebox.plans.models import jobs as models
 from farebox.plans.quality import jobs as quality
 from farebox.plans.reports import jobs as reports
 from farebox.plans.sheets import jobs as sheets
-from farebox.plans.sheets.loading import load_master, load_uniform_master
+from farebox.plans.sheets.loading import NothingToLoadError, load_master, load_uniform_master
 from farebox.plans.warehouse import jobs as warehouse
 from farebox.plans.warehouse.build import BuildRefusedError, WarehouseBuild
 from farebox.plans.warehouse.master import MASTER_TABLE
@@ -54,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         arguments.run(arguments, Database(spark, arguments.database, arguments.root))
-    except (FileNotFoundError, TableNotFoundError, MissingColumnsError, BuildRefusedError) as error:
+    except (FileNotFoundError, TableNotFoundError, MissingColumnsError, NothingToLoadError, BuildRefusedError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -116,7 +116,7 @@ def _build(arguments: argparse.Namespace, target: Database) -> None:
         build.run_strict()
     else:
         build.run()
-    target.table("non_numeric_profile").orderBy("severity_rank").show(truncate=False)
+    target.table("non_numeric_profile").orderBy("severity_rank").show(len(build.master.columns), truncate=False)
     build.row_counts().show(truncate=False)
 
 

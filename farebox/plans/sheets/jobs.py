@@ -22,7 +22,7 @@ def load_curated_master(spark: SparkSession, data_dir: str, target: Database | N
     """Replace the master with the accepted sheets; return its required columns and count the other cells."""
     target = target or Database.scratch(spark, "curated")
     files = read_for_parsing(spark, data_dir, "master_files")
-    master = load_master(spark, files, target, infer_numbers=False).master.rows
+    master = load_master(spark, files, target, infer_numbers=False, allow_empty=True).master.rows
     required = REQUIRED_HEADERS.values()
     others = array_of(master.drop(*inspection.FILE_COLUMNS, *required, OVERFLOW_COLUMN).columns)
     if OVERFLOW_COLUMN in master.columns:
@@ -33,7 +33,8 @@ def load_curated_master(spark: SparkSession, data_dir: str, target: Database | N
 def sheets_to_cost_metrics(spark: SparkSession, data_dir: str, target: Database | None = None) -> DataFrame:
     """Load the sheets, build agencies and the cost fact from them, and answer from the metrics view."""
     target = target or Database.scratch(spark, "curated")
-    master = load_master(spark, read_for_parsing(spark, data_dir, "master_files"), target).master.rows
+    files = read_for_parsing(spark, data_dir, "master_files")
+    master = load_master(spark, files, target, allow_empty=True).master.rows
     target.replace_tables(
         agencies=dimensions.agencies(master),
         costs_and_trips=costs_and_trips(master, keep=["file_id"]),

@@ -24,6 +24,10 @@ log = logging.getLogger(__name__)
 REJECTED_TABLE = "rejected_sheets"
 
 
+class NothingToLoadError(ValueError):
+    """A load would have replaced the master with an empty table."""
+
+
 @dataclass(frozen=True)
 class LoadedMaster:
     """The result of a load: the new master, and the files that were left out, with the reasons."""
@@ -63,25 +67,29 @@ def rejections(sheets: DataFrame) -> DataFrame:
 
 
 def load_master(
-    spark: SparkSession, source: str | DataFrame, target: Database, infer_numbers: bool = True
+    spark: SparkSession,
+    source: str | DataFrame,
+    target: Database,
+    infer_numbers: bool = True,
+    allow_empty: bool = False,
 ) -> LoadedMaster:
     """Replace the master with the sheets at a path, or in a table with the columns of ``master_files``.
 
     A sheet that lacks a required header or has an overlong record is rejected whole and does not stop
-    the others. Without ``infer_numbers`` every cell is stored exactly as written.
+    the others. If that leaves no record, the earlier master stays, unless ``allow_empty`` is set.
+    Without ``infer_numbers`` every cell is stored exactly as written.
     """
     if isinstance(source, str):
         source = list_files(spark, source).selectExpr("xxhash64(path) AS file_id", "path AS file_name", "csv_text")
     with cached(judge_sheets(source, infer_numbers)) as sheets:
-        stored = target.replace_tables(**{MASTER_TABLE: master_rows(sheets), REJECTED_TABLE: rejections(sheets)})
-    loaded = LoadedMaster(stored[MASTER_TABLE], stored[REJECTED_TABLE])
-    log.info(
-        "Loaded %d rows into %s and rejected %d files",
-        loaded.master.row_count,
-        target.qualified(MASTER_TABLE),
-        loaded.rejected.row_count,
-    )
-    return loaded
+        staged = target.stage_all(**{MASTER_TABLE: master_rows(sheets), REJECTED_TABLE: rejections(sheets)})
+    master, rejected = staged[MASTER_TABLE], staged[REJECTED_TABLE]
+    if not master.row_count and not allow_empty:
+        target.publish({REJECTED_TABLE: rejected})
+        raise NothingToLoadError(f"No accepted sheet has a record; see {target.qualified(REJECTED_TABLE)}")
+    target.publish(staged)
+    log.info("Loaded %d rows into %s", master.row_count, target.qualified(MASTER_TABLE))
+    return LoadedMaster(master, rejected)
 
 
 def load_uniform_master(spark: SparkSession, path: str, target: Database, multi_line: bool = False) -> StoredTable:

@@ -39,7 +39,6 @@ class StoredTable:
         return self.rows.count()
 
 
-@dataclass(frozen=True)
 class Database:
     """The tables of the catalog namespace ``name``, stored under the folder ``root``.
 
@@ -48,9 +47,10 @@ class Database:
     stay readable, so running queries are not disturbed and a job may read the table that it replaces.
     """
 
-    spark: SparkSession
-    name: str
-    root: str
+    def __init__(self, spark: SparkSession, name: str, root: str):
+        self.spark, self.name = spark, name
+        # The catalog would resolve a relative path against its own folder, not the working directory.
+        self.root = root if root.startswith("/") else filesystem.absolute(spark, root)
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Database:

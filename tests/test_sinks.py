@@ -1,5 +1,6 @@
 """Replacing tables and changing them step by step."""
 
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -40,6 +41,12 @@ def test_tables_are_found_without_the_catalog(spark, tmp_path):
         Database(spark, "first_name", root).table("other")
 
 
+def test_a_relative_root_means_the_same_folder_to_the_catalog(spark, tmp_path):
+    database = Database(spark, "relative", os.path.relpath(tmp_path))
+    database.replace_table("numbers", spark.range(3))
+    assert spark.table("relative.numbers").count() == 3
+
+
 def test_a_managed_table_is_never_dropped(spark, database):
     database.replace_table("ours", spark.range(1))
     spark.range(4).write.saveAsTable(database.qualified("theirs"))
