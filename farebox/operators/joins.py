@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +50,15 @@ def lookup_join(
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
+def bounds_of(keys: DataFrame) -> Column:
+    """A filter for the range that each column of ``keys`` spans, to put ahead of a join with them.
+
+    Unlike the join it reaches the Parquet scan, which then skips the files and pages outside the ranges.
+    """
+    bounds = keys.agg(*[F.array(F.min(name), F.max(name)).alias(name) for name in keys.columns]).first()
+    return reduce(and_, [F.col(name).between(*bounds[name]) for name in keys.columns])
+
+
 def update_from(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Matched rows take the source's values, null ones too; ``matched`` says which rows did."""
     values = [name for name in source.columns if name not in keys]

@@ -1,4 +1,4 @@
-"""Taking month cells and agency ids straight from judged sheets, without a wide table in between."""
+"""Taking month cells and agency ids straight from validated sheets, without a wide table in between."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ def month_headers() -> Column:
 def record_months(sheets: DataFrame) -> DataFrame:
     """One row per accepted record: ``file_id``, ``raw_id``, ``agency_id`` and its sheet's month ``cells``.
 
-    The sheets must have been judged with ``infer_numbers``.
+    The sheets must have been validated with ``infer_numbers``.
     """
     accepted = evaluate_once(
         sheets.where("accepted"),

@@ -1,4 +1,4 @@
-"""What a sheet holds and whether it can be loaded. Every sheet is judged on its own."""
+"""What a sheet holds and whether it can be loaded. Every sheet is validated on its own."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ from farebox.sources.csv_text import common_type, csv_columns, inferred_type, pa
 FILE_COLUMNS = ("file_id", "file_name")
 
 
-def judge_sheets(files: DataFrame, infer_numbers: bool = False) -> DataFrame:
+def validate_sheets(files: DataFrame, infer_numbers: bool = False) -> DataFrame:
     """Parse the files and add ``missing`` headers, ``overlong_records`` and whether each is ``accepted``.
 
     A large file gives several rows. With ``infer_numbers``, the cells of a file's all-numeric columns
@@ -29,7 +29,7 @@ def judge_sheets(files: DataFrame, infer_numbers: bool = False) -> DataFrame:
         overlong_records=F.size(F.filter("records", lambda record: F.size(record) > F.size("header"))),
     ).withColumn("accepted", F.expr("size(missing) = 0 AND overlong_records = 0"))
     if IS_PART in sheets.columns:
-        sheets = _judge_parts_together(evaluate_once(sheets, numeric=_numeric_columns(F.col(IS_PART))))
+        sheets = _validate_parts_together(evaluate_once(sheets, numeric=_numeric_columns(F.col(IS_PART))))
     elif infer_numbers:
         sheets = evaluate_once(sheets, numeric=_numeric_columns(F.lit(False)))
     return (_respell_numbers(sheets) if infer_numbers else sheets).drop("numeric")
@@ -48,7 +48,7 @@ def _numeric_columns(check_all: Column) -> Column:
     return F.transform("header", is_numeric)
 
 
-def _judge_parts_together(sheets: DataFrame) -> DataFrame:
+def _validate_parts_together(sheets: DataFrame) -> DataFrame:
     """A file that was cut is accepted, and a column of it numeric, only if that holds in every part."""
     findings = F.collect_set("numeric")
     in_all_parts = F.aggregate(findings, findings[0], lambda a, b: F.zip_with(a, b, lambda x, y: x & y))
@@ -66,7 +66,7 @@ def _respell_numbers(sheets: DataFrame) -> DataFrame:
 
 
 def verdicts(sheets: DataFrame) -> DataFrame:
-    """One row per judged sheet that says whether it is accepted and, if not, why."""
+    """One row per validated sheet that says whether it is accepted and, if not, why."""
     rows = sheets.select(
         *FILE_COLUMNS,
         F.array_join("missing", ", ").alias("missing_columns"),

@@ -48,7 +48,7 @@ def sheets_to_monthly_ridership(spark: SparkSession, data_dir: str, target: Data
     """Replace the monthly fact from sheets whose month columns differ, and report what could not be used."""
     target = target or Database.scratch(spark, "curated")
     files = read_for_parsing(spark, data_dir, "master_files")
-    with cached(inspection.judge_sheets(files, infer_numbers=True)) as sheets:
+    with cached(inspection.validate_sheets(files, infer_numbers=True)) as sheets:
         records = facts.record_months(sheets)
         fact = facts.monthly_fact(partition_by_range(records, ["agency_id"]))
         stored = target.replace_tables(
@@ -61,7 +61,7 @@ def sheets_to_monthly_ridership(spark: SparkSession, data_dir: str, target: Data
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate each sheet before it is loaded, and name the required columns that it lacks."""
-    sheets = inspection.judge_sheets(read_for_parsing(spark, data_dir, "master_files"))
+    sheets = inspection.validate_sheets(read_for_parsing(spark, data_dir, "master_files"))
     return inspection.verdicts(sheets).drop("file_name")
 
 
@@ -77,5 +77,5 @@ def infer_sheet_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_agency_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every spelling of an agency id to its integer key, and look that up in the stored dimension."""
-    sheets = inspection.judge_sheets(read_for_parsing(spark, data_dir, "master_files"))
+    sheets = inspection.validate_sheets(read_for_parsing(spark, data_dir, "master_files"))
     return facts.agency_id_spellings(sheets, read_table(spark, data_dir, "stored_agencies"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.functions.periods import MONTH_HEADER
 from farebox.operators.columns import drop_empty_unnamed, require_columns, trim_headers
 from farebox.operators.layout import Layout, discover_fields, storage_names
-from farebox.plans.sheets.inspection import FILE_COLUMNS, judge_sheets, kept_headers, verdicts
+from farebox.plans.sheets.inspection import FILE_COLUMNS, validate_sheets, kept_headers, verdicts
 from farebox.plans.warehouse.master import MASTER_TABLE, MONTH_COLUMN, REQUIRED_HEADERS
 from farebox.sinks.database import Database, StoredTable
 from farebox.sinks.scratch import cached
@@ -81,7 +81,7 @@ def load_master(
     """
     if isinstance(source, str):
         source = list_files(spark, source).selectExpr("xxhash64(path) AS file_id", "path AS file_name", "csv_text")
-    with cached(judge_sheets(source, infer_numbers)) as sheets:
+    with cached(validate_sheets(source, infer_numbers)) as sheets:
         staged = target.stage_all(**{MASTER_TABLE: master_rows(sheets), REJECTED_TABLE: rejections(sheets)})
     master, rejected = staged[MASTER_TABLE], staged[REJECTED_TABLE]
     if not master.row_count and not allow_empty:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.arrays import pick
+from farebox.operators.joins import bounds_of
 from farebox.operators.partitioning import partition_by_range
 from farebox.operators.reshape import unpivot_parsed
 from farebox.plans.warehouse.master import (
@@ -69,11 +70,8 @@ def clustered_ridership(wide: DataFrame) -> DataFrame:
 def look_up_ridership(fact: DataFrame, lookups: DataFrame) -> DataFrame:
     """``fact_rows`` and ``riders`` of the stored fact for each distinct agency, year and month asked for."""
     keys = checkpoint(lookups.select(*LOOKUP_KEY).distinct())
-    # Literal bounds reach the Parquet scan, which then skips the files and pages outside them.
-    bounds = keys.agg(*[F.array(F.min(key), F.max(key)).alias(key) for key in LOOKUP_KEY]).first()
-    for key in LOOKUP_KEY:
-        fact = fact.where(F.col(key).between(*bounds[key]))
-    totals = fact.groupBy(*LOOKUP_KEY).agg(F.count("*").alias("fact_rows"), F.sum("rider").alias("riders"))
+    groups = fact.where(bounds_of(keys)).groupBy(*LOOKUP_KEY)
+    totals = groups.agg(F.count("*").alias("fact_rows"), F.sum("rider").alias("riders"))
     return keys.join(totals, list(LOOKUP_KEY), "left").fillna(0, "fact_rows")
 
 

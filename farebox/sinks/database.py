@@ -83,8 +83,8 @@ class Database:
             table: {"path": stored.path, "schema": stored.rows.schema.jsonValue()} for table, stored in tables.items()
         }
         filesystem.write_text(self.spark, f"{self.root}/_releases/{numbered_name(number)}.json", json.dumps(release))
-        for table, stored in tables.items():
-            self._point_catalog_at(table, stored, table in registered)
+        switches = [partial(self._point_catalog_at, table, tables[table], table in registered) for table in tables]
+        run_together(self.spark, *switches)
 
     def replace_table(self, table: str, df: DataFrame) -> StoredTable:
         """Replace a table's schema and rows."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farebox.operators.columns import empty_frame, union_all
+from farebox.operators.joins import bounds_of, lookup_join
 from farebox.operators.survivors import first_per_key
 from farebox.sinks import filesystem
 from farebox.sinks.commits import Commits
@@ -17,9 +18,12 @@ from farebox.sinks.commits import Commits
 Partition = tuple[int, ...]
 
 
-def _read(spark: SparkSession, schema: str, folders: Collection[str]) -> DataFrame:
-    """The rows of some folders; an empty frame if there are none."""
-    return spark.read.schema(schema).parquet(*folders) if folders else empty_frame(spark, schema)
+def _read(spark: SparkSession, schema: str, folders: Collection[str], only: DataFrame | None = None) -> DataFrame:
+    """The rows of some folders, or of none; all, or ``only`` those with the given distinct keys."""
+    if not folders:
+        return empty_frame(spark, schema)
+    rows = spark.read.schema(schema).parquet(*folders)
+    return rows if only is None else lookup_join(rows.where(bounds_of(only)), only, only.columns, "left_semi")
 
 
 class AppendTable:
@@ -40,6 +44,11 @@ class AppendTable:
             return _read(self.spark, schema, folders)
         return self.spark.read.option("mergeSchema", "true").parquet(*folders)
 
+    def look_up(self, schema: str, keys: DataFrame, before: int) -> DataFrame:
+        """The rows with the given distinct keys that were stored before a batch."""
+        folders = [path for batch, path in self._batches.finished().items() if batch < before]
+        return _read(self.spark, schema, folders, keys)
+
 
 class KeyedTable:
     """A table with one row per key, changed by numbered batches of upserts and deletes.
@@ -73,10 +82,8 @@ class KeyedTable:
         copies = {batch: path for batch, path in self._compacted.finished().items() if batch < before}
         since = max(copies, default=-1)
         folders = [path for batch, path in self._changes.finished().items() if since < batch < before]
-        base = _read(self.spark, self.schema, [copies[since]] if copies else [])
-        changes = _read(self.spark, f"{self.schema}, _batch bigint, _deleted boolean", folders)
-        if only is not None:
-            base, changes = (rows.join(only, self.keys, "left_semi") for rows in (base, changes))
+        base = _read(self.spark, self.schema, [copies[since]] if copies else [], only)
+        changes = _read(self.spark, f"{self.schema}, _batch bigint, _deleted boolean", folders, only)
         if len(folders) > 1:
             changes = first_per_key(changes, self.keys, [F.desc("_batch")])
         untouched = base.join(changes, [base[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from farebox.operators.columns import evaluate_once
 from farebox.operators.partitioning import full_parallelism
+from farebox.sinks.scratch import checkpoint
 from farebox.sources.csv_text import RECORD, without_byte_order_mark
 
 LARGE_FILE_BYTES = 4 << 20
@@ -40,7 +41,7 @@ def cut_large_files(files: DataFrame) -> DataFrame:
         .repartition(full_parallelism(files.sparkSession), *others, "_part_no")
         .select(*others, F.concat_ws("\n", "_header", "_body").alias("csv_text"), F.lit(True).alias(IS_PART))
     )
-    return files.where(~is_large).withColumn(IS_PART, F.lit(False)).unionByName(parts)
+    return files.where(~is_large).withColumn(IS_PART, F.lit(False)).unionByName(checkpoint(parts))
 
 
 def combine_parts(

@@ -7,7 +7,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 # State is never expired, so it is kept on disk rather than on the executors' heap.
 STATE_SETTINGS = {
@@ -27,7 +27,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start processing a stream. Keywords set the trigger, for example ``processingTime="1 minute"``."""
-        writer = self._writer(stream).option("checkpointLocation", f"{self.root}/checkpoint")
+        writer = self._transform(stream).writeStream.outputMode("update").foreachBatch(self._store)
+        writer = writer.option("checkpointLocation", f"{self.root}/checkpoint")
         # A query copies the session's settings when it starts.
         with _default_settings(stream.sparkSession, STATE_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()
@@ -41,9 +42,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as of the last finished batch."""
 
+    def _transform(self, stream: DataFrame) -> DataFrame:
+        """The streaming query, stateful parts included, that leads up to ``_store``."""
+        return stream
+
     @abstractmethod
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job's query up to its sink."""
+    def _store(self, rows: DataFrame, batch_no: int) -> None:
+        """Write a batch's new or updated rows. After a stop this is called again with the same batch."""
 
 
 @contextmanager

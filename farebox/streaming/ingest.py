@@ -6,12 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from farebox.operators.joins import lookup_join
 from farebox.operators.partitioning import spread
 from farebox.plans.sheets.facts import monthly_fact, record_months
-from farebox.plans.sheets.inspection import judge_sheets
+from farebox.plans.sheets.inspection import validate_sheets
 from farebox.plans.sheets.loading import master_rows, rejections
 from farebox.sinks.incremental import AppendTable
 from farebox.sinks.scratch import cached, run_together
@@ -38,9 +37,6 @@ class PageIngest(StreamJob):
             "page_id bigint, record_no int, feed_id bigint, download_id bigint, fields map<string,string>"
         )
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._store)
-
     def _store(self, responses: DataFrame, batch_no: int) -> None:
         # Only quarantined responses need their text any longer.
         kept_text = F.when(F.isnull("records"), F.col("response_text"))
@@ -69,11 +65,8 @@ class SheetLoader(StreamJob):
         """The ledger: what became of each file, and how many rows of it are stored."""
         return self.ledger.read("file_id bigint, outcome string, loaded_rows bigint, fact_rows bigint")
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._store)
-
     def _store(self, files: DataFrame, batch_no: int) -> None:
-        with cached(judge_sheets(spread(files), infer_numbers=True)) as sheets:
+        with cached(validate_sheets(spread(files), infer_numbers=True)) as sheets:
             rows = {
                 self.master: master_rows(sheets),
                 self.ridership: monthly_fact(record_months(sheets)),
@@ -89,15 +82,23 @@ class SheetLoader(StreamJob):
 
 
 class RecordDeduplicator(StreamJob):
-    """Stores each ``record_id`` once, however long after the first delivery a copy arrives."""
+    """Stores each ``record_id`` once, however long after the first delivery a copy arrives.
+
+    The stored table itself says which ids have been seen. ``dropDuplicates`` would keep every id a second
+    time as state, and would send all copies of a record to one task before dropping any.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._records = AppendTable(spark, f"{root}/records")
 
     def result(self) -> DataFrame:
         """The distinct records."""
-        return self.spark.read.schema(SCHEMAS["feed_records"]).parquet(f"{self.root}/records")
+        return self._records.read(SCHEMAS["feed_records"])
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        distinct = stream.dropDuplicates(["record_id"])
-        return distinct.writeStream.format("parquet").option("path", f"{self.root}/records")
+    def _store(self, records: DataFrame, batch_no: int) -> None:
+        seen = self._records.look_up("record_id bigint", records.select("record_id").distinct(), before=batch_no)
+        self._records.append(records.distinct().join(seen, "record_id", "left_anti"), batch_no)
 
 
 class RecordValidator(StreamJob):
@@ -115,9 +116,6 @@ class RecordValidator(StreamJob):
         schema = "record_id bigint, ntd_id bigint, riders bigint, stored_agency string, org_type string, verdict string"
         return self.accepted.read(schema).unionByName(self.quarantine.read(schema))
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._store)
-
     def _store(self, records: DataFrame, batch_no: int) -> None:
         named = lookup_join(spread(records), self._agencies, ["ntd_id"], "left")
         typed = lookup_join(named, self._org_types, ["org_type_id"], "left")
@@ -128,6 +126,6 @@ class RecordValidator(StreamJob):
             .when(F.col("riders") >= 0, "ok")
             .otherwise("bad_riders")
         )
-        judged = typed.select(*records.columns, "stored_agency", "org_type", verdict.alias("verdict"))
+        checked = typed.select(*records.columns, "stored_agency", "org_type", verdict.alias("verdict"))
         is_ok = F.col("verdict") == "ok"
-        _append_all(self.spark, batch_no, {self.accepted: judged.where(is_ok), self.quarantine: judged.where(~is_ok)})
+        _append_all(self.spark, batch_no, {self.accepted: checked.where(is_ok), self.quarantine: checked.where(~is_ok)})

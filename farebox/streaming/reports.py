@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from farebox.functions.numbers import safe_ratio
-from farebox.operators.joins import lookup_join
 from farebox.operators.ordering import with_previous
 from farebox.plans.feed.records import VERSION_ORDER, current_records
 from farebox.plans.warehouse.master import state_label
@@ -34,10 +32,12 @@ class CurrentReports(StreamJob):
         """One row per report."""
         return self._reports.read()
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+    def _transform(self, stream: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*self._reports.columns), F.struct(*VERSION_ORDER))
-        current = stream.groupBy("report_id").agg(newest.alias("record")).select("record.*")
-        return current.writeStream.outputMode("update").foreachBatch(self._reports.merge)
+        return stream.groupBy("report_id").agg(newest.alias("record")).select("record.*")
+
+    def _store(self, reports: DataFrame, batch_no: int) -> None:
+        self._reports.merge(reports, batch_no)
 
 
 class DailyArrivals(StreamJob):
@@ -53,7 +53,7 @@ class DailyArrivals(StreamJob):
         """One row per day and mode."""
         return self._counts.read()
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+    def _transform(self, stream: DataFrame) -> DataFrame:
         delay = F.floor((F.col("received_at") - F.col("updated_at")).cast("decimal(18,6)")).cast("bigint")
         days = stream.withColumn("delay", delay).groupBy(F.window("updated_at", "1 day"), "mode_code")
         counts = days.agg(
@@ -61,8 +61,10 @@ class DailyArrivals(StreamJob):
             F.count_if(F.col("delay") > LATE_AFTER_SECONDS).alias("late_deliveries"),
             F.max("delay").alias("max_delay_seconds"),
         )
-        dated = counts.withColumn("event_day", F.col("window.start").cast("date")).drop("window")
-        return dated.writeStream.outputMode("update").foreachBatch(self._counts.merge)
+        return counts.withColumn("event_day", F.col("window.start").cast("date")).drop("window")
+
+    def _store(self, counts: DataFrame, batch_no: int) -> None:
+        self._counts.merge(counts, batch_no)
 
 
 class MonthlyTotals(StreamJob):
@@ -101,9 +103,9 @@ class MonthlyTotals(StreamJob):
             safe_ratio("timed_riders", "hours").alias("riders_per_hour"),
         )
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+    def _transform(self, stream: DataFrame) -> DataFrame:
         group = {"state": state_label(), "year": F.year("report_date"), "month": F.month("report_date")}
-        return stream.withColumns(group).select(*self._reports.columns).writeStream.foreachBatch(self._store)
+        return stream.withColumns(group).select(*self._reports.columns)
 
     def _store(self, records: DataFrame, batch_no: int) -> None:
         # Both tables are read as they were before this batch, so repeating it gives the same changes.
@@ -152,20 +154,23 @@ class RevisionAlerts(StreamJob):
         """One row per version that raises an alert."""
         return self._alerts.read()
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+    def _transform(self, stream: DataFrame) -> DataFrame:
         versions = stream.select("record_id", "report_id", "ntd_id", "riders", "updated_at")
-        return versions.where("riders IS NOT NULL").writeStream.foreachBatch(self._store)
+        return versions.where("riders IS NOT NULL")
 
     def _store(self, versions: DataFrame, batch_no: int) -> None:
-        folder = self._history.append(versions.withColumn("batch_no", F.lit(batch_no).cast("bigint")), batch_no)
-        touched = self.spark.read.schema("report_id bigint").parquet(folder).distinct()
-        history = self._history.read(f"{self._VERSION}, updated_at timestamp_ntz, batch_no bigint")
-        affected = lookup_join(history, touched, ["report_id"], "left_semi").groupBy(*versions.columns)
-        distinct = affected.agg((F.min("batch_no") == batch_no).alias("is_new"))
+        schema = f"{self._VERSION}, updated_at timestamp_ntz"
+        earlier = self._history.look_up(schema, versions.select("report_id").distinct(), before=batch_no)
+        known = versions.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+        distinct = known.groupBy(*versions.columns).agg(F.bool_and("is_new").alias("is_new"))
 
         steps = with_previous(distinct, ["report_id"], VERSION_ORDER, ["record_id", "riders", "is_new"])
         steps = steps.selectExpr("*", "previous.record_id AS prior_record_id", "previous.riders AS prior_riders")
         prior = F.col("prior_riders").cast("decimal(20,0)")
         alerts = F.abs(F.col("riders") - prior) * 2 > F.abs(prior)
         changes = steps.where(F.when(F.col("is_new"), alerts).otherwise(F.col("previous.is_new")))
-        self._alerts.merge(changes.select(*self._alerts.columns), batch_no, delete_where=~alerts)
+        run_together(
+            self.spark,
+            lambda: self._alerts.merge(changes.select(*self._alerts.columns), batch_no, delete_where=~alerts),
+            lambda: self._history.append(versions, batch_no),
+        )
