@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.operators.columns import MissingColumnsError
 from farebox.plans.feed import jobs as feed
 from farebox.plans.feed.raw_table import refresh_raw_table
-from farebox.plans.feed.snapshots import MAX_AGE, SnapshotFolder
+from farebox.plans.feed.snapshot_folder import SnapshotFolder
+from farebox.plans.feed.snapshots import MAX_AGE
 from farebox.plans.maintenance import jobs as maintenance
 from farebox.plans.models import jobs as models
 from farebox.plans.quality import jobs as quality

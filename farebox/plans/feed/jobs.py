@@ -10,6 +10,7 @@ from farebox.functions.periods import YearMonth, months_from
 from farebox.plans.feed import records, snapshots
 from farebox.plans.feed.downloads import DOWNLOAD_KEY, RECORD_FIELDS, Downloads, field_inventory
 from farebox.plans.feed.raw_table import load_raw_table, refresh_raw_table
+from farebox.plans.feed.snapshot_folder import SnapshotFolder
 from farebox.plans.warehouse.master import SERVICE_KEY, sheet_headers
 from farebox.sinks.database import Database
 from farebox.sinks.scratch import checkpoint
@@ -28,7 +29,7 @@ def refresh_raw_feed(
     """Reuse each feed's fresh snapshot or download a new one, then replace the raw table."""
     target = target or Database.scratch(spark, "raw")
     archive = read_for_parsing(spark, data_dir, "snapshot_files")
-    folder = snapshots.SnapshotFolder(spark, target.folder("snapshots"), archive)
+    folder = SnapshotFolder(spark, target.folder("snapshots"), archive)
     source = RecordedPages(read_for_parsing(spark, data_dir, "feed_pages"), latest_only=True)
     shown = [name for name in RECORD_FIELDS if not name.startswith("vehicle_")]
     return refresh_raw_table(folder, source, now, target).rows.select("feed_id", "origin", *shown)
@@ -38,7 +39,7 @@ def download_feed_snapshots(spark: SparkSession, data_dir: str, target: Database
     """Save every complete download as a timestamped CSV snapshot, and say what became of each download."""
     target = target or Database.scratch(spark, "raw")
     source = RecordedPages(read_for_parsing(spark, data_dir, "feed_pages"))
-    folder = snapshots.SnapshotFolder(spark, target.folder("snapshots"))
+    folder = SnapshotFolder(spark, target.folder("snapshots"))
     return folder.save(Downloads(source.download())).outcomes
 
 

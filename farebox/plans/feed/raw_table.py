@@ -13,7 +13,8 @@ from farebox.functions.text import matches_regex
 from farebox.operators.columns import UNNAMED_PREFIX
 from farebox.operators.layout import discover_layout
 from farebox.plans.feed.downloads import RECORD_FIELDS, Downloads
-from farebox.plans.feed.snapshots import MAX_AGE, SnapshotFolder, freshest_snapshots
+from farebox.plans.feed.snapshot_folder import SnapshotFolder
+from farebox.plans.feed.snapshots import MAX_AGE, freshest_snapshots
 from farebox.sinks.database import Database, StoredTable
 from farebox.sinks.scratch import cached
 from farebox.sources.csv_parts import cut_large_files
@@ -61,7 +62,7 @@ def refresh_raw_table(
 
     A feed whose download fails or is empty gets no snapshot and loads nothing.
     """
-    reused = freshest_snapshots(folder.files(), now, max_age)
+    reused = freshest_snapshots(folder.files(since=now - max_age), now, max_age)
     saved = folder.save(Downloads(source.download(skip=reused.select("feed_id").distinct())))
     parts = reused.withColumn("origin", F.lit("reused")).unionByName(
         folder.files_of(saved).withColumn("origin", F.lit("downloaded"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.operators.joins import lookup_join
-from farebox.sinks.scratch import checkpoint
+from farebox.sinks.scratch import checkpoint, materialize
 
 Response = tuple[int | None, str | None]
 
@@ -47,7 +47,7 @@ class RecordedPages:
         """The recorded responses of every feed whose ``feed_id`` is not in ``skip``."""
         if self.latest_only:
             latest = self.responses.groupBy("feed_id").agg(F.max("download_id").alias("download_id"))
-            wanted = latest if skip is None else latest.join(skip, "feed_id", "left_anti")
+            wanted = materialize(latest if skip is None else latest.join(skip, "feed_id", "left_anti"))
             return lookup_join(self.responses, wanted, ["feed_id", "download_id"], "left_semi")
         return self.responses if skip is None else lookup_join(self.responses, skip, ["feed_id"], "left_anti")
 

@@ -1,5 +1,6 @@
 """Downloads, snapshots and the raw table."""
 
+import os
 from collections import defaultdict
 from datetime import UTC, datetime
 from pathlib import Path
@@ -10,7 +11,7 @@ from pandas._libs.parsers import STR_NA_VALUES
 from farebox.plans.feed import jobs
 from farebox.plans.feed.downloads import RECORD_FIELDS, Downloads
 from farebox.plans.feed.raw_table import refresh_raw_table
-from farebox.plans.feed.snapshots import SnapshotFolder
+from farebox.plans.feed.snapshot_folder import SnapshotFolder
 from farebox.sources.csv_files import read_csv
 from farebox.sources.paged_feed import RecordedPages
 from farebox.sources.tables import read_table
@@ -159,6 +160,19 @@ def test_a_snapshot_is_not_listed_until_all_its_parts_exist(spark, tmp_path):
     assert folder.files().select("feed_id", "file_name").collect() == [(1, "a.csv")] * 2
 
 
+def test_old_files_are_not_opened(spark, tmp_path):
+    (tmp_path / "feed_id=1").mkdir()
+    old, on_the_edge = tmp_path / "feed_id=1" / "old.csv", tmp_path / "feed_id=1" / "edge.csv"
+    since = datetime(2025, 7, 3, tzinfo=UTC)
+    for path, modified in ((old, since.timestamp() - 1), (on_the_edge, since.timestamp())):
+        path.write_text(path.name)
+        os.utime(path, (modified, modified))
+    listing = SnapshotFolder(spark, str(tmp_path)).files(since)
+    # Opening the old file would now fail.
+    old.unlink()
+    assert [row.csv_text for row in listing.collect()] == ["edge.csv"]
+
+
 def test_a_download_may_span_many_blocks_of_pages(spark, sample_dir, as_on_a_cluster):
     responses = read_table(spark, sample_dir, "feed_pages")
     numbered = [

@@ -8,7 +8,7 @@ import pytest
 
 from farebox.plans.feed.downloads import Downloads
 from farebox.plans.feed.raw_table import refresh_raw_table
-from farebox.plans.feed.snapshots import SnapshotFolder
+from farebox.plans.feed.snapshot_folder import SnapshotFolder
 from farebox.sources.paged_feed import HttpPages, Paging, http_get
 from tests.compare import assert_same_rows
 
