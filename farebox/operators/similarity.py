@@ -1,86 +1,66 @@
-"""Finding nearly equal texts exactly, without comparing all pairs.
+"""Linking texts that are within two edits of each other, exactly and without comparing any pairs.
 
-Cut a text into k + 1 segments. Within k edits one of them stays intact, and it can only have moved by
-a few places (Li et al., "Pass-Join", 2011). Texts are therefore compared only if they share a segment.
-Where many texts share one, such as the ending ``TRANSIT AUTHORITY``, the segment is taken out and what
-remains of these texts is cut again, until all buckets are small.
+Two such texts are ``start + x + middle + y + ending`` with the same start, middle and ending, where x and
+y are one character or none. So texts are grouped by these three pieces, and every group is a set of
+mutual matches. Trying all places for x and y would give a text about a thousand groups. But two texts
+first differ where their common start ends, and last differ where their common ending begins. Only the
+few places at which a text *forks* from some other text are therefore tried.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.operators.columns import union_all
 from farebox.operators.joins import lookup_join
+from farebox.operators.partitioning import spread
 from farebox.sinks.scratch import materialize
 
-MAX_BUCKET = 64
 
+def link_within_two_edits(texts: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Edges (``left``, ``right``) between the ``id`` of rows whose ``text`` has Levenshtein distance 1 or 2.
 
-def similar_pairs(
-    texts: DataFrame, within: Sequence[str], max_edits: int, max_bucket: int = MAX_BUCKET
-) -> DataFrame:
-    """The ``id`` pairs, as ``left`` and ``right``, whose ``text`` is within a Levenshtein distance.
-
-    Only rows equal in ``within`` are paired, and among them each text must occur once. A pair may be
-    returned more than once.
+    Not every such pair gets an edge of its own, but every such pair is connected. Only rows that are
+    equal in ``within`` are linked, and among them each text must occur once.
     """
-    rows = texts.select(
-        F.xxhash64(*within).alias("bucket"),
-        "id",
-        "text",
-        F.struct(*within).alias("scope"),
-        F.col("text").alias("rest"),
-        F.explode(F.lit([False, True])).alias("probes"),
+    rows = texts.select("id", "text", F.struct(*within).alias("scope"), F.xxhash64(*within, "text").alias("spelling"))
+    rows = spread(materialize(rows))
+    size, start, ending = F.length("text"), F.col("start"), F.col("ending")
+    # Where characters are only inserted, the common ending overlaps the common start and may not fork.
+    after_insertion = F.sequence(size - start - 2, size - start)
+    cores = (
+        rows.join(_forks(rows), ["id", "spelling"])
+        .withColumn("start", F.explode("starts"))
+        .withColumn("ending", F.explode(F.array_union("endings", after_insertion)))
+        .selectExpr("*", "stack(4, 0, 0, 0, 1, 1, 0, 1, 1) AS (x, y)")
+        .withColumn("middle", size - start - ending - F.col("x") - F.col("y"))
+        .where("ending >= 0 AND middle >= 0")
     )
-    found = []
-    while True:
-        rows = _cut(rows, max_edits)
-        # Texts whose rest is too short to cut all match one another, so their bucket wastes no work.
-        sizes = rows.where(~F.col("probes") & (F.length("rest") > max_edits)).groupBy("bucket").count()
-        crowded = materialize(sizes.where(F.col("count") > max_bucket).select("bucket"))
-        if crowded.isEmpty():
-            return union_all([*found, _verified_pairs(rows, max_edits)])
-        found.append(_verified_pairs(lookup_join(rows, crowded, ["bucket"], "left_anti"), max_edits))
-        rows = materialize(lookup_join(rows, crowded, ["bucket"], "left_semi").distinct())
-
-
-def _placements(max_edits: int) -> Iterator[tuple[int, int, int]]:
-    """Where a shorter text's intact segment can lie in a longer one: length surplus, segment and shift."""
-    for surplus in range(max_edits + 1):
-        for segment in range(max_edits + 1):
-            for shift in range(-segment, segment + 1):
-                if abs(surplus - shift) <= max_edits - segment:
-                    yield surplus, segment, shift
-
-
-def _cut(rows: DataFrame, max_edits: int) -> DataFrame:
-    """Put each text into a bucket per segment of its ``rest``, and each probe into all it could match."""
-    everywhere = list(_placements(max_edits))
-    in_place = [(0, segment, 0) for segment in range(max_edits + 1)]
-    choices = [f"array({', '.join(f'struct{placement}' for placement in group)})" for group in (everywhere, in_place)]
-    placed = rows.selectExpr("*", f"inline(if(probes, {', '.join(choices)})) AS (surplus, segment, shift)")
-
-    length, segment = F.length("rest") - F.col("surplus"), F.col("segment")
-    start, end = (F.floor(length * at / (max_edits + 1)).cast("int") + F.col("shift") for at in (segment, segment + 1))
-    shared = F.substr("rest", start + 1, end - start)
-    return placed.where((length >= 0) & (start >= 0) & (end <= F.length("rest"))).select(
-        F.xxhash64("bucket", length, segment, shared).alias("bucket"),
-        "id",
-        "text",
-        "scope",
-        F.concat(F.left("rest", start), F.substr("rest", end + 1)).alias("rest"),
-        "probes",
+    rest = F.expr("left(text, start) || substr(text, start + x + 1, middle) || right(text, ending)")
+    pieces = ["scope", start, ending, rest]
+    # Two hashes make 128 bits. A group has at most one text per choice of x and y, so it is never large.
+    grouped = cores.select("id", F.xxhash64(*pieces).alias("high"), F.xxhash64(F.lit(1), *pieces).alias("low"))
+    lowest = F.min("id").over(Window.partitionBy("high", "low"))
+    return grouped.select(F.col("id").alias("left"), lowest.alias("right")).where(F.col("left") != F.col("right"))
+
+
+def _forks(rows: DataFrame) -> DataFrame:
+    """The lengths of each text's ``starts`` and ``endings`` that another text has too but continues differently."""
+    size, at_start = F.col("size"), F.col("at_start")
+    shared = F.when(at_start, F.left("text", size)).otherwise(F.right("text", size))
+    following = F.substr(F.when(at_start, F.col("text")).otherwise(F.reverse("text")), size + 1, F.lit(1))
+    places = (
+        rows.withColumn("at_start", F.explode(F.lit([True, False])))
+        .withColumn("size", F.explode(F.sequence(F.lit(0), F.length("text"))))
+        .withColumns({"place": F.xxhash64("scope", at_start, shared), "next": F.xxhash64(following)})
+        .drop("text", "scope")
     )
+    forking = places.groupBy("place").agg(F.expr("min(next) != max(next) AS forks")).where("forks").select("place")
 
+    def sizes(side: Column) -> Column:
+        return F.collect_set(F.when(side, size))
 
-def _verified_pairs(rows: DataFrame, max_edits: int) -> DataFrame:
-    entry = F.struct("id", "text", "scope")
-    indexed = rows.where("NOT probes").select("bucket", entry.alias("a"))
-    probing = rows.where("probes").select("bucket", entry.alias("b"))
-    candidates = indexed.hint("merge").join(probing, "bucket").where("a.id != b.id AND a.scope = b.scope")
-    near = candidates.where(F.levenshtein("a.text", "b.text", max_edits) >= 0)
-    return near.select(F.col("a.id").alias("left"), F.col("b.id").alias("right"))
+    forks = lookup_join(places.drop("next"), materialize(forking), ["place"], "left_semi")
+    return forks.groupBy("id", "spelling").agg(sizes(at_start).alias("starts"), sizes(~at_start).alias("endings"))

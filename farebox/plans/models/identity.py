@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farebox.functions.text import normalize_text
 from farebox.operators.graph import connected_components, follow_to_roots
 from farebox.operators.joins import lookup_join
-from farebox.operators.similarity import similar_pairs
+from farebox.operators.similarity import link_within_two_edits
 from farebox.plans.warehouse.master import identified_rows
 from farebox.sinks.scratch import materialize
 
@@ -25,8 +25,8 @@ def origins(master: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_clusters(master: DataFrame, max_edits: int) -> DataFrame:
-    """Group the ids that are linked, directly or through others, by nearly equal names in one city."""
+def duplicate_clusters(master: DataFrame) -> DataFrame:
+    """Group the ids that are linked, directly or through others, by names within two edits in one city."""
     rows = identified_rows(master)
     spelling = ["city", "state", "text"]
     named = materialize(
@@ -39,7 +39,7 @@ def duplicate_clusters(master: DataFrame, max_edits: int) -> DataFrame:
     # Ids that share a spelling are linked to the lowest of them, which then stands for that spelling.
     spellings = named.groupBy(*spelling).agg(F.min("agency_id").alias("id"))
     equal = lookup_join(named, spellings, spelling).select("agency_id", "id").toDF("left", "right")
-    members = connected_components(equal.unionByName(similar_pairs(spellings, ["city", "state"], max_edits)))
+    members = connected_components(equal.unionByName(link_within_two_edits(spellings, ["city", "state"])))
 
     agencies = rows.select("agency_id").distinct().join(members, F.col("agency_id") == F.col("node"), "left")
     clustered = agencies.selectExpr("agency_id", "coalesce(component, agency_id) AS cluster_id")

@@ -19,9 +19,9 @@ def trace_agency_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.origins(read_table(spark, data_dir, MASTER_TABLE))
 
 
-def cluster_duplicate_agencies(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+def cluster_duplicate_agencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the agency ids that are probably one body, by nearly equal names in the same city."""
-    return identity.duplicate_clusters(read_table(spark, data_dir, MASTER_TABLE), max_edits)
+    return identity.duplicate_clusters(read_table(spark, data_dir, MASTER_TABLE))
 
 
 def fit_ridership_index(spark: SparkSession, data_dir: str) -> DataFrame:

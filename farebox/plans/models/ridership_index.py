@@ -2,13 +2,13 @@
 
 The model is ln(riders) = agency effect + month effect, fitted by least squares. Subtracting each
 agency's mean eliminates the agency effects. What remains is one linear equation per month, whose
-coefficients Spark sums in a single pass, so the fit is exact and needs no iteration.
+coefficients Spark sums over the agencies, so the fit is exact and needs no iteration.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.arrays import array_count, array_mean, pick
@@ -21,38 +21,61 @@ from farebox.sinks.scratch import checkpoint
 def fixed_effects_index(master: DataFrame) -> DataFrame:
     """The index per month, 100 in the first; null where no chain of shared agencies leads to the first."""
     riders = MonthlyRiders(identified_rows(master))
-    equations = checkpoint(_month_equations(riders))
-    months = sorted(equations.collect(), key=lambda row: row.slot)
-    slots = [row.slot for row in months]
-    overlap = np.array([[row.overlap[slot] for slot in slots] for row in months])
-    effects = dict(zip(slots, _month_effects(overlap, np.array([row.excess for row in months])).tolist()))
-
-    effect = pick(map(effects.get, range(len(riders.months))), "slot", "double")
-    index = F.when(~F.isnan(effect), 100 * F.exp(effect))
-    return equations.select(*riders.month_of("slot"), "agencies", index.alias("ridership_index"))
-
-
-def _month_equations(riders: MonthlyRiders) -> DataFrame:
-    """Per month: its agencies' summed ``excess`` over their means, and its ``overlap`` with every month."""
-    logs = evaluate_once(riders.series(["agency_id"]), logs=F.transform("totals", F.ln))
-    agencies = evaluate_once(logs, mean=array_mean("logs"), weight=F.try_divide(F.lit(1.0), array_count("logs")))
-    observed = agencies.select("*", F.posexplode("logs").alias("slot", "value")).where("value IS NOT NULL")
-    overlaps = ", ".join(f"sum(if(logs[{slot}] IS NULL, 0, weight))" for slot in range(len(riders.months)))
-    return observed.groupBy("slot").agg(
-        F.count("*").alias("agencies"), F.expr("sum(value - mean) AS excess"), F.expr(f"array({overlaps}) AS overlap")
+    agencies = checkpoint(riders.series(["agency_id"]).select(F.transform("totals", F.ln).alias("logs")))
+    months = checkpoint(_month_excess(agencies))
+
+    excess = np.zeros(len(riders.months))
+    for month in months.collect():
+        excess[month.slot] = month.excess
+    effects = _month_effects(_overlap(agencies, len(riders.months)), excess)
+    index = pick([None if np.isnan(effect) else 100 * np.exp(effect) for effect in effects], "slot", "double")
+    return months.select(*riders.month_of("slot"), "agencies", index.alias("ridership_index"))
+
+
+def _month_excess(agencies: DataFrame) -> DataFrame:
+    """Per month: its ``agencies``, and the summed ``excess`` of their logarithms over their own means."""
+    values = evaluate_once(agencies, mean=array_mean("logs")).selectExpr("mean", "posexplode(logs) AS (slot, value)")
+    months = values.where("value IS NOT NULL").groupBy("slot")
+    return months.agg(F.count("*").alias("agencies"), F.expr("sum(value - mean) AS excess"))
+
+
+def _overlap(agencies: DataFrame, month_count: int) -> np.ndarray:
+    """For any two months, the agencies that report both, each weighing one over its number of months.
+
+    Agencies report in long stretches. So only the months in which one starts or stops are combined
+    and summed, and accumulating these sums along both axes gives the whole matrix.
+    """
+
+    def change(slot: Column) -> Column:
+        sign = F.get("logs", slot).isNotNull().cast("int") - F.get("logs", slot - 1).isNotNull().cast("int")
+        return F.when(sign != 0, F.struct(slot, sign))
+
+    changes = F.array_compact(F.transform(F.sequence(F.lit(0), F.lit(month_count)), change))
+    corners = (
+        evaluate_once(agencies, changes=changes, reported=array_count("logs"))
+        .selectExpr("reported", "changes", "inline(changes) AS (down, down_sign)")
+        .selectExpr("*", "inline(changes) AS (across, across_sign)")
+        .groupBy("down", "across")
+        .agg(F.expr("sum(down_sign * across_sign)"), F.expr("sum(down_sign * across_sign / reported)"))
     )
+    steps = np.zeros((month_count + 1, month_count + 1, 2))
+    for down, across, *sums in corners.collect():
+        steps[down, across] = sums
+    shared, weighted = steps.cumsum(axis=0).cumsum(axis=1)[:-1, :-1].T
+    # The counts are exact, so they tell a true zero from what rounding leaves of one.
+    return np.where(shared > 0, weighted, 0)
 
 
 def _month_effects(overlap: np.ndarray, excess: np.ndarray) -> np.ndarray:
-    """Solve the month equations with the first effect held at 0; NaN for months not connected to it."""
+    """Solve the month equations with the first reported month held at 0; NaN for months not connected to it."""
     effects = np.full(len(excess), np.nan)
-    if not len(excess):
+    if not overlap.any():
         return effects
-    connected = overlap[0] > 0
-    while (wider := (overlap[connected] > 0).any(axis=0)).sum() > connected.sum():
+    connected = overlap[overlap.any(axis=1).argmax()] > 0
+    while (wider := overlap[connected].any(axis=0)).sum() > connected.sum():
         connected = wider
-    free = np.flatnonzero(connected)[1:]
+    first, *free = np.flatnonzero(connected)
     system = np.diag(overlap.sum(axis=1)) - overlap
-    effects[0] = 0
+    effects[first] = 0
     effects[free] = np.linalg.solve(system[np.ix_(free, free)], excess[free])
     return effects

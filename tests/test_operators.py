@@ -2,7 +2,7 @@
 
 import random
 import statistics
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from hypothesis import HealthCheck, given
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from farebox.operators import columns, constraints, graph, joins, layout, ordering, reshape
 from farebox.operators.constraints import Constraints
 from farebox.operators.partitioning import partition_by_range
-from farebox.operators.similarity import similar_pairs
+from farebox.operators.similarity import link_within_two_edits
 from farebox.sources.csv_text import parse_csv, to_csv_line
 from tests.brute_force import CsvFile, edit_distance, split_csv
 from tests.compare import assert_same_rows
@@ -103,15 +103,25 @@ def test_components_of_a_long_path_and_a_star(spark, as_on_a_cluster):
     assert_same_rows(members.collect(), [(n, 0) for n in range(1, 300)] + [(n, 500) for n in [*range(501, 600), 999]])
 
 
-@pytest.mark.parametrize(("max_edits", "max_bucket"), [(2, 1000), (2, 3), (1, 3)])
-def test_similar_pairs_equal_comparing_all(spark, max_edits, max_bucket):
+def test_two_texts_are_linked_exactly_if_they_are_within_two_edits(spark):
+    texts = ["".join(letters) for size in range(5) for letters in product("ab𝔸", repeat=size)]
+    pairs = list(combinations(texts, 2))
+    rows = [(2 * n + side, pair[side], n) for n, pair in enumerate(pairs) for side in (0, 1)]
+    links = link_within_two_edits(spark.createDataFrame(rows, "id int, text string, city int"), ["city"])
+    expected = [(2 * n + 1, 2 * n) for n, pair in enumerate(pairs) if edit_distance(*pair) <= 2]
+    assert_same_rows(links.distinct().collect(), expected)
+
+
+def test_links_in_a_crowd_of_similar_texts_connect_all_near_pairs(spark, as_on_a_cluster):
     rng = random.Random(5)
-    stems = {"".join(rng.choices("ab𝔸 ", k=rng.randint(0, 7))) for _ in range(120)}
+    stems = {"".join(rng.choices("ab𝔸 ", k=rng.randint(0, 9))) for _ in range(150)}
     texts = sorted({pattern.format(stem) for stem in stems for pattern in ("{}", "{} TRANSIT", "CITY {} BUS")})
-    frame = spark.createDataFrame([(n, text, n % 2) for n, text in enumerate(texts)], "id int, text string, city int")
-    found = {tuple(sorted(pair)) for pair in similar_pairs(frame, ["city"], max_edits, max_bucket).distinct().collect()}
-    same_city = [(a, b) for a, b in combinations(range(len(texts)), 2) if a % 2 == b % 2]
-    assert found == {(a, b) for a, b in same_city if edit_distance(texts[a], texts[b]) <= max_edits}
+    frame = spark.createDataFrame([(n, text, 1) for n, text in enumerate(texts)], "id int, text string, city int")
+    linked = {n: {n} for n in range(len(texts))}
+    for left, right in link_within_two_edits(frame, ["city"]).distinct().collect():
+        assert edit_distance(texts[left], texts[right]) <= 2
+        linked[left].add(right)
+    assert all(linked[a] & linked[b] for a, b in combinations(linked, 2) if edit_distance(texts[a], texts[b]) <= 2)
 
 
 def test_every_planted_violation_is_found(spark):

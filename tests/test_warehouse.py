@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from farebox.cli import main
+from farebox.cli import all_jobs, main
 from farebox.operators.columns import MissingColumnsError
 from farebox.plans.sheets.loading import as_master, load_master
 from farebox.plans.warehouse import facts, jobs
@@ -143,6 +143,12 @@ def test_any_number_of_month_columns(spark, months):
     assert_same_rows(fact.collect(), expected)
 
 
+@pytest.mark.parametrize("name", ["ridership_rollup", "ridership_outliers", "reporting_gaps", "fit_ridership_index"])
+def test_reports_are_empty_without_month_columns(spark, golden_master, tmp_path, name):
+    golden_master.drop("m_1_2022", "m_11_2022").write.parquet(str(tmp_path / "curated_master.parquet"))
+    assert all_jobs()[name](spark, str(tmp_path)).collect() == []
+
+
 def test_the_files_of_the_monthly_fact_cover_separate_ranges_of_agencies(spark, sample_dir, as_on_a_cluster):
     ranges = []
     for path in jobs.build_monthly_ridership(spark, sample_dir).inputFiles():
