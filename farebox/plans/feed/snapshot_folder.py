@@ -26,8 +26,8 @@ from farebox.sources.tables import SCHEMAS
 SNAPSHOT_PREFIX = "monthly_ridership_"
 SNAPSHOT_ZONE = "America/Chicago"
 
-# The end of a file's path. The groups are its feed, its name and, for a saved download, its number of parts.
-_FILE_PATH = r"/feed_id=(-?[0-9]+)/(?:snapshot=)?([^/]+)(?:/copy=[^/]*-([0-9]+)/[^/]+)?\z"
+# The end of a file's path. The groups are the snapshot's own path, its feed, its number of parts and its name.
+_FILE_PATH = r"(/feed_id=(-?[0-9]+)/(?:snapshot=[^/_]*-([0-9]+)_)?([^/]+))(?:/part-[^/]+)?\z"
 
 
 @dataclass(frozen=True)
@@ -42,9 +42,9 @@ class SavedSnapshots:
 class SnapshotFolder:
     """The raw folders of all feeds, ``<root>/feed_id=<id>``, and optionally an archive of earlier files.
 
-    A feed's folder may hold plain CSV files. Saved downloads go to
-    ``snapshot=<name>/copy=<download>-<tag>-<parts>``, and such a copy is listed only once it has as
-    many parts as its name says, so nobody reads a half-written snapshot.
+    A feed's folder may hold plain CSV files. A saved download is the folder
+    ``snapshot=<download>-<tag>-<parts>_<name>``. It is listed only once it has as many parts as its
+    name says, so nobody reads a half-written snapshot.
     """
 
     spark: SparkSession
@@ -81,27 +81,26 @@ class SnapshotFolder:
 
         rendered = pages.select(
             "feed_id",
-            "snapshot",
-            F.concat_ws("-", "download_id", F.lit(tag), "parts").alias("copy"),
+            F.format_string(f"%d-{tag}-%d_%s", "download_id", "parts", "snapshot").alias("snapshot"),
             "part_no",
             to_csv_line(F.col("header")).alias("first_line"),
             F.struct("records_before", F.array_join(F.transform("records", line), "\n").alias("text")).alias("page"),
         )
         # A group is one part, so it holds about ``bytes_per_part`` however large the download is.
-        part = ["feed_id", "snapshot", "copy", "part_no", "first_line"]
+        part = ["feed_id", "snapshot", "part_no", "first_line"]
         text = F.concat_ws("\n", "first_line", F.sort_array(F.collect_list("page")).text, F.lit(""))
         parts = rendered.repartition(full_parallelism(self.spark), *part).groupBy(*part).agg(text.alias("value"))
-        writer = parts.drop("part_no", "first_line").write.partitionBy("feed_id", "snapshot", "copy")
+        writer = parts.drop("part_no", "first_line").write.partitionBy("feed_id", "snapshot")
         writer.option("maxRecordsPerFile", 1).mode("append").text(self.root)
 
     def _stored_files(self, wanted: Column) -> DataFrame:
         if not filesystem.exists(self.spark, self.root):
             return archived_files(empty_frame(self.spark, SCHEMAS["snapshot_files"]))
         path = F.col("path")
-        feed_id, file_name, parts = (F.regexp_extract(path, _FILE_PATH, group) for group in (1, 2, 3))
+        snapshot, feed_id, parts, file_name = (F.regexp_extract(path, _FILE_PATH, group) for group in range(1, 5))
         files = list_files(self.spark, self.root).where(wanted & path.rlike(_FILE_PATH))
         files = files.select(
-            F.xxhash64(F.regexp_replace(path, r"(/copy=[^/]+)/[^/]+\z", "$1")).alias("file_id"),
+            F.xxhash64(snapshot).alias("file_id"),
             feed_id.try_cast("bigint").alias("feed_id"),
             file_name.alias("file_name"),
             F.when(parts == "", 1).otherwise(parts.try_cast("int")).alias("parts"),

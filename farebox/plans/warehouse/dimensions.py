@@ -68,13 +68,9 @@ def agencies_with_org_type(dimension: DataFrame, prevailing: DataFrame, types: D
 
 def modes(master: DataFrame) -> DataFrame:
     """One described row per initial of the mode group, named after the lowest group with that initial."""
-    # The minimum of strings is a sort-based aggregate, so the few distinct names are hashed out first.
-    names = master.select(F.col("three_mode").cast("string").alias("name")).where("name != ''").distinct()
-    return (
-        names.groupBy(prefix_code("name").alias("mode_id"))
-        .agg(F.min("name").alias("mode_name"))
-        .withColumn("mode_desc", label_by_pattern(F.col("mode_id"), MODE_DESCRIPTIONS))
-    )
+    names = master.select(F.col("three_mode").cast("string").alias("mode_name")).where("mode_name != ''").distinct()
+    lowest = first_per_key(names.select(prefix_code("mode_name").alias("mode_id"), "*"), ["mode_id"], ["mode_name"])
+    return lowest.withColumn("mode_desc", label_by_pattern(F.col("mode_id"), MODE_DESCRIPTIONS))
 
 
 def types_of_service(master: DataFrame) -> DataFrame:

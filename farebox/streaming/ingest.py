@@ -13,7 +13,7 @@ from farebox.plans.sheets.facts import monthly_fact, record_months
 from farebox.plans.sheets.inspection import validate_sheets
 from farebox.plans.sheets.loading import master_rows, rejections
 from farebox.sinks.incremental import AppendTable
-from farebox.sinks.scratch import cached, run_together
+from farebox.sinks.scratch import cached, materialize, run_together
 from farebox.sources.json_pages import parse_responses
 from farebox.sources.tables import SCHEMAS
 from farebox.streaming.base import StreamJob
@@ -108,8 +108,9 @@ class RecordValidator(StreamJob):
         super().__init__(spark, root)
         self.accepted = AppendTable(spark, f"{root}/accepted")
         self.quarantine = AppendTable(spark, f"{root}/quarantine")
-        self._agencies = agencies.selectExpr("agency_id AS ntd_id", "agency AS stored_agency", "org_type_id")
-        self._org_types = org_types
+        # The dimensions do not change, so they are joined once and every batch needs only one lookup.
+        typed = lookup_join(agencies, org_types, ["org_type_id"], "left")
+        self._agencies = materialize(typed.selectExpr("agency_id AS ntd_id", "agency AS stored_agency", "org_type"))
 
     def result(self) -> DataFrame:
         """The verdict on every record, from both tables."""
@@ -118,7 +119,6 @@ class RecordValidator(StreamJob):
 
     def _store(self, records: DataFrame, batch_no: int) -> None:
         named = lookup_join(spread(records), self._agencies, ["ntd_id"], "left")
-        typed = lookup_join(named, self._org_types, ["org_type_id"], "left")
         verdict = (
             F.when(F.isnull("ntd_id"), "no_agency")
             .when(F.isnull("stored_agency"), "unknown_agency")
@@ -126,6 +126,6 @@ class RecordValidator(StreamJob):
             .when(F.col("riders") >= 0, "ok")
             .otherwise("bad_riders")
         )
-        checked = typed.select(*records.columns, "stored_agency", "org_type", verdict.alias("verdict"))
+        checked = named.select(*records.columns, "stored_agency", "org_type", verdict.alias("verdict"))
         is_ok = F.col("verdict") == "ok"
         _append_all(self.spark, batch_no, {self.accepted: checked.where(is_ok), self.quarantine: checked.where(~is_ok)})

@@ -48,7 +48,7 @@ def test_snapshots_of_downloads(spark, data_dir, database):
     outcomes = jobs.download_feed_snapshots(spark, data_dir, database).collect()
     expected, root = [], Path(database.folder("snapshots"))
     for (feed, number), download in downloads(data_dir).items():
-        parts = list(root.glob(f"feed_id={feed}/*/copy={number}-*/part-*"))
+        parts = list(root.glob(f"feed_id={feed}/snapshot={number}-*/part-*"))
         if not download.complete or not download.records:
             expected.append((feed, number, *(("empty", 0, 0) if download.complete else ("failed", None, None)), None))
             assert not parts
@@ -140,18 +140,18 @@ def test_a_second_refresh_reuses_what_the_first_downloaded(spark, odd_dir, tmp_p
     source = RecordedPages(read_table(spark, odd_dir, "feed_pages"), latest_only=True)
 
     first = refresh_raw_table(folder, source, datetime.now(UTC), database).rows
-    written = sorted(tmp_path.glob("feed_id=*/*/*/part-*"))
+    written = sorted(tmp_path.glob("feed_id=*/*/part-*"))
     second = refresh_raw_table(folder, source, datetime.now(UTC), database).rows
 
     assert first.where("origin = 'reused'").select("feed_id", "report_id").collect() == [(1, "77")]
     assert first.where("feed_id = 4").count() == 4
     assert second.where("origin = 'downloaded'").isEmpty()
     assert_same_rows(second.drop("origin").collect(), first.drop("origin").collect())
-    assert sorted(tmp_path.glob("feed_id=*/*/*/part-*")) == written
+    assert written and sorted(tmp_path.glob("feed_id=*/*/part-*")) == written
 
 
 def test_a_snapshot_is_not_listed_until_all_its_parts_exist(spark, tmp_path):
-    copy = tmp_path / "feed_id=1" / "snapshot=a.csv" / "copy=1-tag-2"
+    copy = tmp_path / "feed_id=1" / "snapshot=1-tag-2_a.csv"
     copy.mkdir(parents=True)
     folder = SnapshotFolder(spark, str(tmp_path))
     (copy / "part-0.txt").write_text("report_id\n1\n")
