@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.sinks import filesystem
+
 _ROW_GROUP_BYTES = 128 << 20
 _MIN_BYTES_PER_TASK = 64 << 10
 
@@ -31,15 +34,16 @@ def spread(scan: DataFrame) -> DataFrame:
     """Deal a small scan or stream batch out over all cores ahead of work that is heavy per row.
 
     A Parquet file splits no finer than its row groups, so a few small files would keep most cores
-    idle. Inputs that are large or have many files are returned as they are, without a shuffle.
+    idle. Inputs that are large or split well enough are returned as they are, without a shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(scan)
-    if size >= cores * _ROW_GROUP_BYTES:
-        return scan
+    spark, size = scan.sparkSession, estimated_bytes(scan)
+    cores = spark.sparkContext.defaultParallelism
     tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    pieces = len(scan.inputFiles()) or scan.rdd.getNumPartitions()
-    return scan.repartition(tasks) if pieces < tasks else scan
+    if size >= cores * _ROW_GROUP_BYTES or 2 * len(files := scan.inputFiles()) >= tasks:
+        return scan
+    splits = scan._jdf.queryExecution().toRdd().getNumPartitions()
+    groups = sum(filesystem.row_groups(spark, unquote(file)) for file in files if file.endswith(".parquet"))
+    return scan if 2 * min(splits, groups or splits) >= tasks else scan.repartition(tasks)
 
 
 def full_parallelism(spark: SparkSession) -> int:

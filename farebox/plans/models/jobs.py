@@ -36,7 +36,7 @@ def forecast_agency_ridership(spark: SparkSession, data_dir: str, year: int = 20
 
 def fit_operating_cost_model(spark: SparkSession, data_dir: str, min_rows: int = 20) -> DataFrame:
     """Learn for each mode how operating expenses scale with passenger miles and riders."""
-    return cost_elasticities(read_table(spark, data_dir, MASTER_TABLE), min_rows)
+    return cost_elasticities(read_for_parsing(spark, data_dir, MASTER_TABLE), min_rows)
 
 
 def cluster_seasonal_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,4 +46,4 @@ def cluster_seasonal_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_org_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest an organization type for the agencies that have none, learned from the others."""
-    return suggest_org_types(read_table(spark, data_dir, MASTER_TABLE))
+    return suggest_org_types(read_for_parsing(spark, data_dir, MASTER_TABLE))

@@ -101,7 +101,7 @@ def sample_services_for_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_annual_totals(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
     """List the master rows whose stated annual total differs from the sum of their months."""
-    return reconciliation.annual_total_mismatches(read_table(spark, data_dir, MASTER_TABLE), year)
+    return reconciliation.annual_total_mismatches(read_for_parsing(spark, data_dir, MASTER_TABLE), year)
 
 
 def reconcile_feed_with_master(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ def cost_recovery_by_org_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_cube_by_mode_and_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare cost and fares per passenger mile across modes and types of service, with all margins."""
-    return costs.cube_by_mode_and_service(read_table(spark, data_dir, MASTER_TABLE))
+    return costs.cube_by_mode_and_service(read_for_parsing(spark, data_dir, MASTER_TABLE))
 
 
 def cost_per_mile_peer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def agency_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subsidy_per_rider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out each agency's operating subsidy per rider in the fiscal year."""
-    return costs.subsidies(read_table(spark, data_dir, MASTER_TABLE))
+    return costs.subsidies(read_for_parsing(spark, data_dir, MASTER_TABLE))
 
 
 def expense_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

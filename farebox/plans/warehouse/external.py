@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from itertools import pairwise
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ def configured_database(spark: SparkSession) -> JdbcDatabase:
         return JdbcDatabase(spark, url, {key: value for key, value in login.items() if value})
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
-    folder = scratch_folder(spark, "derby").removeprefix("file:")
+    folder = urlsplit(scratch_folder(spark, "derby")).path
     spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")
     return JdbcDatabase(spark, f"jdbc:derby:{folder};create=true", connections_per_table=1)
 

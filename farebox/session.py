@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # One job generates more classes than the default cache holds, and streams repeat them in every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a call site for every column expression dominates planning time on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

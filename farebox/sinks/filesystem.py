@@ -38,6 +38,16 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
 
 
+def row_groups(spark: SparkSession, path: str) -> int:
+    """The number of row groups in a Parquet file."""
+    filesystem, location = _locate(spark, path)
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(filesystem.getConf(), location)
+    try:
+        return reader.getRowGroups().size()
+    finally:
+        reader.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, location = _locate(spark, path)

@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         # No result may depend on the session's zone, so the tests run in one with daylight saving time.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

@@ -4,6 +4,8 @@ import random
 import statistics
 from itertools import combinations, product
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck, given
 from hypothesis import settings as hypothesis_settings
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from farebox.operators import columns, constraints, graph, joins, layout, ordering, reshape
 from farebox.operators.constraints import Constraints
-from farebox.operators.partitioning import partition_by_range
+from farebox.operators.partitioning import partition_by_range, spread
 from farebox.operators.similarity import link_within_two_edits
 from farebox.sources.csv_text import parse_csv, to_csv_line
 from tests.brute_force import CsvFile, edit_distance, split_csv
@@ -65,6 +67,15 @@ def test_range_partitioning_splits_a_hot_key(skewed):
     assert largest_share_of_a_partition(partition_by_range(skewed, ["key"])) < 0.2
 
 
+@pytest.mark.parametrize(("rows_per_group", "shuffled"), [(100_000, True), (1000, False)])
+def test_only_a_scan_that_cannot_be_split_is_spread(spark, tmp_path, settings, rows_per_group, shuffled):
+    settings("spark.sql.files.maxPartitionBytes", "64k")
+    path = str(tmp_path / "one file.parquet")
+    pq.write_table(pa.table({"id": range(100_000)}), path, rows_per_group, compression="none")
+    scan = spark.read.parquet(path)
+    assert (spread(scan) is not scan) == (shuffled and spark.sparkContext.defaultParallelism > 2)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_joins_equal_plain_ones(spark, skewed, settings, how):
     settings("spark.sql.shuffle.partitions", "32")
