@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,6 +90,9 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run_job)
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name from the command 'list'")
     run.add_argument("--data", required=True, help="folder of input tables")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
+
+    command("superseded", _list_superseded)
     return parser
 
 
@@ -124,8 +127,26 @@ def _build(arguments: argparse.Namespace, target: Database) -> None:
 def _run_job(arguments: argparse.Namespace, target: Database) -> None:
     """Run one job on a folder of input tables, and store its result as the table <job>_result."""
     job = all_jobs()[arguments.job]
+    parameters = inspect.signature(job).parameters
     offered = {"target": target, "root": target.folder(arguments.job)}
-    options = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+    options = {name: value for name, value in offered.items() if name in parameters}
+    options |= dict(_job_option(setting, parameters) for setting in arguments.set)
     result = target.replace_table(f"{arguments.job}_result", job(target.spark, arguments.data, **options))
     result.rows.show()
     log.info("Stored %d rows in %s", result.row_count, result.path)
+
+
+def _job_option(setting: str, parameters: Mapping[str, inspect.Parameter]) -> tuple[str, object]:
+    """Read ``NAME=VALUE`` as the type of that parameter's default."""
+    readers = {int: int, float: float, datetime: datetime.fromisoformat}
+    settable = {name: read for name, given in parameters.items() if (read := readers.get(type(given.default)))}
+    name, _, value = setting.partition("=")
+    if name not in settable:
+        raise SystemExit(f"Cannot set {name}; this job takes: {', '.join(settable) or 'nothing'}")
+    return name, settable[name](value)
+
+
+def _list_superseded(arguments: argparse.Namespace, target: Database) -> None:
+    """Print the folders of replaced table versions, which can be removed once no query reads them."""
+    for folder in target.superseded_folders():
+        print(folder)

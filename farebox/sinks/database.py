@@ -129,7 +129,7 @@ class Database:
         while missing := sorted(set(names).difference(current)):
             if not releases:
                 raise TableNotFoundError(f"Not found in {self.name}: {', '.join(missing)}")
-            current = json.loads(filesystem.read_text(self.spark, releases.pop())) | current
+            current = self._read_release(releases.pop()) | current
         return {
             name: self.spark.read.schema(StructType.fromJson(current[name]["schema"])).parquet(current[name]["path"])
             for name in names
@@ -139,6 +139,18 @@ class Database:
         """The current version of a table."""
         return self.tables(name)[name]
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of table versions that have been replaced, for a retention job to remove."""
+        published, current = set(), {}
+        for release in self._releases():
+            paths = {table: entry["path"] for table, entry in self._read_release(release).items()}
+            published.update(paths.values())
+            current.update(paths)
+        return sorted(published.difference(current.values()))
+
+    def _read_release(self, path: str) -> dict[str, dict]:
+        return json.loads(filesystem.read_text(self.spark, path))
+
     def _releases(self) -> list[str]:
         return filesystem.glob(self.spark, self.root, "_releases/*.json")
 

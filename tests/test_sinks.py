@@ -18,11 +18,12 @@ def failing_rows(spark):
 
 def test_replacing_a_table_leaves_the_old_version_readable(spark, database):
     first = database.replace_table("numbers", spark.range(3))
-    database.replace_table("numbers", spark.table(database.qualified("numbers")).where("id > 0"))
+    second = database.replace_table("numbers", spark.table(database.qualified("numbers")).where("id > 0"))
     assert spark.table(database.qualified("numbers")).count() == 2
     database.replace_table("numbers", spark.range(1).selectExpr("'one' AS word"))
     assert spark.table(database.qualified("numbers")).collect() == [("one",)]
     assert first.rows.count() == 3
+    assert database.superseded_folders() == [first.path, second.path]
 
 
 def test_a_failed_write_changes_none_of_the_tables(spark, database):

@@ -84,6 +84,12 @@ def test_a_stop_between_writing_and_acknowledging_a_batch(spark, tmp_path, monke
     assert_same_rows(job(spark, data_dir, root).collect(), expected(job, data_dir))
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, odd_dir, tmp_path):
+    jobs.stream_upsert_reports(spark, odd_dir, str(tmp_path))
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_bad_responses_are_quarantined_whole(spark, odd_dir, tmp_path):
     job = PageIngest(spark, str(tmp_path))
     job.catch_up(stream_table(spark, odd_dir, "feed_pages"))

@@ -179,3 +179,5 @@ def test_the_command_line_loads_builds_and_runs_jobs(spark, golden_path, odd_dir
     assert database.table("ridership_unpivoted").count() == 14
     assert main(["run", "build_modes", "--data", odd_dir, *target]) == 0
     assert_same_rows(database.table("build_modes_result").collect(), database.table("modes").collect())
+    assert main(["run", "top_agencies_per_state", "--set", "count=2", "--data", odd_dir, *target]) == 0
+    assert database.table("top_agencies_per_state_result").selectExpr("max(position)").first()[0] == 2
