@@ -5,7 +5,8 @@ rows. The window runs inside each block, and one summary row per block carries t
 over to the blocks after it.
 
 A block is any column that never decreases along the order. Use a natural one where it exists, such
-as the day of a timestamp, and ``with_range_blocks`` otherwise.
+as the day of a timestamp, and ``with_range_blocks`` otherwise. There is one range block per shuffle
+partition, which bounds the summaries that are ordered in a single task or broadcast.
 """
 
 from __future__ import annotations

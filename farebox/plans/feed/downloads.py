@@ -63,38 +63,38 @@ def _page_slots(responses: DataFrame) -> DataFrame:
     return slots.select("*", "page.*").drop("page")
 
 
+def _follow_paging(slots: DataFrame, pages_per_block: int) -> DataFrame:
+    """Mark the slots that paging from 0 reaches: the pages ``kept``, the one that ``is_last``, the first gap."""
+    is_page = F.isnotnull("page_id")
+    is_short = is_page & (F.col("record_count") < F.col("page_limit"))
+    full_page = (is_page & ~is_short).cast("int")
+    counted = running_totals(
+        slots,
+        DOWNLOAD_KEY,
+        ["page_no"],
+        block=F.floor(F.col("page_no") / pages_per_block),
+        full_pages=full_page,
+        records=F.coalesce("record_count", F.lit(0)),
+        bytes=F.coalesce("byte_count", F.lit(0)),
+    )
+    # Paging reaches a page number if all numbers before it have full pages.
+    reached = F.col("full_pages") - full_page == F.col("page_no")
+    return counted.select(
+        *slots.columns,
+        (F.col("records") - F.col("record_count")).alias("records_before"),
+        (F.col("bytes") - F.col("byte_count")).alias("bytes_before"),
+        (reached & is_page).alias("kept"),
+        (reached & is_short).alias("is_last"),
+        (reached & ~is_page).alias("is_gap"),
+    )
+
+
 class Downloads:
-    """The downloads in a table of responses."""
+    """The downloads in a table of responses. Creating this reads the responses once."""
 
     def __init__(self, responses: DataFrame, pages_per_block: int = PAGES_PER_BLOCK):
         self.responses = responses
-        is_page = F.isnotnull("page_id")
-        is_short = is_page & (F.col("record_count") < F.col("page_limit"))
-        slots = running_totals(
-            checkpoint(_page_slots(responses)),
-            DOWNLOAD_KEY,
-            ["page_no"],
-            block=F.floor(F.col("page_no") / pages_per_block),
-            full_pages=(is_page & ~is_short).cast("int"),
-            records=F.coalesce("record_count", F.lit(0)),
-            bytes=F.coalesce("byte_count", F.lit(0)),
-        )
-        # Paging reaches a page number if all numbers before it have full pages.
-        reached = F.col("full_pages") - (is_page & ~is_short).cast("int") == F.col("page_no")
-        self._slots = slots.select(
-            *DOWNLOAD_KEY,
-            "attempts",
-            "fetched_at",
-            "page_id",
-            "page_limit",
-            "record_count",
-            "keys",
-            (F.col("records") - F.col("record_count")).alias("records_before"),
-            (F.col("bytes") - F.col("byte_count")).alias("bytes_before"),
-            (reached & is_page).alias("kept"),
-            (reached & is_short).alias("is_last"),
-            (reached & ~is_page).alias("is_gap"),
-        ).transform(checkpoint)
+        self._slots = checkpoint(_follow_paging(checkpoint(_page_slots(responses)), pages_per_block))
 
     @cached_property
     def summary(self) -> DataFrame:

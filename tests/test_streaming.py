@@ -1,6 +1,7 @@
 """The streaming jobs give the same result however their input is batched, and survive restarts."""
 
 import re
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -104,3 +105,20 @@ def test_the_streamed_master_takes_in_new_months(spark, tmp_path):
     job.catch_up(stream_table(spark, data_dir, "master_files", files_per_batch=1))
     assert job.master.read().selectExpr("count(m_11_2022)", "count(m_13_2024)", "count(*)").first() == (4, 3, 10)
     assert job.quarantine.read().select("file_id", "missing_columns").collect() == [(8, "Agency, TOS")]
+
+
+def test_a_late_version_withdraws_an_alert_and_empties_a_group(spark, tmp_path):
+    def version(record_id, day, riders, state):
+        times = dict.fromkeys(("updated_at", "received_at"), datetime(2025, 1, day))
+        report = {"report_id": 1, "report_date": date(2024, 7, 1), "riders": riders, "hq_state": state}
+        return {"record_id": record_id, **report, **times}
+
+    def after(part, *versions):
+        data_dir = write_table(tmp_path / "data", "feed_records", list(versions), part)
+        alerts = jobs.stream_revision_alerts(spark, data_dir, str(tmp_path / "alerts"))
+        totals = jobs.stream_monthly_totals(spark, data_dir, str(tmp_path / "totals"))
+        return alerts.select("prior_record_id", "record_id").collect(), totals.select("state", "riders").collect()
+
+    assert after("first", version(1, 1, 100, "TX"), version(3, 3, 200, "TX")) == ([(1, 3)], [("TX", 200)])
+    assert after("late", version(2, 2, 150, "NV")) == ([], [("TX", 200)])
+    assert after("moved", version(4, 4, 0, "NV")) == ([(3, 4)], [("NV", 0)])
