@@ -26,11 +26,22 @@ from farebox.plans.warehouse.build import BuildRefusedError, WarehouseBuild
 from farebox.plans.warehouse.master import MASTER_TABLE
 from farebox.session import build_session
 from farebox.sinks.database import Database, TableNotFoundError
+from farebox.sources.csv_files import OverlongRecordsError
 from farebox.sources.paged_feed import HttpPages, Paging
 from farebox.streaming import jobs as streaming
 
 log = logging.getLogger(__name__)
 
+# Faults of the input, which get a message and exit status 1 instead of a stack trace.
+_INPUT_ERRORS = (
+    BuildRefusedError,
+    FileNotFoundError,
+    MissingColumnsError,
+    NothingToLoadError,
+    OverlongRecordsError,
+    TableNotFoundError,
+)
+
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job that runs on a folder of input tables, by name."""
@@ -55,7 +66,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         arguments.run(arguments, Database(spark, arguments.database, arguments.root))
-    except (FileNotFoundError, TableNotFoundError, MissingColumnsError, NothingToLoadError, BuildRefusedError) as error:
+    except _INPUT_ERRORS as error:
         log.error("%s", error)
         return 1
     return 0

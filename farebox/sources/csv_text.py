@@ -71,7 +71,8 @@ def _unquote(cell: Column) -> Column:
     )
 
 
-def _split_record(line: Column) -> Column:
+def split_record(line: Column) -> Column:
+    """The cells of one record, without their quotes."""
     with_quotes = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1), _unquote)
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
@@ -113,7 +114,7 @@ def _rename_repeats(files: DataFrame, rename: Callable[[Column, Column], Column]
 def parse_headers(files: DataFrame) -> DataFrame:
     """Add ``raw_header`` and ``header`` from the first record of ``csv_text``; empty for an empty file."""
     first = evaluate_once(files, _line=F.regexp_extract(without_byte_order_mark(files.csv_text), RECORD, 0))
-    cells = F.when(first._line != "", _split_record(first._line)).otherwise(F.array())
+    cells = F.when(first._line != "", split_record(first._line)).otherwise(F.array())
     return with_tidy_header(first.withColumn("raw_header", cells).drop("_line"))
 
 
@@ -122,7 +123,7 @@ def parse_csv(files: DataFrame) -> DataFrame:
     lines = F.regexp_extract_all(without_byte_order_mark(F.col("csv_text")), F.lit(RECORD), 0)
     records = F.transform(
         F.filter(lines, lambda _, position: position > 0),
-        lambda line: F.transform(_split_record(line), null_if_token),
+        lambda line: F.transform(split_record(line), null_if_token),
     )
     return evaluate_once(parse_headers(files), records=records).drop("csv_text")
 
