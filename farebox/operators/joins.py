@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,13 +50,20 @@ def lookup_join(
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
-def bounds_of(keys: DataFrame) -> Column:
+def bounds_of(keys: DataFrame, pieces: int = 1) -> Column:
     """A filter for the range that each column of ``keys`` spans, to put ahead of a join with them.
 
     Unlike the join it reaches the Parquet scan, which then skips the files and pages outside the ranges.
+    An integer first column is cut into ``pieces`` with bounds of their own, so that a few stray keys do not
+    pull in everything between them and the rest.
     """
-    bounds = keys.agg(*[F.array(F.min(name), F.max(name)).alias(name) for name in keys.columns]).first()
-    return reduce(and_, [F.col(name).between(*bounds[name]) for name in keys.columns])
+    spans = [F.array(F.min(name), F.max(name)).alias(name) for name in keys.columns]
+    bounds = [keys.agg(*spans).first()]
+    low, high = bounds[0][0]
+    if pieces > 1 and isinstance(low, int) and low < high:
+        piece = F.width_bucket(keys.columns[0], F.lit(low), F.lit(high), pieces)
+        bounds = keys.groupBy(piece).agg(*spans).collect()
+    return reduce(or_, [reduce(and_, [F.col(name).between(*row[name]) for name in keys.columns]) for row in bounds])
 
 
 def update_from(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from farebox.operators.columns import quoted
 from farebox.operators.ordering import nulls_last, number_rows
 from farebox.operators.profile import column_statistics
 from farebox.plans.warehouse.master import status_priority
@@ -20,7 +21,7 @@ def compact_and_analyze(rows: DataFrame, target: Database, table: str, keys: tup
     on. The statistics of all columns are stored beside the table as ``<table>_statistics``.
     """
     compacted = target.replace_table(table, rows.hint("rebalance")).rows
-    analyze = f"ANALYZE TABLE {target.qualified(table)} COMPUTE STATISTICS FOR COLUMNS {', '.join(keys)}"
+    analyze = f"ANALYZE TABLE {target.qualified(table)} COMPUTE STATISTICS FOR COLUMNS {', '.join(map(quoted, keys))}"
     statistics, _ = run_together(
         target.spark,
         lambda: target.replace_table(f"{table}_statistics", column_statistics(compacted)).rows,

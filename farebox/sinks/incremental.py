@@ -11,30 +11,36 @@ from pyspark.sql.types import StructType
 
 from farebox.operators.columns import empty_frame, union_all
 from farebox.operators.joins import bounds_of, lookup_join
+from farebox.operators.partitioning import cluster_by
 from farebox.operators.survivors import first_per_key
 from farebox.sinks import filesystem
 from farebox.sinks.commits import Commits
 
 Partition = tuple[int, ...]
 
+# Into how many ranges the keys of a lookup are cut. More would skip more, but slow the scan's filter down.
+KEY_RANGES = 48
 
-def _read(spark: SparkSession, schema: str, folders: Collection[str], only: DataFrame | None = None) -> DataFrame:
-    """The rows of some folders, or of none; all, or ``only`` those with the given distinct keys."""
-    if not folders:
-        return empty_frame(spark, schema)
-    rows = spark.read.schema(schema).parquet(*folders)
-    return rows if only is None else lookup_join(rows.where(bounds_of(only)), only, only.columns, "left_semi")
+
+def _read(spark: SparkSession, schema: str, folders: Collection[str]) -> DataFrame:
+    """The rows of some folders, or of none."""
+    return spark.read.schema(schema).parquet(*folders) if folders else empty_frame(spark, schema)
 
 
 class AppendTable:
-    """A table that grows by numbered batches, which may bring new columns."""
+    """A table that grows by numbered batches, which may bring new columns.
+
+    Files are sorted by ``lookup_key``, if there is one, so that ``look_up`` can skip most of their pages.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, lookup_key: str | None = None):
+        self.spark, self.lookup_key = spark, lookup_key
         self._batches = Commits(spark, root)
 
     def append(self, rows: DataFrame, batch: int) -> str:
         """Store a batch unless it is stored already, and return its folder."""
+        if self.lookup_key:
+            rows = rows.sortWithinPartitions(self.lookup_key)
         return self._batches.finished(batch).get(batch) or self._batches.write(rows, batch)
 
     def read(self, schema: str | None = None) -> DataFrame:
@@ -47,14 +53,18 @@ class AppendTable:
     def look_up(self, schema: str, keys: DataFrame, before: int) -> DataFrame:
         """The rows with the given distinct keys that were stored before a batch."""
         folders = [path for batch, path in self._batches.finished().items() if batch < before]
-        return _read(self.spark, schema, folders, keys)
+        if not folders:
+            return empty_frame(self.spark, schema)
+        nearby = _read(self.spark, schema, folders).where(bounds_of(keys, KEY_RANGES))
+        return lookup_join(nearby, keys, keys.columns, "left_semi")
 
 
 class KeyedTable:
     """A table with one row per key, changed by numbered batches of upserts and deletes.
 
     A batch writes only its own changes, and reading applies them. Every ``compact_every`` batches the
-    table is written out in full, which bounds the number of changes that a reader has to apply.
+    table is written out in full, which bounds the number of changes that a reader has to apply. Files are
+    sorted by key, so reading some keys skips most of the table.
     """
 
     def __init__(
@@ -73,22 +83,36 @@ class KeyedTable:
         else:
             deleted = F.lit(False) if delete_where is None else delete_where
             marked = changes.withColumns({"_batch": F.lit(batch).cast("bigint"), "_deleted": deleted})
-            self._changes.write(marked, batch)
+            self._changes.write(marked.sortWithinPartitions(*self.keys), batch)
         if (batch + 1) % self.compact_every == 0 and not self._compacted.finished(batch):
-            self._compacted.write(self.read(before=batch + 1).hint("rebalance"), batch)
+            self._compacted.write(cluster_by(self.read(before=batch + 1), self.keys), batch)
 
     def read(self, before: float = float("inf"), only: DataFrame | None = None) -> DataFrame:
         """The table as it is, or as it was before a batch; all of it, or ``only`` some non-null keys."""
         copies = {batch: path for batch, path in self._compacted.finished().items() if batch < before}
         since = max(copies, default=-1)
         folders = [path for batch, path in self._changes.finished().items() if since < batch < before]
-        base = _read(self.spark, self.schema, [copies[since]] if copies else [], only)
-        changes = _read(self.spark, f"{self.schema}, _batch bigint, _deleted boolean", folders, only)
+        base = _read(self.spark, self.schema, [copies[since]] if copies else [])
+        changes = _read(self.spark, f"{self.schema}, _batch bigint, _deleted boolean", folders)
+        if only is not None and (copies or folders):
+            # A folder holds a key at most once, so these joins have no hot key.
+            nearby = bounds_of(only, KEY_RANGES)
+            base, changes = (rows.where(nearby).join(only, only.columns, "left_semi") for rows in (base, changes))
         if len(folders) > 1:
             changes = first_per_key(changes, self.keys, [F.desc("_batch")])
         untouched = base.join(changes, [base[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
         return untouched.unionByName(changes.where("NOT _deleted").drop("_batch", "_deleted"))
 
+    @staticmethod
+    def superseded_folders(spark: SparkSession, root: str) -> list[str]:
+        """The folders of the table under ``root`` that a full copy has made needless."""
+        changes, copies = (Commits(spark, f"{root}/{name}").finished() for name in ("changes", "compacted"))
+        # The last batch may still be repeated, and then reads the table as it was before that batch.
+        last_batch = max(changes, default=-1)
+        kept = max((batch for batch in copies if batch < last_batch), default=-1)
+        applied = [folder for batch, folder in changes.items() if batch <= kept]
+        return applied + [folder for batch, folder in copies.items() if batch < kept]
+
 
 class PartitionedTable:
     """A table partitioned by integer columns, in which one commit adds or replaces several partitions.
@@ -112,13 +136,13 @@ class PartitionedTable:
 
     def partitions(self) -> dict[Partition, str]:
         """For every stored partition, the folder of the last commit that wrote it."""
-        depth = len(self.partition_by)
-        pattern = "/".join(f"{name}=*" for name in self.partition_by)
-        return {
-            tuple(int(part.partition("=")[2]) for part in path.split("/")[-depth:]): folder
-            for folder in self._commits.finished().values()
-            for path in filesystem.glob(self.spark, folder, pattern)
-        }
+        return {partition: commit for partition, commit, _ in self._versions()}
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of partitions that a later commit has replaced."""
+        versions = self._versions()
+        current = {partition: folder for partition, _, folder in versions}
+        return [folder for partition, _, folder in versions if folder != current[partition]]
 
     def is_in(self, partitions: Collection[Partition]) -> Column:
         """A filter for the given partitions, by which Spark prunes folders."""
@@ -135,3 +159,13 @@ class PartitionedTable:
             for folder, partitions in current.items()
         ]
         return union_all([empty_frame(self.spark, self.schema), *frames])
+
+    def _versions(self) -> list[tuple[Partition, str, str]]:
+        """Every partition ever written, oldest first, with the folder of its commit and its own."""
+        depth = len(self.partition_by)
+        pattern = "/".join(f"{name}=*" for name in self.partition_by)
+        return [
+            (tuple(int(part.partition("=")[2]) for part in folder.split("/")[-depth:]), commit, folder)
+            for commit in self._commits.finished().values()
+            for folder in filesystem.glob(self.spark, commit, pattern)
+        ]

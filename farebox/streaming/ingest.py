@@ -90,7 +90,7 @@ class RecordDeduplicator(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._records = AppendTable(spark, f"{root}/records")
+        self._records = AppendTable(spark, f"{root}/records", lookup_key="record_id")
 
     def result(self) -> DataFrame:
         """The distinct records."""

@@ -146,7 +146,7 @@ class RevisionAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._history = AppendTable(spark, f"{root}/history")
+        self._history = AppendTable(spark, f"{root}/history", lookup_key="report_id")
         alert = f"{self._VERSION}, prior_record_id bigint, prior_riders bigint"
         self._alerts = KeyedTable(spark, f"{root}/alerts", alert, ["record_id"])
 

@@ -190,3 +190,12 @@ def test_any_csv_text_is_split_as_by_a_character_loop(spark, texts):
         assert (row.raw_header, row.header) == (header, CsvFile(texts[row.id]).header)
         assert row.records == [[cell or None for cell in record] for record in records]
         assert split_csv(row.written) == [header or [""]]
+
+
+@pytest.mark.parametrize(
+    "keys", [[], [None], [7], [3, 400, 990, 991, 992, None], [-(2**63), 5, 2**63 - 1], [2**62, 2**62 + 1]]
+)
+def test_bounds_in_pieces_leave_out_what_lies_between_stray_keys(spark, keys):
+    wanted = spark.createDataFrame([(key,) for key in keys], "id bigint")
+    rows = spark.range(1000).union(wanted).distinct()
+    assert {row.id for row in rows.where(joins.bounds_of(wanted, pieces=16)).collect()} == set(keys) - {None}

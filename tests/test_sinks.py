@@ -1,11 +1,15 @@
 """Replacing tables and changing them step by step."""
 
 import os
+import shutil
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from farebox.plans.maintenance.retention import superseded_folders
+from farebox.plans.maintenance.ridership import agency_totals_table
 from farebox.sinks.database import Database, TableNotFoundError
 from farebox.sinks.incremental import AppendTable, KeyedTable, PartitionedTable
 from farebox.sinks.scratch import scratch_folder, shared_folder
@@ -85,6 +89,34 @@ def test_keyed_changes_across_compactions(spark, tmp_path):
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
 
 
+def test_a_compacted_table_is_sorted_into_files_of_separate_key_ranges(spark, tmp_path, as_on_a_cluster):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], compact_every=2)
+    for batch in range(2):
+        table.merge(spark.range(batch, 1000, 2).repartition(3, "id"), batch)
+    files = sorted(pq.read_table(path)["id"].to_pylist() for path in tmp_path.glob("compacted/*/*.parquet"))
+    assert len(files) > 4 and [key for keys in files for key in keys] == list(range(1000))
+    assert_same_rows(table.read(only=spark.range(1, 2000, 600)).collect(), [(1,), (601,)])
+
+
+def test_tables_stay_whole_without_their_superseded_folders(spark, tmp_path):
+    database = Database(spark, "retained", str(tmp_path))
+    keyed = KeyedTable(spark, database.folder("stream_job/table"), "id bigint", ["id"], compact_every=2)
+    for batch in range(6):
+        keyed.merge(spark.range(batch, batch + 1), batch)
+    months = agency_totals_table(database)
+    for rows in ([(1, 10, 2024, 1), (1, 20, 2024, 2)], [(1, 21, 2024, 2)]):
+        months.replace_partitions(spark.createDataFrame(rows, months.schema))
+
+    folders = superseded_folders(database)
+    assert len(folders) == 6
+    for folder in folders:
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert not superseded_folders(database)
+    # The last batch can still be repeated, so the table must also be readable as it was before that.
+    assert (keyed.read().count(), keyed.read(before=5).count()) == (6, 5)
+    assert_same_rows(months.read().collect(), [(1, 10, 2024, 1), (1, 21, 2024, 2)])
+
+
 def test_replacing_a_partition_leaves_the_others(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), "value int, year int, month int", ["year", "month"])
     table.replace_partitions(spark.createDataFrame([(1, 2024, 1), (2, 2024, 2), (3, 2024, 2)], table.schema))
