@@ -12,6 +12,10 @@ from farebox.plans.warehouse.facts import ridership_unpivoted
 from farebox.plans.warehouse.master import agency_key, calendar_columns, identified_rows, mode_label, state_label
 from farebox.plans.warehouse.riders import MonthlyRiders
 
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# A KLL sketch of this size misplaces a quantile by under 0.1% of the values, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 4096
+
 
 def rollup(master: DataFrame) -> DataFrame:
     """Riders by year, state and mode (``level`` 0), by year and state (1), by year (2) and overall (3)."""
@@ -65,10 +69,12 @@ def per_capita(master: DataFrame) -> DataFrame:
 def quantiles(master: DataFrame) -> DataFrame:
     """Estimates of the median, 90th and 99th percentile of the month cells of each mode and year."""
     cells = ridership_unpivoted(master, calendar_columns(master), ["mode_code"]).where("rider IS NOT NULL")
-    estimates = cells.groupBy("mode_code", "year").agg(
-        F.count("*").alias("cells"), F.percentile_approx("rider", [0.5, 0.9, 0.99], 1000).alias("at")
+    # Unlike ``percentile_approx``, the sketch does not round large counts to doubles.
+    sketches = cells.groupBy("mode_code", "year").agg(
+        F.count("*").alias("cells"), F.kll_sketch_agg_bigint("rider", QUANTILE_SKETCH_SIZE).alias("sketch")
     )
-    return estimates.selectExpr("mode_code", "year", "cells", "at[0] AS p50", "at[1] AS p90", "at[2] AS p99")
+    estimates = {name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)) for name, rank in QUANTILES.items()}
+    return sketches.withColumns(estimates).drop("sketch")
 
 
 def seasonal_index(master: DataFrame) -> DataFrame:

@@ -196,6 +196,12 @@ def test_ridership_quantiles(spark, data_dir):
             assert estimate in near
 
 
+def test_quantiles_are_not_rounded_to_doubles(spark, tmp_path):
+    riders = 2**53 + 1
+    data_dir = write_table(tmp_path, "curated_master", [{"mode_code": "MB", "m_01_2020": str(riders)}])
+    assert approx_ridership_quantiles(spark, data_dir).collect() == [("MB", 2020, 1, riders, riders, riders)]
+
+
 def test_audit_sample(spark, data_dir, as_on_a_cluster):
     sample = quality.sample_services_for_audit(spark, data_dir).collect()
     strata = defaultdict(set)
