@@ -1,4 +1,4 @@
-"""The command line: the three steps from feed to warehouse, and any single job by name."""
+"""The command line: the steps from feed to warehouse, and any single job by name."""
 
 from __future__ import annotations
 
@@ -16,13 +16,15 @@ from farebox.plans.feed.raw_table import refresh_raw_table
 from farebox.plans.feed.snapshot_folder import SnapshotFolder
 from farebox.plans.feed.snapshots import MAX_AGE
 from farebox.plans.maintenance import jobs as maintenance
+from farebox.plans.maintenance.retention import superseded_folders
 from farebox.plans.models import jobs as models
 from farebox.plans.quality import jobs as quality
 from farebox.plans.reports import jobs as reports
 from farebox.plans.sheets import jobs as sheets
 from farebox.plans.sheets.loading import NothingToLoadError, load_master, load_uniform_master
 from farebox.plans.warehouse import jobs as warehouse
-from farebox.plans.warehouse.build import BuildRefusedError, WarehouseBuild
+from farebox.plans.warehouse.build import TABLES, BuildRefusedError, WarehouseBuild
+from farebox.plans.warehouse.external import configured_database, publish_to_database
 from farebox.plans.warehouse.master import MASTER_TABLE
 from farebox.session import build_session
 from farebox.sinks.database import Database, TableNotFoundError
@@ -88,6 +90,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("feeds", help="CSV file with the columns feed_id and url")
     refresh.add_argument("--max-age-days", type=int, default=MAX_AGE.days, help="how long a snapshot is reused")
     refresh.add_argument("--page-size", type=int, default=Paging.page_size, help="records per request")
+    refresh.add_argument("--connections", type=int, default=Paging.connections_per_feed, help="connections per feed")
+    refresh.add_argument("--order-by", help="field by which the server sorts, so that pages do not overlap")
 
     load = command("load-master", _load_master)
     load.add_argument("path", help="a CSV sheet, or a folder or glob of sheets")
@@ -98,6 +102,9 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--strict", action="store_true", help="publish only if no rule is violated")
     build.add_argument("--build-id", help="name of the build; give it again to resume one that stopped")
 
+    publish = command("publish", _publish)
+    publish.add_argument("url", help="JDBC address of the database")
+
     run = command("run", _run_job)
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name from the command 'list'")
     run.add_argument("--data", required=True, help="folder of input tables")
@@ -111,7 +118,9 @@ def _refresh_feed(arguments: argparse.Namespace, target: Database) -> None:
     """Download the feeds that have no fresh snapshot, and replace the raw table."""
     spark, now = target.spark, datetime.now(UTC)
     feeds = spark.read.csv(arguments.feeds, "feed_id bigint, url string", header=True, mode="FAILFAST")
-    source = HttpPages(feeds, download_id=int(now.timestamp()), paging=Paging(arguments.page_size))
+    order = {"$order": arguments.order_by} if arguments.order_by else {}
+    paging = Paging(arguments.page_size, connections_per_feed=arguments.connections, params=order)
+    source = HttpPages(feeds, download_id=int(now.timestamp()), paging=paging)
     folder = SnapshotFolder(spark, target.folder("snapshots"))
     refresh_raw_table(folder, source, now, target, timedelta(days=arguments.max_age_days))
 
@@ -135,6 +144,13 @@ def _build(arguments: argparse.Namespace, target: Database) -> None:
     build.row_counts().show(truncate=False)
 
 
+def _publish(arguments: argparse.Namespace, target: Database) -> None:
+    """Replace the master and the built warehouse in a relational database."""
+    tables = target.tables(MASTER_TABLE, *TABLES)
+    database = configured_database(target.spark, arguments.url)
+    publish_to_database(tables[MASTER_TABLE], tables, database).show(truncate=False)
+
+
 def _run_job(arguments: argparse.Namespace, target: Database) -> None:
     """Run one job on a folder of input tables, and store its result as the table <job>_result."""
     job = all_jobs()[arguments.job]
@@ -158,6 +174,6 @@ def _job_option(setting: str, parameters: Mapping[str, inspect.Parameter]) -> tu
 
 
 def _list_superseded(arguments: argparse.Namespace, target: Database) -> None:
-    """Print the folders of replaced table versions, which can be removed once no query reads them."""
-    for folder in target.superseded_folders():
+    """Print the folders that no table needs any longer, which can be removed once no query reads them."""
+    for folder in superseded_folders(target):
         print(folder)

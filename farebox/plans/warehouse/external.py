@@ -20,13 +20,13 @@ from farebox.sinks.scratch import scratch_folder
 URL_SETTING = "spark.farebox.jdbc.url"
 
 
-def configured_database(spark: SparkSession) -> JdbcDatabase:
-    """The database named by ``spark.farebox.jdbc.url``, ``.user`` and ``.password``.
+def configured_database(spark: SparkSession, url: str | None = None) -> JdbcDatabase:
+    """The database at ``url`` or ``spark.farebox.jdbc.url``, with the login in ``.user`` and ``.password``.
 
-    A single-process session without that setting gets a new embedded Derby database, which only this process
+    A single-process session with neither address gets a new embedded Derby database, which only this process
     can see. It is there for trying the job out.
     """
-    if url := spark.conf.get(URL_SETTING, None):
+    if url := url or spark.conf.get(URL_SETTING, None):
         login = {key: spark.conf.get(f"spark.farebox.jdbc.{key}", None) for key in ("user", "password")}
         return JdbcDatabase(spark, url, {key: value for key, value in login.items() if value})
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):

@@ -75,6 +75,11 @@ class Paging:
     params: Mapping[str, str] = field(default_factory=dict)
     get: Callable[[str, float], Response] = http_get
 
+    def __post_init__(self) -> None:
+        # With a step or a page size of zero, paging would never reach a short page.
+        if min(self.page_size, self.attempts, self.connections_per_feed) < 1:
+            raise ValueError("The page size, attempts and connections must each be at least 1")
+
     def page_url(self, url: str, page_no: int) -> str:
         """The address of one page."""
         query = {**self.params, "$limit": self.page_size, "$offset": page_no * self.page_size}
@@ -99,7 +104,7 @@ def _record_count(status: int | None, text: str | None) -> int | None:
         body = json.loads(text) if status == 200 and text else None
     except ValueError:
         return None
-    return len(body) if isinstance(body, list) else None
+    return len(body) if isinstance(body, list) and all(isinstance(record, dict) for record in body) else None
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
+from farebox import cli
 from farebox.plans.feed.downloads import Downloads
 from farebox.plans.feed.raw_table import refresh_raw_table
 from farebox.plans.feed.snapshot_folder import SnapshotFolder
@@ -59,6 +60,27 @@ def test_page_addresses():
     assert address == "https://feed.invalid/q?format=json&$order=id&$limit=50&$offset=100"
 
 
+def test_an_array_of_anything_but_records_is_requested_again():
+    answers = iter([(200, '["busy"]'), (200, '[{"report_id": 1}]')])
+    patient = Paging(get=lambda url, timeout: next(answers), backoff_seconds=0)
+    assert [response[0] for response in patient.fetch_stripe("https://feed.invalid/q", 0)] == [0, 0]
+
+
+@pytest.mark.parametrize("setting", ["page_size", "attempts", "connections_per_feed"])
+def test_paging_that_could_never_finish_is_refused(setting):
+    with pytest.raises(ValueError, match="at least 1"):
+        Paging(**{setting: 0})
+
+
+def test_the_command_line_sets_order_and_connections(tmp_path, database, monkeypatch):
+    sources = []
+    monkeypatch.setattr(cli, "refresh_raw_table", lambda folder, source, *rest: sources.append(source))
+    (tmp_path / "feeds.csv").write_text("feed_id,url\n1,https://feed.invalid/q\n")
+    options = ["--order-by", "report_id", "--connections", "2", "--root", database.root]
+    assert cli.main(["refresh-feed", str(tmp_path / "feeds.csv"), *options]) == 0
+    assert sources[0].paging == Paging(connections_per_feed=2, params={"$order": "report_id"})
+
+
 def test_getting_an_address(tmp_path):
     (tmp_path / "page.json").write_text("[]")
     assert http_get((tmp_path / "page.json").as_uri(), 1) == (200, "[]")

@@ -177,6 +177,9 @@ def test_the_command_line_loads_builds_and_runs_jobs(spark, golden_path, odd_dir
     assert main(["load-master", golden_path, *target]) == 0
     assert main(["build", "--strict", *target]) == 0
     assert database.table("ridership_unpivoted").count() == 14
+    external = configured_database(spark)
+    assert main(["publish", external.url, *target]) == 0
+    assert external.row_count("ridership_unpivoted").first().row_count == 14
     assert main(["run", "build_modes", "--data", odd_dir, *target]) == 0
     assert_same_rows(database.table("build_modes_result").collect(), database.table("modes").collect())
     assert main(["run", "top_agencies_per_state", "--set", "count=2", "--data", odd_dir, *target]) == 0
