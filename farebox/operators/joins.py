@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_, or_
+from itertools import pairwise
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,16 +55,20 @@ def bounds_of(keys: DataFrame, pieces: int = 1) -> Column:
     """A filter for the range that each column of ``keys`` spans, to put ahead of a join with them.
 
     Unlike the join it reaches the Parquet scan, which then skips the files and pages outside the ranges.
-    An integer first column is cut into ``pieces`` with bounds of their own, so that a few stray keys do not
-    pull in everything between them and the rest.
+    An integer first column is cut into ``pieces``, and gaps of a piece or more are left out as well, so that
+    a few stray keys do not pull in everything between them and the rest.
     """
     spans = [F.array(F.min(name), F.max(name)).alias(name) for name in keys.columns]
-    bounds = [keys.agg(*spans).first()]
-    low, high = bounds[0][0]
+    bounds = keys.agg(*spans).first()
+    conditions = [F.col(name).between(*bounds[name]) for name in keys.columns]
+    first, (low, high) = F.col(keys.columns[0]), bounds[0]
     if pieces > 1 and isinstance(low, int) and low < high:
-        piece = F.width_bucket(keys.columns[0], F.lit(low), F.lit(high), pieces)
-        bounds = keys.groupBy(piece).agg(*spans).collect()
-    return reduce(or_, [reduce(and_, [F.col(name).between(*row[name]) for name in keys.columns]) for row in bounds])
+        piece = F.width_bucket(first, F.lit(low), F.lit(high), pieces)
+        occupied = sorted(span for _, span in keys.where(first.isNotNull()).groupBy(piece).agg(spans[0]).collect())
+        # Every gap costs two comparisons per row, which a narrower one would not earn back.
+        gaps = [(end, start) for (_, end), (start, _) in pairwise(occupied) if (start - end) * pieces >= high - low]
+        conditions += [(first <= end) | (first >= start) for end, start in gaps]
+    return reduce(and_, conditions)
 
 
 def update_from(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
