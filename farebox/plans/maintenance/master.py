@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from farebox.operators.columns import quoted
 from farebox.operators.ordering import nulls_last, number_rows
 from farebox.operators.profile import column_statistics
-from farebox.plans.warehouse.master import status_priority
+from farebox.plans.warehouse.master import agency_key, status_priority
 from farebox.sinks.database import Database
 from farebox.sinks.scratch import run_together
 
-EXPORT_ORDER = ("ntd_id", "priority", "agency", "hq_city", "hq_state", "mode_code", "tos")
+_WITHIN_AGENCY = ("priority", "agency", "hq_city", "hq_state", "mode_code", "tos")
+EXPORT_ORDER = ("ntd_id", *_WITHIN_AGENCY)
 
 
 def compact_and_analyze(rows: DataFrame, target: Database, table: str, keys: tuple[str, ...]) -> DataFrame:
@@ -32,4 +33,5 @@ def compact_and_analyze(rows: DataFrame, target: Database, table: str, keys: tup
 
 def in_export_order(master: DataFrame) -> DataFrame:
     """The master sorted by agency, each agency's preferred rows first, and numbered by ``position``."""
-    return number_rows(master.withColumn("priority", status_priority()), nulls_last(*EXPORT_ORDER), "position")
+    keyed = master.withColumns({"_agency_id": agency_key(master), "priority": status_priority()})
+    return number_rows(keyed, nulls_last("_agency_id", *_WITHIN_AGENCY, "ntd_id"), "position").drop("_agency_id")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.functions.numbers import to_int_key
 from farebox.functions.text import normalize_text
+from farebox.operators.columns import require_columns
 from farebox.operators.graph import connected_components, follow_to_roots
 from farebox.operators.joins import lookup_join
 from farebox.operators.similarity import link_within_two_edits
@@ -15,7 +17,9 @@ from farebox.sinks.scratch import materialize
 
 def origins(master: DataFrame) -> DataFrame:
     """The first id behind each agency's chain of earlier ids; none if the chain runs in a circle."""
-    earlier = F.nullif(F.col("prior_ntd_id"), F.col("agency_id"))
+    require_columns(master, ["prior_ntd_id"], "The master")
+    prior_id = to_int_key(F.col("prior_ntd_id"), dict(master.dtypes)["prior_ntd_id"])
+    earlier = F.nullif(prior_id, F.col("agency_id"))
     agencies = identified_rows(master).groupBy(F.col("agency_id").alias("node")).agg(F.min(earlier).alias("parent"))
     return agencies.join(follow_to_roots(agencies.where("parent IS NOT NULL")), "node", "left").selectExpr(
         "node AS agency_id",

@@ -19,7 +19,7 @@ from farebox.plans.warehouse.master import MONTH_COLUMN, RIDERS, SERVICE_KEY, id
 def orphaned_keys(master: DataFrame, records: DataFrame, agencies: DataFrame, org_types: DataFrame) -> DataFrame:
     """The keys in the master, the feed and the agency dimension that have no parent row."""
     orphans = {
-        "curated_master": check_foreign_key(master, "ntd_id", agencies, "agency_id"),
+        "curated_master": check_foreign_key(identified_rows(master), "agency_id", agencies, "agency_id"),
         "feed_records": check_foreign_key(records, "ntd_id", agencies, "agency_id"),
         "stored_agencies": check_foreign_key(agencies, "org_type_id", org_types, "org_type_id"),
     }

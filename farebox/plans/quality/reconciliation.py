@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.operators.columns import require_columns
 from farebox.plans.feed.records import agency_month_totals
 from farebox.plans.warehouse.facts import LOOKUP_KEY
 from farebox.plans.warehouse.master import RIDERS, SERVICE_KEY, identified_rows
@@ -15,6 +16,7 @@ from farebox.sinks.scratch import checkpoint
 def annual_total_mismatches(master: DataFrame, year: int) -> DataFrame:
     """The rows whose column ``total_<year>`` is not the sum of that year's month cells."""
     stated = f"total_{year}"
+    require_columns(master, [stated], "The master")
     riders = MonthlyRiders(master, (year, 1), (year, 12))
     totals = riders.rows.select(
         *SERVICE_KEY,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.functions.periods import MONTH_HEADER
 from farebox.operators.columns import drop_empty_unnamed, require_columns, trim_headers
 from farebox.operators.layout import Layout, discover_fields, storage_names
-from farebox.plans.sheets.inspection import FILE_COLUMNS, validate_sheets, kept_headers, verdicts
+from farebox.plans.sheets.inspection import FILE_COLUMNS, kept_headers, validate_sheets, verdicts
 from farebox.plans.warehouse.master import MASTER_TABLE, MONTH_COLUMN, REQUIRED_HEADERS
 from farebox.sinks.database import Database, StoredTable
 from farebox.sinks.scratch import cached

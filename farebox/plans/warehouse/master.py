@@ -105,8 +105,9 @@ def identified_rows(master: DataFrame) -> DataFrame:
 
 
 def service_rows(master: DataFrame) -> DataFrame:
-    """The rows that belong to a service."""
-    return master.where(" AND ".join(f"{name} IS NOT NULL" for name in SERVICE_KEY))
+    """The rows that belong to a service, with ``ntd_id`` as an integer however it was spelled."""
+    keyed = master.withColumn("ntd_id", agency_key(master))
+    return keyed.where(" AND ".join(f"{name} IS NOT NULL" for name in SERVICE_KEY))
 
 
 def fiscal_figure(master: DataFrame, name: str) -> Column:
