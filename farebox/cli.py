@@ -107,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run_job)
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name from the command 'list'")
-    run.add_argument("--data", required=True, help="folder of input tables")
+    run.add_argument("--data", help="folder of input tables; by default, the job reads the master under --root")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
 
     command("superseded", _list_superseded)
@@ -152,13 +152,14 @@ def _publish(arguments: argparse.Namespace, target: Database) -> None:
 
 
 def _run_job(arguments: argparse.Namespace, target: Database) -> None:
-    """Run one job on a folder of input tables, and store its result as the table <job>_result."""
+    """Run one job on the loaded master or on input tables, and store its result as the table <job>_result."""
     job = all_jobs()[arguments.job]
     parameters = inspect.signature(job).parameters
     offered = {"target": target, "root": target.folder(arguments.job)}
     options = {name: value for name, value in offered.items() if name in parameters}
     options |= dict(_job_option(setting, parameters) for setting in arguments.set)
-    result = target.replace_table(f"{arguments.job}_result", job(target.spark, arguments.data, **options))
+    rows = job(target.spark, arguments.data or target.root, **options)
+    result = target.replace_table(f"{arguments.job}_result", rows)
     result.rows.show()
     log.info("Stored %d rows in %s", result.row_count, result.path)
 

@@ -184,3 +184,12 @@ def test_the_command_line_loads_builds_and_runs_jobs(spark, golden_path, odd_dir
     assert_same_rows(database.table("build_modes_result").collect(), database.table("modes").collect())
     assert main(["run", "top_agencies_per_state", "--set", "count=2", "--data", odd_dir, *target]) == 0
     assert database.table("top_agencies_per_state_result").selectExpr("max(position)").first()[0] == 2
+
+
+def test_the_command_line_runs_jobs_on_the_loaded_master(golden_path, database):
+    target = ["--database", database.name, "--root", database.root]
+    assert main(["run", "ridership_rollup", *target]) == 1
+    assert main(["load-master", golden_path, *target]) == 0
+    assert main(["run", "ridership_rollup", *target]) == 0
+    total = database.table("ridership_rollup_result").where("level = 3").first()
+    assert (total.riders, total.agencies) == (1200 + 12345678 + 300 + 40 + 125 - 7 + 5 + 1500, 3)
