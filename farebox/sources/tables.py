@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators.partitioning import spread
+from farebox.sinks import filesystem
 from farebox.sinks.database import Database
 
 # The master is missing here because it gains a column every month; its schema is read from its files.
@@ -30,13 +30,11 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table or, if the folder is the root of a database, the table published under that name."""
+    path = f"{data_dir}/{name}.parquet"
+    if not filesystem.exists(spark, path):
+        return Database(spark, name=data_dir, root=data_dir).table(name)
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    try:
-        return reader.parquet(f"{data_dir}/{name}.parquet")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-    return Database(spark, name=data_dir, root=data_dir).table(name)
+    return reader.parquet(path)
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
