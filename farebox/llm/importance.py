@@ -19,14 +19,19 @@ from farebox.llm.hashing import Hashes, hash_ngrams, hash_words, text_slices
 from farebox.operators.ordering import number_rows
 from farebox.sinks.scratch import materialize, run_together
 
-BUCKETS = 1 << 14
-# The target model starts from this many observations per bucket, distributed like the corpus. An n-gram that a
-# small target happens to lack then counts as neutral instead of as impossible.
-_PRIOR_PER_BUCKET = 1.0
+BUCKETS = 1 << 17
+# Log ratios add up over words, so a slight fault in a long text would outweigh a gross one in a short text. Every
+# document is therefore weighed like a passage of this many words that has the document's mean log ratio.
+PASSAGE_WORDS = 256
 
 
 def importance_sample(
-    docs: DataFrame, target: DataFrame, keep_share: float, buckets: int = BUCKETS, seed: int = 0
+    docs: DataFrame,
+    target: DataFrame,
+    keep_share: float,
+    buckets: int = BUCKETS,
+    passage_words: int = PASSAGE_WORDS,
+    seed: int = 0,
 ) -> DataFrame:
     """One row per row of ``docs``: ``key``, ``doc_id``, ``log_weight``, ``sampling_score`` and ``kept``.
 
@@ -42,7 +47,7 @@ def importance_sample(
         docs.sparkSession, lambda: count_features(target, buckets), lambda: count_features(docs, buckets)
     )
     gumbel = -F.log(-F.log(uniform(seed, "importance", "key")))
-    weighted = _log_weights(docs, log_ratios(in_target, in_corpus))
+    weighted = _log_weights(docs, passage_words * log_ratios(in_target, in_corpus))
     scored = materialize(weighted.withColumn("sampling_score", F.col("log_weight") + gumbel))
     cutoff = _kth_largest(scored.select("sampling_score").dropna(), round(keep_share * scored.count()))
     kept = F.coalesce(F.col("sampling_score") >= cutoff, F.lit(False))
@@ -65,17 +70,19 @@ def count_features(texts: DataFrame, buckets: int) -> np.ndarray:
         used = np.flatnonzero(totals)
         yield pa.record_batch({"bucket": used, "n": totals[used]})
 
-    counts = np.zeros(buckets)
-    for bucket, n in texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").sum("n").collect():
-        counts[bucket] = n
-    return counts
+    summed = texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").sum("n").toArrow()
+    return np.bincount(*(column.to_numpy() for column in summed.columns), minlength=buckets)
 
 
 def log_ratios(in_target: np.ndarray, in_corpus: np.ndarray) -> np.ndarray:
-    """Per bucket, the logarithm of its probability under the target model over that under the corpus model."""
-    corpus = (in_corpus + 1) / (in_corpus + 1).sum()
-    target = in_target + _PRIOR_PER_BUCKET * len(corpus) * corpus
-    return np.log(target / target.sum() / corpus)
+    """Per bucket, the logarithm of its probability under the target model over that under the corpus model.
+
+    Adding one half makes the logarithm of a count nearly unbiased. The corpus count also leaves out the occurrence
+    that is being scored; otherwise every document outside a small target would look unlike it.
+    """
+    if not (in_target.any() and in_corpus.any()):
+        return np.zeros(len(in_corpus))
+    return np.log((in_target + 0.5) / in_target.sum()) - np.log(np.maximum(in_corpus - 0.5, 0.5) / in_corpus.sum())
 
 
 def _features(texts: pa.Array, buckets: int) -> list[Hashes]:
@@ -91,7 +98,7 @@ def _log_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
         for batch in text_slices(batches):
             words, pairs = _features(batch["text"], len(ratios))
             total = sum(np.bincount(each.owners(), ratios[each.values], batch.num_rows) for each in (words, pairs))
-            weights = pa.array(total, pa.float64(), mask=words.counts == 0)
+            weights = pa.array(total / np.maximum(words.counts, 1), mask=words.counts == 0)
             yield pa.record_batch({"key": batch["key"], "log_weight": weights})
 
     keyed = docs.select(document_key().alias("key"), "text")

@@ -84,7 +84,8 @@ def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     return pii.find_personal_data(_documents(spark, data_dir)).select(
         "doc_id",
@@ -111,8 +112,13 @@ def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Resample towards the documents rated good, keeping the share that is rated good. Without ratings, keep all."""
-    share = labels.agg(F.coalesce(F.avg((F.col("quality") == 1).cast("int")), F.lit(1.0))).first()[0]
+    """Resample towards the documents rated good, keeping the share that is rated good. Without ratings, keep all.
+
+    That share is only an estimate, and is raised by its standard error so as to lose few good documents to chance.
+    """
+    good = (F.col("quality") == 1).cast("int")
+    estimate = F.avg(good) + F.try_divide(F.stddev_pop(good), F.sqrt(F.count(good)))
+    share = labels.agg(F.least(estimate, F.lit(1.0))).first()[0]
     return importance_sample(docs, labelled_sample(docs, labels.where("quality = 1"), MAX_EXAMPLES), share)
 
 
