@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, insort
 from collections.abc import Sequence
+from statistics import mode
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -109,8 +110,12 @@ def best_fit(
 
 
 def _pack_group(group: pa.Table, capacity: int) -> pa.Table:
+    """Longest pieces first, but the commonest source before all others: each of its pieces needs a bin to itself."""
     ties = ["key", "copy_no", "token_start", "source", "cluster"]
-    pieces = group.sort_by([("n_tokens", "descending"), *[(name, "ascending") for name in ties]])
+    by_length = group.sort_by([("n_tokens", "descending"), *[(name, "ascending") for name in ties]])
+    sources = by_length["source"].to_pylist()
+    commonest = mode(sources)
+    pieces = by_length.take(sorted(range(len(sources)), key=lambda at: sources[at] != commonest))
     lengths = [length for length in pieces["n_tokens"].to_pylist() if length]
     places = best_fit(lengths, _bits(pieces["source"]), _bits(pieces["cluster"]), capacity)
     first_bin, unplaced = pieces["group"][0].as_py() * _BINS_PER_GROUP, [None] * (len(pieces) - len(places))
