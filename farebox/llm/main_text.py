@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from importlib import resources
+from itertools import batched
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -19,9 +20,12 @@ from pyspark.sql import functions as F
 
 from farebox.llm.corpus import unused_name
 from farebox.llm.html_blocks import ARTICLE, BLOCK_TYPE, CHROME, HEADING, LABELLED, cut_blocks
+from farebox.operators.columns import evaluate_once
 from farebox.sinks.scratch import materialize
 
 _PAGES_PER_CHUNK = 256
+# The position of the feature that says whether a page marks where its article is.
+_MARKS_ARTICLE = 0
 
 
 class Split(NamedTuple):
@@ -39,16 +43,41 @@ def bundled_examples(spark: SparkSession) -> DataFrame:
     return spark.range(1).select(F.explode(F.lit(pages)).alias("html"))
 
 
-def train_block_tree(examples: DataFrame, max_depth: int = 6) -> Split | bool:
-    """Fit the tree to pages whose ``html`` marks the elements that hold main text with the attribute ``data-main``."""
+def train_block_tree(examples: DataFrame, max_depth: int = 5, layouts: int = 8) -> Split | bool:
+    """Fit the tree to pages whose ``html`` marks the elements that hold main text with the attribute ``data-main``.
+
+    Sites arrange the same parts in any order, which a small table cannot show. Each page is therefore seen in
+    several ``layouts``: its own, and others in which the blocks around the main text are shuffled. Every second
+    layout also lacks the markup that says where the article is.
+    """
+
+    def placed(block: Column, at: Column) -> Column:
+        is_moved = (F.col("layout") > 0) & ~_has(block, LABELLED)
+        seen = block.withField("context", block["context"].bitwiseAND(F.bitwise_not(F.col("layout") % 2 * ARTICLE)))
+        return F.struct(F.when(is_moved, F.xxhash64(block, "layout")).otherwise(0), at, seen.alias("block"))
+
     pages = examples.select(_blocks_of("html").alias("blocks"))
-    blocks = pages.select("blocks", _marks_article(F.col("blocks")).alias("marked"), F.posexplode("blocks").alias("at", "block"))
-    features = F.array(*[each.cast("double") for each in _features(F.col("blocks"), F.col("at"), F.col("marked"))])
-    table = materialize(blocks.select(features.alias("features"), _has(F.col("block"), LABELLED).cast("int").alias("label")))
+    varied = pages.withColumn("layout", F.explode(F.sequence(F.lit(0), F.lit(layouts - 1))))
+    blocks, at = F.col("blocks"), F.col("at")
+    each = (
+        varied.select(F.sort_array(F.transform(blocks, placed))["block"].alias("blocks"))
+        .withColumn("marked", _marks_article(blocks))
+        .select("*", F.posexplode(blocks).alias("at", "block"))
+    )
+    features = F.array(*[feature.cast("double") for feature in _features(blocks, at, F.col("marked"))])
+    label = _has(F.col("block"), LABELLED).cast("int")
+    table = materialize(each.select(features.alias("features"), label.alias("label")))
     if table.isEmpty():
         raise ValueError("The labelled pages hold no text")
-    learner = DecisionTreeClassifier(maxDepth=max_depth, maxBins=128, minInstancesPerNode=2, impurity="entropy", seed=0)
-    return _read_node(learner.fit(table.withColumn("features", array_to_vector("features")))._java_obj.rootNode())
+
+    def subtree(marked: bool) -> Split | bool:
+        own = table.where(F.col("features")[_MARKS_ARTICLE] == int(marked))
+        rows = (table if own.isEmpty() else own).withColumn("features", array_to_vector("features"))
+        learner = DecisionTreeClassifier(maxDepth=max_depth, maxBins=128, minInstancesPerNode=4)
+        return _read_node(learner.fit(rows)._java_obj.rootNode())
+
+    # The first split is given, because the same shallow features mean different things on either side of it.
+    return Split(_MARKS_ARTICLE, 0.5, subtree(False), subtree(True))
 
 
 def extract_main_text(pages: DataFrame, tree: Split | bool) -> DataFrame:
@@ -58,9 +87,7 @@ def extract_main_text(pages: DataFrame, tree: Split | bool) -> DataFrame:
     gives the empty string. Pages are independent of each other, so repeated rows get the same text.
     """
     blocks, marked = unused_name(pages, "blocks"), unused_name(pages, "marked")
-    cut = pages.withColumn(blocks, _blocks_of("html"))
-    # As a generator, the search for an article runs once per page and cannot be inlined into the test of each block.
-    described = cut.withColumn(marked, F.explode(F.array(_marks_article(F.col(blocks)))))
+    described = evaluate_once(pages.withColumn(blocks, _blocks_of("html")), **{marked: _marks_article(F.col(blocks))})
     accepted = F.filter(blocks, lambda _, at: _decide(tree, _features(F.col(blocks), at, F.col(marked))))
     return described.withColumn("text", F.array_join(accepted["text"], " ")).drop(blocks, marked)
 
@@ -71,8 +98,8 @@ def _blocks_of(page: str) -> Column:
         fields = {"text": pa.string(), "words": pa.int32(), "link_density": pa.float64(), "context": pa.int32()}
         kind = pa.list_(pa.struct(fields))
         for batch in batches:
-            chunks = (batch.slice(start, _PAGES_PER_CHUNK).to_pylist() for start in range(0, len(batch), _PAGES_PER_CHUNK))
-            yield pa.concat_arrays([pa.array([cut_blocks(each or "") for each in chunk], kind) for chunk in chunks])
+            cut = (cut_blocks(each.as_py() or "") for each in batch)
+            yield pa.concat_arrays([pa.array(chunk, kind) for chunk in batched(cut, _PAGES_PER_CHUNK)])
 
     return blocks(page)
 
@@ -90,9 +117,9 @@ def _features(blocks: Column, at: Column, marks_article: Column) -> list[Column]
     block = F.get(blocks, at)
     around = [block, F.get(blocks, at - 1), F.get(blocks, at + 1)]
     return [
+        marks_article,
         _has(block, CHROME),
         _has(block, ARTICLE),
-        marks_article & ~_has(block, ARTICLE),
         _has(block, HEADING),
         *[F.coalesce(each["link_density"], F.lit(1.0)) for each in around],
         *[F.coalesce(each["words"], F.lit(0)) for each in around],
