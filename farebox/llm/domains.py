@@ -55,7 +55,7 @@ class DomainClassifier:
         """
         words = docs.select(document_key().alias("key"), "text").select("key.*", "text")
         exploded = words.select("id", "text_hash", F.posexplode(split_at_white_space("text")).alias("at", "word"))
-        bucketed = exploded.select("id", "text_hash", "at", F.when(F.col("word") != "", _bucket("word")).alias("bucket"))
+        bucketed = exploded.withColumn("bucket", F.when(F.col("word") != "", _bucket("word")))
         evidence = [F.coalesce(F.sum(F.col("weights")[number]), F.lit(0.0)) for number in range(len(self.domains))]
         summed = (
             bucketed.join(F.broadcast(self.log_likelihoods), "bucket", "left")
@@ -71,7 +71,8 @@ class DomainClassifier:
         scored = summed.withColumn("scores", F.zip_with("evidence", priors, lambda own, prior: own / damping + prior))
         odds = scored.withColumn("odds", F.transform("scores", lambda score: F.exp(score - F.array_max("scores"))))
         posterior = F.transform("odds", lambda own: own / F.aggregate("odds", F.lit(0.0), lambda a, b: a + b))
-        return odds.select(F.struct("id", "text_hash").alias("key"), "deliveries", "n_tokens", posterior.alias("posterior"))
+        key = F.struct("id", "text_hash").alias("key")
+        return odds.select(key, "deliveries", "n_tokens", posterior.alias("posterior"))
 
 
 def _bucket(word: str) -> Column:

@@ -80,7 +80,8 @@ def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
     """Keep one row, with all its columns, of the first document of each of the ``similarity_classes``."""
     key, delivery = unused_name(docs, "key"), unused_name(docs, "delivery")
     firsts = similarity_classes(docs, **options).where("is_first").select(F.col("key").alias(key))
-    kept = docs.withColumn(key, document_key()).join(firsts, key, "left_semi")
+    # With the stored key on the left, the window reuses the join's partitioning.
+    kept = firsts.distinct().join(docs.withColumn(key, document_key()), key)
     numbered = kept.withColumn(delivery, F.row_number().over(Window.partitionBy(key).orderBy(key)))
     return numbered.where(F.col(delivery) == 1).drop(key, delivery)
 

@@ -38,7 +38,8 @@ class Mixture:
     def resample(self, docs: DataFrame) -> DataFrame:
         """Every row of the fitted corpus, with all its columns, ``copies`` times."""
         copies = unused_name(docs, "copies")
-        chosen = with_results(docs, self.rates.where("copies > 0").select("key", F.col("copies").alias(copies)), "inner")
+        wanted = self.rates.where("copies > 0").select("key", F.col("copies").alias(copies))
+        chosen = with_results(docs, wanted, "inner")
         return chosen.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).drop(copies)
 
 

@@ -100,7 +100,7 @@ class VectorIndex:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
+    typed = vectors.selectExpr("bigint(vec_id) AS id", "CAST(embedding AS array<double>) AS vector")
     finite = F.forall("vector", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     usable = typed.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
     return usable.groupBy("id").agg(F.min("vector").alias("vector")).withColumn("dim", F.size("vector"))

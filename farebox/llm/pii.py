@@ -46,7 +46,9 @@ class SpanClassifier:
         labels = soft_labels(votes, reliabilities)
         features = np.hstack([np.ones((len(cells), 1)), votes > 0, votes < 0, shapes])
         lessons = {kind: (kinds == kind) & (np.abs(labels - 0.5) >= _UNDECIDED) for kind in KINDS}
-        weights = {kind: fit_logistic(features[own], labels[own], counts[own]).tolist() for kind, own in lessons.items()}
+        weights = {
+            kind: fit_logistic(features[own], labels[own], counts[own]).tolist() for kind, own in lessons.items()
+        }
         return cls(dict(zip(labelers, reliabilities.tolist())), weights)
 
     def accepts(self) -> Column:
@@ -72,10 +74,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """Replace each span of ``find_personal_data`` in ``text`` by its kind, as in ``<EMAIL>``. Overlapping spans merge."""
+    """Replace each span of ``find_personal_data`` in ``text`` by its kind, as in ``<EMAIL>``. Overlaps merge."""
     spans = _accepted_spans(docs).withColumn("covered", F.coalesce(_end_of_earlier_spans(), F.lit(0)))
     name = unused_name(docs, "spans")
-    listed = spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "covered", "end", "kind"))).alias(name))
+    in_order = F.sort_array(F.collect_list(F.struct("start", "covered", "end", "kind")))
+    listed = spans.groupBy("key").agg(in_order.alias(name))
 
     def up_to_the_end_of(span: Column) -> Column:
         gap = F.substring("text", span["covered"] + 1, span["start"] - span["covered"])
@@ -94,17 +97,15 @@ def propose_spans(docs: DataFrame) -> DataFrame:
     """
     hints = sorted({kind.hint for kind in KINDS.values()})
     hinted = docs.select(document_key().alias("key"), "text", F.array(*map(F.col("text").rlike, hints)).alias("hints"))
-    searches = [
-        F.struct(
-            F.lit(name).alias("kind"),
-            F.lit(kind.pattern).alias("pattern"),
-            F.when(F.col("hints")[hints.index(kind.hint)], F.regexp_extract_all("text", F.lit(kind.pattern), 0)).alias("values"),
-        )
-        for name, kind in KINDS.items()
-    ]
+
+    def search(name: str) -> Column:
+        pattern, worth_trying = F.lit(KINDS[name].pattern), F.col("hints")[hints.index(KINDS[name].hint)]
+        values = F.when(worth_trying, F.regexp_extract_all("text", pattern, 0))
+        return F.struct(F.lit(name).alias("kind"), pattern.alias("pattern"), values.alias("values"))
+
     with_gaps = F.arrays_zip(F.col("values").alias("value"), F.split("text", F.col("pattern")).alias("gap"))
     matches = (
-        hinted.select("key", "text", F.inline(F.array(*searches)))
+        hinted.select("key", "text", F.inline(F.array(*map(search, KINDS))))
         .where(F.size("values") > 0)
         .select("key", "kind", F.posexplode(with_gaps).alias("number", "match"))
         .where(F.col("match.value").isNotNull())
@@ -136,9 +137,10 @@ def _accepted_spans(docs: DataFrame) -> DataFrame:
     from_here_on = Window.partitionBy("key").orderBy(F.desc("start"))
     next_base = F.min(F.when(is_base, F.col("start"))).over(from_here_on)
     overlaps = F.coalesce((next_base < F.col("end")) | (_end_of_earlier_spans() > F.col("start")), F.lit(False))
-    return accepted.withColumn("overlaps", overlaps).where(is_base | ~F.col("overlaps")).select("key", "kind", "start", "end")
+    apart = accepted.withColumn("overlaps", overlaps).where(is_base | ~F.col("overlaps"))
+    return apart.select("key", "kind", "start", "end")
 
 
 def _end_of_earlier_spans() -> Column:
-    earlier = Window.partitionBy("key").orderBy("start", F.desc("end"), "kind").rowsBetween(Window.unboundedPreceding, -1)
-    return F.max("end").over(earlier)
+    in_order = Window.partitionBy("key").orderBy("start", F.desc("end"), "kind")
+    return F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

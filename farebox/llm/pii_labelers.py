@@ -144,7 +144,8 @@ def votes() -> dict[str, Column]:
     def cue(kind: Kind) -> Column:
         return F.when(announced(kind.cues), 1).when(F.lit(kind.needs_cue), -1)
 
-    checksum = F.when(F.col("kind").isin("card", "account"), _passes_luhn()).when(F.col("kind") == "iban", _passes_mod_97())
+    is_card, is_iban = F.col("kind").isin("card", "account"), F.col("kind") == "iban"
+    checksum = F.when(is_card, _passes_luhn()).when(is_iban, _passes_mod_97())
     cast = {
         "regex_form": _per_kind(lambda kind: _sign(_is_whole(kind.strict_form)), "strict_form"),
         "regex_checksum": _sign(checksum),
@@ -171,7 +172,8 @@ def shape_features() -> list[Column]:
 
 
 def _per_kind(vote: Callable[[Kind], Column], needs: str) -> Column:
-    return F.coalesce(*[F.when(F.col("kind") == name, vote(kind)) for name, kind in KINDS.items() if getattr(kind, needs)])
+    covered = {name: kind for name, kind in KINDS.items() if getattr(kind, needs)}
+    return F.coalesce(*[F.when(F.col("kind") == name, vote(kind)) for name, kind in covered.items()])
 
 
 def _sign(test: Column) -> Column:
@@ -187,8 +189,10 @@ def _digits() -> Column:
 
 
 def _passes_luhn() -> Column:
-    digits = F.split(F.reverse(_digits()), "").cast("array<int>")
-    terms = F.transform(digits, lambda digit, at: F.when(at % 2 == 0, digit).otherwise(2 * digit + (digit > 4).cast("int")))
+    def weighted(digit: Column, at: Column) -> Column:
+        return F.when(at % 2 == 0, digit).when(digit < 5, 2 * digit).otherwise(2 * digit - 9)
+
+    terms = F.transform(F.split(F.reverse(_digits()), "").cast("array<int>"), weighted)
     return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10 == 0
 
 
