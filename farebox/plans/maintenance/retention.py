@@ -7,11 +7,11 @@ import posixpath
 from farebox.plans.maintenance.ridership import agency_totals_table, monthly_fact_table
 from farebox.sinks import filesystem
 from farebox.sinks.database import Database
-from farebox.sinks.incremental import KeyedTable
+from farebox.sinks.incremental import AppendTable, KeyedTable
 
 
 def superseded_folders(database: Database) -> list[str]:
-    """Replaced table versions and month partitions, and the changes that streams have compacted.
+    """Replaced table versions and month partitions, and the batches that streams have compacted.
 
     They can be removed once the queries that were started before their replacement have ended.
     """
@@ -21,4 +21,6 @@ def superseded_folders(database: Database) -> list[str]:
     # A stream that is run from the command line keeps its tables in <root>/<job>/<table>.
     for copies in filesystem.glob(database.spark, database.root, "stream_*/*/compacted"):
         folders += KeyedTable.superseded_folders(database.spark, posixpath.dirname(copies))
+    for merged in filesystem.glob(database.spark, database.root, "*/*/level_1"):
+        folders += AppendTable(database.spark, posixpath.dirname(merged)).superseded_folders()
     return folders

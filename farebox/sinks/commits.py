@@ -35,21 +35,28 @@ class Commits:
     """The writes under one root. Each goes to a new folder and is never changed afterwards.
 
     A write is finished when its folder holds Spark's ``_SUCCESS`` marker. Whatever a stopped job left
-    behind has no marker and is ignored.
+    behind has no marker and is ignored. With a ``shelf_size``, that many consecutive numbers share a parent
+    folder, a *shelf*, so that finding a write does not list all earlier ones.
     """
 
     spark: SparkSession
     root: str
+    shelf_size: int | None = None
 
     def finished(self, number: int | None = None) -> dict[int, str]:
         """The folders of finished writes in ascending order of number; all, or only the given one."""
-        pattern = "*" if number is None else f"{number:010d}-*"
-        markers = filesystem.glob(self.spark, self.root, f"{pattern}/_SUCCESS")
-        return {number_of(folder): folder for folder in map(posixpath.dirname, markers)}
+        if number is None:
+            return self._finished(self.root, "*/*" if self.shelf_size else "*")
+        return self._finished(self._parent(number), f"{number:010d}-*")
+
+    def on_shelf_of(self, number: int) -> dict[int, str]:
+        """Like ``finished``, for the shelf that a number belongs to."""
+        return self._finished(self._parent(number), "*")
 
-    def next_number(self) -> int:
+    def next_number(self, first: int = 1) -> int:
         """One more than the number of the last finished write."""
-        return max(self.finished(), default=0) + 1
+        shelves = filesystem.glob(self.spark, self.root, "*") if self.shelf_size else [self.root]
+        return next((max(found) + 1 for shelf in reversed(shelves) if (found := self._finished(shelf, "*"))), first)
 
     def write(
         self,
@@ -60,7 +67,22 @@ class Commits:
         **options: str,
     ) -> str:
         """Write a frame under ``number``, by default the next one, and return its folder."""
-        folder = f"{self.root}/{numbered_name(self.next_number() if number is None else number)}"
+        number = self.next_number() if number is None else number
+        folder = f"{self._parent(number)}/{numbered_name(number)}"
         writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder, file_format, partitionBy=list(partition_by) or None, **options)
         return folder
+
+    def write_once(self, df: DataFrame, number: int) -> str:
+        """Write a stream's batch unless it is written already, and return its folder."""
+        if folder := self.finished(number).get(number):
+            # A stateful stream saves its state only when the batch is computed, even a repeated one.
+            df.write.format("noop").mode("append").save()
+        return folder or self.write(df, number)
+
+    def _parent(self, number: int) -> str:
+        return f"{self.root}/{number // self.shelf_size:010d}" if self.shelf_size else self.root
+
+    def _finished(self, parent: str, pattern: str) -> dict[int, str]:
+        markers = filesystem.glob(self.spark, parent, f"{pattern}/_SUCCESS")
+        return {number_of(folder): folder for folder in map(posixpath.dirname, markers)}

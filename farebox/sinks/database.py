@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,23 +17,40 @@ from farebox.sinks import filesystem
 from farebox.sinks.commits import CSV_OPTIONS, Commits, number_of, numbered_name
 from farebox.sinks.scratch import run_together, scratch_folder, unique_suffix
 
+_VERSION_MARK = "__v"
+
 
 class TableNotFoundError(LookupError):
     """A table has never been published in the database."""
 
 
+class Partitioned(NamedTuple):
+    """Rows that are to be stored in one folder per value of the columns ``by``."""
+
+    rows: DataFrame
+    by: Sequence[str]
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """One finished, immutable version of a table."""
 
     path: str
     rows: DataFrame
+    partition_by: Sequence[str] = ()
 
     @classmethod
-    def write(cls, commits: Commits, df: DataFrame, number: int | None = None) -> StoredTable:
+    def write(cls, commits: Commits, df: DataFrame | Partitioned, number: int | None = None) -> StoredTable:
         """Write a frame as a new commit."""
-        path = commits.write(df, number)
-        return cls(path, commits.spark.read.schema(df.schema).parquet(path))
+        rows, partition_by = df if isinstance(df, Partitioned) else (df, ())
+        return cls.open(commits.spark, commits.write(rows, number, partition_by), rows.schema, partition_by)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> StoredTable:
+        """A version that was written earlier."""
+        rows = spark.read.schema(schema).parquet(path)
+        # The reader moves partition columns to the end.
+        return cls(path, rows.selectExpr(*map(quoted, schema.names)) if partition_by else rows, partition_by)
 
     @cached_property
     def row_count(self) -> int:
@@ -43,8 +62,12 @@ class Database:
     """The tables of the catalog namespace ``name``, stored under the folder ``root``.
 
     New data always goes to a new folder. Publishing then adds one small *release* file, which names
-    the new folder of every table it covers, and points the catalog at these folders. Earlier versions
-    stay readable, so running queries are not disturbed and a job may read the table that it replaces.
+    the new folder of every table it covers. Earlier versions stay readable, so running queries are not
+    disturbed and a job may read the table that it replaces.
+
+    In the catalog each version is an external table, and the table's own name is a view of the current one.
+    Altering a view takes one step whatever happens to the schema, so a name always resolves. If a job stops
+    between two names, ``repair_catalog`` finishes the release.
     """
 
     def __init__(self, spark: SparkSession, name: str, root: str):
@@ -65,34 +88,54 @@ class Database:
         """The name of a table or view in SQL."""
         return f"{quoted(self.name)}.{quoted(table)}"
 
-    def stage(self, table: str, df: DataFrame) -> StoredTable:
+    def stage(self, table: str, df: DataFrame | Partitioned) -> StoredTable:
         """Write a new version of a table without showing it to readers."""
         return StoredTable.write(Commits(self.spark, self.folder(table)), df)
 
-    def stage_all(self, **frames: DataFrame) -> dict[str, StoredTable]:
+    def stage_all(self, **frames: DataFrame | Partitioned) -> dict[str, StoredTable]:
         """Stage several tables side by side."""
         writes = [partial(self.stage, table, df) for table, df in frames.items()]
         return dict(zip(frames, run_together(self.spark, *writes)))
 
     def publish(self, tables: Mapping[str, StoredTable]) -> None:
         """Make staged tables current in one release, creating the namespace if it is missing."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION {_literal(self.root)}")
-        registered = {table for table in tables if self._is_registered(table)}
-        number = max(map(number_of, self._releases()), default=0) + 1
+        for table in tables:
+            if self._kind(table) == "MANAGED":
+                raise ValueError(f"{self.qualified(table)} is not an external table; replacing it would destroy it")
+        name = numbered_name(max(map(number_of, self._releases()), default=0) + 1)
         release = {
-            table: {"path": stored.path, "schema": stored.rows.schema.jsonValue()} for table, stored in tables.items()
+            table: {
+                "path": stored.path,
+                "schema": stored.rows.schema.jsonValue(),
+                "partition_by": list(stored.partition_by),
+                "version": f"{table}{_VERSION_MARK}{name.lstrip('0').replace('-', '_')}",
+            }
+            for table, stored in tables.items()
         }
-        filesystem.write_text(self.spark, f"{self.root}/_releases/{numbered_name(number)}.json", json.dumps(release))
-        switches = [partial(self._point_catalog_at, table, tables[table], table in registered) for table in tables]
-        run_together(self.spark, *switches)
-
-    def replace_table(self, table: str, df: DataFrame) -> StoredTable:
+        filesystem.write_text(self.spark, f"{self.root}/_releases/{name}.json", json.dumps(release))
+        self.repair_catalog()
+
+    def repair_catalog(self) -> None:
+        """Point the catalog at the tables of every release whose switch has not been completed."""
+        done = set(map(posixpath.basename, filesystem.glob(self.spark, self.root, "_switched/*")))
+        pending = [release for release in self._releases() if posixpath.basename(release) not in done]
+        if not pending:
+            return
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION {_literal(self.root)}")
+        entries = {table: entry for release in pending for table, entry in self._read_release(release).items()}
+        # All versions are registered first, so that the names then switch within moments of each other.
+        run_together(self.spark, *[partial(self._register, entry) for entry in entries.values()])
+        run_together(self.spark, *[partial(self._switch, table, entry) for table, entry in entries.items()])
+        for release in pending:
+            filesystem.make_folder(self.spark, f"{self.root}/_switched/{posixpath.basename(release)}")
+
+    def replace_table(self, table: str, df: DataFrame | Partitioned) -> StoredTable:
         """Replace a table's schema and rows."""
         stored = self.stage(table, df)
         self.publish({table: stored})
         return stored
 
-    def replace_tables(self, **frames: DataFrame) -> dict[str, StoredTable]:
+    def replace_tables(self, **frames: DataFrame | Partitioned) -> dict[str, StoredTable]:
         """Replace several tables as one whole."""
         stored = self.stage_all(**frames)
         self.publish(stored)
@@ -108,14 +151,13 @@ class Database:
         for table, names in columns.items():
             path = f"{folder}/route_={table}"
             filesystem.make_folder(self.spark, path)
-            schema = StructType([df.schema[name] for name in names])
-            stored[table] = StoredTable(path, self.spark.read.schema(schema).parquet(path))
+            stored[table] = StoredTable.open(self.spark, path, StructType([df.schema[name] for name in names]))
         self.publish(stored)
         return stored
 
     def replace_view(self, view: str, query: str) -> DataFrame:
         """Replace a catalog view, which is evaluated whenever it is read, and return it."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {query}")
+        self._define_view(view, query)
         return self.spark.table(self.qualified(view))
 
     def export_csv(self, name: str, df: DataFrame) -> str:
@@ -124,21 +166,23 @@ class Database:
 
     def tables(self, *names: str) -> dict[str, DataFrame]:
         """The current versions of tables, all as of one moment. This needs no catalog."""
-        current: dict[str, dict] = {}
-        releases = self._releases()
-        while missing := sorted(set(names).difference(current)):
-            if not releases:
-                raise TableNotFoundError(f"Not found in {self.name}: {', '.join(missing)}")
-            current = self._read_release(releases.pop()) | current
-        return {
-            name: self.spark.read.schema(StructType.fromJson(current[name]["schema"])).parquet(current[name]["path"])
-            for name in names
-        }
+        current = self._current(names)
+        if missing := sorted(set(names).difference(current)):
+            raise TableNotFoundError(f"Not found in {self.name}: {', '.join(missing)}")
+        return {name: self._open(current[name]).rows for name in names}
 
     def table(self, name: str) -> DataFrame:
         """The current version of a table."""
         return self.tables(name)[name]
 
+    def has_table(self, name: str) -> bool:
+        """Whether a table has ever been published."""
+        return name in self._current([name])
+
+    def current_version(self, table: str) -> str:
+        """The name in SQL of the external table behind a table's view, which is where statistics are kept."""
+        return self.qualified(self._current([table])[table]["version"])
+
     def superseded_folders(self) -> list[str]:
         """The folders of table versions that have been replaced, for a retention job to remove."""
         published, current = set(), {}
@@ -154,22 +198,44 @@ class Database:
     def _releases(self) -> list[str]:
         return filesystem.glob(self.spark, self.root, "_releases/*.json")
 
-    def _is_registered(self, table: str) -> bool:
-        name = self.qualified(table)
-        if not self.spark.catalog.tableExists(name):
-            return False
-        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not an external table; replacing it would destroy it")
-        return True
+    def _current(self, names: Sequence[str]) -> dict[str, dict]:
+        current: dict[str, dict] = {}
+        releases = self._releases()
+        while releases and not set(names) <= set(current):
+            current = self._read_release(releases.pop()) | current
+        return current
+
+    def _open(self, entry: dict) -> StoredTable:
+        return StoredTable.open(self.spark, entry["path"], StructType.fromJson(entry["schema"]), entry["partition_by"])
 
-    def _point_catalog_at(self, table: str, stored: StoredTable, registered: bool) -> None:
+    def _kind(self, table: str) -> str | None:
         name = self.qualified(table)
-        if registered and self.spark.table(name).dtypes == stored.rows.dtypes:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(stored.path)}")
-            return
-        if registered:
-            self.spark.sql(f"DROP TABLE {name}")
-        self.spark.catalog.createTable(name, stored.path, "parquet", stored.rows.schema)
+        return self.spark.catalog.getTable(name).tableType if self.spark.catalog.tableExists(name) else None
+
+    def _register(self, entry: dict) -> None:
+        version, columns = self.qualified(entry["version"]), StructType.fromJson(entry["schema"]).toDDL()
+        by = f"PARTITIONED BY ({', '.join(map(quoted, entry['partition_by']))})" if entry["partition_by"] else ""
+        location = _literal(entry["path"])
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {version} ({columns}) USING parquet {by} LOCATION {location}")
+        if by:
+            self.spark.catalog.recoverPartitions(version)
+
+    def _switch(self, table: str, entry: dict) -> None:
+        columns = ", ".join(quoted(field["name"]) for field in entry["schema"]["fields"])
+        if self._define_view(table, f"SELECT {columns} FROM {self.qualified(entry['version'])}"):
+            # Dropping an external table leaves its files, so queries that are reading them go on.
+            like = _literal(f"{table}{_VERSION_MARK}*")
+            for row in self.spark.sql(f"SHOW TABLES IN {quoted(self.name)} LIKE {like}").collect():
+                if row.tableName != entry["version"].lower() and self._kind(row.tableName) == "EXTERNAL":
+                    self.spark.sql(f"DROP TABLE {self.qualified(row.tableName)}")
+
+    def _define_view(self, view: str, query: str) -> bool:
+        """Create or alter a view, and say whether it existed. ``CREATE OR REPLACE`` would drop it first."""
+        kind = self._kind(view)
+        if kind == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {self.qualified(view)}")
+        self.spark.sql(f"{'ALTER' if kind == 'VIEW' else 'CREATE'} VIEW {self.qualified(view)} AS {query}")
+        return kind == "VIEW"
 
 
 def _literal(text: str) -> str:

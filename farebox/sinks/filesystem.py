@@ -31,10 +31,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+def escape_glob(path: str) -> str:
+    """A pattern that matches exactly this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under ``folder`` that match a pattern; none if the folder does not exist."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    filesystem, location = _locate(spark, f"{literal_folder}/{pattern}")
+    filesystem, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
 
 

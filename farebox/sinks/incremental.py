@@ -20,6 +20,7 @@ Partition = tuple[int, ...]
 
 # Into how many ranges the keys of a lookup are cut. More would skip more, but slow the scan's filter down.
 KEY_RANGES = 48
+COMPACT_EVERY = 20
 
 
 def _read(spark: SparkSession, schema: str, folders: Collection[str]) -> DataFrame:
@@ -28,76 +29,100 @@ def _read(spark: SparkSession, schema: str, folders: Collection[str]) -> DataFra
 
 
 class AppendTable:
-    """A table that grows by numbered batches, which may bring new columns.
+    """A table that grows by batches numbered from 0, which may bring new columns.
 
-    Files are sorted by ``lookup_key``, if there is one, so that ``look_up`` can skip most of their pages.
+    Every ``fan_in`` folders of one level are merged into one of the next, so the folders that a reader opens grow
+    only with the logarithm of the number of batches. Files are sorted by ``lookup_key``, if there is one, so that
+    ``look_up`` can skip most of them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, lookup_key: str | None = None):
-        self.spark, self.lookup_key = spark, lookup_key
-        self._batches = Commits(spark, root)
+    def __init__(self, spark: SparkSession, root: str, lookup_key: str | None = None, fan_in: int = COMPACT_EVERY):
+        self.spark, self.root, self.lookup_key, self.fan_in = spark, root, lookup_key, fan_in
+
+    def next_batch(self) -> int:
+        """The number of batches stored."""
+        return self._level(0).next_number(first=0)
 
     def append(self, rows: DataFrame, batch: int) -> str:
         """Store a batch unless it is stored already, and return its folder."""
-        if self.lookup_key:
-            rows = rows.sortWithinPartitions(self.lookup_key)
-        return self._batches.finished(batch).get(batch) or self._batches.write(rows, batch)
+        self._merge_full_shelves(batch)
+        return self._level(0).write_once(rows.sortWithinPartitions(self.lookup_key) if self.lookup_key else rows, batch)
 
     def read(self, schema: str | None = None) -> DataFrame:
         """All stored rows: the columns of ``schema``, or those of all batches together."""
-        folders = self._batches.finished().values()
-        if schema:
-            return _read(self.spark, schema, folders)
-        return self.spark.read.option("mergeSchema", "true").parquet(*folders)
+        folders = self._folders(self.next_batch())
+        return _read(self.spark, schema, folders) if schema else self.spark.read.parquet(*folders, mergeSchema=True)
 
     def look_up(self, schema: str, keys: DataFrame, before: int) -> DataFrame:
         """The rows with the given distinct keys that were stored before a batch."""
-        folders = [path for batch, path in self._batches.finished().items() if batch < before]
-        if not folders:
+        if not before or keys.isEmpty():
             return empty_frame(self.spark, schema)
-        nearby = _read(self.spark, schema, folders).where(bounds_of(keys, KEY_RANGES))
+        nearby = _read(self.spark, schema, self._folders(before)).where(bounds_of(keys, KEY_RANGES))
         return lookup_join(nearby, keys, keys.columns, "left_semi")
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that have been merged, except those that a repeat of the last batch would read."""
+        levels = range(len(filesystem.glob(self.spark, self.root, "level_*")))
+        needed = {folder for repeated in (0, 1) for folder in self._folders(self.next_batch() - repeated)}
+        return [folder for level in levels for folder in self._level(level).finished().values() if folder not in needed]
+
+    def _level(self, level: int) -> Commits:
+        return Commits(self.spark, f"{self.root}/level_{level}", self.fan_in)
+
+    def _merge_full_shelves(self, batches: int) -> None:
+        """This runs before a batch is written, so a stored batch proves that all merges before it are done."""
+        level, count = 1, batches
+        while count and count % self.fan_in == 0:
+            shelf, count = self._level(level - 1).on_shelf_of(count - 1), count // self.fan_in
+            if not self._level(level).finished(count - 1):
+                rows = self.spark.read.parquet(*shelf.values(), mergeSchema=True)
+                even = cluster_by(rows, [self.lookup_key]) if self.lookup_key else rows.hint("rebalance")
+                self._level(level).write(even, count - 1)
+            level += 1
+
+    def _folders(self, batches: int) -> list[str]:
+        """The folders that hold the first so many batches: the last of them, and each level's open shelf before it."""
+        level, count = 0, batches - 1
+        folders = list(self._level(0).finished(count).values()) if count >= 0 else []
+        while count > 0:
+            folders += [folder for number, folder in self._level(level).on_shelf_of(count).items() if number < count]
+            level, count = level + 1, count // self.fan_in
+        return folders
+
 
 class KeyedTable:
-    """A table with one row per key, changed by numbered batches of upserts and deletes.
+    """A table with one row per key, changed by batches of upserts and deletes that are numbered from 0.
 
     A batch writes only its own changes, and reading applies them. Every ``compact_every`` batches the
-    table is written out in full, which bounds the number of changes that a reader has to apply. Files are
-    sorted by key, so reading some keys skips most of the table.
+    table is written out in full, sorted by key, which bounds the changes that a reader lists and applies.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], compact_every: int = 20
+        self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], compact_every: int = COMPACT_EVERY
     ):
         self.spark, self.schema, self.keys, self.compact_every = spark, schema, list(keys), compact_every
         self.columns = StructType.fromDDL(schema).fieldNames()
-        self._changes = Commits(spark, f"{root}/changes")
-        self._compacted = Commits(spark, f"{root}/compacted")
+        self._changes = Commits(spark, f"{root}/changes", compact_every)
+        self._compacted = Commits(spark, f"{root}/compacted", compact_every)
 
     def merge(self, changes: DataFrame, batch: int, delete_where: Column | None = None) -> None:
         """Apply a batch with at most one row per key, unless it has been applied already."""
-        if self._changes.finished(batch):
-            # A stateful stream saves its state only when the batch is computed, even a repeated one.
-            changes.write.format("noop").mode("append").save()
-        else:
-            deleted = F.lit(False) if delete_where is None else delete_where
-            marked = changes.withColumns({"_batch": F.lit(batch).cast("bigint"), "_deleted": deleted})
-            self._changes.write(marked.sortWithinPartitions(*self.keys), batch)
+        deleted = F.lit(False) if delete_where is None else delete_where
+        marked = changes.withColumns({"_batch": F.lit(batch).cast("bigint"), "_deleted": deleted})
+        self._changes.write_once(marked, batch)
         if (batch + 1) % self.compact_every == 0 and not self._compacted.finished(batch):
             self._compacted.write(cluster_by(self.read(before=batch + 1), self.keys), batch)
 
-    def read(self, before: float = float("inf"), only: DataFrame | None = None) -> DataFrame:
-        """The table as it is, or as it was before a batch; all of it, or ``only`` some non-null keys."""
-        copies = {batch: path for batch, path in self._compacted.finished().items() if batch < before}
-        since = max(copies, default=-1)
-        folders = [path for batch, path in self._changes.finished().items() if since < batch < before]
-        base = _read(self.spark, self.schema, [copies[since]] if copies else [])
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is, or as it was before a batch."""
+        before = self._changes.next_number(first=0) if before is None else before
+        copies, folders = [], []
+        for start in range(before - before % self.compact_every, -1, -self.compact_every):
+            folders += [folder for batch, folder in self._changes.on_shelf_of(start).items() if batch < before]
+            if start and (copies := list(self._compacted.finished(start - 1).values())):
+                break
+        base = _read(self.spark, self.schema, copies)
         changes = _read(self.spark, f"{self.schema}, _batch bigint, _deleted boolean", folders)
-        if only is not None and (copies or folders):
-            # A folder holds a key at most once, so these joins have no hot key.
-            nearby = bounds_of(only, KEY_RANGES)
-            base, changes = (rows.where(nearby).join(only, only.columns, "left_semi") for rows in (base, changes))
         if len(folders) > 1:
             changes = first_per_key(changes, self.keys, [F.desc("_batch")])
         untouched = base.join(changes, [base[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
@@ -106,7 +131,9 @@ class KeyedTable:
     @staticmethod
     def superseded_folders(spark: SparkSession, root: str) -> list[str]:
         """The folders of the table under ``root`` that a full copy has made needless."""
-        changes, copies = (Commits(spark, f"{root}/{name}").finished() for name in ("changes", "compacted"))
+        changes, copies = (
+            Commits(spark, f"{root}/{name}", COMPACT_EVERY).finished() for name in ("changes", "compacted")
+        )
         # The last batch may still be repeated, and then reads the table as it was before that batch.
         last_batch = max(changes, default=-1)
         kept = max((batch for batch in copies if batch < last_batch), default=-1)

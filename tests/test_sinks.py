@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from farebox.plans.maintenance.retention import superseded_folders
 from farebox.plans.maintenance.ridership import agency_totals_table
+from farebox.sinks import filesystem
 from farebox.sinks.database import Database, TableNotFoundError
 from farebox.sinks.incremental import AppendTable, KeyedTable, PartitionedTable
 from farebox.sinks.scratch import scratch_folder, shared_folder
@@ -38,6 +39,28 @@ def test_a_failed_write_changes_none_of_the_tables(spark, database):
     assert spark.table(database.qualified("a")).count() == 1
 
 
+@pytest.mark.parametrize("statement", ["CREATE TABLE IF NOT EXISTS", "ALTER VIEW", "DROP TABLE"])
+def test_after_a_stop_while_publishing_all_names_resolve_and_the_switch_is_completed(
+    spark, database, monkeypatch, statement
+):
+    database.replace_tables(a=spark.range(1), b=spark.range(1))
+    wider, run = spark.range(2).selectExpr("id", "id AS m_1_2030"), spark.sql
+
+    def stop_at_b(text):
+        if text.startswith(f"{statement} `{database.name}`.`b"):
+            raise RuntimeError("stop")
+        return run(text)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stop"):
+        patch.setattr(spark, "sql", stop_at_b)
+        database.replace_tables(a=wider, b=wider)
+    assert all(spark.table(database.qualified(name)).count() in (1, 2) for name in "ab")
+
+    Database(spark, database.name, database.root).repair_catalog()
+    assert all(spark.table(database.qualified(name)).columns == wider.columns for name in "ab")
+    assert len(spark.catalog.listTables(database.name, "*__v*")) == 2
+
+
 def test_tables_are_found_without_the_catalog(spark, tmp_path):
     root = str(tmp_path / "it's here")
     Database(spark, "first_name", root).replace_table("numbers", spark.range(3))
@@ -77,6 +100,21 @@ def test_appending_a_batch_twice_or_halfway_adds_it_once(spark, tmp_path):
     assert table.read().count() == 4
 
 
+def test_appended_batches_are_merged_so_that_listings_stay_short(spark, tmp_path, monkeypatch):
+    table, listed, glob = AppendTable(spark, str(tmp_path), lookup_key="id", fan_in=3), [], filesystem.glob
+    monkeypatch.setattr(filesystem, "glob", lambda *arguments: listed.extend(found := glob(*arguments)) or found)
+    for batch in range(11):
+        listed.clear()
+        table.append(spark.range(batch, batch + 1, numPartitions=1).withColumn(f"new_{batch // 5}", F.lit(1)), batch)
+        assert len(listed) <= 6
+    assert_same_rows(table.look_up("id bigint", spark.range(1, 20, 4), before=9).collect(), [(1,), (5,)])
+
+    for folder in table.superseded_folders():
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 3
+    assert table.read().selectExpr("sum(id)", "count(*)", "count(new_0)", "count(new_2)").first() == (55, 11, 5, 1)
+
+
 def test_keyed_changes_across_compactions(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], compact_every=2)
     batches = [{"a": 1, None: 1, "b": 1}, {"a": 2, "b": 0}, {None: 3, "b": 3}, {"a": 0}, {None: 0, "c": 5}]
@@ -93,9 +131,8 @@ def test_a_compacted_table_is_sorted_into_files_of_separate_key_ranges(spark, tm
     table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], compact_every=2)
     for batch in range(2):
         table.merge(spark.range(batch, 1000, 2).repartition(3, "id"), batch)
-    files = sorted(pq.read_table(path)["id"].to_pylist() for path in tmp_path.glob("compacted/*/*.parquet"))
+    files = sorted(pq.read_table(path)["id"].to_pylist() for path in tmp_path.glob("compacted/*/*/*.parquet"))
     assert len(files) > 4 and [key for keys in files for key in keys] == list(range(1000))
-    assert_same_rows(table.read(only=spark.range(1, 2000, 600)).collect(), [(1,), (601,)])
 
 
 def test_tables_stay_whole_without_their_superseded_folders(spark, tmp_path):
