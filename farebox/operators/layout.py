@@ -2,50 +2,39 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.text import matches_regex
+from farebox.functions.arrays import constant_array
+from farebox.operators.columns import evaluate_once, quoted
 
-MAX_COLUMNS = 2000
-OVERFLOW_COLUMN = "overflow_fields"
+# The column of each field name.
+Layout = Mapping[str, str]
 
+_DIGEST_SUFFIX = r".*_[0-9a-f]{8}"
 
-@dataclass(frozen=True)
-class Layout:
-    """The column for each field name. With ``overflow``, all other fields share one map column."""
 
-    columns: Mapping[str, str]
-    overflow: bool = False
+def own_names(names: Iterable[str]) -> Layout:
+    """Just these fields, under their own names."""
+    return {name: name for name in names}
 
-    @classmethod
-    def of(cls, names: Iterable[str]) -> Layout:
-        """Just these fields, under their own names."""
-        return cls({name: name for name in names})
 
+def discover_fields(df: DataFrame, names: Column) -> list[str]:
+    """The distinct names in an array column."""
+    return [name for (name,) in df.select(F.explode(names)).distinct().collect()]
 
-def discover_fields(df: DataFrame, names: Column, preferred: str = "") -> tuple[list[str], bool]:
-    """The distinct names in an array column, and whether there are more than a table can hold.
 
-    If so, names matching the regex ``preferred`` get columns first, and then the most frequent.
-    """
-    counts = df.select(F.explode(names).alias("name")).groupBy("name").count()
-    order = [matches_regex(F.col("name"), preferred).desc(), F.desc("count"), "name"]
-    found = [row.name for row in counts.orderBy(*order).take(MAX_COLUMNS + 1)]
-    return found[:MAX_COLUMNS], len(found) > MAX_COLUMNS
-
-
-def storage_names(names: Iterable[str], taken: Iterable[str] = (), reserved: str = "") -> dict[str, str]:
+def storage_names(names: Iterable[str], taken: Iterable[str] = (), reserved: str = "") -> Layout:
     """Map free-form names to distinct snake_case ones, which every catalog accepts.
 
     A name that is ``taken`` already, or that matches the regex ``reserved``, gets a numeric suffix.
     """
-    used, stored = {*taken, OVERFLOW_COLUMN}, {}
-    stems = {name: re.sub(r"[^a-z0-9]+", "_", name.lower()).strip("_") or "field" for name in names}
+    used, stored = set(taken), {}
+    stems = {name: _stem(name) for name in names}
     for name in sorted(stems, key=lambda name: (name != stems[name], name)):
         candidate, copy = stems[name], 1
         while candidate in used or re.fullmatch(reserved, candidate):
@@ -56,18 +45,38 @@ def storage_names(names: Iterable[str], taken: Iterable[str] = (), reserved: str
     return dict(sorted(stored.items()))
 
 
-def discover_layout(df: DataFrame, names: Column, expected: Sequence[str], taken: Iterable[str]) -> Layout:
-    """The ``expected`` fields, whether or not they occur, then all others in the array column ``names``."""
-    found, overflow = discover_fields(df, names)
-    further = storage_names(set(found).difference(expected), [*taken, *expected])
-    return Layout({**Layout.of(expected).columns, **further}, overflow)
+def lasting_storage_names(names: Iterable[str], taken: Iterable[str] = (), reserved: str = "") -> Layout:
+    """Like ``storage_names``, for a table that is written in batches: no column depends on the other names.
+
+    A name that cannot be used as it is gets a digest of its exact spelling as a suffix.
+    """
+    used = set(taken)
+
+    def column(name: str) -> str:
+        if name == _stem(name) and name not in used and not re.fullmatch(f"{reserved}|{_DIGEST_SUFFIX}", name):
+            return name
+        return f"{_stem(name)}_{hashlib.sha256(name.encode()).hexdigest()[:8]}"
+
+    return {name: column(name) for name in sorted(names)}
+
+
+def layout_of(found: Iterable[str], expected: Sequence[str], taken: Iterable[str]) -> Layout:
+    """The ``expected`` fields, whether or not they were ``found``, then all others that were."""
+    return {**own_names(expected), **storage_names(set(found).difference(expected), [*taken, *expected])}
 
 
 def records_to_table(records: DataFrame, layout: Layout | None = None) -> DataFrame:
     """Give every key of the map column ``fields`` a column of its own; an absent key is null."""
-    layout = layout or discover_layout(records, F.map_keys("fields"), [], records.columns)
-    columns = [F.try_element_at("fields", F.lit(key)).alias(name) for key, name in layout.columns.items()]
-    if layout.overflow:
-        others = F.map_filter("fields", lambda key, _: ~key.isin(list(layout.columns)))
-        columns.append(others.alias(OVERFLOW_COLUMN))
-    return records.select("*", *columns).drop("fields")
+    if layout is None:
+        layout = storage_names(discover_fields(records, F.map_keys("fields")), records.columns)
+    cells = F.transform(constant_array(layout), lambda key: F.try_element_at("fields", key))
+    return evaluate_once(records, fields=cells).selectExpr("*", *array_as_columns("fields", layout)).drop("fields")
+
+
+def array_as_columns(array: str, layout: Layout) -> list[str]:
+    """SQL expressions that spread an array, which is parallel to the layout, over its columns."""
+    return [f"{array}[{slot}] AS {quoted(name)}" for slot, name in enumerate(layout.values())]
+
+
+def _stem(name: str) -> str:
+    return re.sub(r"[^a-z0-9]+", "_", name.lower()).strip("_") or "field"

@@ -9,20 +9,13 @@ from pyspark.sql import functions as F
 
 
 def top_per_key(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    count: int,
-    position: str,
-    with_ties: bool = False,
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, position: str
 ) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in the column ``position``.
 
-    ``with_ties`` lets rows that are equal in ``order`` share a position. Spark applies the limit in
-    every map task as well, so a hot key sends few rows into the shuffle.
+    Spark applies the limit in every map task as well, so a hot key sends few rows into the shuffle.
     """
-    number = F.dense_rank() if with_ties else F.row_number()
-    numbered = df.withColumn(position, number.over(Window.partitionBy(*keys).orderBy(*order)))
+    numbered = df.withColumn(position, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(position) <= count)
 
 

@@ -10,7 +10,7 @@ from farebox.functions.periods import MONTH_HEADER, parse_period
 from farebox.functions.text import matches_regex
 from farebox.operators.columns import evaluate_once
 from farebox.operators.joins import lookup_join
-from farebox.operators.layout import Layout
+from farebox.plans.sheets.inspection import respell_numbers
 from farebox.plans.warehouse.master import RIDERS
 from farebox.sources.csv_text import csv_records
 
@@ -28,12 +28,9 @@ def month_headers() -> Column:
 
 
 def record_months(sheets: DataFrame) -> DataFrame:
-    """One row per accepted record: ``file_id``, ``raw_id``, ``agency_id`` and its sheet's month ``cells``.
-
-    The sheets must have been validated with ``infer_numbers``.
-    """
+    """One row per accepted record: ``file_id``, ``raw_id``, ``agency_id`` and its sheet's month ``cells``."""
     accepted = evaluate_once(
-        sheets.where("accepted"),
+        respell_numbers(sheets.where("accepted")),
         months=month_headers(),
         id_position=F.array_position("header", _ID_HEADER).cast("int") - 1,
     )
@@ -74,7 +71,7 @@ def unusable_cells(records: DataFrame) -> DataFrame:
 
 def agency_id_spellings(sheets: DataFrame, stored_agencies: DataFrame) -> DataFrame:
     """Every spelling of an id in the accepted sheets, the key it gives, and the stored agency with that key."""
-    ids = csv_records(sheets.where("accepted"), [], Layout({_ID_HEADER: "raw_id"})).where("raw_id IS NOT NULL")
+    ids = csv_records(sheets.where("accepted"), [], {_ID_HEADER: "raw_id"}).where("raw_id IS NOT NULL")
     outcome = (
         F.when(F.isnull("agency_id"), "invalid")
         .when(F.col("raw_id").rlike(r"\.0*[1-9]"), "rounded")

@@ -8,57 +8,57 @@ from pyspark.sql import functions as F
 from farebox.functions.numbers import drop_trailing_zeros, is_plain_number
 from farebox.operators.columns import UNNAMED_PREFIX, evaluate_once
 from farebox.operators.joins import lookup_join
+from farebox.operators.partitioning import broadcast_if_small
 from farebox.plans.warehouse.master import REQUIRED_HEADERS
 from farebox.sinks.scratch import materialize
-from farebox.sources.csv_parts import IS_PART, combine_parts, cut_large_files
-from farebox.sources.csv_text import common_type, csv_columns, inferred_type, parse_csv
+from farebox.sources.csv_parts import parse_in_parts
+from farebox.sources.csv_text import common_type, csv_columns, inferred_type
 
 FILE_COLUMNS = ("file_id", "file_name")
 
 
-def validate_sheets(files: DataFrame, infer_numbers: bool = False) -> DataFrame:
-    """Parse the files and add ``missing`` headers, ``overlong_records`` and whether each is ``accepted``.
-
-    A large file gives several rows. With ``infer_numbers``, the cells of a file's all-numeric columns
-    are spelled as the numbers they are: ``40.0`` becomes ``40``. That matters because counts are later
-    read by their digits alone. In a column that also holds ``1,200`` the cells are text and stay so.
-    """
-    sheets = evaluate_once(
-        parse_csv(cut_large_files(files.select(*FILE_COLUMNS, "csv_text"))),
+def inspect_parts(parsed: DataFrame) -> DataFrame:
+    """Add the ``missing`` headers, the ``overlong_records`` and whether it is ``accepted`` to each parsed part."""
+    return evaluate_once(
+        parsed,
         missing=F.array_except(F.lit(sorted(REQUIRED_HEADERS)), "header"),
         overlong_records=F.size(F.filter("records", lambda record: F.size(record) > F.size("header"))),
     ).withColumn("accepted", F.expr("size(missing) = 0 AND overlong_records = 0"))
-    if IS_PART in sheets.columns:
-        sheets = _validate_parts_together(evaluate_once(sheets, numeric=_numeric_columns(F.col(IS_PART))))
-    elif infer_numbers:
-        sheets = evaluate_once(sheets, numeric=_numeric_columns(F.lit(False)))
-    return (_respell_numbers(sheets) if infer_numbers else sheets).drop("numeric")
 
 
-def _numeric_columns(check_all: Column) -> Column:
-    """Per column, whether it is all numbers. Unless ``check_all``, those without a dot are passed over."""
-
-    def is_numeric(_: Column, position: Column) -> Column:
-        def cell(record: Column) -> Column:
-            return F.coalesce(F.get(record, position), F.lit("0"))
+def validate_sheets(files: DataFrame) -> DataFrame:
+    """Parse the files once, into a stored table of inspected parts that also say which columns are ``numeric``.
 
-        has_dot = F.exists("records", lambda record: cell(record).contains("."))
-        return (check_all | has_dot) & F.forall("records", lambda record: is_plain_number(cell(record)))
+    A file is accepted, and a column of it numeric, only if that holds in every one of its parts.
+    """
 
-    return F.transform("header", is_numeric)
+    def is_numeric(_: Column, position: Column) -> Column:
+        return F.forall("records", lambda record: F.coalesce(is_plain_number(F.get(record, position)), F.lit(True)))
+
+    inspected = inspect_parts(parse_in_parts(files.select(*FILE_COLUMNS, "csv_text")))
+    parts = materialize(inspected.withColumn("numeric", F.transform("header", is_numeric)))
+    cut_files = parts.where("cut_no = 1").select("file_id")
+    if cut_files.isEmpty():
+        return parts
+
+    # The verdict is reached on narrow rows and joined back by part, so a file's parts never meet in one task.
+    findings = lookup_join(parts.drop("records"), cut_files, ["file_id"], "left_semi")
+    seen = F.collect_set("numeric")
+    in_all_parts = F.aggregate(seen, seen[0], lambda a, b: F.zip_with(a, b, lambda x, y: x & y))
+    wholes = findings.groupBy("file_id").agg(F.bool_and("accepted").alias("_accepted"), in_all_parts.alias("_numeric"))
+    per_part = materialize(lookup_join(findings.select("file_id", "cut_no"), wholes, ["file_id"]))
+    overruled = {name: F.coalesce(f"_{name}", name) for name in ("accepted", "numeric")}
+    joined = parts.join(broadcast_if_small(per_part), ["file_id", "cut_no"], "left")
+    return joined.withColumns(overruled).drop("_accepted", "_numeric")
 
 
-def _validate_parts_together(sheets: DataFrame) -> DataFrame:
-    """A file that was cut is accepted, and a column of it numeric, only if that holds in every part."""
-    findings = F.collect_set("numeric")
-    in_all_parts = F.aggregate(findings, findings[0], lambda a, b: F.zip_with(a, b, lambda x, y: x & y))
-    files = sheets.where(IS_PART).groupBy("file_id")
-    wholes = materialize(files.agg(F.bool_and("accepted").alias("_accepted"), in_all_parts.alias("_numeric")))
-    overruled = {name: F.coalesce(f"_{name}", name) for name in ("accepted", "numeric")}
-    return lookup_join(sheets, wholes, ["file_id"], "left").withColumns(overruled).drop("_accepted", "_numeric")
+def respell_numbers(sheets: DataFrame) -> DataFrame:
+    """Spell the cells of a validated file's all-numeric columns as the numbers they are: ``40.0`` becomes ``40``.
 
+    That matters because counts are later read by their digits alone. In a column that also holds ``1,200`` the
+    cells are text and stay so.
+    """
 
-def _respell_numbers(sheets: DataFrame) -> DataFrame:
     def respelled(cell: Column, position: Column) -> Column:
         return F.when(F.get("numeric", position), drop_trailing_zeros(cell)).otherwise(cell)
 
@@ -66,48 +66,28 @@ def _respell_numbers(sheets: DataFrame) -> DataFrame:
 
 
 def verdicts(sheets: DataFrame) -> DataFrame:
-    """One row per validated sheet that says whether it is accepted and, if not, why."""
-    rows = sheets.select(
-        *FILE_COLUMNS,
-        F.array_join("missing", ", ").alias("missing_columns"),
-        F.size("missing").alias("missing_count"),
-        F.size("records").cast("bigint").alias("records"),
-        F.col("overlong_records").cast("bigint"),
-        "accepted",
-    )
-    keys = [*FILE_COLUMNS, "missing_columns", "missing_count"]
-    return combine_parts(
-        rows, keys, IS_PART in sheets.columns, records=F.sum, overlong_records=F.sum, accepted=F.bool_and
+    """One row per sheet of the inspected parts that says whether it is accepted and, if not, why."""
+    missing = [F.array_join("missing", ", ").alias("missing_columns"), F.size("missing").alias("missing_count")]
+    return sheets.groupBy(*FILE_COLUMNS, *missing).agg(
+        F.sum(F.size("records")).alias("records"),
+        F.sum("overlong_records").alias("overlong_records"),
+        F.bool_and("accepted").alias("accepted"),
     )
 
 
-def kept_headers() -> Column:
-    """A parsed sheet's column names, without those that are unnamed and hold no value."""
-
-    def is_kept(name: Column, position: Column) -> Column:
-        filled = F.exists("records", lambda record: F.get(record, position).isNotNull())
-        return ~name.startswith(UNNAMED_PREFIX) | filled
-
-    return F.filter("header", is_kept)
-
-
 def header_changes(files: DataFrame) -> DataFrame:
     """For every column of every file: its name as written and as tidied, and whether it is dropped."""
-    parts = cut_large_files(files)
-    filled_cells = F.size(F.array_compact("cells")).cast("bigint")
-    columns = csv_columns(parse_csv(parts), ["file_id"]).withColumn("filled_cells", filled_cells)
-    keys = ["file_id", "position", "raw_name", "column_name"]
-    dropped = F.col("column_name").startswith(UNNAMED_PREFIX) & (F.col("filled_cells") == 0)
-    return combine_parts(columns, keys, IS_PART in parts.columns, filled_cells=F.sum).withColumn("dropped", dropped)
+    columns = csv_columns(parse_in_parts(files.select("file_id", "csv_text")), ["file_id"])
+    counted = columns.groupBy("file_id", "position", "raw_name", "column_name").agg(
+        F.sum(F.size(F.array_compact("cells"))).alias("filled_cells")
+    )
+    return counted.withColumn("dropped", F.col("column_name").startswith(UNNAMED_PREFIX) & (F.col("filled_cells") == 0))
 
 
 def column_types(files: DataFrame) -> DataFrame:
     """For every column of every file that has records: its nulls, and the type that all its cells fit."""
-    parts = cut_large_files(files)
-    findings = {
-        "null_cells": F.size(F.filter("cells", F.isnull)).cast("bigint"),
-        "inferred_type": inferred_type(F.col("cells")),
-    }
-    columns = csv_columns(parse_csv(parts).where("size(records) > 0"), ["file_id"]).withColumns(findings)
-    keys = ["file_id", "position", "column_name"]
-    return combine_parts(columns, keys, IS_PART in parts.columns, null_cells=F.sum, inferred_type=common_type)
+    columns = csv_columns(parse_in_parts(files.select("file_id", "csv_text")).where("size(records) > 0"), ["file_id"])
+    return columns.groupBy("file_id", "position", "column_name").agg(
+        F.sum(F.size(F.filter("cells", F.isnull))).alias("null_cells"),
+        common_type(inferred_type(F.col("cells"))).alias("inferred_type"),
+    )

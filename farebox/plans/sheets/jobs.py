@@ -3,38 +3,36 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from farebox.operators.columns import array_of
-from farebox.operators.layout import OVERFLOW_COLUMN
 from farebox.operators.partitioning import partition_by_range
 from farebox.plans.sheets import facts, inspection
-from farebox.plans.sheets.loading import load_master, rejections
+from farebox.plans.sheets.loading import load_master, load_pieced_master, rejections
 from farebox.plans.warehouse import dimensions
-from farebox.plans.warehouse.facts import LOOKUP_KEY, METRIC_RATIOS, costs_and_trips, publish_metrics_view
-from farebox.plans.warehouse.master import REQUIRED_HEADERS, agency_key
+from farebox.plans.warehouse.facts import METRIC_RATIOS, costs_and_trips, for_lookups, publish_metrics_view
+from farebox.plans.warehouse.master import agency_key
 from farebox.sinks.database import Database
-from farebox.sinks.scratch import cached
-from farebox.sources.tables import read_for_parsing, read_table
+from farebox.sources.csv_parts import parse_in_parts
+from farebox.sources.tables import read_table
 
 
 def load_curated_master(spark: SparkSession, data_dir: str, target: Database | None = None) -> DataFrame:
-    """Replace the master with the accepted sheets; return its required columns and count the other cells."""
+    """Replace the master with the accepted sheets; return their required cells as written and count the others."""
     target = target or Database.scratch(spark, "curated")
-    files = read_for_parsing(spark, data_dir, "master_files")
-    master = load_master(spark, files, target, infer_numbers=False, allow_empty=True).master.rows
-    required = REQUIRED_HEADERS.values()
-    others = array_of(master.drop(*inspection.FILE_COLUMNS, *required, OVERFLOW_COLUMN).columns)
-    if OVERFLOW_COLUMN in master.columns:
-        others = F.concat(others, F.map_values(OVERFLOW_COLUMN))
-    return master.select("file_id", *required, F.size(F.array_compact(others)).alias("extra_cells"))
+    return load_master(spark, read_table(spark, data_dir, "master_files"), target, allow_empty=True).as_written()
+
+
+def load_one_large_sheet(spark: SparkSession, data_dir: str, target: Database | None = None) -> DataFrame:
+    """Replace the master with a single sheet of any size, with inferred types, and return its cost fact."""
+    target = target or Database.scratch(spark, "curated")
+    return costs_and_trips(load_pieced_master(read_table(spark, data_dir, "large_sheet"), target).rows)
 
 
 def sheets_to_cost_metrics(spark: SparkSession, data_dir: str, target: Database | None = None) -> DataFrame:
     """Load the sheets, build agencies and the cost fact from them, and answer from the metrics view."""
     target = target or Database.scratch(spark, "curated")
-    files = read_for_parsing(spark, data_dir, "master_files")
-    master = load_master(spark, files, target, allow_empty=True).master.rows
+    files = read_table(spark, data_dir, "master_files")
+    # As text, ids and amounts keep digits that a double would lose.
+    master = load_master(spark, files, target, typed=False, allow_empty=True).master.rows
     target.replace_tables(
         agencies=dimensions.agencies(master),
         costs_and_trips=costs_and_trips(master, keep=["file_id"]),
@@ -47,35 +45,33 @@ def sheets_to_cost_metrics(spark: SparkSession, data_dir: str, target: Database
 def sheets_to_monthly_ridership(spark: SparkSession, data_dir: str, target: Database | None = None) -> DataFrame:
     """Replace the monthly fact from sheets whose month columns differ, and report what could not be used."""
     target = target or Database.scratch(spark, "curated")
-    files = read_for_parsing(spark, data_dir, "master_files")
-    with cached(inspection.validate_sheets(files, infer_numbers=True)) as sheets:
-        records = facts.record_months(sheets)
-        fact = facts.monthly_fact(partition_by_range(records, ["agency_id"]))
-        stored = target.replace_tables(
-            ridership_unpivoted=fact.sortWithinPartitions(*LOOKUP_KEY),
-            unusable_cells=facts.unusable_cells(records),
-            rejected_sheets=rejections(sheets),
-        )
+    sheets = inspection.validate_sheets(read_table(spark, data_dir, "master_files"))
+    records = facts.record_months(sheets)
+    stored = target.replace_tables(
+        ridership_unpivoted=for_lookups(facts.monthly_fact(partition_by_range(records, ["agency_id"]))),
+        unusable_cells=facts.unusable_cells(records),
+        rejected_sheets=rejections(sheets),
+    )
     return stored["ridership_unpivoted"].rows
 
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate each sheet before it is loaded, and name the required columns that it lacks."""
-    sheets = inspection.validate_sheets(read_for_parsing(spark, data_dir, "master_files"))
-    return inspection.verdicts(sheets).drop("file_name")
+    parts = parse_in_parts(read_table(spark, data_dir, "master_files").drop("modified_at"))
+    return inspection.verdicts(inspection.inspect_parts(parts)).drop("file_name")
 
 
 def tidy_sheet_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each sheet's columns are renamed, and which blank ones are dropped."""
-    return inspection.header_changes(read_for_parsing(spark, data_dir, "master_files"))
+    return inspection.header_changes(read_table(spark, data_dir, "master_files"))
 
 
 def infer_sheet_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of each sheet's columns from all of their cells."""
-    return inspection.column_types(read_for_parsing(spark, data_dir, "master_files"))
+    return inspection.column_types(read_table(spark, data_dir, "master_files"))
 
 
 def cast_agency_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every spelling of an agency id to its integer key, and look that up in the stored dimension."""
-    sheets = inspection.validate_sheets(read_for_parsing(spark, data_dir, "master_files"))
+    sheets = inspection.validate_sheets(read_table(spark, data_dir, "master_files"))
     return facts.agency_id_spellings(sheets, read_table(spark, data_dir, "stored_agencies"))

@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.functions.periods import MONTH_HEADER
-from farebox.operators.columns import drop_empty_unnamed, require_columns, trim_headers
-from farebox.operators.layout import Layout, discover_fields, storage_names
-from farebox.plans.sheets.inspection import FILE_COLUMNS, kept_headers, validate_sheets, verdicts
+from farebox.operators.columns import MissingColumnsError, drop_empty_unnamed, require_columns, trim_headers
+from farebox.operators.layout import Layout, storage_names
+from farebox.plans.sheets.inspection import FILE_COLUMNS, inspect_parts, respell_numbers, validate_sheets, verdicts
 from farebox.plans.warehouse.master import MASTER_TABLE, MONTH_COLUMN, REQUIRED_HEADERS
 from farebox.sinks.database import Database, StoredTable
-from farebox.sinks.scratch import cached
-from farebox.sources.csv_files import list_files, read_csv
-from farebox.sources.csv_text import csv_records, with_distinct_header
+from farebox.sinks.scratch import materialize
+from farebox.sources.csv_files import OverlongRecordsError, list_files, read_csv
+from farebox.sources.csv_pieces import join_pieces
+from farebox.sources.csv_tables import survey_columns, typed_table
+from farebox.sources.csv_text import csv_records, parse_csv
 
 log = logging.getLogger(__name__)
 
@@ -30,20 +33,29 @@ class NothingToLoadError(ValueError):
 
 @dataclass(frozen=True)
 class LoadedMaster:
-    """The result of a load: the new master, and the files that were left out, with the reasons."""
+    """The result of a load: the new master, the files that were left out with the reasons, and the parsed files."""
 
     master: StoredTable
     rejected: StoredTable
+    sheets: DataFrame
 
+    def as_written(self) -> DataFrame:
+        """Each loaded record's ``file_id``, its required cells as text, and its number of ``extra_cells``."""
+        accepted = self.sheets.where("accepted")
+        counted = accepted.withColumn("filled", F.transform("records", lambda record: F.size(F.array_compact(record))))
+        records = csv_records(counted, ["file_id", "filled"], REQUIRED_HEADERS, place="place")
+        required = " + ".join(f"int({name} IS NOT NULL)" for name in REQUIRED_HEADERS.values())
+        return records.selectExpr("file_id", *REQUIRED_HEADERS.values(), f"filled[place] - ({required}) AS extra_cells")
 
-def master_names(headers: Collection[str]) -> dict[str, str]:
+
+def master_names(headers: Collection[str], name_others: Callable[..., Layout] = storage_names) -> Layout:
     """The master column of each sheet header: the required ones, the months in order, then all others."""
     months = sorted(
         (header for header in headers if re.fullmatch(MONTH_HEADER, header)),
         key=lambda header: ([int(part) for part in reversed(header.split("/"))], header),
     )
     known = {**REQUIRED_HEADERS, **{header: "m_" + header.replace("/", "_") for header in months}}
-    others = storage_names(set(headers).difference(known), [*FILE_COLUMNS, *known.values()], MONTH_COLUMN)
+    others = name_others(set(headers).difference(known), [*FILE_COLUMNS, *known.values()], MONTH_COLUMN)
     return {**known, **others}
 
 
@@ -54,11 +66,15 @@ def as_master(sheet: DataFrame) -> DataFrame:
     return tidied.toDF(*map(master_names(tidied.columns).get, tidied.columns))
 
 
-def master_rows(sheets: DataFrame) -> DataFrame:
-    """The records of the accepted sheets as text, with a column for every header that any of them keeps."""
-    accepted = with_distinct_header(sheets.where("accepted"))
-    headers, overflow = discover_fields(accepted, kept_headers(), preferred=MONTH_HEADER)
-    return csv_records(accepted, FILE_COLUMNS, Layout(master_names(headers), overflow))
+def master_rows(sheets: DataFrame, typed: bool, name_others: Callable[..., Layout] = storage_names) -> DataFrame:
+    """The records of the accepted sheets, with a column for every header that any of them keeps.
+
+    If ``typed``, a column takes the type that its cells fit in all sheets. Numbers in text columns are respelled.
+    """
+    accepted = sheets.where("accepted")
+    found = dict.fromkeys(REQUIRED_HEADERS, "string") | survey_columns(accepted)
+    types = found if typed else dict.fromkeys(found, "string")
+    return typed_table(respell_numbers(accepted), FILE_COLUMNS, master_names(types, name_others), types)
 
 
 def rejections(sheets: DataFrame) -> DataFrame:
@@ -67,29 +83,43 @@ def rejections(sheets: DataFrame) -> DataFrame:
 
 
 def load_master(
-    spark: SparkSession,
-    source: str | DataFrame,
-    target: Database,
-    infer_numbers: bool = True,
-    allow_empty: bool = False,
+    spark: SparkSession, source: str | DataFrame, target: Database, typed: bool = True, allow_empty: bool = False
 ) -> LoadedMaster:
     """Replace the master with the sheets at a path, or in a table with the columns of ``master_files``.
 
     A sheet that lacks a required header or has an overlong record is rejected whole and does not stop
-    the others. If that leaves no record, the earlier master stays, unless ``allow_empty`` is set.
-    Without ``infer_numbers`` every cell is stored exactly as written.
+    the others. If that leaves no record, the earlier master stays, which is an error without ``allow_empty``.
     """
     if isinstance(source, str):
         source = list_files(spark, source).selectExpr("xxhash64(path) AS file_id", "path AS file_name", "csv_text")
-    with cached(validate_sheets(source, infer_numbers)) as sheets:
-        staged = target.stage_all(**{MASTER_TABLE: master_rows(sheets), REJECTED_TABLE: rejections(sheets)})
+    sheets = validate_sheets(source)
+    staged = target.stage_all(**{MASTER_TABLE: master_rows(sheets, typed), REJECTED_TABLE: rejections(sheets)})
     master, rejected = staged[MASTER_TABLE], staged[REJECTED_TABLE]
+    target.publish(staged if master.row_count else {REJECTED_TABLE: rejected})
     if not master.row_count and not allow_empty:
-        target.publish({REJECTED_TABLE: rejected})
         raise NothingToLoadError(f"No accepted sheet has a record; see {target.qualified(REJECTED_TABLE)}")
-    target.publish(staged)
     log.info("Loaded %d rows into %s", master.row_count, target.qualified(MASTER_TABLE))
-    return LoadedMaster(master, rejected)
+    return LoadedMaster(master, rejected, sheets)
+
+
+def load_pieced_master(pieces: DataFrame, target: Database) -> StoredTable:
+    """Replace the master with one sheet of any size that is given as pieces of its text, inferring types.
+
+    Cells may hold line breaks, and all tasks share the work. A missing header or an overlong record is an error.
+    A sheet without records leaves the earlier master in place.
+    """
+    parts = materialize(inspect_parts(parse_csv(join_pieces(pieces))))
+    missing, overlong = parts.agg(F.max("missing"), F.sum("overlong_records")).first()
+    if missing:
+        raise MissingColumnsError("The sheet", missing)
+    if overlong:
+        raise OverlongRecordsError(f"{overlong} records have more cells than the header")
+    types = dict.fromkeys(REQUIRED_HEADERS, "string") | survey_columns(parts)
+    stored = target.stage(MASTER_TABLE, typed_table(parts, [], master_names(types), types))
+    if stored.row_count:
+        target.publish({MASTER_TABLE: stored})
+    log.info("Loaded %d rows into %s", stored.row_count, target.qualified(MASTER_TABLE))
+    return stored
 
 
 def load_uniform_master(spark: SparkSession, path: str, target: Database, multi_line: bool = False) -> StoredTable:

@@ -1,53 +1,35 @@
-"""Cutting large CSV texts into parts, so that one file cannot hold up a job or exhaust a task's memory.
+"""Cutting CSV texts into parts, so that one file cannot hold up a job or exhaust a task's memory.
 
 The task that scans a large file only finds record boundaries. Its parts, each a CSV text with the
-file's header, are then parsed all over the cluster.
+file's header, are then parsed all over the cluster. A small file is one part, so one plan serves all sizes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.operators.columns import evaluate_once
 from farebox.operators.partitioning import full_parallelism
-from farebox.sinks.scratch import checkpoint
-from farebox.sources.csv_text import RECORD, without_byte_order_mark
+from farebox.sources.csv_text import RECORD, parse_csv, without_byte_order_mark
 
 LARGE_FILE_BYTES = 4 << 20
 RECORDS_PER_PART = 2000
 
-# Present only if some file was cut: whether a row is a part rather than a whole file.
-IS_PART = "is_part"
-
-
-def cut_large_files(files: DataFrame) -> DataFrame:
-    """Replace each row with a large ``csv_text`` by a row per part. Other rows are not shuffled."""
-    is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
-    large = files.where(is_large)
-    if not large.count():
-        return files
 
+def parse_in_parts(files: DataFrame) -> DataFrame:
+    """Like ``parse_csv``, but with a row for each part of a file, numbered from 0 by ``cut_no``."""
     line_ends = r"(?:\r?\n)*+"
     header, records = rf"\A{line_ends}{RECORD}", rf"(?:{RECORD}{line_ends}){{1,{RECORDS_PER_PART}}}+"
     chunks = F.regexp_extract_all(without_byte_order_mark(F.col("csv_text")), F.lit(f"{header}|{records}"), 0)
-    chunked = evaluate_once(large, _chunks=chunks).withColumn("_header", F.get("_chunks", 0))
-    bodies = F.posexplode_outer(F.filter("_chunks", lambda _, position: position > 0))
+    is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
+    chunked = evaluate_once(files, _chunks=F.when(is_large, chunks).otherwise(F.array("csv_text")))
+    bodies = F.posexplode_outer(F.slice("_chunks", 2, F.size("_chunks")))
     others = [name for name in files.columns if name != "csv_text"]
     parts = (
-        chunked.select(*others, "_header", bodies.alias("_part_no", "_body"))
-        .repartition(full_parallelism(files.sparkSession), *others, "_part_no")
-        .select(*others, F.concat_ws("\n", "_header", "_body").alias("csv_text"), F.lit(True).alias(IS_PART))
+        chunked.withColumn("_start", F.get("_chunks", 0))
+        .select(*others, "_start", bodies.alias("cut_no", "_body"))
+        .fillna(0, "cut_no")
+        .repartition(full_parallelism(files.sparkSession), *others, "cut_no")
     )
-    return files.where(~is_large).withColumn(IS_PART, F.lit(False)).unionByName(checkpoint(parts))
-
-
-def combine_parts(
-    rows: DataFrame, keys: Sequence[str], was_cut: bool, **aggregates: Callable[[str], Column]
-) -> DataFrame:
-    """Turn figures per part into figures per file. That takes no shuffle if no file was cut."""
-    if not was_cut:
-        return rows.select(*keys, *aggregates)
-    return rows.groupBy(*keys).agg(*[combine(name).alias(name) for name, combine in aggregates.items()])
+    return parse_csv(parts.select(*others, "cut_no", F.concat_ws("\n", "_start", "_body").alias("csv_text")))

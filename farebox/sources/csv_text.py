@@ -1,7 +1,7 @@
 """Reading and writing CSV held in a text column, one file per row.
 
 Spark's CSV reader applies one header to all files. Sheets and snapshots each bring their own, so
-they are split with built-in functions instead, in the task that scans them and without a shuffle.
+they are split with built-in functions instead.
 
 The format: records end in LF or CRLF, and empty lines and a byte order mark are skipped. A quote at
 the start of a cell opens it, ``""`` inside is a quote, and an unclosed quote runs to the end. Cells are
@@ -10,15 +10,15 @@ not trimmed. A short record is padded with nulls; the surplus of an overlong one
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.arrays import constant_array
 from farebox.functions.text import matches_regex
-from farebox.operators.columns import UNNAMED_PREFIX, evaluate_once, quoted
-from farebox.operators.layout import OVERFLOW_COLUMN, Layout
+from farebox.operators.columns import UNNAMED_PREFIX, evaluate_once
+from farebox.operators.layout import Layout, array_as_columns
 
 # The cell texts that mean "no value", as spreadsheet and dataframe tools write them.
 NULL_TOKENS = (
@@ -57,6 +57,11 @@ def without_byte_order_mark(text: Column) -> Column:
     return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether a text that starts between records ends within a quoted cell."""
+    return text.rlike(rf'\A(?:[^"]++|(?<![^,\n])"{_INSIDE_QUOTES}"|(?<=[^,\n])")*+"')
+
+
 def null_if_token(cell: Column) -> Column:
     """Null for a cell that is exactly one of the null tokens."""
     return F.when(~cell.isin(*NULL_TOKENS), cell)
@@ -80,7 +85,8 @@ def split_record(line: Column) -> Column:
 def with_tidy_header(files: DataFrame) -> DataFrame:
     """Add ``header``, the names of ``raw_header`` trimmed.
 
-    A blank name at position N becomes ``Unnamed: N``, and the k-th repeat of a name ends in ``.k``.
+    A blank name at position N becomes ``Unnamed: N``. The repeats of a name end in ``.1``, ``.2`` and so on,
+    passing over names that the header has already: ``a,a,a.1`` gives ``a``, ``a.2`` and ``a.1``.
     """
 
     def named(raw: Column, position: Column) -> Column:
@@ -89,26 +95,12 @@ def with_tidy_header(files: DataFrame) -> DataFrame:
 
     def numbered(name: Column, position: Column) -> Column:
         earlier = position - F.size(F.array_remove(F.slice("header", 1, position), name))
-        return F.format_string("%s.%d", name, earlier)
-
-    return _rename_repeats(evaluate_once(files, header=F.transform("raw_header", named)), numbered)
-
-
-def with_distinct_header(parsed: DataFrame) -> DataFrame:
-    """Tell apart names that are still equal after tidying, as the last two of ``a,a,a.1`` are."""
-    # Tidied names are trimmed, so none of them ends in a space.
-    return _rename_repeats(parsed, lambda name, position: F.format_string("%s at %d ", name, position))
-
-
-def _rename_repeats(files: DataFrame, rename: Callable[[Column, Column], Column]) -> DataFrame:
-    """Apply ``rename(name, position)`` to every name in ``header`` that has occurred before."""
-
-    def if_repeated(name: Column, position: Column) -> Column:
-        return F.when(F.array_position("header", name) > position, name).otherwise(rename(name, position))
+        suffixed = F.transform("header", lambda _, at: F.concat_ws(".", name, at + 1))
+        return F.when(earlier == 0, name).otherwise(F.element_at(F.array_except(suffixed, "header"), earlier))
 
+    trimmed = evaluate_once(files, header=F.transform("raw_header", named))
     has_repeats = F.size(F.array_distinct("header")) < F.size("header")
-    renamed = F.when(has_repeats, F.transform("header", if_repeated)).otherwise(F.col("header"))
-    return evaluate_once(files, header=renamed)
+    return evaluate_once(trimmed, header=F.when(has_repeats, F.transform("header", numbered)).otherwise(trimmed.header))
 
 
 def parse_headers(files: DataFrame) -> DataFrame:
@@ -142,25 +134,15 @@ def csv_columns(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
     return parsed.select(*keep, F.inline(F.transform("header", column)))
 
 
-def csv_records(parsed: DataFrame, keep: Sequence[str], layout: Layout) -> DataFrame:
-    """One row per record: ``keep``, then the layout's columns, matched by name to each file's header."""
-    names = constant_array(layout.columns)
-    positions = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
-
-    def row(record: Column) -> Column:
-        cells = F.transform("_positions", lambda position: F.get(record, position)).alias("_cells")
-        return F.struct(cells, _unplaced_cells(record)) if layout.overflow else F.struct(cells)
+def csv_records(parsed: DataFrame, keep: Sequence[str], layout: Layout, place: str | None = None) -> DataFrame:
+    """One row per record: ``keep``, then the layout's columns, matched by name to each file's header.
 
-    rows = evaluate_once(parsed, _positions=positions).select(*keep, F.inline(F.transform("records", row)))
-    columns = [f"_cells[{slot}] AS {quoted(name)}" for slot, name in enumerate(layout.columns.values())]
-    return rows.selectExpr(*keep, *columns, *([OVERFLOW_COLUMN] if layout.overflow else []))
-
-
-def _unplaced_cells(record: Column) -> Column:
-    """The record's non-null cells that have no column, as a map by header name."""
-    entries = F.transform("header", lambda name, at: F.struct(name, F.get(record, at).alias("cell")))
-    unplaced = F.filter(entries, lambda entry, at: entry.cell.isNotNull() & ~F.array_contains("_positions", at))
-    return F.map_from_entries(unplaced).alias(OVERFLOW_COLUMN)
+    ``place`` names a further column for the record's position, from 0, in its row of ``parsed``.
+    """
+    positions = F.transform(constant_array(layout), lambda name: F.array_position("header", name).cast("int") - 1)
+    arranged = F.transform("records", lambda record: F.transform("_positions", lambda at: F.get(record, at)))
+    rows = evaluate_once(parsed, _positions=positions).select(*keep, F.posexplode(arranged).alias("_place", "_cells"))
+    return rows.selectExpr(*keep, *array_as_columns("_cells", layout), *([f"_place AS {place}"] if place else []))
 
 
 def fitting_types(cell: Column) -> dict[str, Column]:
@@ -186,10 +168,11 @@ def inferred_type(cells: Column) -> Column:
     return F.coalesce(if_all_fit("bigint"), if_all_fit("double"), if_all_fit("boolean"), F.lit("string"))
 
 
-def common_type(types: str) -> Column:
-    """An aggregate: the type of a column whose parts were inferred to have these types."""
-    numeric = F.bool_and(F.col(types).isin("bigint", "double"))
-    return F.when(F.min(types) == F.max(types), F.min(types)).when(numeric, "double").otherwise("string")
+def common_type(types: Column) -> Column:
+    """An aggregate: the type of a column whose parts were inferred to have these types. Nulls are skipped."""
+    found = F.sort_array(F.collect_set(types))
+    mixed = F.when(found == F.lit(["bigint", "double"]), "double").otherwise("string")
+    return F.when(F.size(found) > 1, mixed).otherwise(F.get(found, 0))
 
 
 def to_csv_line(cells: Column) -> Column:

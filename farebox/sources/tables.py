@@ -23,6 +23,7 @@ SCHEMAS = {
         "mode_code string, tos string, report_date date, riders bigint, vehicle_miles bigint, "
         "vehicle_hours bigint, updated_at timestamp_ntz, received_at timestamp_ntz"
     ),
+    "large_sheet": "piece_id bigint, piece_text string",
     "stored_agencies": "agency_id bigint, agency string, city string, state string, org_type_id bigint",
     "stored_org_types": "org_type_id bigint, org_type string",
 }

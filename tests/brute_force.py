@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import count
 
 import pyarrow.parquet as pq
 from pandas._libs.parsers import STR_NA_VALUES
@@ -44,8 +45,10 @@ class CsvFile:
     def __init__(self, text: str):
         self.raw_header, *lines = split_csv(text) or [[]]
         names = [name.strip() or f"Unnamed: {at}" for at, name in enumerate(self.raw_header)]
-        repeats = [names[:at].count(name) for at, name in enumerate(names)]
-        self.header = [f"{name}.{repeat}" if repeat else name for name, repeat in zip(names, repeats)]
+        self.header = []
+        for name in names:
+            free = (f"{name}.{n}" for n in count(1) if f"{name}.{n}" not in names + self.header)
+            self.header.append(next(free) if name in self.header else name)
         self.overlong = sum(len(line) > len(names) for line in lines)
         self.records = [
             [None if cell in STR_NA_VALUES else cell for cell in (line + [""] * len(names))[: len(names)]]
@@ -75,6 +78,15 @@ def sheets(data_dir: str) -> dict[int, CsvFile]:
     return {row["file_id"]: CsvFile(row["csv_text"]) for row in table_rows(data_dir, "master_files")}
 
 
+def inferred_type(cells: list[str | None]) -> str:
+    number = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
+    if all(cell and as_bigint(cell.strip(" ")) is not None for cell in cells):
+        return "bigint"
+    if all(cell is None or re.fullmatch(number, cell) for cell in cells):
+        return "double"
+    return "boolean" if all(cell and cell.lower() in ("true", "false") for cell in cells) else "string"
+
+
 def is_numeric(cell: str | None) -> bool:
     return cell is not None and bool(re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", cell.strip(" ")))
 

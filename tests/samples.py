@@ -176,6 +176,11 @@ def odd_sheets() -> list[dict]:
     ]
 
 
+def pieces(text: str, size: int) -> list[dict]:
+    """A text as rows of ``large_sheet``."""
+    return [{"piece_id": start, "piece_text": text[start : start + size]} for start in range(0, len(text), size)]
+
+
 def odd_snapshots() -> list[dict]:
     """Folders whose files tie, lie on the edge of freshness, or are no snapshots at all."""
     edge, recent = datetime(2025, 7, 3), datetime(2025, 8, 20)
@@ -229,7 +234,7 @@ def odd_pages() -> list[dict]:
 
 
 def odd_tables() -> dict[str, list[dict]]:
-    """All seven input tables."""
+    """All input tables."""
     stored = [
         (1, "Zeta", None, "tx", 2),
         (2, "Old", "Reno", "NV", None),
@@ -240,6 +245,7 @@ def odd_tables() -> dict[str, list[dict]]:
         "curated_master": odd_master(),
         "feed_records": odd_records(),
         "master_files": odd_sheets(),
+        "large_sheet": pieces(GOLDEN_SHEET.replace("Hill Cars", '"Hill\r\n""Cars"""'), 7),
         "snapshot_files": odd_snapshots(),
         "feed_pages": odd_pages(),
         "stored_agencies": [dict(zip(("agency_id", "agency", "city", "state", "org_type_id"), row)) for row in stored],

@@ -173,12 +173,18 @@ def test_column_helpers(spark):
         columns.require_columns(frame, ["e", "b", "A"])
 
 
-def test_keys_beyond_the_column_limit_go_to_a_map(spark, monkeypatch):
-    monkeypatch.setattr(layout, "MAX_COLUMNS", 2)
-    records = spark.createDataFrame([({"id": "1", "ID": "2", "rare": "3"},), ({"id": "4", "ID": "5"},)], ["fields"])
+def test_every_key_gets_a_column_however_many_there_are(spark):
+    records = spark.createDataFrame([({"id": "1", "ID": "2"},), ({f"k{n}": str(n) for n in range(2500)},)], ["fields"])
     table = layout.records_to_table(records)
-    assert table.columns == ["id_2", "id", "overflow_fields"]
-    assert table.collect() == [("2", "1", {"rare": "3"}), ("5", "4", {})]
+    assert len(table.columns) == 2502
+    assert table.select("id", "id_2", "k2499").collect() == [("1", "2", None), (None, None, "2499")]
+
+
+def test_a_lasting_name_depends_only_on_its_own_header():
+    headers = ["Subsidy $", "Subsidy %", "subsidy", "file_id"]
+    together = layout.lasting_storage_names(headers, taken=["file_id"])
+    assert all(layout.lasting_storage_names([name], taken=["file_id"]) == {name: together[name]} for name in headers)
+    assert together["subsidy"] == "subsidy" and len({"file_id", *together.values()}) == 5
 
 
 @hypothesis_settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
