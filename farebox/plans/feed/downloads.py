@@ -2,26 +2,33 @@
 
 A *page* is the good response with the greatest ``page_id`` for its page number. A download is
 *complete* if its pages run without a gap from 0 to the first that holds fewer records than were asked
-for. All of this is decided on one narrow row per page; the response texts are only joined back to the
-pages that are wanted.
+for. All of this is decided on one narrow row per page; the records are only joined back, page by page, to
+the pages that are wanted.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.numbers import safe_ratio
+from farebox.functions.periods import utc_literal
 from farebox.operators.joins import lookup_join
-from farebox.operators.layout import discover_layout, records_to_table
+from farebox.operators.layout import discover_fields, layout_of, records_to_table
 from farebox.operators.ordering import running_totals
 from farebox.operators.partitioning import broadcast_if_small
-from farebox.sinks.scratch import checkpoint
+from farebox.sinks.database import Database
+from farebox.sinks.scratch import checkpoint, materialize
 from farebox.sources.json_pages import parse_responses
+from farebox.sources.paged_feed import DOWNLOAD_KEY, PageSource
 
-DOWNLOAD_KEY = ("feed_id", "download_id")
+POSITIONS_TABLE = "restart_positions"
+STAGED_TABLE = "staged_pages"
+
+_PAGE_KEY = [*DOWNLOAD_KEY, "page_no", "page_id"]
 
 # The fields that feed records are known to have. Feeds may serve others as well.
 RECORD_FIELDS = (
@@ -41,24 +48,12 @@ PAGES_PER_BLOCK = 10_000
 
 
 def _page_slots(responses: DataFrame) -> DataFrame:
-    """One row per download and page number, with its ``page`` if any response was good."""
-    page = F.struct(
-        "page_id",
-        "page_limit",
-        F.size("records").alias("record_count"),
-        F.octet_length("response_text").alias("byte_count"),
-        F.array_distinct(F.flatten(F.transform("records", F.map_keys))).alias("keys"),
-    )
-    good_page_id = F.when(F.isnotnull("records") & (F.col("page_no") >= 0), F.col("page_id"))
-    slots = (
-        parse_responses(responses, exact_numbers=False)
-        .select(*DOWNLOAD_KEY, "page_no", "fetched_at", page.alias("page"), good_page_id.alias("good_id"))
-        .groupBy(*DOWNLOAD_KEY, "page_no")
-        .agg(
-            F.count("*").alias("attempts"),
-            F.max("fetched_at").alias("fetched_at"),
-            F.max_by("page", "good_id").alias("page"),
-        )
+    """One row per download and page number, with the columns of its page if any response was good."""
+    page = F.struct("page_id", "page_limit", "record_count", "byte_count", "keys")
+    slots = responses.groupBy(*DOWNLOAD_KEY, "page_no").agg(
+        F.count("*").alias("attempts"),
+        F.max("fetched_at").alias("fetched_at"),
+        F.max(F.when(F.expr("record_count IS NOT NULL AND page_no >= 0"), page)).alias("page"),
     )
     return slots.select("*", "page.*").drop("page")
 
@@ -90,11 +85,17 @@ def _follow_paging(slots: DataFrame, pages_per_block: int) -> DataFrame:
 
 
 class Downloads:
-    """The downloads in a table of responses. Creating this reads the responses once."""
+    """The downloads in a stored table of ``parse_pages``."""
 
     def __init__(self, responses: DataFrame, pages_per_block: int = PAGES_PER_BLOCK):
-        self.responses = responses
-        self._slots = checkpoint(_follow_paging(checkpoint(_page_slots(responses)), pages_per_block))
+        self._responses = responses
+        self._slots = materialize(_follow_paging(_page_slots(responses), pages_per_block))
+        self.kept_pages = self._slots.where("kept")
+
+    @classmethod
+    def fetch(cls, source: PageSource, pages_per_block: int = PAGES_PER_BLOCK) -> Downloads:
+        """Page through all of a source's downloads from the start."""
+        return cls(source.page_from(source.positions()), pages_per_block)
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -110,22 +111,22 @@ class Downloads:
             total("page_limit", "kept").alias("next_offset"),
             total("attempts", "is_gap").alias("failed_attempts"),
             F.max("fetched_at").alias("fetched_at"),
+            F.array_distinct(F.flatten(F.collect_set(F.when(F.col("kept"), F.col("keys"))))).alias("keys"),
         )
 
     def pages(self, complete: bool) -> DataFrame:
         """The pages up to the first gap or short page, of the complete or of the unfinished downloads."""
         finished = self._slots.where("is_last").select(*DOWNLOAD_KEY)
         how = "left_semi" if complete else "left_anti"
-        return lookup_join(self._slots.where("kept"), finished, DOWNLOAD_KEY, how)
+        return lookup_join(self.kept_pages, finished, DOWNLOAD_KEY, how)
 
     def with_records(self, pages: DataFrame) -> DataFrame:
-        """Add the array ``records`` to rows that have a ``page_id``."""
-        texts = self.responses.select("page_id", "http_status", "response_text")
-        return parse_responses(texts.join(broadcast_if_small(pages), "page_id")).drop("http_status", "response_text")
+        """Add the array ``records`` to some of the pages."""
+        return self._responses.select(*_PAGE_KEY, "records").join(broadcast_if_small(pages), _PAGE_KEY)
 
     def records(self, complete: bool) -> DataFrame:
         """One row per record of ``pages``, with its ``record_no`` in the download and its ``fields``."""
-        pages = self.with_records(self.pages(complete).select(*DOWNLOAD_KEY, "page_id", "records_before"))
+        pages = self.with_records(self.pages(complete).select(*_PAGE_KEY, "records_before"))
         records = pages.select("*", F.posexplode("records").alias("place", "fields"))
         return records.selectExpr(*DOWNLOAD_KEY, "records_before + place + 1 AS record_no", "fields")
 
@@ -137,8 +138,8 @@ class Downloads:
         others = F.map_filter("fields", lambda key, value: ~key.isin(*RECORD_FIELDS) & value.isNotNull())
         pairs = F.transform(F.sort_array(F.map_entries(others)), lambda pair: F.concat_ws("=", pair.key, pair.value))
         records = self.records(complete=True).withColumn("other_fields", F.nullif(F.array_join(pairs, ";"), F.lit("")))
-        layout = discover_layout(self.pages(complete=True), F.col("keys"), RECORD_FIELDS, records.columns)
-        return records_to_table(records, layout)
+        keys = discover_fields(self.pages(complete=True), F.col("keys"))
+        return records_to_table(records, layout_of(keys, RECORD_FIELDS, records.columns))
 
     def restart_positions(self) -> DataFrame:
         """Where each unfinished download must continue, and how often that page has failed."""
@@ -150,6 +151,13 @@ class Downloads:
             "failed_attempts",
         )
 
+    def stage_unfinished(self, target: Database, now: datetime) -> DataFrame:
+        """Store the pages and ``restart_positions`` of the unfinished downloads as one whole; return the latter."""
+        pages = self._responses.join(self.pages(complete=False), _PAGE_KEY, "left_semi")
+        tables = {STAGED_TABLE: pages, POSITIONS_TABLE: self.restart_positions()}
+        dated = {name: rows.withColumn("staged_at", utc_literal(now)) for name, rows in tables.items()}
+        return target.replace_tables(**dated)[POSITIONS_TABLE].rows.drop("staged_at")
+
 
 def field_inventory(responses: DataFrame) -> DataFrame:
     """Every key in any good response: how many records have and fill it, in how many feeds, and when."""

@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.functions.periods import YearMonth, months_from
 from farebox.plans.feed import records, snapshots
-from farebox.plans.feed.downloads import DOWNLOAD_KEY, RECORD_FIELDS, Downloads, field_inventory
-from farebox.plans.feed.raw_table import load_raw_table, refresh_raw_table
+from farebox.plans.feed.downloads import RECORD_FIELDS, Downloads, field_inventory
+from farebox.plans.feed.raw_table import (
+    SnapshotRecords,
+    download_snapshots,
+    numbered_records,
+    refresh_raw_table,
+    replace_raw_table,
+)
 from farebox.plans.feed.snapshot_folder import SnapshotFolder
 from farebox.plans.warehouse.master import SERVICE_KEY, sheet_headers
 from farebox.sinks.database import Database
 from farebox.sinks.scratch import checkpoint
-from farebox.sources.paged_feed import RecordedPages
+from farebox.sources.paged_feed import DOWNLOAD_KEY, RecordedPages, TablePages
 from farebox.sources.tables import read_for_parsing, read_table
 
+log = logging.getLogger(__name__)
+
 # Defaults for replaying the recorded tables: the time in UTC at which their recording ends, and the
 # first month of the reporting year that they cover.
 RECORDED_UNTIL = datetime(2025, 9, 1)
@@ -28,35 +38,49 @@ def refresh_raw_feed(
 ) -> DataFrame:
     """Reuse each feed's fresh snapshot or download a new one, then replace the raw table."""
     target = target or Database.scratch(spark, "raw")
-    archive = read_for_parsing(spark, data_dir, "snapshot_files")
-    folder = SnapshotFolder(spark, target.folder("snapshots"), archive)
-    source = RecordedPages(read_for_parsing(spark, data_dir, "feed_pages"), latest_only=True)
+    folder = SnapshotFolder(spark, target.folder("snapshots"), read_table(spark, data_dir, "snapshot_files"))
+    source = RecordedPages(read_table(spark, data_dir, "feed_pages"), latest_only=True)
     shown = [name for name in RECORD_FIELDS if not name.startswith("vehicle_")]
-    return refresh_raw_table(folder, source, now, target).rows.select("feed_id", "origin", *shown)
+    return refresh_raw_table(folder, source, now, target).as_written.select("feed_id", "origin", *shown)
 
 
 def download_feed_snapshots(spark: SparkSession, data_dir: str, target: Database | None = None) -> DataFrame:
     """Save every complete download as a timestamped CSV snapshot, and say what became of each download."""
     target = target or Database.scratch(spark, "raw")
-    source = RecordedPages(read_for_parsing(spark, data_dir, "feed_pages"))
-    folder = SnapshotFolder(spark, target.folder("snapshots"))
-    return folder.save(Downloads(source.download())).outcomes
+    downloads = Downloads.fetch(RecordedPages(read_table(spark, data_dir, "feed_pages")))
+    return SnapshotFolder(spark, target.folder("snapshots")).save(downloads).outcomes
 
 
-def resume_feed_download(spark: SparkSession, data_dir: str, target: Database | None = None) -> DataFrame:
-    """Stage the records of unfinished downloads, apart from all snapshots, and store where each resumes."""
+def page_through_feed(
+    spark: SparkSession,
+    data_dir: str,
+    target: Database | None = None,
+    now: datetime = RECORDED_UNTIL,
+    page_size: int = 1000,
+) -> DataFrame:
+    """Download the log of records as one feed of unknown length, save it in order, and read the snapshot back."""
     target = target or Database.scratch(spark, "raw")
-    downloads = Downloads(read_for_parsing(spark, data_dir, "feed_pages"))
-    stored = target.replace_tables(
-        staged_records=downloads.records(complete=False), restart_positions=downloads.restart_positions()
-    )
-    return stored["restart_positions"].rows
+    table = read_table(spark, data_dir, "feed_records")
+    folder = SnapshotFolder(spark, target.folder("record_snapshots"))
+    saved = download_snapshots(folder, TablePages(table, "record_id", now, page_size), now, target)
+    (download,) = saved.outcomes.collect()
+    log.info("The download ended as %s, with %d rows saved", download.outcome, download.record_count or 0)
+    typed = [F.col(name).cast(dtype) for name, dtype in table.dtypes]
+    return numbered_records(folder.open(saved.snapshots), table.columns).select("record_no", *typed)
+
+
+def resume_feed_download(
+    spark: SparkSession, data_dir: str, target: Database | None = None, now: datetime = RECORDED_UNTIL
+) -> DataFrame:
+    """Stage the pages of unfinished downloads, apart from all snapshots, and store where each resumes."""
+    downloads = Downloads.fetch(RecordedPages(read_table(spark, data_dir, "feed_pages")))
+    return downloads.stage_unfinished(target or Database.scratch(spark, "raw"), now)
 
 
 def flatten_feed_pages(spark: SparkSession, data_dir: str, target: Database | None = None) -> DataFrame:
     """Store the records of all complete downloads as one table with a column per key."""
     target = target or Database.scratch(spark, "raw")
-    downloads = Downloads(read_for_parsing(spark, data_dir, "feed_pages"))
+    downloads = Downloads.fetch(RecordedPages(read_table(spark, data_dir, "feed_pages")))
     stored = target.replace_table("downloaded_records", downloads.record_table())
     return stored.rows.select(*DOWNLOAD_KEY, "record_no", *RECORD_FIELDS, "other_fields")
 
@@ -77,15 +101,14 @@ def load_latest_snapshots(
 ) -> DataFrame:
     """Replace the raw table with the typed records of each feed's newest fresh snapshot."""
     target = target or Database.scratch(spark, "raw")
-    files = snapshots.archived_files(read_for_parsing(spark, data_dir, "snapshot_files"))
-    stored = load_raw_table(snapshots.freshest_snapshots(files, now), ["feed_id", "file_id"], target, typed=True)
+    files = snapshots.freshest_snapshots(read_table(spark, data_dir, "snapshot_files"), now)
+    stored = replace_raw_table(SnapshotRecords(files, ["feed_id", "file_id"]).with_declared_types(), target)
     return stored.rows.select("feed_id", "file_id", *RECORD_FIELDS)
 
 
 def diff_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the reports that were added, removed or changed between each feed's two newest snapshots."""
-    files = snapshots.archived_files(read_for_parsing(spark, data_dir, "snapshot_files"))
-    return snapshots.snapshot_changes(files)
+    return snapshots.snapshot_changes(read_table(spark, data_dir, "snapshot_files"))
 
 
 def pivot_feed_to_wide(

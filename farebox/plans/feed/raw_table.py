@@ -4,67 +4,133 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.functions.periods import utc_literal
 from farebox.functions.text import matches_regex
 from farebox.operators.columns import UNNAMED_PREFIX
-from farebox.operators.layout import discover_layout
-from farebox.plans.feed.downloads import RECORD_FIELDS, Downloads
-from farebox.plans.feed.snapshot_folder import SnapshotFolder
-from farebox.plans.feed.snapshots import MAX_AGE, freshest_snapshots
+from farebox.operators.layout import layout_of, own_names
+from farebox.operators.ordering import running_totals
+from farebox.plans.feed.downloads import POSITIONS_TABLE, RECORD_FIELDS, STAGED_TABLE, Downloads
+from farebox.plans.feed.snapshot_folder import SavedSnapshots, SnapshotFolder
+from farebox.plans.feed.snapshots import MAX_AGE
 from farebox.sinks.database import Database, StoredTable
-from farebox.sinks.scratch import cached
-from farebox.sources.csv_parts import cut_large_files
-from farebox.sources.csv_text import csv_records, parse_csv, parse_headers, with_distinct_header
-from farebox.sources.paged_feed import PageSource
+from farebox.sinks.scratch import materialize, run_together
+from farebox.sources.csv_parts import parse_in_parts
+from farebox.sources.csv_tables import survey_columns, typed_table
+from farebox.sources.csv_text import csv_records, parse_csv
+from farebox.sources.paged_feed import DOWNLOAD_KEY, PageSource
 
 log = logging.getLogger(__name__)
 
 RAW_TABLE = "raw_feed"
 
 _INTEGER_FIELDS = ("report_id", "ntd_id", "riders", "vehicle_miles", "vehicle_hours")
+_PARTS_PER_BLOCK = 10_000
 
 
-def snapshot_records(parts: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The records of snapshot files as text, with a column for every named header that any of them has."""
-    named = F.filter("header", lambda name: ~name.startswith(UNNAMED_PREFIX))
-    layout = discover_layout(with_distinct_header(parse_headers(parts)), named, RECORD_FIELDS, keep)
-    return csv_records(with_distinct_header(parse_csv(cut_large_files(parts))), keep, layout)
+@dataclass(frozen=True)
+class RawTable:
+    """The result of a refresh: the stored table, and its records with every cell as it was written."""
 
+    stored: StoredTable
+    as_written: DataFrame
 
-def typed_records(records: DataFrame) -> DataFrame:
-    """Convert the counts, ids and date. Anything but an exact integer or ``yyyy-MM-dd`` becomes null."""
 
-    def exactly(name: str, pattern: str, dtype: str) -> Column:
-        return F.when(matches_regex(F.col(name), pattern), F.col(name).try_cast(dtype))
+class SnapshotRecords:
+    """The records of snapshot files, with a column for every named header that any of them has.
+
+    The files are read and parsed once, when this is created.
+    """
+
+    def __init__(self, parts: DataFrame, keep: Sequence[str]):
+        self._parsed, self._keep = materialize(parse_in_parts(parts.select(*keep, "csv_text"))), keep
+        found = survey_columns(self._parsed)
+        self._types = {header: dtype for header, dtype in found.items() if not header.startswith(UNNAMED_PREFIX)}
+        self._layout = layout_of(self._types, RECORD_FIELDS, keep)
+
+    def as_written(self) -> DataFrame:
+        """All cells as text. A known field that no file has is null."""
+        return csv_records(self._parsed, self._keep, self._layout)
+
+    def with_inferred_types(self) -> DataFrame:
+        """Every column in the type that all its cells fit."""
+        return typed_table(self._parsed, self._keep, self._layout, self._types)
+
+    def with_declared_types(self) -> DataFrame:
+        """The counts, ids and date converted. Anything but an exact integer or ``yyyy-MM-dd`` becomes null."""
+
+        def exactly(name: str, pattern: str, dtype: str) -> Column:
+            return F.when(matches_regex(F.col(name), pattern), F.col(name).try_cast(dtype))
+
+        integers = {name: exactly(name, "[+-]?[0-9]+", "bigint") for name in _INTEGER_FIELDS}
+        date = exactly("report_date", "[0-9]{4}-[0-9]{2}-[0-9]{2}", "date")
+        return self.as_written().withColumns({**integers, "report_date": date})
 
-    integers = {name: exactly(name, "[+-]?[0-9]+", "bigint") for name in _INTEGER_FIELDS}
-    date = exactly("report_date", "[0-9]{4}-[0-9]{2}-[0-9]{2}", "date")
-    return records.withColumns({**integers, "report_date": date})
 
+def numbered_records(parts: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """``feed_id``, ``record_no`` from 1 and some fields as text, from the parts of one saved snapshot per feed."""
+    parsed = materialize(parse_csv(parts).withColumn("size", F.size("records")))
+    block = F.floor(F.col("part_no") / _PARTS_PER_BLOCK)
+    totals = running_totals(parsed, ["feed_id"], ["part_no"], block, end=F.col("size"))
+    placed = parsed.join(totals.selectExpr("feed_id", "part_no", "end - size AS start"), ["feed_id", "part_no"])
+    records = csv_records(placed, ["feed_id", "start"], own_names(fields), place="place")
+    return records.select("feed_id", F.expr("start + place + 1 AS record_no"), *fields)
 
-def load_raw_table(parts: DataFrame, keep: Sequence[str], target: Database, typed: bool = False) -> StoredTable:
+
+def replace_raw_table(records: DataFrame, target: Database) -> StoredTable:
     """Replace the raw table, which is kept apart from the curated master, and report its size."""
-    with cached(parts.select(*keep, "csv_text")) as texts:
-        records = snapshot_records(texts, keep)
-        stored = target.replace_table(RAW_TABLE, typed_records(records) if typed else records)
+    stored = target.replace_table(RAW_TABLE, records)
     log.info("Loaded %d rows into %s", stored.row_count, target.qualified(RAW_TABLE))
     return stored
 
 
+def download_snapshots(
+    folder: SnapshotFolder,
+    source: PageSource,
+    now: datetime,
+    target: Database,
+    skip: DataFrame | None = None,
+    max_age: timedelta = MAX_AGE,
+) -> SavedSnapshots:
+    """Download every feed whose ``feed_id`` is not in ``skip``, and save those that come through whole.
+
+    A download that fails publishes nothing. Its pages are staged in ``target``, and the next call asks only for
+    those from the first missing one on, unless it comes more than ``max_age`` later.
+    """
+    unfinished = staged = None
+    if target.has_table(POSITIONS_TABLE):
+        recent = F.col("staged_at") >= utc_literal(now - max_age)
+        unfinished, staged = (rows.where(recent) for rows in target.tables(POSITIONS_TABLE, STAGED_TABLE).values())
+    positions = source.positions(unfinished)
+    if skip is not None:
+        positions = positions.join(skip, "feed_id", "left_anti")
+    pages = source.page_from(positions)
+    if staged is not None:
+        before_gap = F.explode(F.sequence(F.lit(0), F.col("resume_page") - 1)).alias("page_no")
+        fetched = positions.where("resume_page > 0").select(*DOWNLOAD_KEY, before_gap)
+        pages = pages.unionByName(staged.join(fetched, fetched.columns, "left_semi").drop("staged_at"))
+    downloads = Downloads(pages)
+    saved, _ = run_together(
+        target.spark, lambda: folder.save(downloads), lambda: downloads.stage_unfinished(target, now)
+    )
+    return saved
+
+
 def refresh_raw_table(
     folder: SnapshotFolder, source: PageSource, now: datetime, target: Database, max_age: timedelta = MAX_AGE
-) -> StoredTable:
-    """Reuse each feed's fresh snapshot or download a new one, and load them all into the raw table.
+) -> RawTable:
+    """Reuse each feed's fresh snapshot or download a new one, and load them all into the typed raw table.
 
     A feed whose download fails or is empty gets no snapshot and loads nothing.
     """
-    reused = freshest_snapshots(folder.files(since=now - max_age), now, max_age)
-    saved = folder.save(Downloads(source.download(skip=reused.select("feed_id").distinct())))
-    parts = reused.withColumn("origin", F.lit("reused")).unionByName(
-        folder.files_of(saved).withColumn("origin", F.lit("downloaded"))
-    )
-    return load_raw_table(parts, ["feed_id", "origin"], target)
+    fresh = folder.freshest(now, max_age)
+    saved = download_snapshots(folder, source, now, target, fresh.feeds, max_age)
+    downloaded = folder.open(saved.snapshots).drop("part_no").withColumn("origin", F.lit("downloaded"))
+    parts = fresh.parts.withColumn("origin", F.lit("reused")).unionByName(downloaded)
+    records = SnapshotRecords(parts, ["feed_id", "origin"])
+    return RawTable(replace_raw_table(records.with_inferred_types(), target), records.as_written())

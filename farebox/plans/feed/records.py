@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.periods import YearMonth, index_month, index_year, month_index, month_start
 from farebox.functions.text import normalize_text
+from farebox.operators.layout import records_to_table
 from farebox.operators.ordering import BLOCK, running_totals, with_previous
 from farebox.operators.profile import SKETCH_BITS
 from farebox.operators.survivors import first_per_key
@@ -43,11 +44,10 @@ def service_month_totals(records: DataFrame) -> DataFrame:
 
 def wide_sheet(totals: DataFrame, columns: Mapping[YearMonth, str]) -> DataFrame:
     """Pivot ``service_month_totals``: a named column per given month, and ``total_riders`` of all months."""
-    months = [
-        F.expr(f"sum(riders) FILTER (WHERE year = {year} AND month = {month})").alias(name)
-        for (year, month), name in columns.items()
-    ]
-    return totals.groupBy(*SERVICE_KEY).agg(*months, F.sum("riders").alias("total_riders"))
+    by_month = F.map_from_entries(F.collect_list(F.struct(F.concat_ws("-", "year", "month"), "riders")))
+    services = totals.groupBy(*SERVICE_KEY).agg(by_month.alias("fields"), F.sum("riders").alias("total_riders"))
+    wide = records_to_table(services, {f"{year}-{month}": name for (year, month), name in columns.items()})
+    return wide.selectExpr("* EXCEPT (total_riders)", "total_riders")
 
 
 def name_history(records: DataFrame) -> DataFrame:

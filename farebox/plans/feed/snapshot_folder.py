@@ -1,50 +1,67 @@
-"""Saving downloads as CSV snapshots in their feeds' folders, and listing those folders."""
+"""Saving downloads as CSV snapshots in their feeds' folders, and finding the snapshot that a feed can reuse."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.arrays import constant_array
 from farebox.functions.periods import local_time_stamp, utc_literal
-from farebox.operators.columns import empty_frame
+from farebox.operators.columns import empty_frame, union_all
 from farebox.operators.joins import lookup_join
-from farebox.operators.partitioning import full_parallelism
-from farebox.plans.feed.downloads import DOWNLOAD_KEY, RECORD_FIELDS, Downloads
-from farebox.plans.feed.snapshots import archived_files
+from farebox.operators.partitioning import broadcast_if_small, full_parallelism
+from farebox.plans.feed.downloads import RECORD_FIELDS, Downloads
+from farebox.plans.feed.snapshots import MAX_AGE, is_fresh, newest_files
 from farebox.sinks import filesystem
-from farebox.sinks.scratch import checkpoint, materialize, unique_suffix
+from farebox.sinks.incremental import AppendTable
+from farebox.sinks.scratch import materialize, unique_suffix
 from farebox.sources.csv_files import list_files
 from farebox.sources.csv_parts import LARGE_FILE_BYTES
 from farebox.sources.csv_text import to_csv_line
+from farebox.sources.paged_feed import DOWNLOAD_KEY
 from farebox.sources.tables import SCHEMAS
 
 # A snapshot's name is this prefix and the time at which its download ended, in this zone.
 SNAPSHOT_PREFIX = "monthly_ridership_"
 SNAPSHOT_ZONE = "America/Chicago"
 
-# The end of a file's path. The groups are the snapshot's own path, its feed, its number of parts and its name.
-_FILE_PATH = r"(/feed_id=(-?[0-9]+)/(?:snapshot=[^/_]*-([0-9]+)_)?([^/]+))(?:/part-[^/]+)?\z"
+_MANIFEST = (
+    "feed_id bigint, download_id bigint, file_name string, records_kept bigint, snapshot string, "
+    "modified_at timestamp_ntz"
+)
+_SAME_SNAPSHOT = [*DOWNLOAD_KEY, "file_name", "records_kept"]
+_PARTS = "feed_id bigint, part_no bigint, csv_text string"
+_PART_PATH = r"/feed_id=(-?[0-9]+)/snapshot=[^/]+/part_no=([0-9]+)/[^/]+\z"
+_PLAIN_PATH = r"/feed_id=(-?[0-9]+)/([^/]+)\z"
 
 
 @dataclass(frozen=True)
 class SavedSnapshots:
-    """What one call of ``SnapshotFolder.save`` did: an outcome per download, and a tag in its file paths."""
+    """What became of each download, and the ``feed_id`` and folder, ``snapshot``, of those that are saved."""
 
     outcomes: DataFrame
-    tag: str
+    snapshots: DataFrame
+
+
+@dataclass(frozen=True)
+class FreshSnapshots:
+    """The ``feeds`` that have a fresh snapshot, and the ``parts`` (``feed_id``, ``csv_text``) of their newest."""
+
+    feeds: DataFrame
+    parts: DataFrame
 
 
 @dataclass(frozen=True)
 class SnapshotFolder:
-    """The raw folders of all feeds, ``<root>/feed_id=<id>``, and optionally an archive of earlier files.
+    """The snapshots of all feeds, and optionally an archive of earlier files with the columns of ``snapshot_files``.
 
-    A feed's folder may hold plain CSV files. A saved download is the folder
-    ``snapshot=<download>-<tag>-<parts>_<name>``. It is listed only once it has as many parts as its
-    name says, so nobody reads a half-written snapshot.
+    ``<root>/feed_id=<id>`` may hold plain CSV files. A saved download is the folder
+    ``<root>/downloads/feed_id=<id>/snapshot=<download>-<tag>_<name>``, whose headed parts ``part_no=<n>`` sort in
+    the order of their records. It enters the table ``<root>/manifest`` once all parts are written. Readers choose
+    from that table and open only what they chose, so they neither list history nor see a half-written snapshot.
     """
 
     spark: SparkSession
@@ -52,83 +69,80 @@ class SnapshotFolder:
     archive: DataFrame | None = None
     bytes_per_part: int = LARGE_FILE_BYTES
 
-    def files(self, since: datetime = datetime.min) -> DataFrame:
-        """The listing of all whole files that were written at or after a time. Older ones are never opened."""
-        is_recent = F.col("modified_at") >= utc_literal(since)
-        stored = self._stored_files(is_recent)
-        return stored if self.archive is None else stored.unionByName(archived_files(self.archive).where(is_recent))
-
-    def files_of(self, saved: SavedSnapshots) -> DataFrame:
-        """The listing of the snapshots that one call of ``save`` wrote."""
-        return self._stored_files(F.col("path").contains(f"-{saved.tag}-"))
+    @property
+    def manifest(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.root}/manifest")
+
+    def freshest(self, now: datetime, max_age: timedelta = MAX_AGE) -> FreshSnapshots:
+        """Each feed's newest fresh snapshot, chosen before any content is read."""
+        files = self._plain_files(is_fresh(now, max_age))
+        saved = self.manifest.read(_MANIFEST).where(is_fresh(now, max_age)).withColumn("file_id", F.col("download_id"))
+        candidates = files.drop("csv_text").unionByName(saved, allowMissingColumns=True)
+        chosen = materialize(newest_files(candidates, 1).select("feed_id", "file_id", "snapshot"))
+        plain = files.join(broadcast_if_small(chosen.where("snapshot IS NULL")), "file_id", "left_semi")
+        parts = plain.unionByName(self.open(chosen.where("snapshot IS NOT NULL")), allowMissingColumns=True)
+        return FreshSnapshots(chosen.select("feed_id"), parts.select("feed_id", "csv_text"))
+
+    def open(self, snapshots: DataFrame) -> DataFrame:
+        """``feed_id``, ``part_no`` and ``csv_text`` of the parts of saved snapshots, which Spark opens by path."""
+        folders = snapshots.select("feed_id", "snapshot").collect()
+        if not folders:
+            return empty_frame(self.spark, _PARTS)
+        paths = [f"{self.root}/downloads/feed_id={feed_id}/snapshot={snapshot}" for feed_id, snapshot in folders]
+        feed_id, part_no = (F.regexp_extract("path", _PART_PATH, group).cast("bigint") for group in (1, 2))
+        return list_files(self.spark, paths).select(feed_id.alias("feed_id"), part_no.alias("part_no"), "csv_text")
 
     def save(self, downloads: Downloads) -> SavedSnapshots:
-        """Write a snapshot of every complete download that has records, with a column for each key."""
-        pages = downloads.pages(complete=True).where("record_count > 0")
-        pages = pages.withColumn("part_no", F.floor(F.col("bytes_before") / self.bytes_per_part))
-        plan, tag = checkpoint(_snapshot_plan(downloads.summary, pages)), unique_suffix()
-        placed = lookup_join(
-            pages.select(*DOWNLOAD_KEY, "page_id", "part_no", "records_before"),
-            plan.select(*DOWNLOAD_KEY, "header", "snapshot", "parts"),
-            DOWNLOAD_KEY,
+        """Write a snapshot of every complete download that has records, unless an earlier call has saved it."""
+        earlier = self.manifest.read(_MANIFEST).select(*_SAME_SNAPSHOT, F.col("snapshot").alias("earlier"))
+        folder = F.concat(F.col("download_id"), F.lit(f"-{unique_suffix()}_"), "file_name")
+        plan = materialize(
+            _with_name_and_header(downloads.summary)
+            .join(earlier, _SAME_SNAPSHOT, "left")
+            .withColumn("snapshot", F.coalesce("earlier", folder))
         )
-        self._write_parts(downloads.with_records(materialize(placed)), tag)
-        return SavedSnapshots(_outcomes(plan), tag)
-
-    def _write_parts(self, pages: DataFrame, tag: str) -> None:
+        new = plan.where("snapshot IS NOT NULL AND earlier IS NULL")
+        if not new.isEmpty():
+            pages = lookup_join(downloads.kept_pages, new.select(*DOWNLOAD_KEY, "snapshot", "header"), DOWNLOAD_KEY)
+            self._write_parts(downloads.with_records(pages.where("record_count > 0")))
+            entries = new.select(*_SAME_SNAPSHOT, "snapshot", utc_literal(datetime.now(UTC)).alias("modified_at"))
+            self.manifest.append(entries, self.manifest.next_batch())
+        return SavedSnapshots(_outcomes(plan), plan.where("snapshot IS NOT NULL").select("feed_id", "snapshot"))
+
+    def _write_parts(self, pages: DataFrame) -> None:
         def line(record: Column) -> Column:
             return to_csv_line(F.transform("header", lambda key: F.try_element_at(record, key)))
 
-        rendered = pages.select(
-            "feed_id",
-            F.format_string(f"%d-{tag}-%d_%s", "download_id", "parts", "snapshot").alias("snapshot"),
-            "part_no",
+        # A group is one part, so it holds about ``bytes_per_part`` however large the download is.
+        part = ["feed_id", "snapshot", "part_no"]
+        part_no = F.expr(f"bytes_before DIV {self.bytes_per_part}")
+        numbered = pages.withColumn("part_no", F.format_string("%010d", part_no))
+        rendered = numbered.repartition(full_parallelism(self.spark), *part).select(
+            *part,
             to_csv_line(F.col("header")).alias("first_line"),
             F.struct("records_before", F.array_join(F.transform("records", line), "\n").alias("text")).alias("page"),
         )
-        # A group is one part, so it holds about ``bytes_per_part`` however large the download is.
-        part = ["feed_id", "snapshot", "part_no", "first_line"]
-        text = F.concat_ws("\n", "first_line", F.sort_array(F.collect_list("page")).text, F.lit(""))
-        parts = rendered.repartition(full_parallelism(self.spark), *part).groupBy(*part).agg(text.alias("value"))
-        writer = parts.drop("part_no", "first_line").write.partitionBy("feed_id", "snapshot")
-        writer.option("maxRecordsPerFile", 1).mode("append").text(self.root)
-
-    def _stored_files(self, wanted: Column) -> DataFrame:
-        if not filesystem.exists(self.spark, self.root):
-            return archived_files(empty_frame(self.spark, SCHEMAS["snapshot_files"]))
-        path = F.col("path")
-        snapshot, feed_id, parts, file_name = (F.regexp_extract(path, _FILE_PATH, group) for group in range(1, 5))
-        files = list_files(self.spark, self.root).where(wanted & path.rlike(_FILE_PATH))
-        files = files.select(
-            F.xxhash64(snapshot).alias("file_id"),
-            feed_id.try_cast("bigint").alias("feed_id"),
-            file_name.alias("file_name"),
-            F.when(parts == "", 1).otherwise(parts.try_cast("int")).alias("parts"),
-            "modified_at",
-            "csv_text",
-            path.alias("part_id"),
-        )
-        whole = (
-            files.groupBy("file_id", "parts")
-            .agg(F.count("*").alias("found"), F.max("modified_at").alias("modified_at"))
-            .where("found = parts")
-            .select("file_id", "modified_at")
-        )
-        return lookup_join(files.drop("parts", "modified_at"), whole, ["file_id"])
-
-
-def _snapshot_plan(summary: DataFrame, pages: DataFrame) -> DataFrame:
-    """Add the ``snapshot`` name, ``header`` and number of ``parts`` to the downloads that have pages to save."""
-    shapes = (
-        pages.select(*DOWNLOAD_KEY, "part_no", F.explode_outer("keys").alias("key"))
-        .groupBy(*DOWNLOAD_KEY)
-        .agg(F.collect_set("key").alias("keys"), F.count_distinct("part_no").alias("parts"))
-    )
+        text = F.concat_ws("\n", "first_line", F.sort_array(F.collect_list("page")).text)
+        parts = rendered.groupBy(*part, "first_line").agg(text.alias("value")).drop("first_line")
+        parts.write.partitionBy(*part).mode("append").text(f"{self.root}/downloads")
+
+    def _plain_files(self, wanted: Column) -> DataFrame:
+        sources = [empty_frame(self.spark, SCHEMAS["snapshot_files"]) if self.archive is None else self.archive]
+        if filesystem.glob(self.spark, self.root, "feed_id=*"):
+            feed_id, file_name = (F.regexp_extract("path", _PLAIN_PATH, group) for group in (1, 2))
+            files = list_files(self.spark, f"{self.root}/feed_id=*").withColumns(
+                {"file_id": F.xxhash64("path"), "feed_id": feed_id.try_cast("bigint"), "file_name": file_name}
+            )
+            sources.append(files.select(*sources[0].columns))
+        return union_all(sources).where(wanted)
+
+
+def _with_name_and_header(summary: DataFrame) -> DataFrame:
+    """Add the ``header``, and a ``file_name`` to the downloads that have records to save."""
     known = constant_array(RECORD_FIELDS)
     header = F.concat(F.array_intersect(known, "keys"), F.sort_array(F.array_except("keys", known)))
     name = F.concat(F.lit(SNAPSHOT_PREFIX), local_time_stamp(F.col("fetched_at"), SNAPSHOT_ZONE), F.lit(".csv"))
-    plan = summary.join(shapes, list(DOWNLOAD_KEY), "left")
-    return plan.withColumns({"header": header, "snapshot": F.when(F.isnotnull("parts"), name)})
+    return summary.withColumns({"header": header, "file_name": F.when(F.expr("complete AND records_kept > 0"), name)})
 
 
 def _outcomes(plan: DataFrame) -> DataFrame:
@@ -137,6 +151,6 @@ def _outcomes(plan: DataFrame) -> DataFrame:
         *DOWNLOAD_KEY,
         F.when(~complete, "failed").when(F.col("records_kept") == 0, "empty").otherwise("saved").alias("outcome"),
         F.when(complete, F.col("records_kept")).alias("record_count"),
-        F.when(complete, F.coalesce(F.array_size("header"), F.lit(0))).alias("field_count"),
-        F.col("snapshot").alias("snapshot_name"),
+        F.when(complete, F.size("header")).alias("field_count"),
+        F.col("file_name").alias("snapshot_name"),
     )

@@ -1,8 +1,4 @@
-"""Choosing the CSV snapshot that each feed reuses, and comparing two snapshots.
-
-A *file listing* has the columns of the table ``snapshot_files`` and a unique ``part_id``. A large
-snapshot consists of several parts, each with the header, that share one ``file_id``.
-"""
+"""Choosing the CSV snapshot that each feed reuses, and comparing two, in a table like ``snapshot_files``."""
 
 from __future__ import annotations
 
@@ -12,36 +8,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.periods import utc_literal
-from farebox.operators.joins import lookup_join
-from farebox.operators.layout import Layout
+from farebox.operators.layout import own_names
 from farebox.operators.partitioning import broadcast_if_small
 from farebox.operators.survivors import top_per_key
 from farebox.plans.feed.downloads import RECORD_FIELDS
 from farebox.sinks.scratch import materialize
-from farebox.sources.csv_parts import cut_large_files
-from farebox.sources.csv_text import csv_records, parse_csv
+from farebox.sources.csv_parts import parse_in_parts
+from farebox.sources.csv_text import csv_records
 
 # How long a snapshot is reused before its feed is downloaded again.
 MAX_AGE = timedelta(days=60)
 
 
-def archived_files(snapshot_files: DataFrame) -> DataFrame:
-    """The table ``snapshot_files`` as a file listing. Each of its rows is a whole file."""
-    return snapshot_files.withColumn("part_id", F.col("file_id").cast("string"))
-
-
 def _is_snapshot() -> Column:
     return F.col("file_name").endswith(".csv")
 
 
-def _is_fresh(now: datetime, max_age: timedelta) -> Column:
+def is_fresh(now: datetime, max_age: timedelta) -> Column:
+    """Whether a file is a snapshot that may still be reused."""
     return _is_snapshot() & (F.col("modified_at") >= utc_literal(now - max_age))
 
 
 def freshness(files: DataFrame, feeds: DataFrame, now: datetime, max_age: timedelta = MAX_AGE) -> DataFrame:
     """For every feed that has files or is in ``feeds``: its snapshots, and which of them it would reuse."""
-    snapshots = files.select("feed_id", "file_id", "file_name", "modified_at").distinct()
-    fresh = _is_fresh(now, max_age)
+    snapshots = files.select("feed_id", "file_id", "file_name", "modified_at")
+    fresh = is_fresh(now, max_age)
     return (
         snapshots.unionByName(feeds.select("feed_id").distinct(), allowMissingColumns=True)
         .groupBy("feed_id")
@@ -55,31 +46,27 @@ def freshness(files: DataFrame, feeds: DataFrame, now: datetime, max_age: timede
     )
 
 
-def _newest_parts(files: DataFrame, count: int) -> DataFrame:
-    """``feed_id``, ``part_id`` and ``recency``, from 1, of the parts of each feed's newest files."""
-    parts = files.select("feed_id", "file_id", "modified_at", "part_id")
-    newest_first = [F.desc("modified_at"), F.desc("file_id")]
-    ranked = top_per_key(parts, ["feed_id"], newest_first, count, "recency", with_ties=True)
-    return ranked.select("feed_id", "part_id", "recency")
+def newest_files(files: DataFrame, count: int) -> DataFrame:
+    """Each feed's newest files, with their ``recency`` from 1."""
+    return top_per_key(files, ["feed_id"], [F.desc("modified_at"), F.desc("file_id")], count, "recency")
 
 
 def freshest_snapshots(files: DataFrame, now: datetime, max_age: timedelta = MAX_AGE) -> DataFrame:
-    """The parts of each feed's newest fresh snapshot. They are chosen before any content is read."""
-    fresh = files.where(_is_fresh(now, max_age))
-    chosen = materialize(_newest_parts(fresh, 1).select("part_id"))
-    return fresh.join(broadcast_if_small(chosen), "part_id", "left_semi")
+    """Each feed's newest fresh snapshot. They are chosen before any content is read."""
+    fresh = files.where(is_fresh(now, max_age))
+    chosen = materialize(newest_files(fresh, 1).select("file_id"))
+    return fresh.join(broadcast_if_small(chosen), "file_id", "left_semi")
 
 
 def snapshot_changes(files: DataFrame) -> DataFrame:
     """The reports that were added, removed or changed between each feed's two newest snapshots."""
     snapshots = files.where(_is_snapshot())
-    newest = materialize(_newest_parts(snapshots, 2))
-    with_two = newest.where("recency = 2").select("feed_id").distinct()
-    comparable = lookup_join(newest, with_two, ["feed_id"], "left_semi").select("part_id", "recency")
-    parts = snapshots.join(broadcast_if_small(comparable), "part_id")
+    newest = materialize(newest_files(snapshots, 2).select("feed_id", "file_id", "recency"))
+    comparable = newest.join(newest.where("recency = 2").select("feed_id"), "feed_id", "left_semi")
+    texts = snapshots.select("file_id", "csv_text").join(broadcast_if_small(comparable), "file_id")
 
     compared = [name for name in RECORD_FIELDS if name != "footnote"]
-    records = csv_records(parse_csv(cut_large_files(parts)), ["feed_id", "recency"], Layout.of(compared))
+    records = csv_records(parse_in_parts(texts), ["feed_id", "recency"], own_names(compared))
     contents = (
         records.where("report_id IS NOT NULL")
         .groupBy("feed_id", *compared)

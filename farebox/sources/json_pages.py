@@ -14,9 +14,11 @@ _RECORDS = "array<map<string,string>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A value that the JSON parser would respell, such as 1.50, 1e3 or -0.
-_RESPELLED_NUMBER = r":\s*+(?:-0|-?[0-9]++[.eE])"
+_RESPELLED_NUMBER = r"[:,\[]\s*+(?:-0|-?[0-9]++[.eE])"
 # Everything up to the next number outside a string, and that number.
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
+# A Unicode noncharacter, which marks a string as a number that was put in quotes.
+_WAS_NUMBER = "\ufdd0"
 
 
 def _last_value_wins(record: Column) -> Column:
@@ -33,12 +35,16 @@ def _last_value_wins(record: Column) -> Column:
 def _numbers_as_written(records: Column, text: Column) -> Column:
     """Restore the spelling of numbers by reading the few pages that need it again, numbers in quotes."""
 
+    def restored(value: Column, written: Column) -> Column:
+        nested = F.regexp_replace(written, f'"{_WAS_NUMBER}([0-9.eE+-]++)"', "$1")
+        number = F.substr(written, F.lit(2))
+        return F.when(value == written, value).when(value.rlike(r"\A[\[{]"), nested).otherwise(number)
+
     def merge(parsed: Column, written: Column) -> Column:
-        return F.transform_values(
-            parsed, lambda key, value: F.when(value.rlike(r"\A[\[{]"), value).otherwise(written[key])
-        )
+        return F.transform_values(parsed, lambda key, value: restored(value, written[key]))
 
-    reread = F.transform(F.from_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), _RECORDS), _last_value_wins)
+    in_quotes = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_WAS_NUMBER}$2"')
+    reread = F.transform(F.from_json(in_quotes, _RECORDS), _last_value_wins)
     needed = records.isNotNull() & text.rlike(_RESPELLED_NUMBER)
     return F.when(needed, F.zip_with(records, reread, merge)).otherwise(records)
 
@@ -62,3 +68,19 @@ def parse_responses(responses: DataFrame, exact_numbers: bool = True) -> DataFra
     records = F.when(good, F.transform(body, _last_value_wins))
     pages = evaluate_once(evaluate_once(responses, _framed=parsed), records=records).drop("_framed")
     return evaluate_once(pages, records=_numbers_as_written(F.col("records"), text)) if exact_numbers else pages
+
+
+def parse_pages(responses: DataFrame) -> DataFrame:
+    """Replace each response's text with its ``records``, and with the narrow columns that paging is decided on."""
+    return parse_responses(responses).select(
+        "feed_id",
+        "download_id",
+        "page_no",
+        "page_id",
+        "page_limit",
+        "fetched_at",
+        F.array_size("records").alias("record_count"),
+        F.octet_length("response_text").alias("byte_count"),
+        F.sort_array(F.array_distinct(F.flatten(F.transform("records", F.map_keys)))).alias("keys"),
+        "records",
+    )

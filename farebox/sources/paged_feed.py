@@ -1,16 +1,21 @@
-"""Where the pages of a feed come from: a log of recorded responses, or HTTP."""
+"""Paging through feeds by limit and offset, and the sources that answer: HTTP, a recording, or a table.
+
+A feed does not say how long it is. Its pages are therefore requested in waves, each several times the size of the
+one before, until a wave holds a page that is short or has failed. Requests and responses are DataFrames
+throughout, so neither feeds nor pages pass through one machine.
+"""
 
 from __future__ import annotations
 
 import json
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from http.client import HTTPException
-from itertools import count
+from itertools import groupby
 from time import sleep
-from typing import Protocol
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 
@@ -18,38 +23,131 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.functions.periods import utc_literal
+from farebox.operators.columns import quoted, union_all
 from farebox.operators.joins import lookup_join
-from farebox.sinks.scratch import checkpoint, materialize
+from farebox.operators.ordering import number_rows
+from farebox.operators.partitioning import full_parallelism
+from farebox.sinks.scratch import materialize
+from farebox.sources.json_pages import parse_pages
+
+DOWNLOAD_KEY = ("feed_id", "download_id")
+# The columns of a request. ``page_no`` only labels the response; a source goes by limit and offset.
+REQUEST = (*DOWNLOAD_KEY, "page_no", "page_limit", "page_offset")
+FIRST_WAVE_PAGES = 256
+WAVE_GROWTH = 4
 
 Response = tuple[int | None, str | None]
 
-_FETCHED = (
+_RESPONSES = (
     "feed_id bigint, download_id bigint, page_no int, page_limit int, "
-    "http_status int, fetched_at timestamp_ntz, response_text string"
+    "page_id bigint, http_status int, fetched_at timestamp_ntz, response_text string"
 )
 
 
-class PageSource(Protocol):
-    """Serves feeds page by page. Responses have the columns of the table ``feed_pages``."""
-
-    def download(self, skip: DataFrame | None = None) -> DataFrame:
-        """The responses of downloading every feed whose ``feed_id`` is not in ``skip``."""
+class PageSource(ABC):
+    """Serves feeds page by page."""
+
+    page_size = 1000
+
+    @abstractmethod
+    def downloads(self) -> DataFrame:
+        """The ``feed_id`` and ``download_id`` of every download that could be started now."""
+
+    @abstractmethod
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """Responses with the columns of ``feed_pages``. Of several to one request, the later has the greater id."""
+
+    def positions(self, unfinished: DataFrame | None = None) -> DataFrame:
+        """``downloads`` with their ``resume_page`` and ``resume_offset``. A feed's ``unfinished`` one comes first."""
+        fresh = self.downloads().selectExpr("*", "0 AS resume_page", "0L AS resume_offset")
+        if unfinished is None:
+            return fresh
+        resumed = self._resumable(unfinished.select(*fresh.columns))
+        return resumed.unionByName(fresh.join(resumed, "feed_id", "left_anti"))
+
+    def page_from(self, positions: DataFrame) -> DataFrame:
+        """Page from each position to the feed's end or first failure. Returns the stored ``parse_pages``."""
+        waves, done, size = [], 0, FIRST_WAVE_PAGES
+        while not waves or not positions.isEmpty():
+            steps = F.explode(F.sequence(F.lit(done), F.lit(done + size - 1)))
+            requests = positions.withColumn("step", steps).selectExpr(
+                *DOWNLOAD_KEY,
+                "resume_page + step AS page_no",
+                f"{self.page_size} AS page_limit",
+                f"resume_offset + step * {self.page_size}L AS page_offset",
+            )
+            # Stored, so that later steps all see the same responses and none of them fetches again.
+            waves.append(materialize(parse_pages(self.answer(requests))))
+            full = waves[-1].where("record_count >= page_limit").select(*DOWNLOAD_KEY, "page_no").distinct()
+            going_on = full.groupBy(*DOWNLOAD_KEY).count().where(F.col("count") == size)
+            positions = materialize(positions.join(going_on, list(DOWNLOAD_KEY), "left_semi"))
+            done, size = done + size, size * WAVE_GROWTH
+        return union_all(waves)
+
+    def _resumable(self, unfinished: DataFrame) -> DataFrame:
+        return unfinished.join(self.downloads(), "feed_id", "left_semi")
 
 
 @dataclass(frozen=True)
-class RecordedPages:
+class RecordedPages(PageSource):
     """Replays recorded responses: all downloads, or only each feed's last one."""
 
     responses: DataFrame
     latest_only: bool = False
 
-    def download(self, skip: DataFrame | None = None) -> DataFrame:
-        """The recorded responses of every feed whose ``feed_id`` is not in ``skip``."""
+    def downloads(self) -> DataFrame:
         if self.latest_only:
-            latest = self.responses.groupBy("feed_id").agg(F.max("download_id").alias("download_id"))
-            wanted = materialize(latest if skip is None else latest.join(skip, "feed_id", "left_anti"))
-            return lookup_join(self.responses, wanted, ["feed_id", "download_id"], "left_semi")
-        return self.responses if skip is None else lookup_join(self.responses, skip, ["feed_id"], "left_anti")
+            return self.responses.groupBy("feed_id").agg(F.max("download_id").alias("download_id"))
+        return self.responses.select(*DOWNLOAD_KEY).distinct()
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        # Texts are dealt out by request, so that a download of any size is parsed by all tasks.
+        partitions = full_parallelism(requests.sparkSession)
+        recorded, wanted = (side.repartition(partitions, *REQUEST) for side in (self._recorded(), requests))
+        return recorded.join(wanted, list(REQUEST), "left_semi")
+
+    def page_from(self, positions: DataFrame) -> DataFrame:
+        """A recording can answer only the requests that were made then, so these make up the one wave."""
+        requests = lookup_join(self._recorded().select(*REQUEST), materialize(positions), DOWNLOAD_KEY)
+        return materialize(parse_pages(self.answer(requests.where("page_no NOT BETWEEN 0 AND resume_page - 1"))))
+
+    def _resumable(self, unfinished: DataFrame) -> DataFrame:
+        return unfinished.join(self.downloads(), list(DOWNLOAD_KEY), "left_semi")
+
+    def _recorded(self) -> DataFrame:
+        return self.responses.withColumn("page_offset", F.col("page_no").cast("bigint") * F.col("page_limit"))
+
+
+class TablePages(PageSource):
+    """Serves a table as one feed, sorted by ``order``: pages of JSON objects with text values and no null fields."""
+
+    _ROWS_PER_BLOCK = 1000
+
+    def __init__(self, table: DataFrame, order: str, now: datetime, page_size: int = PageSource.page_size):
+        if page_size < 1:
+            raise ValueError("The page size must be at least 1")
+        self.now, self.page_size = now, page_size
+        texts = F.struct(*[F.col(quoted(name)).cast("string").alias(name) for name in table.columns])
+        as_json = F.to_json(texts, {"ignoreNullFields": "true"})
+        objects = table.select(F.col(order).alias("key"), as_json.alias("object"))
+        self._rows = number_rows(objects, ["key"], "n").selectExpr("n - 1 AS n", "object")
+
+    def downloads(self) -> DataFrame:
+        started = int(self.now.replace(tzinfo=self.now.tzinfo or UTC).timestamp())
+        return self._rows.sparkSession.range(1).selectExpr("id AS feed_id", f"{started}L AS download_id")
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        size = self._ROWS_PER_BLOCK
+        blocks = F.expr(f"explode(sequence(page_offset DIV {size}, (page_offset + page_limit - 1) DIV {size}))")
+        asked, rows = requests.withColumn("block", blocks), self._rows.withColumn("row_block", F.expr(f"n DIV {size}"))
+        on_page = F.expr("block = row_block AND n >= page_offset AND n < page_offset + page_limit")
+        served = asked.join(rows, on_page, "left")
+        objects = F.array_join(F.sort_array(F.collect_list(F.struct("n", "object")))["object"], ",")
+        pages = served.repartition(full_parallelism(requests.sparkSession), *REQUEST).groupBy(*REQUEST)
+        return pages.agg(F.concat(F.lit("["), objects, F.lit("]")).alias("response_text")).withColumns(
+            {"page_id": F.lit(0).cast("bigint"), "http_status": F.lit(200), "fetched_at": utc_literal(self.now)}
+        )
 
 
 def http_get(url: str, timeout: float) -> Response:
@@ -80,19 +178,19 @@ class Paging:
         if min(self.page_size, self.attempts, self.connections_per_feed) < 1:
             raise ValueError("The page size, attempts and connections must each be at least 1")
 
-    def page_url(self, url: str, page_no: int) -> str:
+    def page_url(self, url: str, offset: int) -> str:
         """The address of one page."""
-        query = {**self.params, "$limit": self.page_size, "$offset": page_no * self.page_size}
+        query = {**self.params, "$limit": self.page_size, "$offset": offset}
         return f"{url}{'&' if '?' in url else '?'}{urlencode(query, safe='$')}"
 
-    def fetch_stripe(self, url: str, first_page: int) -> Iterator[tuple]:
-        """Request every n-th page from ``first_page`` on, until one is short or keeps failing."""
-        for page_no in count(first_page, self.connections_per_feed):
+    def fetch_stripe(self, url: str, pages: Iterable[tuple[int, int]]) -> Iterator[tuple]:
+        """Request pages, given by number and offset, until one is short or keeps failing."""
+        for page_no, offset in pages:
             records = None
             for attempt in range(self.attempts):
                 sleep(self.backoff_seconds * (2**attempt - 1))
-                status, text = self.get(self.page_url(url, page_no), self.timeout_seconds)
-                yield page_no, self.page_size, status, datetime.now(UTC).replace(tzinfo=None), text
+                status, text = self.get(self.page_url(url, offset), self.timeout_seconds)
+                yield page_no, self.page_size, attempt, status, datetime.now(UTC).replace(tzinfo=None), text
                 if (records := _record_count(status, text)) is not None:
                     break
             if records is None or records < self.page_size:
@@ -108,39 +206,35 @@ def _record_count(status: int | None, text: str | None) -> int | None:
 
 
 @dataclass(frozen=True)
-class HttpPages:
-    """Fetches the ``feeds`` (``feed_id``, ``url``) on the executors, by limit and offset.
+class HttpPages(PageSource):
+    """Fetches the ``feeds`` (``feed_id``, ``url``) on the executors.
 
-    A feed does not say how long it is. Its pages are therefore dealt out in stripes: connection i of n
-    takes the pages i, i + n, i + 2n and so on.
+    A feed's pages are dealt out in stripes: connection i of n takes the pages i, i + n, i + 2n and so on. It
+    leaves the rest of a wave unanswered once it has seen the end, so a server gets few requests beyond that.
     """
 
     feeds: DataFrame
     download_id: int
     paging: Paging = Paging()
 
-    def download(self, skip: DataFrame | None = None) -> DataFrame:
-        """Fetch every feed whose ``feed_id`` is not in ``skip`` from its first page."""
-        feeds = self.feeds if skip is None else self.feeds.join(skip, "feed_id", "left_anti")
-        return self._fetch(feeds.withColumns({"download_id": F.lit(self.download_id), "resume_page": F.lit(0)}))
+    @property
+    def page_size(self) -> int:
+        return self.paging.page_size
 
-    def resume(self, positions: DataFrame, first_page_id: int) -> DataFrame:
-        """Continue downloads from their ``resume_page``, with page ids above those recorded so far."""
-        return self._fetch(positions.join(self.feeds, "feed_id"), first_page_id)
+    def downloads(self) -> DataFrame:
+        return self.feeds.select("feed_id", F.lit(self.download_id).cast("bigint").alias("download_id"))
 
-    def _fetch(self, downloads: DataFrame, first_page_id: int = 1) -> DataFrame:
-        paging = self.paging
+    def answer(self, requests: DataFrame) -> DataFrame:
+        paging, stripe = self.paging, [*DOWNLOAD_KEY, "url", "connection"]
 
         def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for stripes in batches:
-                for stripe in stripes.itertuples():
-                    for response in paging.fetch_stripe(stripe.url, stripe.first_page):
-                        yield pd.DataFrame([(stripe.feed_id, stripe.download_id, *response)])
-
-        first_pages = F.sequence("resume_page", F.col("resume_page") + (paging.connections_per_feed - 1))
-        stripes = downloads.select("feed_id", "download_id", "url", F.explode(first_pages).alias("first_page"))
-        tasks = downloads.sparkSession.sparkContext.defaultParallelism
-        responses = stripes.repartition(tasks).mapInPandas(fetch, _FETCHED)
-        page_id = (F.monotonically_increasing_id() + first_page_id).alias("page_id")
-        # Stored, so that later steps all see the same responses and none of them fetches again.
-        return checkpoint(responses.select(page_id, "*"))
+            rows = (row for batch in batches for row in batch.itertuples(index=False))
+            for (*download, url, _), own in groupby(rows, lambda row: row[: len(stripe)]):
+                for response in paging.fetch_stripe(url, (row[len(stripe) :] for row in own)):
+                    yield pd.DataFrame([(*download, *response)])
+
+        addressed = lookup_join(requests, self.feeds, ["feed_id"])
+        dealt = addressed.withColumn("connection", F.col("page_no") % paging.connections_per_feed)
+        stripes = dealt.repartition(full_parallelism(requests.sparkSession), *stripe)
+        in_order = stripes.sortWithinPartitions(*stripe, "page_no")
+        return in_order.select(*stripe, "page_no", "page_offset").mapInPandas(fetch, _RESPONSES)

@@ -1,22 +1,39 @@
 """Downloads, snapshots and the raw table."""
 
+import json
 import os
+import re
 from collections import defaultdict
 from datetime import UTC, datetime
 from pathlib import Path
 from zoneinfo import ZoneInfo
 
+import pytest
 from pandas._libs.parsers import STR_NA_VALUES
+from pyspark.sql import functions as F
 
 from farebox.plans.feed import jobs
 from farebox.plans.feed.downloads import RECORD_FIELDS, Downloads
-from farebox.plans.feed.raw_table import refresh_raw_table
+from farebox.plans.feed.raw_table import numbered_records, refresh_raw_table
 from farebox.plans.feed.snapshot_folder import SnapshotFolder
+from farebox.plans.maintenance.jobs import analyze_typed_loads
+from farebox.sinks.incremental import AppendTable
 from farebox.sources.csv_files import read_csv
+from farebox.sources.json_pages import parse_responses
 from farebox.sources.paged_feed import RecordedPages
 from farebox.sources.tables import read_table
-from tests.brute_force import CsvFile, as_bigint, downloads, response_records, snapshots_by_feed, table_rows
+from tests.brute_force import (
+    CsvFile,
+    as_bigint,
+    downloads,
+    inferred_type,
+    response_records,
+    sheets,
+    snapshots_by_feed,
+    table_rows,
+)
 from tests.compare import assert_same_rows, run_sql
+from tests.samples import write_table
 
 
 def fresh_snapshots(data_dir):
@@ -48,7 +65,7 @@ def test_snapshots_of_downloads(spark, data_dir, database):
     outcomes = jobs.download_feed_snapshots(spark, data_dir, database).collect()
     expected, root = [], Path(database.folder("snapshots"))
     for (feed, number), download in downloads(data_dir).items():
-        parts = list(root.glob(f"feed_id={feed}/snapshot={number}-*/part-*"))
+        parts = list(root.glob(f"downloads/feed_id={feed}/snapshot={number}-*/*/part-*"))
         if not download.complete or not download.records:
             expected.append((feed, number, *(("empty", 0, 0) if download.complete else ("failed", None, None)), None))
             assert not parts
@@ -73,7 +90,8 @@ def test_restart_positions_and_staged_records(spark, data_dir, database):
     ]
     for _ in range(2):
         assert_same_rows(jobs.resume_feed_download(spark, data_dir, database).collect(), expected)
-        assert database.table("staged_records").count() == sum(len(d.records) for d in unfinished.values())
+        staged = database.table("staged_pages").select(F.explode("records"))
+        assert staged.count() == sum(len(d.records) for d in unfinished.values())
 
 
 def test_field_inventory(spark, data_dir):
@@ -139,25 +157,61 @@ def test_a_second_refresh_reuses_what_the_first_downloaded(spark, odd_dir, tmp_p
     folder = SnapshotFolder(spark, str(tmp_path), bytes_per_part=10)
     source = RecordedPages(read_table(spark, odd_dir, "feed_pages"), latest_only=True)
 
-    first = refresh_raw_table(folder, source, datetime.now(UTC), database).rows
-    written = sorted(tmp_path.glob("feed_id=*/*/part-*"))
-    second = refresh_raw_table(folder, source, datetime.now(UTC), database).rows
+    first = refresh_raw_table(folder, source, datetime.now(UTC), database).as_written
+    written = sorted(tmp_path.glob("downloads/*/*/*/part-*"))
+    second = refresh_raw_table(folder, source, datetime.now(UTC), database).as_written
 
     assert first.where("origin = 'reused'").select("feed_id", "report_id").collect() == [(1, "77")]
     assert first.where("feed_id = 4").count() == 4
     assert second.where("origin = 'downloaded'").isEmpty()
     assert_same_rows(second.drop("origin").collect(), first.drop("origin").collect())
-    assert written and sorted(tmp_path.glob("feed_id=*/*/part-*")) == written
+    assert written and sorted(tmp_path.glob("downloads/*/*/*/part-*")) == written
 
 
-def test_a_snapshot_is_not_listed_until_all_its_parts_exist(spark, tmp_path):
-    copy = tmp_path / "feed_id=1" / "snapshot=1-tag-2_a.csv"
-    copy.mkdir(parents=True)
-    folder = SnapshotFolder(spark, str(tmp_path))
-    (copy / "part-0.txt").write_text("report_id\n1\n")
-    assert folder.files().isEmpty()
-    (copy / "part-1.txt").write_text("report_id\n2\n")
-    assert folder.files().select("feed_id", "file_name").collect() == [(1, "a.csv")] * 2
+def recorded(spark, folder, pages):
+    """A source that replays pages of two records, given as (feed, page number, records)."""
+    rows = [
+        {"page_id": n, "feed_id": feed, "download_id": 1, "page_no": page_no, "response_text": json.dumps(records)}
+        | {"page_limit": 2, "http_status": 200, "fetched_at": datetime(2025, 1, 1)}
+        for n, (feed, page_no, records) in enumerate(pages)
+    ]
+    return RecordedPages(read_table(spark, write_table(folder, "feed_pages", rows), "feed_pages"))
+
+
+def long_download(feed, count):
+    records = [{"report_id": str(n)} for n in range(count)]
+    return [(feed, start // 2, records[start : start + 2]) for start in range(0, count + 1, 2)]
+
+
+def test_a_snapshot_of_many_parts_keeps_its_order_and_is_saved_once(spark, tmp_path):
+    folder = SnapshotFolder(spark, str(tmp_path / "raw"), bytes_per_part=10)
+    source = recorded(spark, tmp_path, long_download(1, 27))
+    folder.save(Downloads.fetch(source))
+    parts = sorted(tmp_path.glob("raw/downloads/*/*/*/part-*"))
+    assert len(parts) == 14
+    assert [line for part in parts for line in part.read_text().split()[1:]] == [str(n) for n in range(27)]
+
+    before = sorted(tmp_path.glob("raw/**/*"))
+    again = folder.save(Downloads.fetch(source))
+    assert sorted(tmp_path.glob("raw/**/*")) == before and again.outcomes.first().outcome == "saved"
+    records = numbered_records(folder.open(again.snapshots), ["report_id"])
+    assert_same_rows(records.collect(), [(1, n + 1, str(n)) for n in range(27)])
+
+
+def test_a_download_with_most_of_the_bytes_is_parsed_by_all_tasks(spark, tmp_path, as_on_a_cluster):
+    source = recorded(spark, tmp_path, long_download(1, 400) + long_download(2, 3))
+    per_task = source.page_from(source.positions()).where("feed_id = 1").groupBy(F.input_file_name()).count()
+    assert per_task.count() == 8 and per_task.agg(F.max("count")).first()[0] < 50
+
+
+def test_a_snapshot_is_not_chosen_until_all_its_parts_exist(spark, tmp_path, monkeypatch):
+    folder, source = SnapshotFolder(spark, str(tmp_path / "raw")), recorded(spark, tmp_path, long_download(1, 3))
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(AppendTable, "append")
+        folder.save(Downloads.fetch(source))
+    assert list(tmp_path.glob("raw/downloads/*/*/*/part-*")) and folder.freshest(datetime.now(UTC)).parts.isEmpty()
+    folder.save(Downloads.fetch(source))
+    assert folder.freshest(datetime.now(UTC)).parts.collect() == [(1, "report_id\n0\n1\n2\n")]
 
 
 def test_old_files_are_not_opened(spark, tmp_path):
@@ -167,19 +221,49 @@ def test_old_files_are_not_opened(spark, tmp_path):
     for path, modified in ((old, since.timestamp() - 1), (on_the_edge, since.timestamp())):
         path.write_text(path.name)
         os.utime(path, (modified, modified))
-    listing = SnapshotFolder(spark, str(tmp_path)).files(since)
+    fresh = SnapshotFolder(spark, str(tmp_path)).freshest(jobs.RECORDED_UNTIL)
     # Opening the old file would now fail.
     old.unlink()
-    assert [row.csv_text for row in listing.collect()] == ["edge.csv"]
+    assert [row.csv_text for row in fresh.parts.collect()] == ["edge.csv"]
 
 
 def test_a_download_may_span_many_blocks_of_pages(spark, sample_dir, as_on_a_cluster):
-    responses = read_table(spark, sample_dir, "feed_pages")
-    numbered = [
-        Downloads(responses, pages_per_block).records(complete=True).selectExpr("* EXCEPT (fields)", "fields.report_id")
-        for pages_per_block in (2, 1000)
-    ]
-    assert_same_rows(*[records.collect() for records in numbered])
+    source = RecordedPages(read_table(spark, sample_dir, "feed_pages"))
+    numbered = [Downloads.fetch(source, pages_per_block).records(complete=True) for pages_per_block in (2, 1000)]
+    assert_same_rows(*[records.selectExpr("* EXCEPT (fields)", "fields.report_id").collect() for records in numbered])
+
+
+@pytest.mark.parametrize(("tables", "page_size"), [("sample_dir", 1000), ("odd_dir", 1), ("odd_dir", 7)])
+def test_paging_through_a_feed_saves_every_record_in_order(spark, request, tables, page_size):
+    data_dir = request.getfixturevalue(tables)
+    served = sorted(table_rows(data_dir, "feed_records"), key=lambda row: row["record_id"])
+    expected = [(number, *as_read_from_csv(row, row)) for number, row in enumerate(served, start=1)]
+    assert_same_rows(jobs.page_through_feed(spark, data_dir, page_size=page_size).collect(), expected)
+
+
+def test_numbers_inside_nested_values_keep_their_digits(spark):
+    nested = '{"sum":12345678901234567890.5,"list":[1e400,-0,"2.50"]}'
+    responses = spark.createDataFrame(
+        [(200, f'[{{"a": {nested}, "b": [0.10], "c": "[1.0"}}]')], ["http_status", "response_text"]
+    )
+    assert parse_responses(responses).first().records == [{"a": nested, "b": "[0.10]", "c": "[1.0"}]
+
+
+def test_typed_loads_are_described_by_header(spark, csv_dir, database):
+    def described(table, files):
+        for name in {name for file in files for name in file.header if not name.startswith("Unnamed:")}:
+            cells = [cell for file in files for cell in file.column(name)]
+            dtype, filled = inferred_type(cells), [cell for cell in cells if cell is not None]
+            numbers = [float(cell) for cell in filled] if dtype in ("bigint", "double") else []
+            bad = sum(not re.fullmatch(r"(?a)\s*[+-]?\d+(\.\d+)?\s*", cell) for cell in filled)
+            extremes = min(numbers, default=None), max(numbers, default=None)
+            yield table, name, dtype, len(cells), cells.count(None), *extremes, bad if dtype == "string" else None
+
+    result = analyze_typed_loads(spark, csv_dir, database).collect()
+    downloaded = [path.read_bytes().decode() for path in Path(database.root).glob("snapshots/downloads/*/*/*/part-*")]
+    raw = [CsvFile(text) for text in [*downloaded, *(file["csv_text"] for file in fresh_snapshots(csv_dir).values())]]
+    master = [sheet for sheet in sheets(csv_dir).values() if sheet.accepted]
+    assert_same_rows(result, [*described("master", master), *described("raw", raw)])
 
 
 def test_the_exported_feed_sheet_has_every_month_in_order(spark, odd_dir, database):

@@ -7,9 +7,9 @@ from urllib.parse import parse_qs, urlsplit
 import pytest
 
 from farebox import cli
-from farebox.plans.feed.downloads import Downloads
 from farebox.plans.feed.raw_table import refresh_raw_table
 from farebox.plans.feed.snapshot_folder import SnapshotFolder
+from farebox.sources import paged_feed
 from farebox.sources.paged_feed import HttpPages, Paging, http_get
 from tests.compare import assert_same_rows
 
@@ -33,37 +33,40 @@ def feeds(spark):
     return spark.createDataFrame([(size, f"https://feed.invalid/{size}") for size in SIZES], "feed_id long, url string")
 
 
-def test_every_record_is_loaded_once(spark, feeds, tmp_path, database):
+def test_every_record_is_loaded_once_over_several_waves(spark, feeds, tmp_path, database, monkeypatch):
+    monkeypatch.setattr(paged_feed, "FIRST_WAVE_PAGES", 1)
     source = HttpPages(feeds, 1, paging())
-    raw = refresh_raw_table(SnapshotFolder(spark, str(tmp_path)), source, datetime.now(UTC), database)
-    expected = [(size, str(n)) for size in SIZES for n in range(size)]
+    raw = refresh_raw_table(SnapshotFolder(spark, str(tmp_path)), source, datetime.now(UTC), database).stored
+    expected = [(size, n) for size in SIZES for n in range(size)]
     assert_same_rows(raw.rows.select("feed_id", "report_id").collect(), expected)
-    assert raw.row_count == sum(SIZES) and not (tmp_path / "feed_id=0").exists()
+    assert raw.row_count == sum(SIZES) and not (tmp_path / "downloads" / "feed_id=0").exists()
 
 
-def test_a_failed_download_publishes_nothing_and_can_be_resumed(spark, feeds, tmp_path):
-    first = HttpPages(feeds, 1, paging(failing_offset=1000)).download()
-    stopped = Downloads(first)
-    SnapshotFolder(spark, str(tmp_path)).save(stopped)
-    assert [folder.name for folder in tmp_path.glob("feed_id=*")] == ["feed_id=999"]
-    assert_same_rows(stopped.restart_positions().collect(), [(size, 1, 1, 1000, 1000, 3) for size in SIZES[2:]])
+def test_a_failed_download_publishes_nothing_and_the_next_refresh_resumes_it(spark, feeds, tmp_path, database):
+    def refresh(download_id, failing_offset):
+        source = HttpPages(feeds, download_id, paging(failing_offset))
+        return refresh_raw_table(SnapshotFolder(spark, str(tmp_path)), source, datetime.now(UTC), database).stored
 
-    next_page_id = first.selectExpr("max(page_id) + 1").first()[0]
-    rest = HttpPages(feeds, 1, paging()).resume(stopped.restart_positions(), next_page_id)
-    assert rest.where("page_no = 0").isEmpty()
-    summary = Downloads(first.unionByName(rest)).summary.select("feed_id", "complete", "records_kept")
-    assert_same_rows(summary.collect(), [(size, True, size) for size in SIZES])
+    assert refresh(1, failing_offset=1000).row_count == 999
+    assert [folder.name for folder in tmp_path.glob("downloads/feed_id=*")] == ["feed_id=999"]
+    positions = database.table("restart_positions").drop("staged_at")
+    assert_same_rows(positions.collect(), [(size, 1, 1, 1000, 1000, 3) for size in SIZES[2:]])
+
+    # Asking for a first page again would now fail.
+    resumed = refresh(2, failing_offset=0).rows.select("feed_id", "report_id")
+    assert_same_rows(resumed.collect(), [(size, n) for size in SIZES for n in range(size)])
+    assert database.table("staged_pages").isEmpty()
 
 
 def test_page_addresses():
-    address = Paging(50, params={"$order": "id"}).page_url("https://feed.invalid/q?format=json", 2)
+    address = Paging(50, params={"$order": "id"}).page_url("https://feed.invalid/q?format=json", 100)
     assert address == "https://feed.invalid/q?format=json&$order=id&$limit=50&$offset=100"
 
 
 def test_an_array_of_anything_but_records_is_requested_again():
     answers = iter([(200, '["busy"]'), (200, '[{"report_id": 1}]')])
     patient = Paging(get=lambda url, timeout: next(answers), backoff_seconds=0)
-    assert [response[0] for response in patient.fetch_stripe("https://feed.invalid/q", 0)] == [0, 0]
+    assert [response[0] for response in patient.fetch_stripe("https://feed.invalid/q", [(0, 0), (1, 1000)])] == [0, 0]
 
 
 @pytest.mark.parametrize("setting", ["page_size", "attempts", "connections_per_feed"])
