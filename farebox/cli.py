@@ -28,7 +28,7 @@ from farebox.plans.warehouse.external import configured_database, publish_to_dat
 from farebox.plans.warehouse.master import MASTER_TABLE
 from farebox.session import build_session
 from farebox.sinks.database import Database, TableNotFoundError
-from farebox.sources.csv_files import OverlongRecordsError
+from farebox.sources.csv_files import MalformedCsvError
 from farebox.sources.paged_feed import HttpPages, Paging
 from farebox.streaming import jobs as streaming
 
@@ -38,9 +38,9 @@ log = logging.getLogger(__name__)
 _INPUT_ERRORS = (
     BuildRefusedError,
     FileNotFoundError,
+    MalformedCsvError,
     MissingColumnsError,
     NothingToLoadError,
-    OverlongRecordsError,
     TableNotFoundError,
 )
 
@@ -66,8 +66,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("farebox").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
+    target = Database(spark, arguments.database, arguments.root)
+    target.repair_catalog()
     try:
-        arguments.run(arguments, Database(spark, arguments.database, arguments.root))
+        arguments.run(arguments, target)
     except _INPUT_ERRORS as error:
         log.error("%s", error)
         return 1

@@ -3,27 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.arrays import pick
+from farebox.functions.numbers import to_plain_text
 from farebox.operators.joins import bounds_of
 from farebox.operators.partitioning import partition_by_range
-from farebox.operators.reshape import unpivot_parsed
+from farebox.operators.reshape import unpivot_typed
 from farebox.plans.warehouse.master import (
     FISCAL_FORMATS,
     RIDERS,
+    SERVICE_KEY,
     MonthColumn,
     agency_key,
     fiscal_figure,
     identified_rows,
     month_columns,
 )
-from farebox.sinks.database import Database
+from farebox.sinks.database import Database, Partitioned, StoredTable
 from farebox.sinks.scratch import checkpoint
 
 LOOKUP_KEY = ("agency_id", "year", "month")
+_AGENCY_RANGES = 16
 
 COSTS_TABLE = "costs_and_trips"
 METRICS_VIEW = "costs_and_trips_metrics"
@@ -45,32 +49,62 @@ def ridership(cleaned: DataFrame) -> DataFrame:
     return cleaned.withColumn("agency_id", agency_key(cleaned))
 
 
-def ridership_unpivoted(
-    wide: DataFrame, months: Sequence[MonthColumn] | None = None, ids: Sequence[str] = ("agency_id",)
-) -> DataFrame:
+def ridership_unpivoted(wide: DataFrame, months: Sequence[MonthColumn] | None = None) -> DataFrame:
     """The monthly fact: one row per row and month column. Nulls and repeats stay; nothing is summed."""
+    return month_cells(wide, months).select("agency_id", "month", "year", "rider")
+
+
+def month_cells(wide: DataFrame, months: Sequence[MonthColumn] | None = None, ids: Sequence[str] = ()) -> DataFrame:
+    """The monthly fact with some ``ids``, each cell's ``column_name``, and the ``fault`` of a malformed one."""
     by_name = {column.name: column for column in (month_columns(wide) if months is None else months)}
-    cells, order = unpivot_parsed(wide, ids, list(by_name), RIDERS.parse)
-    return cells.select(
+    cells = unpivot_typed(wide, ["agency_id", *ids], list(by_name))
+
+    def fault(cell: Column, cell_type: str) -> Column:
+        reason = RIDERS.fault(cell, cell_type)
+        found = F.struct(to_plain_text(cell, cell_type).alias("raw_value"), reason.alias("reason"))
+        return F.when(cell.isNotNull() & F.isnull("rider") & reason.isNotNull(), found)
+
+    return cells.rows.withColumn("rider", cells.apply(RIDERS.parse)).select(
+        "agency_id",
+        pick([by_name[name].month for name in cells.names], "slot", "int").alias("month"),
+        pick([by_name[name].year for name in cells.names], "slot", "int").alias("year"),
+        "rider",
         *ids,
-        pick([by_name[name].month for name in order], "slot", "int").alias("month"),
-        pick([by_name[name].year for name in order], "slot", "int").alias("year"),
-        F.col("val").alias("rider"),
+        pick(cells.names, "slot").alias("column_name"),
+        cells.apply(fault).alias("fault"),
     )
 
 
-def clustered_ridership(wide: DataFrame) -> DataFrame:
-    """The monthly fact laid out for lookups: files cover ranges of agencies and are sorted by lookup key.
+def for_lookups(fact: DataFrame) -> Partitioned:
+    """Lay out a monthly fact whose partitions are ranges of agencies: a folder per year, sorted by agency and month."""
+    return Partitioned(fact.sortWithinPartitions("year", "agency_id", "month"), ["year"])
+
+
+def clustered_ridership(wide: DataFrame) -> Partitioned:
+    """The monthly fact laid out for lookups, with one more column from which ``split_faults`` takes the report.
 
     The wide rows are shuffled, not the fact, which has as many times more rows as there are months.
     """
-    return ridership_unpivoted(partition_by_range(wide, ["agency_id"])).sortWithinPartitions(*LOOKUP_KEY)
+    cells = month_cells(partition_by_range(wide, ["agency_id"]), ids=SERVICE_KEY)
+    report = F.when(F.isnotnull("fault"), F.struct(*SERVICE_KEY, "column_name", "fault.raw_value", "fault.reason"))
+    return for_lookups(cells.withColumn("fault", report).drop(*SERVICE_KEY, "column_name"))
+
+
+def split_faults(written: StoredTable) -> tuple[StoredTable, DataFrame]:
+    """A stored ``clustered_ridership`` as the fact to publish and its malformed cells, so no cell is parsed twice."""
+    malformed = written.rows.where("fault.reason IS NOT NULL").select("fault.*")
+    return replace(written, rows=written.rows.drop("fault")), malformed
 
 
 def look_up_ridership(fact: DataFrame, lookups: DataFrame) -> DataFrame:
     """``fact_rows`` and ``riders`` of the stored fact for each distinct agency, year and month asked for."""
     keys = checkpoint(lookups.select(*LOOKUP_KEY).distinct())
-    groups = fact.where(bounds_of(keys)).groupBy(*LOOKUP_KEY)
+    # The fact's years have four digits, which bounds this list.
+    asked = keys.where(F.col("year").between(0, 9999)).groupBy("year").agg(F.collect_set("month")).collect()
+    in_years = F.col("year").isin([year for year, _ in asked])
+    in_periods = F.expr("year * 100 + month").isin([year * 100 + month for year, months in asked for month in months])
+    near_agencies = bounds_of(keys.select("agency_id"), _AGENCY_RANGES)
+    groups = fact.where(in_years & in_periods & near_agencies).groupBy(*LOOKUP_KEY)
     totals = groups.agg(F.count("*").alias("fact_rows"), F.sum("rider").alias("riders"))
     return keys.join(totals, list(LOOKUP_KEY), "left").fillna(0, "fact_rows")
 

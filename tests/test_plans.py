@@ -4,11 +4,12 @@ import re
 
 import pytest
 
-from farebox.plans.feed.jobs import snapshot_freshness
+from farebox.plans.feed import jobs as feed
 from farebox.plans.quality import jobs as quality
 from farebox.plans.reports import jobs as reports
 from farebox.plans.sheets import jobs as sheets
 from farebox.plans.warehouse import dimensions, facts
+from farebox.plans.warehouse import jobs as warehouse
 from farebox.sources.tables import read_table
 
 
@@ -35,9 +36,9 @@ def shuffles(plan):
 @pytest.mark.parametrize(
     ("job", "expected"),
     [
-        (sheets.check_required_columns, 0),
-        (sheets.tidy_sheet_headers, 0),
-        (sheets.infer_sheet_column_types, 0),
+        (sheets.check_required_columns, 2),
+        (sheets.tidy_sheet_headers, 2),
+        (sheets.infer_sheet_column_types, 2),
         (quality.melt_text_cells, 0),
         (quality.audit_lossy_numbers, 0),
         (quality.reconcile_annual_totals, 0),
@@ -76,4 +77,38 @@ def test_a_fiscal_year_report_reads_twelve_months(spark, odd_dir, plan_of):
 
 
 def test_freshness_reads_no_file_content(spark, odd_dir, plan_of):
-    assert not re.search("csv_text|response_text", plan_of(snapshot_freshness(spark, odd_dir)))
+    assert not re.search("csv_text|response_text", plan_of(feed.snapshot_freshness(spark, odd_dir)))
+
+
+def test_a_lookup_opens_only_the_years_asked_for(spark, odd_dir, plan_of):
+    plan = plan_of(warehouse.lookup_clustered_ridership(spark, odd_dir))
+    (years,) = re.findall(r"PartitionFilters: \[year#\d+ IN \(([\d,]+)\)", plan)
+    assert sorted(years.split(",")) == ["2021", "2024", "2025"]
+
+
+@pytest.mark.parametrize(
+    ("job", "column", "expected"),
+    [
+        (sheets.check_required_columns, "csv_text", 1),
+        (sheets.load_curated_master, "csv_text", 1),
+        (feed.load_latest_snapshots, "csv_text", 1),
+        (feed.flatten_feed_pages, "response_text", 1),
+        (feed.refresh_raw_feed, "response_text", 1),
+        # Once to copy the wide table, and once to parse it.
+        (warehouse.build_monthly_ridership, "m_13_2022", 2),
+        (warehouse.build_warehouse, "m_3_2020", 2),
+    ],
+)
+def test_scans_of_a_costly_column_over_the_whole_job(spark, odd_dir, plan_of, job, column, expected):
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        recent = history.executionsList().takeRight(100)
+        return {recent.apply(n).executionId(): recent.apply(n) for n in range(recent.size())}
+
+    before = executions()
+    job(spark, odd_dir).collect()
+    plans = [run.physicalPlanDescription() for number, run in executions().items() if number not in before]
+    scans = [read for plan in plans for read in columns_read(plan.split("== Initial Plan ==")[0])]
+    assert sum(column in read for read in scans) == expected

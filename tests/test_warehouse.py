@@ -31,11 +31,12 @@ def golden_master(spark, golden_path):
     return Database.scratch(spark, "golden").replace_table("master", as_master(read_csv(spark, golden_path))).rows
 
 
-@pytest.fixture(scope="module", params=["typed", "text"])
+@pytest.fixture(scope="module", params=["one layout", "typed", "text"])
 def golden(request, spark, golden_path, golden_master):
-    """The warehouse of the sheet, loaded with inferred types or as text."""
-    database = Database.scratch(spark, "golden")
-    master = golden_master if request.param == "typed" else load_master(spark, golden_path, database).master.rows
+    """The warehouse of the sheet, loaded by either reader, with inferred types or as text."""
+    database, master = Database.scratch(spark, "golden"), golden_master
+    if request.param != "one layout":
+        master = load_master(spark, golden_path, database, typed=request.param == "typed").master.rows
     WarehouseBuild(master, database).run_strict()
     return database
 
@@ -133,6 +134,23 @@ def test_a_stopped_build_resumes_to_the_result_of_an_unbroken_one(spark, odd_dir
     assert contents(database) == contents(unbroken)
 
 
+def test_a_build_does_not_resume_on_a_master_that_was_overwritten_in_place(spark, tmp_path, database):
+    def master(*agencies):
+        rows = [{"ntd_id": agency, "agency": "Name"} for agency in agencies]
+        return read_table(spark, write_table(tmp_path, "curated_master", rows), "curated_master")
+
+    WarehouseBuild(master(1), database, "nightly").write_tables(["agencies"])
+    with pytest.raises(ValueError, match="another master"):
+        WarehouseBuild(master(2, 3), database, "nightly")
+
+
+def test_a_strict_build_refuses_tables_that_do_not_fit_together(golden_master, database):
+    WarehouseBuild(golden_master.where("ntd_id = 1"), database, "nightly").write_tables(["agencies"])
+    with pytest.raises(BuildRefusedError, match="costs_and_trips foreign_key agency_id: 2"):
+        WarehouseBuild(golden_master, database, "nightly").run_strict()
+    assert not database.has_table("agencies")
+
+
 @pytest.mark.parametrize("months", [0, 300])
 def test_any_number_of_month_columns(spark, months):
     cells = ["format_number(1000 + id, 0)", "double(1000 + id)", "1000 + id"]
@@ -149,11 +167,11 @@ def test_reports_are_empty_without_month_columns(spark, golden_master, tmp_path,
     assert all_jobs()[name](spark, str(tmp_path)).collect() == []
 
 
-def test_the_files_of_the_monthly_fact_cover_separate_ranges_of_agencies(spark, sample_dir, as_on_a_cluster):
+def test_the_files_of_a_year_cover_separate_ranges_of_agencies(spark, sample_dir, as_on_a_cluster):
     ranges = []
-    for path in jobs.build_monthly_ridership(spark, sample_dir).inputFiles():
+    for path in [path for path in jobs.build_monthly_ridership(spark, sample_dir).inputFiles() if "year=2020" in path]:
         rows = pq.read_table(path.removeprefix("file://")).to_pylist()
-        keys = [(row["agency_id"], row["year"], row["month"]) for row in rows if row["agency_id"] is not None]
+        keys = [(row["agency_id"], row["month"]) for row in rows if row["agency_id"] is not None]
         assert keys == sorted(keys)
         ranges += [(keys[0][0], keys[-1][0])] if keys else []
     ranges.sort()
