@@ -1,4 +1,8 @@
-"""Jobs that bring stored tables up to date."""
+"""Jobs that bring stored tables up to date.
+
+A dimension is merged into the target's own table, so that runs accumulate. Where the target has none yet, it starts
+from the input table ``stored_<name>``.
+"""
 
 from __future__ import annotations
 
@@ -6,10 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators.constraints import check_foreign_key
 from farebox.operators.joins import upsert
+from farebox.operators.profile import column_statistics
+from farebox.plans.feed.jobs import refresh_raw_feed
+from farebox.plans.feed.raw_table import RAW_TABLE
 from farebox.plans.feed.records import agency_month_totals
 from farebox.plans.maintenance import ridership
 from farebox.plans.maintenance.dimensions import with_new_org_types, with_voted_org_types
-from farebox.plans.maintenance.master import EXPORT_ORDER, compact_and_analyze, in_export_order
+from farebox.plans.maintenance.master import (
+    EXPORT_ORDER,
+    analyze,
+    compact_and_analyze,
+    describe_loaded_columns,
+    in_export_order,
+)
+from farebox.plans.sheets.loading import load_master
 from farebox.plans.warehouse.dimensions import agencies
 from farebox.plans.warehouse.master import MASTER_TABLE, SERVICE_KEY
 from farebox.sinks.database import Database
@@ -20,7 +34,7 @@ from farebox.sources.tables import read_for_parsing, read_table
 def insert_new_org_types(spark: SparkSession, data_dir: str, target: Database | None = None) -> DataFrame:
     """Add the master's unseen organization types to the stored dimension without changing any id."""
     target = target or Database.scratch(spark, "warehouse")
-    stored = read_table(spark, data_dir, "stored_org_types")
+    stored = _dimension(target, data_dir, "org_types")
     extended = with_new_org_types(stored, read_table(spark, data_dir, MASTER_TABLE))
     written = target.replace_table("org_types", extended).rows
     return written.join(stored.withColumnRenamed("org_type_id", "prior_id"), "org_type", "left")
@@ -29,7 +43,7 @@ def insert_new_org_types(spark: SparkSession, data_dir: str, target: Database |
 def update_agency_org_types(spark: SparkSession, data_dir: str, target: Database | None = None) -> DataFrame:
     """Update the stored agencies' type ids from the master, and report the ids that still have no parent."""
     target = target or Database.scratch(spark, "warehouse")
-    stored, types = (read_table(spark, data_dir, name) for name in ("stored_agencies", "stored_org_types"))
+    stored, types = (_dimension(target, data_dir, name) for name in ("agencies", "org_types"))
     updated = checkpoint(with_voted_org_types(stored, types, read_table(spark, data_dir, MASTER_TABLE)))
     target.replace_tables(
         agencies=updated.select(*stored.columns),
@@ -42,17 +56,16 @@ def upsert_agencies(spark: SparkSession, data_dir: str, target: Database | None
     """Merge the master's agencies into the stored dimension, setting aside those without a name."""
     target = target or Database.scratch(spark, "warehouse")
     source = checkpoint(agencies(read_table(spark, data_dir, MASTER_TABLE)))
-    stored = read_table(spark, data_dir, "stored_agencies")
+    stored = _dimension(target, data_dir, "agencies")
     merged = checkpoint(upsert(stored, source.where("agency IS NOT NULL"), ["agency_id"]))
     target.replace_tables(agencies=merged.drop("action"), nameless_agencies=source.where("agency IS NULL"))
     return merged
 
 
 def merge_feed_into_ridership(spark: SparkSession, data_dir: str, target: Database | None = None) -> DataFrame:
-    """Upsert the feed's current figures into the agency-month table, which starts out from the master."""
+    """Upsert the feed's current figures into the agency-month table, after adding what the master has new."""
     table = ridership.agency_totals_table(target or Database.scratch(spark, "warehouse"))
-    if not table.partitions():
-        ridership.store_master_totals(table, read_for_parsing(spark, data_dir, MASTER_TABLE))
+    ridership.add_master_totals(table, read_for_parsing(spark, data_dir, MASTER_TABLE))
     return ridership.merge_totals(table, agency_month_totals(read_table(spark, data_dir, "feed_records")))
 
 
@@ -69,9 +82,29 @@ def compact_and_analyze_master(spark: SparkSession, data_dir: str, target: Datab
     return compact_and_analyze(read_table(spark, data_dir, MASTER_TABLE), target, MASTER_TABLE, SERVICE_KEY)
 
 
+def analyze_typed_loads(spark: SparkSession, data_dir: str, target: Database | None = None) -> DataFrame:
+    """Load the master and the raw table with inferred types, refresh their statistics, and describe each column."""
+    target = target or Database.scratch(spark, "typed")
+
+    def describe_master() -> DataFrame:
+        master = load_master(spark, read_table(spark, data_dir, "master_files"), target, allow_empty=True).master
+        statistics = analyze(target, MASTER_TABLE, SERVICE_KEY) if master.row_count else column_statistics(master.rows)
+        return describe_loaded_columns(master.rows, statistics, "master")
+
+    def describe_raw() -> DataFrame:
+        refresh_raw_feed(spark, data_dir, target)
+        return describe_loaded_columns(target.table(RAW_TABLE), analyze(target, RAW_TABLE, ["feed_id"]), "raw")
+
+    return describe_master().unionByName(describe_raw())
+
+
 def export_sorted_master(spark: SparkSession, data_dir: str, target: Database | None = None) -> DataFrame:
     """Export all master columns as CSV files in one total order, and return that order."""
     target = target or Database.scratch(spark, "curated")
     ordered = in_export_order(read_table(spark, data_dir, MASTER_TABLE))
     target.export_csv("sorted_master", ordered.drop("priority"))
     return ordered.select("position", *EXPORT_ORDER)
+
+
+def _dimension(target: Database, data_dir: str, name: str) -> DataFrame:
+    return target.table(name) if target.has_table(name) else read_table(target.spark, data_dir, f"stored_{name}")

@@ -1,36 +1,70 @@
-"""Compacting and exporting the stored master."""
+"""Compacting, analyzing and exporting stored tables."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from farebox.operators.columns import quoted
+from farebox.functions.arrays import constant_array
+from farebox.operators.columns import UNNAMED_PREFIX, quoted
 from farebox.operators.ordering import nulls_last, number_rows
-from farebox.operators.profile import column_statistics
+from farebox.operators.profile import column_statistics, non_numeric_profile
 from farebox.plans.warehouse.master import agency_key, status_priority
 from farebox.sinks.database import Database
 from farebox.sinks.scratch import run_together
+from farebox.sources.csv_tables import headers_of
 
 _WITHIN_AGENCY = ("priority", "agency", "hq_city", "hq_state", "mode_code", "tos")
 EXPORT_ORDER = ("ntd_id", *_WITHIN_AGENCY)
 
 
-def compact_and_analyze(rows: DataFrame, target: Database, table: str, keys: tuple[str, ...]) -> DataFrame:
-    """Rewrite a table into evenly sized files, refresh its statistics, and return those of its columns.
+def compact_and_analyze(rows: DataFrame, target: Database, table: str, keys: Sequence[str]) -> DataFrame:
+    """Rewrite a table into evenly sized files, and ``analyze`` it."""
+    target.replace_table(table, rows.hint("rebalance"))
+    return analyze(target, table, keys)
+
+
+def analyze(target: Database, table: str, keys: Sequence[str]) -> DataFrame:
+    """Refresh a table's statistics, and return those of its columns.
 
     The optimizer gets the table's size and the statistics of the ``keys`` that it is joined and filtered
     on. The statistics of all columns are stored beside the table as ``<table>_statistics``.
     """
-    compacted = target.replace_table(table, rows.hint("rebalance")).rows
-    analyze = f"ANALYZE TABLE {target.qualified(table)} COMPUTE STATISTICS FOR COLUMNS {', '.join(map(quoted, keys))}"
+    version, columns = target.current_version(table), ", ".join(map(quoted, keys))
     statistics, _ = run_together(
         target.spark,
-        lambda: target.replace_table(f"{table}_statistics", column_statistics(compacted)).rows,
-        lambda: target.spark.sql(analyze),
+        lambda: target.replace_table(f"{table}_statistics", column_statistics(target.table(table))).rows,
+        lambda: target.spark.sql(f"ANALYZE TABLE {version} COMPUTE STATISTICS FOR COLUMNS {columns}"),
     )
     return statistics
 
 
+def describe_loaded_columns(table: DataFrame, statistics: DataFrame, table_name: str) -> DataFrame:
+    """Per named header of a loaded table: its type, its ``statistics``, and how many texts are no numbers."""
+    types = dict(table.dtypes)
+    named = [
+        {"column_name": name, "header": header, "stored_type": types[name]}
+        for name, header in headers_of(table).items()
+        if not header.startswith(UNNAMED_PREFIX)
+    ]
+    columns = table.sparkSession.tvf.inline(
+        constant_array(named, "struct<column_name: string, header: string, stored_type: string>")
+    )
+    described = columns.join(statistics, "column_name").join(non_numeric_profile(table), "column_name", "left")
+    return described.select(
+        F.lit(table_name).alias("table_name"),
+        F.col("header").alias("column_name"),
+        "stored_type",
+        "row_count",
+        F.col("null_count").alias("null_cells"),
+        "min_value",
+        "max_value",
+        F.when(F.col("stored_type") == "string", F.coalesce("bad_rows", F.lit(0))).alias("bad_rows"),
+    )
+
+
 def in_export_order(master: DataFrame) -> DataFrame:
     """The master sorted by agency, each agency's preferred rows first, and numbered by ``position``."""
     keyed = master.withColumns({"_agency_id": agency_key(master), "priority": status_priority()})

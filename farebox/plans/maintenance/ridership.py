@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.periods import YearMonth
 from farebox.operators.joins import upsert
-from farebox.plans.warehouse.facts import LOOKUP_KEY, ridership, ridership_unpivoted
+from farebox.plans.warehouse.facts import LOOKUP_KEY, month_cells, ridership
 from farebox.plans.warehouse.master import identified_rows, month_columns
 from farebox.plans.warehouse.riders import MonthlyRiders
 from farebox.sinks.database import Database
@@ -18,9 +18,12 @@ _PERIOD = ("year", "month")
 
 
 def monthly_fact_table(database: Database) -> PartitionedTable:
-    """The monthly fact, in which every row carries the number of the load that wrote it."""
-    schema = "agency_id bigint, rider bigint, load_no int, year int, month int"
-    return PartitionedTable(database.spark, database.folder("ridership_by_period"), schema, _PERIOD)
+    """The monthly fact, in which every row carries the number of the load that wrote it.
+
+    A partition is one column of the master: ``digits`` tells the spellings ``m_1_2024`` and ``m_01_2024`` apart.
+    """
+    schema = "agency_id bigint, rider bigint, load_no int, year int, month int, digits int"
+    return PartitionedTable(database.spark, database.folder("ridership_by_period"), schema, (*_PERIOD, "digits"))
 
 
 def agency_totals_table(database: Database) -> PartitionedTable:
@@ -30,25 +33,39 @@ def agency_totals_table(database: Database) -> PartitionedTable:
 
 
 def append_missing_periods(fact: PartitionedTable, master: DataFrame, load_no: int) -> list[YearMonth]:
-    """Append the periods that the master has and the fact lacks, reading no other month; return them."""
-    stored = fact.partitions()
-    new = [column for column in month_columns(master) if (column.year, column.month) not in stored]
+    """Append the month columns that the master has and the fact lacks, reading no other; return their periods."""
+    stored, undated = fact.partitions(), len("m__YYYY")
+    new = [own for own in month_columns(master) if (own.year, own.month, len(own.name) - undated) not in stored]
     if new:
-        fact.replace_partitions(ridership_unpivoted(ridership(master), new).withColumn("load_no", F.lit(load_no)))
+        added = [F.lit(load_no).alias("load_no"), (F.length("column_name") - undated).alias("digits")]
+        fact.replace_partitions(month_cells(ridership(master), new).select(*LOOKUP_KEY, "rider", *added))
     return sorted({(column.year, column.month) for column in new})
 
 
 def period_summary(fact: PartitionedTable) -> DataFrame:
-    """For every stored period: the load that wrote it, its rows, and its riders."""
-    periods = fact.read().groupBy(*_PERIOD, "load_no")
-    return periods.agg(
-        F.count("*").alias("fact_rows"), F.count("rider").alias("filled_rows"), F.sum("rider").alias("riders")
+    """For every stored period: the first load that wrote to it, its rows, and its riders."""
+    return (
+        fact.read()
+        .groupBy(*_PERIOD)
+        .agg(
+            F.min("load_no").alias("load_no"),
+            F.count("*").alias("fact_rows"),
+            F.count("rider").alias("filled_rows"),
+            F.sum("rider").alias("riders"),
+        )
     )
 
 
-def store_master_totals(table: PartitionedTable, master: DataFrame) -> None:
-    """Fill the table of agency totals from the master."""
-    table.replace_partitions(MonthlyRiders(identified_rows(master)).by_month(["agency_id"]).drop("period"))
+def add_master_totals(table: PartitionedTable, master: DataFrame) -> None:
+    """Add the master's agency totals that the table lacks. Stored ones stay, since they may come from the feed."""
+    totals = MonthlyRiders(identified_rows(master)).by_month(["agency_id"]).drop("period")
+    if not table.partitions():
+        table.replace_partitions(totals)
+        return
+    stored = table.read()
+    missing = checkpoint(totals.join(stored, list(LOOKUP_KEY), "left_anti"))
+    if periods := _periods(missing):
+        table.replace_partitions(stored.where(table.is_in(periods)).unionByName(missing))
 
 
 def merge_totals(table: PartitionedTable, totals: DataFrame) -> DataFrame:

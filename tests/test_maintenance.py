@@ -10,6 +10,7 @@ from farebox.plans.warehouse.build import blocking_violations
 from farebox.sources.tables import read_table
 from tests.brute_force import split_csv
 from tests.compare import assert_same_rows
+from tests.samples import write_empty_tables, write_table
 
 
 def assert_same_frames(actual, expected):
@@ -42,6 +43,30 @@ def test_merging_the_feed_touches_only_its_months_and_only_once(spark, odd_dir,
     assert table.partitions() == partitions
 
 
+def test_merges_of_two_masters_into_one_target_accumulate(spark, tmp_path, database):
+    masters = [
+        {"ntd_id": 1, "agency": "First", "organization_type": "Zed", "m_01_2020": "5"},
+        {"ntd_id": 2, "agency": "Second", "organization_type": "Able", "m_2_2020": "7"},
+    ]
+    for number, master in enumerate(masters):
+        write_empty_tables(tmp_path / str(number))
+        data_dir = write_table(tmp_path / str(number), "curated_master", [master])
+        for job in (jobs.insert_new_org_types, jobs.upsert_agencies, jobs.update_agency_org_types):
+            job(spark, data_dir, database)
+        totals = jobs.merge_feed_into_ridership(spark, data_dir, database)
+    assert_same_rows(database.table("org_types").collect(), [(1, "Zed"), (2, "Able")])
+    assert_same_rows(database.table("agencies").collect(), [(1, "First", None, None, 1), (2, "Second", None, None, 2)])
+    assert_same_rows(totals.collect(), [(1, 2020, 1, 5, "kept"), (2, 2020, 2, 7, "kept")])
+
+
+def test_a_second_spelling_of_a_stored_month_is_appended(spark, database):
+    master = spark.range(1).selectExpr("id AS ntd_id", "3 AS m_1_2024", "4 AS m_01_2024")
+    fact = ridership.monthly_fact_table(database)
+    for load_no, seen in enumerate([master.drop("m_01_2024"), master, master], start=1):
+        ridership.append_missing_periods(fact, seen, load_no)
+    assert ridership.period_summary(fact).collect() == [(2024, 1, 1, 2, 2, 7)]
+
+
 def test_inserting_the_same_types_again_adds_nothing(spark, odd_dir, database):
     jobs.insert_new_org_types(spark, odd_dir, database)
     extended = database.table("org_types")
@@ -64,7 +89,7 @@ def test_compaction_keeps_the_rows_and_informs_the_optimizer(spark, odd_dir, dat
     jobs.compact_and_analyze_master(spark, str(tmp_path), database)
     assert_same_frames(database.table("curated_master"), master)
     assert len(database.table("curated_master").inputFiles()) == 1
-    described = dict(spark.sql(f"DESCRIBE EXTENDED {database.qualified('curated_master')} ntd_id").collect())
+    described = dict(spark.sql(f"DESCRIBE EXTENDED {database.current_version('curated_master')} ntd_id").collect())
     assert (described["min"], described["max"]) == ("1", "208")
 
 
