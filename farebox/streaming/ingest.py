@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators.joins import lookup_join
+from farebox.operators.layout import lasting_storage_names
 from farebox.operators.partitioning import spread
 from farebox.plans.sheets.facts import monthly_fact, record_months
 from farebox.plans.sheets.inspection import validate_sheets
@@ -51,7 +52,8 @@ class PageIngest(StreamJob):
 class SheetLoader(StreamJob):
     """Appends accepted sheets to ``master`` and ``ridership``, and rejected ones to ``quarantine``.
 
-    A batch brings the columns of its own sheets, so new months join the master as they appear.
+    A batch brings the columns of its own sheets, so new months join the master as they appear. Every column is
+    text and is named from its own header alone, so the master does not depend on how the sheets were batched.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -66,39 +68,40 @@ class SheetLoader(StreamJob):
         return self.ledger.read("file_id bigint, outcome string, loaded_rows bigint, fact_rows bigint")
 
     def _store(self, files: DataFrame, batch_no: int) -> None:
-        with cached(validate_sheets(spread(files), infer_numbers=True)) as sheets:
-            rows = {
-                self.master: master_rows(sheets),
-                self.ridership: monthly_fact(record_months(sheets)),
-                self.quarantine: rejections(sheets),
-            }
-            master, fact, _ = _append_all(self.spark, batch_no, rows)
-            # The ledger comes last and counts what was stored, so it never lists a file too early.
-            entries = sheets.selectExpr("file_id", "if(accepted, 'loaded', 'rejected') AS outcome")
-            for folder, name in ((master, "loaded_rows"), (fact, "fact_rows")):
-                stored = self.spark.read.schema("file_id bigint").parquet(folder)
-                entries = entries.join(stored.groupBy("file_id").agg(F.count("*").alias(name)), "file_id", "left")
-            self.ledger.append(entries.fillna(0), batch_no)
+        sheets = validate_sheets(files)
+        rows = {
+            self.master: master_rows(sheets, typed=False, name_others=lasting_storage_names),
+            self.ridership: monthly_fact(record_months(sheets)),
+            self.quarantine: rejections(sheets),
+        }
+        master, fact, _ = _append_all(self.spark, batch_no, rows)
+        # The ledger comes last and counts what was stored, so it never lists a file too early.
+        entries = sheets.where("cut_no = 0").selectExpr("file_id", "if(accepted, 'loaded', 'rejected') AS outcome")
+        for folder, name in ((master, "loaded_rows"), (fact, "fact_rows")):
+            stored = self.spark.read.schema("file_id bigint").parquet(folder)
+            entries = entries.join(stored.groupBy("file_id").agg(F.count("*").alias(name)), "file_id", "left")
+        self.ledger.append(entries.fillna(0), batch_no)
 
 
 class RecordDeduplicator(StreamJob):
     """Stores each ``record_id`` once, however long after the first delivery a copy arrives.
 
-    The stored table itself says which ids have been seen. ``dropDuplicates`` would keep every id a second
-    time as state, and would send all copies of a record to one task before dropping any.
+    The ids seen so far are keyed state, so a batch costs one lookup per record and never reads the stored table.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._records = AppendTable(spark, f"{root}/records", lookup_key="record_id")
+        self._records = AppendTable(spark, f"{root}/records")
 
     def result(self) -> DataFrame:
         """The distinct records."""
         return self._records.read(SCHEMAS["feed_records"])
 
+    def _transform(self, stream: DataFrame) -> DataFrame:
+        return stream.dropDuplicates(["record_id"])
+
     def _store(self, records: DataFrame, batch_no: int) -> None:
-        seen = self._records.look_up("record_id bigint", records.select("record_id").distinct(), before=batch_no)
-        self._records.append(records.distinct().join(seen, "record_id", "left_anti"), batch_no)
+        self._records.append(records, batch_no)
 
 
 class RecordValidator(StreamJob):

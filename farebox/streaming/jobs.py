@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators.layout import Layout, records_to_table
+from farebox.operators.layout import own_names, records_to_table
 from farebox.sinks.scratch import scratch_folder
 from farebox.sources.tables import read_table, stream_table
 from farebox.streaming.ingest import PageIngest, RecordDeduplicator, RecordValidator, SheetLoader
@@ -19,7 +19,7 @@ def stream_ingest_feed_pages(spark: SparkSession, data_dir: str, root: str | Non
     """Unpack arriving feed responses into a raw record table, setting failed responses aside."""
     job = PageIngest(spark, root or scratch_folder(spark, "page_ingest"))
     records = job.catch_up(stream_table(spark, data_dir, "feed_pages"))
-    return records_to_table(records, Layout.of(["report_id", "ntd_id", "report_date", "riders"]))
+    return records_to_table(records, own_names(["report_id", "ntd_id", "report_date", "riders"]))
 
 
 def stream_load_sheets(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.numbers import safe_ratio
 from farebox.operators.ordering import with_previous
-from farebox.plans.feed.records import VERSION_ORDER, current_records
+from farebox.plans.feed.records import VERSION_ORDER
 from farebox.plans.warehouse.master import state_label
 from farebox.sinks.incremental import AppendTable, KeyedTable
-from farebox.sinks.scratch import cached, run_together
+from farebox.sinks.scratch import checkpoint, run_together
 from farebox.streaming.base import StreamJob
+from farebox.streaming.state import with_earlier_versions
 
 LATE_AFTER_SECONDS = 24 * 60 * 60
+REMEMBERED_VERSIONS = 64
 
 
 class CurrentReports(StreamJob):
@@ -76,7 +78,7 @@ class MonthlyTotals(StreamJob):
 
     _GROUP = ("state", "mode_code", "year", "month")
     _GROUP_SCHEMA = "state string, mode_code string, year int, month int"
-    _REPORT_SCHEMA = "report_id bigint, updated_at timestamp_ntz, record_id bigint, riders bigint, vehicle_hours bigint"
+    _REPORT = (*VERSION_ORDER, "riders", "vehicle_hours", *_GROUP)
     # What one report adds to each of its group's sums.
     _SHARES = {
         "reports": "1",
@@ -90,9 +92,6 @@ class MonthlyTotals(StreamJob):
         super().__init__(spark, root)
         sums = ", ".join(f"{name} bigint" for name in self._SHARES)
         self._totals = KeyedTable(spark, f"{root}/totals", f"{self._GROUP_SCHEMA}, {sums}", self._GROUP)
-        self._reports = KeyedTable(
-            spark, f"{root}/reports", f"{self._REPORT_SCHEMA}, {self._GROUP_SCHEMA}", ["report_id"]
-        )
 
     def result(self) -> DataFrame:
         """One row per group that has a report."""
@@ -105,21 +104,16 @@ class MonthlyTotals(StreamJob):
 
     def _transform(self, stream: DataFrame) -> DataFrame:
         group = {"state": state_label(), "year": F.year("report_date"), "month": F.month("report_date")}
-        return stream.withColumns(group).select(*self._reports.columns)
-
-    def _store(self, records: DataFrame, batch_no: int) -> None:
-        # Both tables are read as they were before this batch, so repeating it gives the same changes.
-        report = F.struct(*self._reports.columns)
-        known = self._reports.read(before=batch_no, only=records.select("report_id").distinct())
-        pairs = current_records(records).select("report_id", report.alias("new"))
-        pairs = pairs.join(known.select("report_id", report.alias("old")), "report_id", "left")
-        with cached(pairs.where(F.isnull("old") | (_version("new") > _version("old")))) as revisions:
-            totals = self._revised_totals(revisions, self._totals.read(before=batch_no))
-            run_together(
-                self.spark,
-                lambda: self._totals.merge(totals, batch_no, delete_where=F.col("reports") == 0),
-                lambda: self._reports.merge(revisions.select("new.*"), batch_no),
-            )
+        return with_earlier_versions(stream.withColumns(group).select("report_id", *self._REPORT), keep=1)
+
+    def _store(self, versions: DataFrame, batch_no: int) -> None:
+        report = F.struct(*self._REPORT)
+        pairs = versions.groupBy("report_id").agg(
+            F.max(report).alias("new"), F.max(F.when(~F.col("is_new"), report)).alias("old")
+        )
+        # The totals are read as they were before this batch, so repeating it gives the same changes.
+        totals = self._revised_totals(pairs.where("new IS DISTINCT FROM old"), self._totals.read(before=batch_no))
+        self._totals.merge(totals, batch_no, delete_where=F.col("reports") == 0)
 
     def _revised_totals(self, revisions: DataFrame, totals: DataFrame) -> DataFrame:
         both = "inline(array(struct(1L AS sign, new AS report), struct(-1L AS sign, old AS report)))"
@@ -131,15 +125,12 @@ class MonthlyTotals(StreamJob):
         return revised.where("touched").drop("touched")
 
 
-def _version(report: str) -> Column:
-    return F.struct(*[F.col(report)[name] for name in VERSION_ORDER])
-
-
 class RevisionAlerts(StreamJob):
     """Keeps an alert for every version that changes its report's riders by more than half.
 
     A late version takes its place in the report's history, which can also withdraw the alert of the
-    version after it. The history is a table rather than per-key state, so its length is not limited.
+    version after it. Histories are keyed state. Only the rare one that has outgrown ``REMEMBERED_VERSIONS`` is read
+    from a table instead, so that its length is not limited.
     """
 
     _VERSION = "record_id bigint, report_id bigint, ntd_id bigint, riders bigint"
@@ -156,12 +147,15 @@ class RevisionAlerts(StreamJob):
 
     def _transform(self, stream: DataFrame) -> DataFrame:
         versions = stream.select("record_id", "report_id", "ntd_id", "riders", "updated_at")
-        return versions.where("riders IS NOT NULL")
-
-    def _store(self, versions: DataFrame, batch_no: int) -> None:
-        schema = f"{self._VERSION}, updated_at timestamp_ntz"
-        earlier = self._history.look_up(schema, versions.select("report_id").distinct(), before=batch_no)
-        known = versions.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+        return with_earlier_versions(versions.where("riders IS NOT NULL"), REMEMBERED_VERSIONS)
+
+    def _store(self, batch: DataFrame, batch_no: int) -> None:
+        remembered = checkpoint(batch)
+        versions = remembered.where("is_new").drop("is_new")
+        lengths = remembered.where("NOT is_new").groupBy("report_id").count()
+        outgrown = lengths.where(F.col("count") >= REMEMBERED_VERSIONS).select("report_id")
+        stored = self._history.look_up(f"{self._VERSION}, updated_at timestamp_ntz", outgrown, before=batch_no)
+        known = remembered.unionByName(stored.withColumn("is_new", F.lit(False)))
         distinct = known.groupBy(*versions.columns).agg(F.bool_and("is_new").alias("is_new"))
 
         steps = with_previous(distinct, ["report_id"], VERSION_ORDER, ["record_id", "riders", "is_new"])

@@ -8,12 +8,13 @@ import pytest
 
 from farebox.expected_sql import expected_sql
 from farebox.sinks.commits import Commits
+from farebox.sinks.incremental import AppendTable
 from farebox.sources.tables import stream_table
-from farebox.streaming import jobs
+from farebox.streaming import jobs, reports
 from farebox.streaming.ingest import PageIngest, SheetLoader
 from tests.brute_force import response_records, sheets, table_rows
 from tests.compare import assert_same_rows, run_sql
-from tests.samples import odd_tables, write_table
+from tests.samples import HEADER, odd_tables, write_table
 
 TABLES = odd_tables()
 SOURCES = {
@@ -107,6 +108,36 @@ def test_the_streamed_master_takes_in_new_months(spark, tmp_path):
     assert job.quarantine.read().select("file_id", "missing_columns").collect() == [(8, "Agency, TOS")]
 
 
+def test_the_streamed_master_is_the_same_in_one_batch_and_in_many(spark, tmp_path):
+    for file_id, header in enumerate(["Subsidy $", "Subsidy %"]):
+        sheet = {"file_id": file_id, "file_name": header, "csv_text": f"{header},{HEADER}\n{file_id}"}
+        data_dir = write_table(tmp_path / "data", "master_files", [sheet], f"part-{file_id}")
+
+    def master(files_per_batch):
+        job = SheetLoader(spark, str(tmp_path / f"job-{files_per_batch}"))
+        job.catch_up(stream_table(spark, data_dir, "master_files", files_per_batch))
+        return [row.asDict() for row in job.master.read().orderBy("file_id").collect()]
+
+    assert master(1) == (together := master(2))
+    assert sum(name.startswith("subsidy") for name in together[0]) == 2
+
+
+def test_only_a_history_that_outgrew_the_state_is_read_from_storage(spark, tmp_path, monkeypatch):
+    looked_up, look_up = set(), AppendTable.look_up
+
+    def noting_keys(table, schema, keys, before):
+        looked_up.update(key for (key,) in keys.collect())
+        return look_up(table, schema, keys, before)
+
+    monkeypatch.setattr(AppendTable, "look_up", noting_keys)
+    monkeypatch.setattr(reports, "REMEMBERED_VERSIONS", 10)
+    job = jobs.stream_revision_alerts
+    for part in range(3):
+        data_dir = deliver(tmp_path / "data", job, part, parts=3)
+        assert_same_rows(job(spark, data_dir, str(tmp_path / "job")).collect(), expected(job, data_dir))
+    assert looked_up == {1}
+
+
 def test_a_late_version_withdraws_an_alert_and_empties_a_group(spark, tmp_path):
     def version(record_id, day, riders, state):
         times = dict.fromkeys(("updated_at", "received_at"), datetime(2025, 1, day))
