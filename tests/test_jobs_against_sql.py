@@ -1,5 +1,7 @@
 """Every job that has a SQL statement must agree with it, and every job must cope with empty tables."""
 
+from pathlib import Path
+
 import pytest
 
 from farebox.cli import all_jobs
@@ -8,6 +10,8 @@ from tests.compare import assert_same_rows, run_sql
 
 JOBS = all_jobs()
 STATED = [name for name, job in JOBS.items() if expected_sql(job)]
+# The names and types that readers of each job's result rely on.
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
 
 
 def assert_agrees_with_sql(spark, name, data_dir):
@@ -26,8 +30,7 @@ def test_odd_rows_on_the_paths_for_large_tables(spark, odd_dir, as_on_a_cluster,
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    if name in STATED:
-        assert_agrees_with_sql(spark, name, empty_dir)
-    else:
-        assert JOBS[name](spark, empty_dir).collect() == []
+def test_empty_tables_and_the_promised_columns(spark, empty_dir, name):
+    result = JOBS[name](spark, empty_dir)
+    assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
+    assert_same_rows(result.collect(), run_sql(expected_sql(JOBS[name]), empty_dir) if name in STATED else [])
