@@ -16,7 +16,7 @@ from farebox.sinks.database import Database
 from farebox.sources.csv_files import read_csv
 from farebox.sources.tables import read_table
 from tests.compare import assert_same_rows
-from tests.samples import GOLDEN_SHEET
+from tests.samples import GOLDEN_SHEET, write_table
 
 
 @pytest.fixture(scope="module")
