@@ -99,9 +99,12 @@ class NumberFormat:
 
     def fault(self, cell: Column, cell_type: str = "string") -> Column:
         """``malformed`` or ``overflow`` for a cell that cannot be converted, otherwise null."""
+        return F.when(self._parse_or_null(cell, cell_type).isNull(), self.reason_for_null(cell, cell_type))
+
+    def reason_for_null(self, cell: Column, cell_type: str = "string") -> Column:
+        """The ``fault`` of a cell that is known to parse to null."""
         stripped = self._strip(cell, cell_type)
-        reason = F.when(matches_regex(stripped, WELL_FORMED_NUMBER), "overflow").otherwise("malformed")
-        return F.when(self._parse_or_null(cell, cell_type).isNull() & (stripped != ""), reason)
+        return F.when(matches_regex(stripped, WELL_FORMED_NUMBER), "overflow").when(stripped != "", "malformed")
 
     def _strip(self, cell: Column, cell_type: str) -> Column:
         return keep_chars(to_plain_text(cell, cell_type), self.chars)

@@ -1,72 +1,79 @@
 """Turning wide tables into long ones.
 
 Sheets gain a column every month, so nothing here builds one expression per column. Columns of one
-type are packed into an array and handled by a single expression, which keeps plans and generated code
-small at any width.
+type are packed into an array and handled by a single lambda, which keeps plans and generated code
+small at any width. Parsing after the unpivot would be several times slower, because the generated method
+grows too large for the JVM to compile.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from itertools import chain
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.arrays import constant_array, pick
+from farebox.functions.arrays import pick
 from farebox.functions.numbers import to_plain_text
 from farebox.operators.columns import array_of, columns_matching, evaluate_once, quoted, text_columns
 
 CellParser = Callable[[Column, str], Column]
 
 
-class TypedCells(NamedTuple):
-    """One row per input row and column, of any types. The column ``slot`` is the position in ``names``."""
+def _each_cell(
+    df: DataFrame, names: Sequence[str], convert: Callable[[Column, str, Column], Column]
+) -> tuple[Column, list[str]]:
+    """An array of ``convert(cell, cell_type, slot)``, and the order in which it holds the named columns."""
+    types = dict(df.dtypes)
+    by_type = defaultdict(list)
+    for name in names:
+        by_type[types[name]].append(name)
+    order = [name for group in by_type.values() for name in group]
 
-    rows: DataFrame
-    names: list[str]
-    counts_by_type: dict[str, int]
+    def convert_all(cell_type: str) -> Column:
+        group = by_type[cell_type]
+        cells, start = array_of(group).cast(f"array<{cell_type}>"), order.index(group[0]) if group else 0
+        return F.transform(cells, lambda cell, at: convert(cell, cell_type, start + at))
 
-    def apply(self, parser: CellParser) -> Column:
-        """``parser(cell, cell_type)`` of each row's cell. Unlike in a lambda, this runs as generated code."""
-        value, start = None, 0
-        for number, (cell_type, count) in enumerate(self.counts_by_type.items()):
-            own = parser(F.get(f"_cells_{number}", F.col("slot") - start), cell_type)
-            value = own if value is None else F.when(F.col("slot") >= start, own).otherwise(value)
-            start += count
-        return value
+    return F.concat(*map(convert_all, list(by_type) or ["string"])), order
 
 
-def _arrays_by_type(df: DataFrame, names: Sequence[str]) -> tuple[dict[str, list[str]], list[Column]]:
-    """The named columns of each type, and an array of each such group. There is always at least one."""
-    types, by_type = dict(df.dtypes), defaultdict(list)
-    for name in names:
-        by_type[types[name]].append(name)
-    groups = by_type or {"string": []}
-    return groups, [array_of(group).cast(f"array<{cell_type}>") for cell_type, group in groups.items()]
+def _parse_into_array(df: DataFrame, names: Sequence[str], parser: CellParser) -> tuple[DataFrame, list[str]]:
+    """Add the array ``_parsed``, and say in which order it holds the named columns."""
+    parsed, order = _each_cell(df, names, lambda cell, cell_type, _: parser(cell, cell_type))
+    return evaluate_once(df, _parsed=parsed), order
 
 
 def parse_columns(df: DataFrame, names: Sequence[str], parser: CellParser) -> DataFrame:
     """Replace each named column with ``parser(cell, cell_type)``."""
+    parsed, order = _parse_into_array(df, names, parser)
+    values = {name: f"_parsed[{slot}] AS {quoted(name)}" for slot, name in enumerate(order)}
+    return parsed.selectExpr(*[values.get(name, quoted(name)) for name in df.columns])
 
-    def parse_all(cell_type: str, cells: Column) -> Column:
-        return F.transform(cells, lambda cell: parser(cell, cell_type))
 
-    groups, arrays = _arrays_by_type(df, names)
-    parsed = evaluate_once(df, _parsed=F.concat(*map(parse_all, groups, arrays)))
-    values = {name: f"_parsed[{slot}] AS {quoted(name)}" for slot, name in enumerate(chain(*groups.values()))}
-    return parsed.selectExpr(*[values.get(name, quoted(name)) for name in df.columns])
+def unpivot_parsed(
+    df: DataFrame,
+    ids: Sequence[Column | str],
+    names: Sequence[str],
+    parser: CellParser,
+    explain: CellParser | None = None,
+) -> tuple[DataFrame, list[str]]:
+    """One row per input row and named column, of any types: the ids, a ``slot`` and the parsed ``val``.
+
+    ``explain`` is applied only to the cells that hold something but parse to null, and gives the column ``fault``.
+    Also returns the column name of each slot, from which callers ``pick`` what they need.
+    """
+    parsed, order = _parse_into_array(df, names, parser)
+    cells = F.posexplode("_parsed").alias("slot", "val")
+    if explain is None:
+        return parsed.select(*ids, cells), order
 
+    def fault(cell: Column, cell_type: str, slot: Column) -> Column:
+        return F.when(F.get("_parsed", slot).isNull() & cell.isNotNull(), explain(cell, cell_type))
 
-def unpivot_typed(df: DataFrame, ids: Sequence[Column | str], names: Sequence[str]) -> TypedCells:
-    """Unpivot columns whose types differ, keeping the ids. Cells keep their type until a parser is applied."""
-    groups, arrays = _arrays_by_type(df, names)
-    packed = df.select(*ids, *[cells.alias(f"_cells_{number}") for number, cells in enumerate(arrays)])
-    rows = packed.withColumn("slot", F.explode(constant_array(range(len(names)), "int")))
-    counts = {cell_type: len(group) for cell_type, group in groups.items()}
-    return TypedCells(rows, list(chain(*groups.values())), counts)
+    explained = parsed.withColumn("_faults", _each_cell(df, names, fault)[0])
+    return explained.select("*", cells).select(*ids, "slot", "val", F.get("_faults", "slot").alias("fault")), order
 
 
 def unpivot_columns(
@@ -85,9 +92,8 @@ def unpivot_columns(
 
 def unpivot_matching(df: DataFrame, ids: Sequence[Column | str], pattern: str) -> DataFrame:
     """Unpivot the columns whose name matches a regex, whatever their types, into plain text."""
-    cells = unpivot_typed(df, ids, columns_matching(df, pattern))
-    kept, name = map(quoted, cells.rows.columns[: len(ids)]), pick(cells.names, "slot")
-    return cells.rows.select(*kept, name.alias("column_name"), cells.apply(to_plain_text).alias("val"))
+    cells, order = unpivot_parsed(df, ids, columns_matching(df, pattern), to_plain_text)
+    return cells.withColumn("slot", pick(order, "slot")).withColumnRenamed("slot", "column_name")
 
 
 def melt_text_columns(df: DataFrame, ids: Sequence[Column | str] = ()) -> DataFrame:

@@ -12,7 +12,7 @@ from farebox.functions.arrays import pick
 from farebox.functions.numbers import to_plain_text
 from farebox.operators.joins import bounds_of
 from farebox.operators.partitioning import partition_by_range
-from farebox.operators.reshape import unpivot_typed
+from farebox.operators.reshape import unpivot_parsed
 from farebox.plans.warehouse.master import (
     FISCAL_FORMATS,
     RIDERS,
@@ -49,29 +49,31 @@ def ridership(cleaned: DataFrame) -> DataFrame:
     return cleaned.withColumn("agency_id", agency_key(cleaned))
 
 
-def ridership_unpivoted(wide: DataFrame, months: Sequence[MonthColumn] | None = None) -> DataFrame:
+def ridership_unpivoted(
+    wide: DataFrame, months: Sequence[MonthColumn] | None = None, ids: Sequence[str] = ("agency_id",)
+) -> DataFrame:
     """The monthly fact: one row per row and month column. Nulls and repeats stay; nothing is summed."""
-    return month_cells(wide, months).select("agency_id", "month", "year", "rider")
+    return month_cells(wide, months, ids).drop("column_name", "fault")
 
 
-def month_cells(wide: DataFrame, months: Sequence[MonthColumn] | None = None, ids: Sequence[str] = ()) -> DataFrame:
-    """The monthly fact with some ``ids``, each cell's ``column_name``, and the ``fault`` of a malformed one."""
+def month_cells(
+    wide: DataFrame, months: Sequence[MonthColumn] | None = None, ids: Sequence[str] = ("agency_id",)
+) -> DataFrame:
+    """The monthly fact with each cell's ``column_name``, and the ``fault`` of a malformed one."""
     by_name = {column.name: column for column in (month_columns(wide) if months is None else months)}
-    cells = unpivot_typed(wide, ["agency_id", *ids], list(by_name))
 
     def fault(cell: Column, cell_type: str) -> Column:
-        reason = RIDERS.fault(cell, cell_type)
-        found = F.struct(to_plain_text(cell, cell_type).alias("raw_value"), reason.alias("reason"))
-        return F.when(cell.isNotNull() & F.isnull("rider") & reason.isNotNull(), found)
-
-    return cells.rows.withColumn("rider", cells.apply(RIDERS.parse)).select(
-        "agency_id",
-        pick([by_name[name].month for name in cells.names], "slot", "int").alias("month"),
-        pick([by_name[name].year for name in cells.names], "slot", "int").alias("year"),
-        "rider",
+        raw_value, reason = to_plain_text(cell, cell_type), RIDERS.reason_for_null(cell, cell_type)
+        return F.struct(raw_value.alias("raw_value"), reason.alias("reason"))
+
+    cells, order = unpivot_parsed(wide, ids, list(by_name), RIDERS.parse, fault)
+    return cells.select(
         *ids,
-        pick(cells.names, "slot").alias("column_name"),
-        cells.apply(fault).alias("fault"),
+        pick([by_name[name].month for name in order], "slot", "int").alias("month"),
+        pick([by_name[name].year for name in order], "slot", "int").alias("year"),
+        F.col("val").alias("rider"),
+        pick(order, "slot").alias("column_name"),
+        "fault",
     )
 
 
@@ -85,8 +87,9 @@ def clustered_ridership(wide: DataFrame) -> Partitioned:
 
     The wide rows are shuffled, not the fact, which has as many times more rows as there are months.
     """
-    cells = month_cells(partition_by_range(wide, ["agency_id"]), ids=SERVICE_KEY)
-    report = F.when(F.isnotnull("fault"), F.struct(*SERVICE_KEY, "column_name", "fault.raw_value", "fault.reason"))
+    cells = month_cells(partition_by_range(wide, ["agency_id"]), ids=["agency_id", *SERVICE_KEY])
+    finding = F.struct(*SERVICE_KEY, "column_name", "fault.raw_value", "fault.reason")
+    report = F.when(F.isnotnull("fault.reason"), finding)
     return for_lookups(cells.withColumn("fault", report).drop(*SERVICE_KEY, "column_name"))
 
 
