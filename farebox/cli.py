@@ -21,14 +21,14 @@ from farebox.plans.models import jobs as models
 from farebox.plans.quality import jobs as quality
 from farebox.plans.reports import jobs as reports
 from farebox.plans.sheets import jobs as sheets
-from farebox.plans.sheets.loading import NothingToLoadError, load_master, load_uniform_master
+from farebox.plans.sheets.loading import NothingToLoadError, load_master, load_pieced_master, load_uniform_master
 from farebox.plans.warehouse import jobs as warehouse
 from farebox.plans.warehouse.build import TABLES, BuildRefusedError, WarehouseBuild
 from farebox.plans.warehouse.external import configured_database, publish_to_database
 from farebox.plans.warehouse.master import MASTER_TABLE
 from farebox.session import build_session
 from farebox.sinks.database import Database, TableNotFoundError
-from farebox.sources.csv_files import MalformedCsvError
+from farebox.sources.csv_files import MalformedCsvError, read_pieces
 from farebox.sources.paged_feed import HttpPages, Paging
 from farebox.streaming import jobs as streaming
 
@@ -97,7 +97,9 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("load-master", _load_master)
     load.add_argument("path", help="a CSV sheet, or a folder or glob of sheets")
-    load.add_argument("--one-layout", action="store_true", help="all files share one header and may be of any size")
+    shape = load.add_mutually_exclusive_group()
+    shape.add_argument("--one-sheet", action="store_true", help="a single file of any size, with any line breaks")
+    shape.add_argument("--one-layout", action="store_true", help="all files share one header and may be of any size")
     load.add_argument("--multi-line", action="store_true", help="with --one-layout: cells may hold line breaks")
 
     build = command("build", _build)
@@ -129,7 +131,9 @@ def _refresh_feed(arguments: argparse.Namespace, target: Database) -> None:
 
 def _load_master(arguments: argparse.Namespace, target: Database) -> None:
     """Replace the master table with curated CSV sheets."""
-    if arguments.one_layout:
+    if arguments.one_sheet:
+        load_pieced_master(read_pieces(target.spark, arguments.path), target)
+    elif arguments.one_layout:
         load_uniform_master(target.spark, arguments.path, target, arguments.multi_line)
     else:
         load_master(target.spark, arguments.path, target).rejected.rows.show(truncate=False)

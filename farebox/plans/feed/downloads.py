@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.numbers import safe_ratio
 from farebox.functions.periods import utc_literal
+from farebox.operators.columns import evaluate_once
 from farebox.operators.joins import lookup_join
 from farebox.operators.layout import discover_fields, layout_of, records_to_table
 from farebox.operators.ordering import running_totals
@@ -137,7 +138,8 @@ class Downloads:
         """
         others = F.map_filter("fields", lambda key, value: ~key.isin(*RECORD_FIELDS) & value.isNotNull())
         pairs = F.transform(F.sort_array(F.map_entries(others)), lambda pair: F.concat_ws("=", pair.key, pair.value))
-        records = self.records(complete=True).withColumn("other_fields", F.nullif(F.array_join(pairs, ";"), F.lit("")))
+        listed = evaluate_once(self.records(complete=True), other_fields=F.array_join(pairs, ";"))
+        records = listed.withColumn("other_fields", F.nullif("other_fields", F.lit("")))
         keys = discover_fields(self.pages(complete=True), F.col("keys"))
         return records_to_table(records, layout_of(keys, RECORD_FIELDS, records.columns))
 

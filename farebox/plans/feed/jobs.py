@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,17 +52,15 @@ def download_feed_snapshots(spark: SparkSession, data_dir: str, target: Database
 
 
 def page_through_feed(
-    spark: SparkSession,
-    data_dir: str,
-    target: Database | None = None,
-    now: datetime = RECORDED_UNTIL,
-    page_size: int = 1000,
+    spark: SparkSession, data_dir: str, target: Database | None = None, page_size: int = 1000
 ) -> DataFrame:
     """Download the log of records as one feed of unknown length, save it in order, and read the snapshot back."""
     target = target or Database.scratch(spark, "raw")
-    table = read_table(spark, data_dir, "feed_records")
-    folder = SnapshotFolder(spark, target.folder("record_snapshots"))
-    saved = download_snapshots(folder, TablePages(table, "record_id", now, page_size), now, target)
+    # In a namespace of its own, this feed's staged pages cannot meet those of the regional feeds.
+    own = Database(spark, f"{target.name}_record_feed", target.folder("record_feed"))
+    table, now = read_table(spark, data_dir, "feed_records"), datetime.now(UTC)
+    folder = SnapshotFolder(spark, own.folder("snapshots"))
+    saved = download_snapshots(folder, TablePages(table, "record_id", now, page_size), now, own)
     (download,) = saved.outcomes.collect()
     log.info("The download ended as %s, with %d rows saved", download.outcome, download.record_count or 0)
     typed = [F.col(name).cast(dtype) for name, dtype in table.dtypes]

@@ -21,7 +21,7 @@ from farebox.plans.feed.snapshots import MAX_AGE
 from farebox.sinks.database import Database, StoredTable
 from farebox.sinks.scratch import materialize, run_together
 from farebox.sources.csv_parts import parse_in_parts
-from farebox.sources.csv_tables import survey_columns, typed_table
+from farebox.sources.csv_tables import infer_columns, typed_table
 from farebox.sources.csv_text import csv_records, parse_csv
 from farebox.sources.paged_feed import DOWNLOAD_KEY, PageSource
 
@@ -49,7 +49,7 @@ class SnapshotRecords:
 
     def __init__(self, parts: DataFrame, keep: Sequence[str]):
         self._parsed, self._keep = materialize(parse_in_parts(parts.select(*keep, "csv_text"))), keep
-        found = survey_columns(self._parsed)
+        found = infer_columns(self._parsed)
         self._types = {header: dtype for header, dtype in found.items() if not header.startswith(UNNAMED_PREFIX)}
         self._layout = layout_of(self._types, RECORD_FIELDS, keep)
 

@@ -24,7 +24,8 @@ def load_curated_master(spark: SparkSession, data_dir: str, target: Database | N
 def load_one_large_sheet(spark: SparkSession, data_dir: str, target: Database | None = None) -> DataFrame:
     """Replace the master with a single sheet of any size, with inferred types, and return its cost fact."""
     target = target or Database.scratch(spark, "curated")
-    return costs_and_trips(load_pieced_master(read_table(spark, data_dir, "large_sheet"), target).rows)
+    pieces = read_table(spark, data_dir, "large_sheet")
+    return costs_and_trips(load_pieced_master(pieces, target, allow_empty=True).rows)
 
 
 def sheets_to_cost_metrics(spark: SparkSession, data_dir: str, target: Database | None = None) -> DataFrame:

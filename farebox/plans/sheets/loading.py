@@ -19,7 +19,7 @@ from farebox.sinks.database import Database, StoredTable
 from farebox.sinks.scratch import materialize
 from farebox.sources.csv_files import OverlongRecordsError, list_files, read_csv
 from farebox.sources.csv_pieces import join_pieces
-from farebox.sources.csv_tables import survey_columns, typed_table
+from farebox.sources.csv_tables import infer_columns, typed_table
 from farebox.sources.csv_text import csv_records, parse_csv
 
 log = logging.getLogger(__name__)
@@ -72,7 +72,7 @@ def master_rows(sheets: DataFrame, typed: bool, name_others: Callable[..., Layou
     If ``typed``, a column takes the type that its cells fit in all sheets. Numbers in text columns are respelled.
     """
     accepted = sheets.where("accepted")
-    found = dict.fromkeys(REQUIRED_HEADERS, "string") | survey_columns(accepted)
+    found = dict.fromkeys(REQUIRED_HEADERS, "string") | infer_columns(accepted)
     types = found if typed else dict.fromkeys(found, "string")
     return typed_table(respell_numbers(accepted), FILE_COLUMNS, master_names(types, name_others), types)
 
@@ -102,11 +102,11 @@ def load_master(
     return LoadedMaster(master, rejected, sheets)
 
 
-def load_pieced_master(pieces: DataFrame, target: Database) -> StoredTable:
+def load_pieced_master(pieces: DataFrame, target: Database, allow_empty: bool = False) -> StoredTable:
     """Replace the master with one sheet of any size that is given as pieces of its text, inferring types.
 
     Cells may hold line breaks, and all tasks share the work. A missing header or an overlong record is an error.
-    A sheet without records leaves the earlier master in place.
+    A sheet without records leaves the earlier master in place, which is an error without ``allow_empty``.
     """
     parts = materialize(inspect_parts(parse_csv(join_pieces(pieces))))
     missing, overlong = parts.agg(F.max("missing"), F.sum("overlong_records")).first()
@@ -114,12 +114,8 @@ def load_pieced_master(pieces: DataFrame, target: Database) -> StoredTable:
         raise MissingColumnsError("The sheet", missing)
     if overlong:
         raise OverlongRecordsError(f"{overlong} records have more cells than the header")
-    types = dict.fromkeys(REQUIRED_HEADERS, "string") | survey_columns(parts)
-    stored = target.stage(MASTER_TABLE, typed_table(parts, [], master_names(types), types))
-    if stored.row_count:
-        target.publish({MASTER_TABLE: stored})
-    log.info("Loaded %d rows into %s", stored.row_count, target.qualified(MASTER_TABLE))
-    return stored
+    types = dict.fromkeys(REQUIRED_HEADERS, "string") | infer_columns(parts)
+    return _replace_master(typed_table(parts, [], master_names(types), types), target, allow_empty)
 
 
 def load_uniform_master(spark: SparkSession, path: str, target: Database, multi_line: bool = False) -> StoredTable:
@@ -127,6 +123,14 @@ def load_uniform_master(spark: SparkSession, path: str, target: Database, multi_
 
     Files are split across tasks as they are read, unless ``multi_line`` allows line breaks in cells.
     """
-    stored = target.replace_table(MASTER_TABLE, as_master(read_csv(spark, path, multi_line)))
+    return _replace_master(as_master(read_csv(spark, path, multi_line)), target, allow_empty=False)
+
+
+def _replace_master(rows: DataFrame, target: Database, allow_empty: bool) -> StoredTable:
+    stored = target.stage(MASTER_TABLE, rows)
+    if stored.row_count:
+        target.publish({MASTER_TABLE: stored})
+    elif not allow_empty:
+        raise NothingToLoadError("The sheet has no record")
     log.info("Loaded %d rows into %s", stored.row_count, target.qualified(MASTER_TABLE))
     return stored

@@ -18,7 +18,7 @@ HEADER_KEY = "header"
 _WITH_NULLS = {"bigint": "double", "boolean": "string", None: "double"}
 
 
-def survey_columns(parsed: DataFrame) -> dict[str, str]:
+def infer_columns(parsed: DataFrame) -> dict[str, str]:
     """The type of every header of the files, leaving out those that are unnamed and hold no value.
 
     A file that lacks a column counts as holding nulls in it.

@@ -11,6 +11,7 @@ not trimmed. A short record is padded with nulls; the surplus of an overlong one
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,7 +89,13 @@ def with_tidy_header(files: DataFrame) -> DataFrame:
     A blank name at position N becomes ``Unnamed: N``. The repeats of a name end in ``.1``, ``.2`` and so on,
     passing over names that the header has already: ``a,a,a.1`` gives ``a``, ``a.2`` and ``a.1``.
     """
+    trimmed, distinct = _tidying_steps()
+    return evaluate_once(evaluate_once(files, header=trimmed), header=distinct)
 
+
+# Building these expressions takes a thousand calls into the JVM, which a stream would repeat in every batch.
+@cache
+def _tidying_steps() -> tuple[Column, Column]:
     def named(raw: Column, position: Column) -> Column:
         name = F.regexp_replace(raw, r"(?U)\A\s++|\s++\z", "")
         return F.when(name == "", F.format_string(f"{UNNAMED_PREFIX} %d", position)).otherwise(name)
@@ -98,26 +105,31 @@ def with_tidy_header(files: DataFrame) -> DataFrame:
         suffixed = F.transform("header", lambda _, at: F.concat_ws(".", name, at + 1))
         return F.when(earlier == 0, name).otherwise(F.element_at(F.array_except(suffixed, "header"), earlier))
 
-    trimmed = evaluate_once(files, header=F.transform("raw_header", named))
     has_repeats = F.size(F.array_distinct("header")) < F.size("header")
-    return evaluate_once(trimmed, header=F.when(has_repeats, F.transform("header", numbered)).otherwise(trimmed.header))
+    distinct = F.when(has_repeats, F.transform("header", numbered)).otherwise(F.col("header"))
+    return F.transform("raw_header", named), distinct
+
+
+@cache
+def _parsing_steps() -> tuple[Column, Column, Column]:
+    """The first record of ``csv_text``, the cells of that ``_line``, and the cells of all other records."""
+    text, line = without_byte_order_mark(F.col("csv_text")), F.col("_line")
+    records = F.transform(
+        F.filter(F.regexp_extract_all(text, F.lit(RECORD), 0), lambda _, position: position > 0),
+        lambda record: F.transform(split_record(record), null_if_token),
+    )
+    return F.regexp_extract(text, RECORD, 0), F.when(line != "", split_record(line)).otherwise(F.array()), records
 
 
 def parse_headers(files: DataFrame) -> DataFrame:
     """Add ``raw_header`` and ``header`` from the first record of ``csv_text``; empty for an empty file."""
-    first = evaluate_once(files, _line=F.regexp_extract(without_byte_order_mark(files.csv_text), RECORD, 0))
-    cells = F.when(first._line != "", split_record(first._line)).otherwise(F.array())
-    return with_tidy_header(first.withColumn("raw_header", cells).drop("_line"))
+    line, cells, _ = _parsing_steps()
+    return with_tidy_header(evaluate_once(files, _line=line).withColumn("raw_header", cells).drop("_line"))
 
 
 def parse_csv(files: DataFrame) -> DataFrame:
     """Replace ``csv_text`` with ``raw_header``, ``header`` and ``records``, an array of arrays of cells."""
-    lines = F.regexp_extract_all(without_byte_order_mark(F.col("csv_text")), F.lit(RECORD), 0)
-    records = F.transform(
-        F.filter(lines, lambda _, position: position > 0),
-        lambda line: F.transform(split_record(line), null_if_token),
-    )
-    return evaluate_once(parse_headers(files), records=records).drop("csv_text")
+    return evaluate_once(parse_headers(files), records=_parsing_steps()[2]).drop("csv_text")
 
 
 def csv_columns(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -5,6 +5,8 @@ A response is *good* if its status is 200 and its text is a JSON array of object
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +56,14 @@ def parse_responses(responses: DataFrame, exact_numbers: bool = True) -> DataFra
 
     Nested values become compact JSON. Callers that look only at keys can skip ``exact_numbers``.
     """
+    framed, records, as_written = _parsing_steps()
+    pages = evaluate_once(evaluate_once(responses, _framed=framed), records=records).drop("_framed")
+    return evaluate_once(pages, records=as_written) if exact_numbers else pages
+
+
+@cache
+def _parsing_steps() -> tuple[Column, Column, Column]:
+    """Built once, because that takes a thousand calls into the JVM."""
     text = F.col("response_text")
     # The parser stops after the first JSON value. Making the text an element of a longer array turns
     # anything that trails it into a syntax error.
@@ -65,9 +75,7 @@ def parse_responses(responses: DataFrame, exact_numbers: bool = True) -> DataFra
         & F.map_contains_key(F.get(F.get("_framed", 1), 0), "end of response")
         & F.forall(body, lambda record: record.isNotNull())
     )
-    records = F.when(good, F.transform(body, _last_value_wins))
-    pages = evaluate_once(evaluate_once(responses, _framed=parsed), records=records).drop("_framed")
-    return evaluate_once(pages, records=_numbers_as_written(F.col("records"), text)) if exact_numbers else pages
+    return parsed, F.when(good, F.transform(body, _last_value_wins)), _numbers_as_written(F.col("records"), text)
 
 
 def parse_pages(responses: DataFrame) -> DataFrame:

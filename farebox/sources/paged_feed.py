@@ -134,7 +134,7 @@ class TablePages(PageSource):
         self._rows = number_rows(objects, ["key"], "n").selectExpr("n - 1 AS n", "object")
 
     def downloads(self) -> DataFrame:
-        started = int(self.now.replace(tzinfo=self.now.tzinfo or UTC).timestamp())
+        started = round(self.now.timestamp() * 1000)
         return self._rows.sparkSession.range(1).selectExpr("id AS feed_id", f"{started}L AS download_id")
 
     def answer(self, requests: DataFrame) -> DataFrame:

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from farebox.plans.feed import jobs
 from farebox.plans.feed.downloads import RECORD_FIELDS, Downloads
-from farebox.plans.feed.raw_table import numbered_records, refresh_raw_table
+from farebox.plans.feed.raw_table import download_snapshots, numbered_records, refresh_raw_table
 from farebox.plans.feed.snapshot_folder import SnapshotFolder
 from farebox.plans.maintenance.jobs import analyze_typed_loads
 from farebox.sinks.incremental import AppendTable
 from farebox.sources.csv_files import read_csv
 from farebox.sources.json_pages import parse_responses
-from farebox.sources.paged_feed import RecordedPages
+from farebox.sources.paged_feed import RecordedPages, TablePages
 from farebox.sources.tables import read_table
 from tests.brute_force import (
     CsvFile,
@@ -241,6 +241,26 @@ def test_paging_through_a_feed_saves_every_record_in_order(spark, request, table
     assert_same_rows(jobs.page_through_feed(spark, data_dir, page_size=page_size).collect(), expected)
 
 
+def test_after_a_failed_request_only_the_pages_from_the_gap_on_are_requested(spark, tmp_path, database):
+    class Flaky(TablePages):
+        failing_offset, least_offset = 20, None
+
+        def answer(self, requests):
+            self.least_offset = requests.agg(F.min("page_offset")).first()[0]
+            status = F.when(F.col("page_offset") == self.failing_offset, 503).otherwise(200)
+            return super().answer(requests).withColumn("http_status", status)
+
+    now, folder = datetime.now(UTC), SnapshotFolder(spark, str(tmp_path))
+    source = Flaky(spark.range(40), "id", now, page_size=10)
+    assert download_snapshots(folder, source, now, database).outcomes.first().outcome == "failed"
+    assert not list(tmp_path.iterdir())
+
+    source.failing_offset, source.page_size = -1, 7
+    saved = download_snapshots(folder, source, now, database)
+    records = numbered_records(folder.open(saved.snapshots), ["id"]).drop("feed_id")
+    assert source.least_offset == 20 and sorted(records.collect()) == [(n + 1, str(n)) for n in range(40)]
+
+
 def test_numbers_inside_nested_values_keep_their_digits(spark):
     nested = '{"sum":12345678901234567890.5,"list":[1e400,-0,"2.50"]}'
     responses = spark.createDataFrame(
