@@ -37,6 +37,7 @@ def importance_sample(
 
     ``target`` is any frame with a ``text`` column. The ``keep_share`` of all rows (rounded) with the highest
     scores are kept. Both models count the words and word pairs of whole texts in ``buckets`` hash buckets.
+    Fewer ``passage_words`` flatten the weights, and so make the sample more varied.
 
     A text without words has a null weight and is never kept. Repeated rows tie, and rows that tie with the last
     one chosen are kept too. Without any target words all weights are 0, which gives a uniform sample.

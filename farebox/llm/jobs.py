@@ -49,7 +49,7 @@ def resample_by_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and its verdict under the thresholds of its language and source."""
-    return quality_rules.judge_documents(_documents(spark, data_dir)).drop("key")
+    return quality_rules.rate_documents(_documents(spark, data_dir)).drop("key")
 
 
 def pack_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -42,7 +42,7 @@ SIGNALS = {
 }
 
 
-def judge_documents(docs: DataFrame, fence: float = 3.0, min_group: int = 100) -> DataFrame:
+def rate_documents(docs: DataFrame, fence: float = 3.0, min_group: int = 100) -> DataFrame:
     """One row per row of ``docs``: ``key``, ``doc_id``, the ``COUNTS``, ``base_failed``, ``kept``, ``outliers``.
 
     A document fails the base rules with under 50 words, or with over half of its words in repeated three-word
@@ -68,8 +68,8 @@ def judge_documents(docs: DataFrame, fence: float = 3.0, min_group: int = 100) -
 
 
 def filter_documents(docs: DataFrame, **options: float) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that ``judge_documents`` keeps."""
-    return keep_keys(docs, judge_documents(docs, **options).where("kept"), document_key("lang", "source"))
+    """The rows of ``docs``, with all their columns, that ``rate_documents`` keeps."""
+    return keep_keys(docs, rate_documents(docs, **options).where("kept"), document_key("lang", "source"))
 
 
 def measure(docs: DataFrame) -> DataFrame:

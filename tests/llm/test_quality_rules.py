@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from farebox.llm import jobs, quantiles
-from farebox.llm.quality_rules import COUNTS, filter_documents, judge_documents
+from farebox.llm.quality_rules import COUNTS, filter_documents, rate_documents
 from farebox.sources.tables import read_table
 from tests.compare import assert_same_rows
 from tests.llm.made_up import awkward_rows, corpus, document, prose, with_clashing_columns, words_of
@@ -28,10 +28,10 @@ def test_counts_of_random_and_awkward_texts(spark):
     rng = random.Random(0)
     texts = ["".join(rng.choices("aab#𝔸\xa0    \n\n\r\x0b", k=rng.randint(0, 400))) for _ in range(300)]
     rows = awkward_rows() + [document(100 + n, text) for n, text in enumerate([*texts, "again " * 50_000])]
-    judged = judge_documents(with_clashing_columns(corpus(spark, rows)))
+    rated = rate_documents(with_clashing_columns(corpus(spark, rows)))
     expected = [(row["doc_id"], *counts_of(row["text"])) for row in rows]
-    assert_same_rows(judged.select("doc_id", *COUNTS, "base_failed").collect(), expected)
-    assert judged.where("kept IS NULL OR base_failed AND kept").isEmpty()
+    assert_same_rows(rated.select("doc_id", *COUNTS, "base_failed").collect(), expected)
+    assert rated.where("kept IS NULL OR base_failed AND kept").isEmpty()
 
 
 def test_merged_sketches_give_the_quantiles_of_all_values(spark):
@@ -53,9 +53,9 @@ def test_the_same_text_passes_where_it_is_usual_and_fails_elsewhere(spark, as_on
     strays = [
         document(1000, marked_up(0)), document(1001, marked_up(0), source="new"), document(1002, marked_up(0), "zz")
     ]
-    judged = judge_documents(corpus(spark, rows + strays))
+    rated = rate_documents(corpus(spark, rows + strays))
     assert_same_rows(
-        judged.where("NOT kept").select("doc_id", "outliers").collect(), [(n, ["symbols"]) for n in (1000, 1001, 1002)]
+        rated.where("NOT kept").select("doc_id", "outliers").collect(), [(n, ["symbols"]) for n in (1000, 1001, 1002)]
     )
 
 
