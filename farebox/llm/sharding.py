@@ -39,7 +39,8 @@ def assign_shards(docs: DataFrame, shards: int, stratum: str = "source", seed: i
     plan = cut.groupBy(F.col("key").alias(key)).agg(F.sort_array(F.collect_list(place)).alias(places))
 
     delivery = F.row_number().over(Window.partitionBy(key).orderBy(key))
-    placed = keyed.join(plan, key).withColumn(places, F.element_at(places, delivery))
+    # With the stored key on the left, the window reuses the join's partitioning.
+    placed = plan.join(keyed, key).withColumn(places, F.element_at(places, delivery))
     return placed.withColumns({name: F.col(places)[name] for name in ("shard", "slot")}).drop(key, places)
 
 
