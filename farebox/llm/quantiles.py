@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.005
@@ -31,8 +31,15 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
     """Per group, the number ``n`` of values and, under each name, the least value with that share at or below it."""
-    group = Window.partitionBy(*keys)
-    reached = F.sum("n").over(group.orderBy("bucket")) / F.sum("n").over(group)
-    value = 2 * F.pow(F.lit(_GROWTH), "bucket") / (1 + _GROWTH)
-    wanted = [F.min(F.when(F.col("reached") >= share, value)).alias(name) for name, share in shares.items()]
-    return sketches.withColumn("reached", reached).groupBy(*keys).agg(F.sum("n").alias("n"), *wanted)
+
+    def quantile(share: float) -> Column:
+        def step(reached: Column, entry: Column) -> Column:
+            further = F.struct(entry["bucket"].alias("bucket"), (reached["n"] + entry["n"]).alias("n"))
+            return F.when(reached["n"] < share * F.col("n"), further).otherwise(reached)
+
+        last = F.aggregate("buckets", F.col("buckets")[0].withField("n", F.lit(0).cast("long")), step)
+        return 2 * F.pow(F.lit(_GROWTH), last["bucket"]) / (1 + _GROWTH)
+
+    buckets = F.sort_array(F.collect_list(F.struct("bucket", "n")))
+    whole = sketches.groupBy(*keys).agg(buckets.alias("buckets"), F.sum("n").alias("n"))
+    return whole.select(*keys, "n", *[quantile(share).alias(name) for name, share in shares.items()])
