@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def inspect_parts(parsed: DataFrame) -> DataFrame:
     ).withColumn("accepted", F.expr("size(missing) = 0 AND overlong_records = 0"))
 
 
-def validate_sheets(files: DataFrame) -> DataFrame:
+def validate_sheets(files: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """Parse the files once, into a stored table of inspected parts that also say which columns are ``numeric``.
 
     A file is accepted, and a column of it numeric, only if that holds in every one of its parts.
@@ -36,7 +38,7 @@ def validate_sheets(files: DataFrame) -> DataFrame:
         return F.forall("records", lambda record: F.coalesce(is_plain_number(F.get(record, position)), F.lit(True)))
 
     inspected = inspect_parts(parse_in_parts(files.select(*FILE_COLUMNS, "csv_text")))
-    parts = materialize(inspected.withColumn("numeric", F.transform("header", is_numeric)))
+    parts = store(inspected.withColumn("numeric", F.transform("header", is_numeric)))
     cut_files = parts.where("cut_no = 1").select("file_id")
     if cut_files.isEmpty():
         return parts
@@ -46,7 +48,7 @@ def validate_sheets(files: DataFrame) -> DataFrame:
     seen = F.collect_set("numeric")
     in_all_parts = F.aggregate(seen, seen[0], lambda a, b: F.zip_with(a, b, lambda x, y: x & y))
     wholes = findings.groupBy("file_id").agg(F.bool_and("accepted").alias("_accepted"), in_all_parts.alias("_numeric"))
-    per_part = materialize(lookup_join(findings.select("file_id", "cut_no"), wholes, ["file_id"]))
+    per_part = store(lookup_join(findings.select("file_id", "cut_no"), wholes, ["file_id"]))
     overruled = {name: F.coalesce(f"_{name}", name) for name in ("accepted", "numeric")}
     joined = parts.join(broadcast_if_small(per_part), ["file_id", "cut_no"], "left")
     return joined.withColumns(overruled).drop("_accepted", "_numeric")

@@ -14,7 +14,7 @@ from farebox.plans.sheets.facts import monthly_fact, record_months
 from farebox.plans.sheets.inspection import validate_sheets
 from farebox.plans.sheets.loading import master_rows, rejections
 from farebox.sinks.incremental import AppendTable
-from farebox.sinks.scratch import cached, materialize, run_together
+from farebox.sinks.scratch import cached, checkpoint, materialize, run_together
 from farebox.sources.json_pages import parse_responses
 from farebox.sources.tables import SCHEMAS
 from farebox.streaming.base import StreamJob
@@ -68,7 +68,8 @@ class SheetLoader(StreamJob):
         return self.ledger.read("file_id bigint, outcome string, loaded_rows bigint, fact_rows bigint")
 
     def _store(self, files: DataFrame, batch_no: int) -> None:
-        sheets = validate_sheets(files)
+        # Unlike a scratch table, a checkpoint is removed by Spark once the batch is done with it.
+        sheets = validate_sheets(files, store=checkpoint)
         rows = {
             self.master: master_rows(sheets, typed=False, name_others=lasting_storage_names),
             self.ridership: monthly_fact(record_months(sheets)),
