@@ -47,7 +47,9 @@ def test_soft_memberships_meet_their_targets(short_mixed_texts, classifier):
     assert 0 <= min(row.rate for row in rows) < 0.01 and max(row.rate for row in rows) <= 8
     targets = sum(row.n_tokens for row in rows) * np.array([1, 2]) / 6
     assert domain_tokens(rows, "rate") == pytest.approx(targets, rel=1e-3)
-    assert domain_tokens(rows, "copies") == pytest.approx(targets, rel=0.05)
+    # Rounding a rate at random adds the variance of a coin toss with the odds of its fraction.
+    variance = sum(row.rate % 1 * (1 - row.rate % 1) * (row.n_tokens * np.array(row.posterior)) ** 2 for row in rows)
+    assert np.all(np.abs(domain_tokens(rows, "copies") - targets) < 3 * np.sqrt(variance))
     assert Counter(row.doc_id for row in mixture.resample(short_mixed_texts).collect()) == +Counter(
         {row.doc_id: row.copies for row in rows}
     )
