@@ -110,13 +110,16 @@ def best_fit(
 
 
 def _pack_group(group: pa.Table, capacity: int) -> pa.Table:
-    """Longest pieces first, but the commonest source before all others: each of its pieces needs a bin to itself."""
+    """Longest pieces first, but the commonest source before all others: each of its pieces needs a bin to itself.
+
+    Empty pieces come last, whatever their source, and get no place.
+    """
     ties = ["key", "copy_no", "token_start", "source", "cluster"]
     by_length = group.sort_by([("n_tokens", "descending"), *[(name, "ascending") for name in ties]])
-    sources = by_length["source"].to_pylist()
+    sources, sizes = by_length["source"].to_pylist(), by_length["n_tokens"].to_pylist()
     commonest = mode(sources)
-    pieces = by_length.take(sorted(range(len(sources)), key=lambda at: sources[at] != commonest))
-    lengths = [length for length in pieces["n_tokens"].to_pylist() if length]
+    order = sorted(range(len(sources)), key=lambda at: (sizes[at] == 0, sources[at] != commonest))
+    pieces, lengths = by_length.take(order), [sizes[at] for at in order if sizes[at]]
     places = best_fit(lengths, _bits(pieces["source"]), _bits(pieces["cluster"]), capacity)
     first_bin, unplaced = pieces["group"][0].as_py() * _BINS_PER_GROUP, [None] * (len(pieces) - len(places))
     bins = pa.array([first_bin + number for number, _ in places] + unplaced, pa.int64())

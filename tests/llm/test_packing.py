@@ -44,6 +44,14 @@ def test_bins_are_full_and_free_of_conflicts_across_groups(spark):
     assert sum(piece.n_tokens for piece in pieces) == sum(map(len, texts)) > 0.98 * 100 * len(bins)
 
 
+def test_empty_texts_in_any_source_do_not_displace_other_pieces(spark):
+    texts = [("a", "v" * 6), ("a", "w" * 5), ("a", ""), ("a", None), ("b", "x" * 4), ("b", ""), ("c", "y" * 3)]
+    docs = corpus(spark, [document(n, text, source=source) for n, (source, text) in enumerate(texts)])
+    pieces = pack_documents(docs, F.length("text"), 10).collect()
+    places = {piece.doc_id: (piece.bin_id, piece.bin_offset) for piece in pieces}
+    assert places == {0: (0, 0), 4: (0, 6), 1: (1, 0), 6: (1, 5), **dict.fromkeys([2, 3, 5], (None, None))}
+
+
 def test_the_rules_can_be_lifted(spark):
     docs = corpus(spark, [document(n, "same") for n in range(6)])
     assert pack_documents(docs, F.lit(1), 8, F.lit(None), F.lit(None)).select("bin_id").distinct().count() == 1
