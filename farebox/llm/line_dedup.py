@@ -48,12 +48,13 @@ def remove_shared_blocks(
     """
     lines = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
     split = docs.where(F.col("text").isNotNull()).select(document_key().alias("key"), lines.alias("lines"))
+    # One outline per document: a second delivery would be aligned with the first, and match in every line.
     outlines = materialize(
         split.select(
             "key",
             F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
             F.transform("lines", F.length).alias("lengths"),
-        )
+        ).dropDuplicates(["key"])
     )
     pairs = materialize(_overlapping_pairs(outlines, rare_documents, min_block_chars, passage_chars))
     mask = unused_name(docs, "deleted")
@@ -81,7 +82,7 @@ def _overlapping_pairs(outlines: DataFrame, rare_documents: int, min_block_chars
     )
     lines = filled.select("key", F.size("lines").alias("n_lines"), F.posexplode("lines").alias("at", "line"))
     known = lookup_join(lines.select("key", "n_lines", "at", "line.*"), materialize(holders), ["hash"])
-    seen = known.where("earlier < key").repartition("key").distinct()
+    seen = known.where("earlier < key")
 
     runs = seen.withColumn("run", F.col("at") - F.row_number().over(Window.partitionBy("key").orderBy("at")))
     run = Window.partitionBy("key", "run")

@@ -82,3 +82,10 @@ def test_a_line_repeated_without_end_takes_one_pass():
 def test_awkward_rows_stay_as_they_are(awkward, nothing):
     assert Counter(remove_shared_blocks(awkward).drop("n_lines_removed").collect()) == Counter(awkward.collect())
     assert remove_shared_blocks(nothing).collect() == []
+
+
+def test_a_repeated_row_loses_only_what_an_earlier_document_holds(spark):
+    shared, first, own = (prose(name, 60) for name in ("shared", "first", "own"))
+    rows = [document(1, f"{first}\n{shared}")] * 2 + [document(2, f"{shared}\n{own}")] * 3
+    result = remove_shared_blocks(corpus(spark, rows)).select("doc_id", "text", "n_lines_removed").collect()
+    assert sorted(result) == [(1, f"{first}\n{shared}", 0)] * 2 + [(2, own, 1)] * 3
