@@ -23,7 +23,7 @@ from farebox.operators.ordering import running_totals
 from farebox.operators.partitioning import broadcast_if_small
 from farebox.sinks.database import Database
 from farebox.sinks.scratch import checkpoint, materialize
-from farebox.sources.json_pages import parse_responses
+from farebox.sources.json_pages import parse_pages, parse_responses
 from farebox.sources.paged_feed import DOWNLOAD_KEY, PageSource
 
 POSITIONS_TABLE = "restart_positions"
@@ -98,6 +98,11 @@ class Downloads:
         """Page through all of a source's downloads from the start."""
         return cls(source.page_from(source.positions()), pages_per_block)
 
+    @classmethod
+    def of_responses(cls, responses: DataFrame) -> Downloads:
+        """The downloads in a table of responses. Nothing has to be requested, so each text is parsed where it lies."""
+        return cls(materialize(parse_pages(responses)))
+
     @cached_property
     def summary(self) -> DataFrame:
         """One row per download: whether it is ``complete``, and what its pages up to the first gap hold."""

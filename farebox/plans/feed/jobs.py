@@ -71,14 +71,14 @@ def resume_feed_download(
     spark: SparkSession, data_dir: str, target: Database | None = None, now: datetime = RECORDED_UNTIL
 ) -> DataFrame:
     """Stage the pages of unfinished downloads, apart from all snapshots, and store where each resumes."""
-    downloads = Downloads.fetch(RecordedPages(read_table(spark, data_dir, "feed_pages")))
+    downloads = Downloads.of_responses(read_for_parsing(spark, data_dir, "feed_pages"))
     return downloads.stage_unfinished(target or Database.scratch(spark, "raw"), now)
 
 
 def flatten_feed_pages(spark: SparkSession, data_dir: str, target: Database | None = None) -> DataFrame:
     """Store the records of all complete downloads as one table with a column per key."""
     target = target or Database.scratch(spark, "raw")
-    downloads = Downloads.fetch(RecordedPages(read_table(spark, data_dir, "feed_pages")))
+    downloads = Downloads.of_responses(read_for_parsing(spark, data_dir, "feed_pages"))
     stored = target.replace_table("downloaded_records", downloads.record_table())
     return stored.rows.select(*DOWNLOAD_KEY, "record_no", *RECORD_FIELDS, "other_fields")
 

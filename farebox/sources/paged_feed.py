@@ -105,7 +105,8 @@ class RecordedPages(PageSource):
         # Texts are dealt out by request, so that a download of any size is parsed by all tasks.
         partitions = full_parallelism(requests.sparkSession)
         recorded, wanted = (side.repartition(partitions, *REQUEST) for side in (self._recorded(), requests))
-        return recorded.join(wanted, list(REQUEST), "left_semi")
+        # Without the hint, few requests would be broadcast and the texts would stay in the tasks that scanned them.
+        return recorded.join(wanted.hint("shuffle_hash"), list(REQUEST), "left_semi")
 
     def page_from(self, positions: DataFrame) -> DataFrame:
         """A recording can answer only the requests that were made then, so these make up the one wave."""

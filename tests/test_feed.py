@@ -198,7 +198,10 @@ def test_a_snapshot_of_many_parts_keeps_its_order_and_is_saved_once(spark, tmp_p
     assert_same_rows(records.collect(), [(1, n + 1, str(n)) for n in range(27)])
 
 
-def test_a_download_with_most_of_the_bytes_is_parsed_by_all_tasks(spark, tmp_path, as_on_a_cluster):
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10MB"])
+def test_a_download_with_most_of_the_bytes_is_parsed_by_all_tasks(spark, tmp_path, settings, broadcast_limit):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.adaptive.autoBroadcastJoinThreshold", broadcast_limit)
     source = recorded(spark, tmp_path, long_download(1, 400) + long_download(2, 3))
     per_task = source.page_from(source.positions()).where("feed_id = 1").groupBy(F.input_file_name()).count()
     assert per_task.count() == 8 and per_task.agg(F.max("count")).first()[0] < 50
