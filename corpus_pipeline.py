@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages of ``farebox.llm`` operators.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of input tables. All
-but the last return the columns that they were given. The operators' docstrings say what becomes of null, empty
-and repeated rows; an empty input gives an empty result.
+but the last return the columns that they were given, extra ones too, whatever their names. Texts of any length are
+processed whole, a null id counts as the latest, and an empty input gives an empty result.
 """
 
 from __future__ import annotations
@@ -20,12 +20,20 @@ from farebox.sources.tables import read_table
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that importance resampling draws towards the well-rated ones. Texts without words go."""
+    """Keep the documents that importance resampling draws towards the well-rated ones.
+
+    Null and blank texts go; nulls in other columns reject nothing. Repeated rows share a verdict, and rows that tie
+    with the last one drawn stay.
+    """
     return keep_keys(docs, jobs.quality_sample(spread(docs), read_table(spark, sf_dir, "labels")).where("kept"))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the blocks of lines that earlier documents hold. A document that this leaves blank goes."""
+    """Delete the blocks of lines that earlier documents hold, and count ``n_chars`` anew.
+
+    A document that this leaves blank goes, but one that came null or blank stays. Repeated rows take nothing from
+    each other. Of two texts under one id, that with the smaller hash is the earlier.
+    """
     removed = unused_name(docs, "removed")
     shortened = remove_shared_blocks(spread(docs), count_as=removed)
     kept = shortened.where((F.col(removed) == 0) | F.col("text").rlike(r"\S"))
@@ -33,17 +41,29 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group linked by a five-word Jaccard similarity of 0.8 or more."""
+    """Keep the first document of each group linked by a five-word Jaccard similarity of 0.8 or more.
+
+    Null and blank texts are linked to nothing and stay. Of repeated rows one stays. Of two texts under one id, that
+    with the smaller hash is the first.
+    """
     return drop_near_duplicates(spread(docs))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large domains and repeat documents of the small ones, for the same number of tokens in all."""
+    """Thin out the large domains and repeat documents of the small ones, for the same number of tokens in all.
+
+    Null and blank texts have no tokens and go. Domains are read from the text, so a row with a null ``lang`` is mixed
+    like any other. Repeated rows each count and get the same number of copies.
+    """
     return jobs.domain_mixture(spread(docs), read_table(spark, sf_dir, "labels")).resample(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence that holds no other piece of its source or its text."""
+    """Place every piece of every row in a sequence that holds no other piece of its source or its text.
+
+    A null or empty text is one empty piece in no sequence, and a null source conflicts with no other. Repeated rows
+    are all placed and told apart by ``copy_no``. Ties in length go to the earlier document.
+    """
     return jobs.sequence_plan(spread(docs))
 
 
