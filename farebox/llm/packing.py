@@ -79,10 +79,11 @@ def packed_sequences(docs: DataFrame, pieces: DataFrame, tokenizer: Tokenizer) -
     texts = docs.select(document_key().alias("key"), "text").join(per_document, "key").dropDuplicates(["key"])
     cut = texts.select(tokenizer.encode("text").alias("ids"), "pieces").select("ids", F.inline("pieces"))
     own = F.slice("ids", F.col("token_start").cast("int") + 1, F.col("n_tokens").cast("int")).alias("ids")
-    parts = F.sort_array(F.collect_list(F.struct("bin_offset", "doc_id", "n_tokens", own))).alias("parts")
+    # Sliced ahead of the aggregation, which would otherwise spill all of a document's tokens once per piece.
+    sliced = cut.select("bin_id", F.struct("bin_offset", "doc_id", "n_tokens", own).alias("part"))
     return (
-        cut.groupBy("bin_id")
-        .agg(parts)
+        sliced.groupBy("bin_id")
+        .agg(F.sort_array(F.collect_list("part")).alias("parts"))
         .selectExpr("bin_id", "flatten(parts.ids) AS token_ids", "parts.doc_id AS doc_ids", "parts.n_tokens AS lengths")
     )
 
