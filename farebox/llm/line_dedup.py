@@ -1,6 +1,6 @@
 """Deleting the blocks of lines that a document shares with an earlier one.
 
-A rare line pairs each document that holds it with the first document that does. The two are aligned by patience
+A shared line pairs each document that holds it with the first document that does. The two are aligned by patience
 diff on their line hashes, and the aligned blocks are deleted from the later one. A document therefore has at
 most one partner per line, however many copies there are, and the first holder of a line never loses it.
 """
@@ -28,20 +28,11 @@ _PAIRS_PER_SALT = 10_000
 _MASKS_PER_BATCH = 1000
 
 
-def remove_shared_blocks(
-    docs: DataFrame,
-    rare_documents: int = 50,
-    min_block_chars: int = 40,
-    passage_chars: int = 100,
-    count_as: str = "n_lines_removed",
-) -> DataFrame:
+def remove_shared_blocks(docs: DataFrame, min_block_chars: int = 40, count_as: str = "n_lines_removed") -> DataFrame:
     """``docs`` with shared blocks deleted from ``text``, and the number of deleted lines as ``count_as``.
 
-    Lines end at line feeds and are compared without the white space around them. A line is rare if at most
-    ``rare_documents`` documents hold it. A more common line is no sign of overlap by itself, but pairs documents
-    too where it stands in a run of already seen lines that has ``passage_chars`` characters or is the whole
-    text. So a passage is found however often it was copied. An aligned block is deleted if it has
-    ``min_block_chars`` characters; shorter ones may be equal by chance.
+    Lines end at line feeds and are compared without the white space around them. A block is deleted if it has
+    ``min_block_chars`` characters, however many documents hold it; shorter ones may be equal by chance.
 
     Blank lines neither match nor interrupt a block, and go with a block that encloses them. Null and empty texts
     stay as they are, and a full copy is left blank. Repeated rows are one document: all get the same text.
@@ -56,7 +47,7 @@ def remove_shared_blocks(
             F.transform("lines", F.length).alias("lengths"),
         ).dropDuplicates(["key"])
     )
-    pairs = materialize(_overlapping_pairs(outlines, rare_documents, min_block_chars, passage_chars))
+    pairs = materialize(_overlapping_pairs(outlines, min_block_chars))
     mask = unused_name(docs, "deleted")
     marked = with_results(docs, _deletions(outlines, pairs, min_block_chars).withColumnRenamed("deleted", mask))
     untouched = F.col(mask).isNull()
@@ -70,7 +61,7 @@ def remove_shared_blocks(
     ).drop(mask)
 
 
-def _overlapping_pairs(outlines: DataFrame, rare_documents: int, min_block_chars: int, passage_chars: int) -> DataFrame:
+def _overlapping_pairs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
     """The distinct pairs of a document's ``key`` and an ``earlier`` one that are worth aligning."""
     both = F.arrays_zip(F.col("hashes").alias("hash"), F.col("lengths").alias("length"))
     filled = outlines.select("key", F.filter(both, lambda line: line["length"] > 0).alias("lines"))
@@ -80,15 +71,13 @@ def _overlapping_pairs(outlines: DataFrame, rare_documents: int, min_block_chars
         .agg(F.min("key").alias("earlier"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    lines = filled.select("key", F.size("lines").alias("n_lines"), F.posexplode("lines").alias("at", "line"))
-    known = lookup_join(lines.select("key", "n_lines", "at", "line.*"), materialize(holders), ["hash"])
+    lines = filled.select("key", F.posexplode("lines").alias("at", "line"))
+    known = lookup_join(lines.select("key", "at", "line.*"), materialize(holders), ["hash"])
     seen = known.where("earlier < key")
 
     runs = seen.withColumn("run", F.col("at") - F.row_number().over(Window.partitionBy("key").orderBy("at")))
-    run = Window.partitionBy("key", "run")
-    sized = runs.withColumns({"chars": F.sum("length").over(run), "whole": F.count("*").over(run) == F.col("n_lines")})
-    telling = (F.col("holders") <= rare_documents) | (F.col("chars") >= passage_chars) | F.col("whole")
-    return sized.where(telling & (F.col("chars") >= min_block_chars)).select("key", "earlier").distinct()
+    sized = runs.withColumn("chars", F.sum("length").over(Window.partitionBy("key", "run")))
+    return sized.where(F.col("chars") >= min_block_chars).select("key", "earlier").distinct()
 
 
 def _deletions(outlines: DataFrame, pairs: DataFrame, min_block_chars: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections import Counter
 from itertools import pairwise
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -54,11 +55,18 @@ def test_which_blocks_go(spark, as_on_a_cluster):
     assert rows == [(text_of(after), len(before) - len(after)) for before, after in before_and_after]
 
 
-def test_a_common_line_pairs_no_documents_but_a_common_passage_does(spark):
+def test_a_common_line_and_a_common_passage_stay_only_in_their_first_holders(spark):
     texts = [f"{LINES['A']}\n{prose(n)}" for n in range(80)]
     texts += [f"{prose(n)}\n {LINES['B']}\r\n{LINES['C']}" for n in range(80, 160)]
     rows = remove_shared_blocks(corpus(spark, [document(n, text) for n, text in enumerate(texts)])).orderBy("doc_id")
-    assert [row.text for row in rows.collect()] == texts[:81] + [prose(n) for n in range(81, 160)]
+    assert [row.text for row in rows.collect()] == [texts[n] if n in (0, 80) else prose(n) for n in range(160)]
+
+
+@pytest.mark.parametrize("holders", [40, 4000])
+def test_a_line_goes_however_many_documents_hold_it(spark, holders):
+    texts = [f"{prose(n)}\n{LINES['A']}" for n in range(holders)]
+    rows = remove_shared_blocks(corpus(spark, [document(n, text) for n, text in enumerate(texts)])).orderBy("doc_id")
+    assert [row.text for row in rows.collect()] == texts[:1] + [prose(n) for n in range(1, holders)]
 
 
 def test_on_the_sample_no_line_is_lost_and_no_passage_stays_twice(spark, sample_dir):
