@@ -1,19 +1,22 @@
 """Deleting the blocks of lines that a document shares with an earlier one.
 
-A shared line pairs each document that holds it with the first document that does. The two are aligned by patience
-diff on their line hashes, and the aligned blocks are deleted from the later one. A document therefore has at
-most one partner per line, however many copies there are, and the first holder of a line never loses it.
+A *window* is the shortest run of lines from a given line on, or up to it, that is long enough to be deleted. Each
+line of a shared block lies in a window within that block. A window pairs each document that holds it with the first
+document that does. The two are aligned by patience diff on their line hashes, and the shared blocks are deleted from
+the later one. A document therefore has at most two partners per line, however many copies there are, and the first
+holder of a line never loses it.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, groupby
+from itertools import accumulate, batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.corpus import document_key, unused_name, with_results
@@ -26,6 +29,7 @@ _PADDING = " \t\x0b\x0c\r"
 # These rows carry all line hashes of a document, so a popular partner is salted sooner than a narrow key.
 _PAIRS_PER_SALT = 10_000
 _MASKS_PER_BATCH = 1000
+_KEY = "struct<id: long, text_hash: long>"
 
 
 def remove_shared_blocks(docs: DataFrame, min_block_chars: int = 40, count_as: str = "n_lines_removed") -> DataFrame:
@@ -63,21 +67,39 @@ def remove_shared_blocks(docs: DataFrame, min_block_chars: int = 40, count_as: s
 
 def _overlapping_pairs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
     """The distinct pairs of a document's ``key`` and an ``earlier`` one that are worth aligning."""
-    both = F.arrays_zip(F.col("hashes").alias("hash"), F.col("lengths").alias("length"))
-    filled = outlines.select("key", F.filter(both, lambda line: line["length"] > 0).alias("lines"))
-    holders = (
-        filled.select("key", F.explode(F.array_distinct("lines.hash")).alias("hash"))
-        .groupBy("hash")
-        .agg(F.min("key").alias("earlier"), F.count("*").alias("holders"))
-        .where("holders > 1")
-    )
-    lines = filled.select("key", F.posexplode("lines").alias("at", "line"))
-    known = lookup_join(lines.select("key", "at", "line.*"), materialize(holders), ["hash"])
-    seen = known.where("earlier < key")
 
-    runs = seen.withColumn("run", F.col("at") - F.row_number().over(Window.partitionBy("key").orderBy("at")))
-    sized = runs.withColumn("chars", F.sum("length").over(Window.partitionBy("key", "run")))
-    return sized.where(F.col("chars") >= min_block_chars).select("key", "earlier").distinct()
+    def window_hashes(hashes: list[int], lengths: list[int]) -> list[int]:
+        lines = [line for line, length in zip(hashes, lengths) if length]
+        spans = _windows([length for length in lengths if length], min_block_chars)
+        # Unlike that of a string, the hash of a tuple of integers is the same in every process.
+        return list({hash(tuple(lines[start:end])) for start, end in spans})
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(batch["hashes"], batch["lengths"])
+            found = (window_hashes(*[part.values.to_numpy().tolist() for part in row]) for row in rows)
+            yield pa.record_batch({"key": batch["key"], "windows": pa.array(found, pa.list_(pa.int64()))})
+
+    described = materialize(outlines.mapInArrow(describe, f"key {_KEY}, windows array<long>"))
+    windows = described.select("key", F.explode("windows").alias("hash"))
+    holders = windows.groupBy("hash").agg(F.min("key").alias("earlier"), F.count("*").alias("holders"))
+    known = lookup_join(windows, materialize(holders.where("holders > 1").drop("holders")), ["hash"])
+    return known.where("earlier < key").select("key", "earlier").distinct()
+
+
+def _windows(lengths: Sequence[int], min_chars: int) -> set[tuple[int, int]]:
+    """The start and end of the shortest runs of ``min_chars`` characters that begin or end with each line."""
+    before = [0, *accumulate(lengths)]
+    spans = set()
+    for at, length in enumerate(lengths):
+        if length >= min_chars:
+            spans.add((at, at + 1))
+            continue
+        if (end := bisect_left(before, before[at] + min_chars)) <= len(lengths):
+            spans.add((at, end))
+        if (start := bisect_right(before, before[at + 1] - min_chars) - 1) >= 0:
+            spans.add((start, at + 1))
+    return spans
 
 
 def _deletions(outlines: DataFrame, pairs: DataFrame, min_block_chars: int) -> DataFrame:
@@ -102,29 +124,38 @@ def _deletions(outlines: DataFrame, pairs: DataFrame, min_block_chars: int) -> D
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.RecordBatch.from_pylist(rows) for rows in batched(masks(batches), _MASKS_PER_BATCH))
 
-    return ordered.drop("earlier").mapInArrow(mark, "key struct<id: long, text_hash: long>, deleted array<boolean>")
+    return ordered.drop("earlier").mapInArrow(mark, f"key {_KEY}, deleted array<boolean>")
 
 
 def deleted_lines(
     hashes: Sequence[int], lengths: Sequence[int], partners: Iterable[Sequence[int]], min_block_chars: int
 ) -> list[bool]:
-    """Which lines of a document lie in a block that aligns with the non-blank lines of one of its partners.
+    """Which lines of a document lie in a block that it shares with the non-blank lines of one of its partners.
 
     An alignment keeps order, so it misses blocks that were moved. What is left is aligned again until that
-    deletes nothing more. Further occurrences of a deleted block go with it.
+    deletes nothing more. Further occurrences of a deleted block go with it. So does every window that the partner
+    holds whole: the alignment misses it if part of it is deleted already, or if its lines repeat or cross others.
     """
     numbers = [number for number, length in enumerate(lengths) if length]
     lines = [hashes[number] for number in numbers]
     standing: dict[int, set[int]] = defaultdict(set)
     for at, line in enumerate(lines):
         standing[line].add(at)
+    windows: dict[tuple[int, ...], list[int]] = defaultdict(list)
+    sizes: dict[int, set[int]] = defaultdict(set)
+    for start, end in _windows([lengths[number] for number in numbers], min_block_chars):
+        windows[tuple(lines[start:end])].append(start)
+        sizes[lines[start]].add(end - start)
     deleted = [False] * len(hashes)
 
+    def flag(start: int, size: int) -> None:
+        first, last = numbers[start], numbers[start + size - 1]
+        deleted[first : last + 1] = [True] * (last + 1 - first)
+
     def delete(block: list[int]) -> None:
         for start in sorted(standing[block[0]]):
             if start in standing[block[0]] and lines[start : start + len(block)] == block:
-                first, last = numbers[start], numbers[start + len(block) - 1]
-                deleted[first : last + 1] = [True] * (last + 1 - first)
+                flag(start, len(block))
                 for at, line in enumerate(block, start):
                     standing[line].discard(at)
 
@@ -136,6 +167,11 @@ def deleted_lines(
         ]:
             for block in sorted(blocks, key=len, reverse=True):
                 delete([lines[at] for at in block])
+        for at, line in enumerate(partner):
+            for size in sizes.get(line, ()):
+                window = tuple(partner[at : at + size])
+                for start in windows.pop(window, ()):
+                    flag(start, len(window))
     return deleted
 
 

@@ -1,7 +1,8 @@
 """Patience diff, and the blocks that it deletes from later documents."""
 
+import random
 from collections import Counter
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 from hypothesis import given, settings
@@ -69,6 +70,26 @@ def test_a_line_goes_however_many_documents_hold_it(spark, holders):
     assert [row.text for row in rows.collect()] == texts[:1] + [prose(n) for n in range(1, holders)]
 
 
+def test_a_block_goes_whole_though_its_lines_first_appeared_apart(spark):
+    before = ["A", "a", "b", "c", "Aa", "BAaC", "bA", "DbAE", "abc", "FabcG"]
+    after = ["A", "a", "b", "c", "a", "BC", "b", "DE", "abc", "FG"]
+    docs = corpus(spark, [document(n, text_of(names)) for n, names in enumerate(before)])
+    assert [row.text for row in remove_shared_blocks(docs).orderBy("doc_id").collect()] == list(map(text_of, after))
+
+
+def test_random_texts_lose_what_a_search_of_all_blocks_finds(spark, as_on_a_cluster):
+    rng = random.Random(0)
+    texts = ["".join(rng.choices("ABCabcdefgh", k=rng.randint(1, 12))) for _ in range(400)]
+    seen, expected = set(), []
+    for names in texts:
+        shared = [(i, j) for i, j in combinations(range(len(names) + 1), 2) if names[i:j] in seen]
+        gone = {at for i, j in shared if sum(len(LINES[name]) for name in names[i:j]) >= 40 for at in range(i, j)}
+        expected.append(text_of(name for at, name in enumerate(names) if at not in gone))
+        seen |= {names[i:j] for i, j in combinations(range(len(names) + 1), 2)}
+    docs = corpus(spark, [document(n, text_of(names)) for n, names in enumerate(texts)])
+    assert [row.text for row in remove_shared_blocks(docs).orderBy("doc_id").collect()] == expected
+
+
 def test_on_the_sample_no_line_is_lost_and_no_passage_stays_twice(spark, sample_dir):
     def holders(rows):
         found = {}
