@@ -53,8 +53,9 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The training sequence and offset of every piece of every document."""
-    return sequence_plan(_documents(spark, data_dir), tokenizer_dir)
+    """The training sequence and offset of every piece of every document. Near copies never share a sequence."""
+    docs = _documents(spark, data_dir)
+    return sequence_plan(docs, tokenizer_dir, jaccard_join.similarity_classes(docs).where("n_links > 0"))
 
 
 def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,10 +129,10 @@ def domain_mixture(docs: DataFrame, labels: DataFrame) -> Mixture:
     return fit_mixture(docs, DomainClassifier.train(examples))
 
 
-def sequence_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def sequence_plan(docs: DataFrame, tokenizer_dir: str | None = None, classes: DataFrame | None = None) -> DataFrame:
     """Pack by BPE tokens, with the vocabulary in ``tokenizer_dir`` or else in the folder that TOKENIZER_DIR names."""
     tokenizer = Tokenizer.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-    return packing.pack_documents(docs, tokenizer.count("text"), SEQUENCE_TOKENS).drop("key")
+    return packing.pack_documents(docs, tokenizer.count("text"), SEQUENCE_TOKENS, classes=classes).drop("key")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

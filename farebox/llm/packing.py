@@ -32,6 +32,7 @@ def pack_documents(
     source: Column | str = "source",
     cluster: Column | str | None = None,
     group_pieces: int = 4096,
+    classes: DataFrame | None = None,
 ) -> DataFrame:
     """Place every token of every row into bins of ``capacity`` tokens.
 
@@ -39,6 +40,9 @@ def pack_documents(
     or cluster conflicts with nothing, so ``F.lit(None)`` lifts either rule. A source with more pieces than the
     tokens need bins leaves room unused.
 
+    ``classes`` gives some documents, by ``key``, one ``class_id`` that takes the place of their cluster. It is joined
+    after the tokens are counted, so no text is shuffled for it. Classes with a null id count as one.
+
     The result has one row per piece: ``key``, ``doc_id``, ``copy_no`` (from 0, for repeated rows), ``source``,
     the ``token_start`` and ``n_tokens`` of the piece in its document, and its ``bin_id`` and ``bin_offset``. Bin
     ids are unique but not consecutive. A row without tokens has one empty piece, in no bin. Ties in length go to
@@ -52,7 +56,11 @@ def pack_documents(
         F.coalesce(F.xxhash64("text") if cluster is None else cluster).cast("string").alias("cluster"),
         F.greatest(n_tokens.cast("long"), F.lit(0)).alias("length"),
     )
-    sized = materialize(described.groupBy(*described.columns).agg(F.count("*").alias("copies")))
+    counted = described.groupBy(*described.columns).agg(F.count("*").alias("copies"))
+    if classes is not None:
+        named = classes.select("key", F.concat_ws(" ", F.lit("class"), "class_id").alias("class")).distinct()
+        counted = counted.join(named, "key", "left").withColumn("cluster", F.coalesce("class", "cluster")).drop("class")
+    sized = materialize(counted)
     total = sized.agg(F.sum(F.col("copies") * F.greatest(F.ceil(F.col("length") / capacity), F.lit(1)))).first()[0]
     groups = math.ceil((total or 1) / group_pieces)
 

@@ -7,8 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from farebox.llm import jobs
 from farebox.llm.packing import best_fit, pack_documents, packed_sequences
-from tests.llm.made_up import awkward_rows, corpus, document
+from tests.llm.made_up import awkward_rows, corpus, document, prose
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -58,6 +59,18 @@ def test_the_rules_can_be_lifted(spark):
     assert pack_documents(docs, F.lit(1), 8, F.lit(None), F.col("doc_id") % 2).select("bin_id").distinct().count() == 3
 
 
+def test_near_copies_from_different_sources_share_no_sequence(spark, tmp_path, tokenizer):
+    near = [(1, prose(1), "a"), (2, f"{prose(1)} end", "b")]
+    without_ids = [(None, prose(2), "c"), (None, f"{prose(2)} end", "d")]
+    blank = [(3, " \n", "e"), (4, " \n", "f")]
+    docs = corpus(spark, [document(n, text, source=source) for n, text, source in near + without_ids + blank])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = jobs.pack_sequences(spark, str(tmp_path)).collect()
+    bins = {piece.source: piece.bin_id for piece in pieces}
+    assert bins["a"] != bins["b"] and bins["c"] != bins["d"] and bins["e"] != bins["f"]
+    assert len(pieces) == 6 and len(set(bins.values())) == 2
+
+
 def test_counting_equals_encoding(spark, tokenizer):
     rng, parts = random.Random(0), [*"ab1.'é𝔸\xa0\n\t   ", "'s", "the"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 60))) for _ in range(2000)]
