@@ -18,6 +18,7 @@ from farebox.plans.feed.snapshots import MAX_AGE, is_fresh, newest_files
 from farebox.sinks import filesystem
 from farebox.sinks.incremental import AppendTable
 from farebox.sinks.scratch import materialize, unique_suffix
+from farebox.sinks.text_files import write_text_files
 from farebox.sources.csv_files import list_files
 from farebox.sources.csv_parts import LARGE_FILE_BYTES
 from farebox.sources.csv_text import to_csv_line
@@ -124,7 +125,7 @@ class SnapshotFolder:
         )
         text = F.concat_ws("\n", "first_line", F.sort_array(F.collect_list("page")).text)
         parts = rendered.groupBy(*part, "first_line").agg(text.alias("value")).drop("first_line")
-        parts.write.partitionBy(*part).mode("append").text(f"{self.root}/downloads")
+        write_text_files(parts, f"{self.root}/downloads", part)
 
     def _plain_files(self, wanted: Column) -> DataFrame:
         sources = [empty_frame(self.spark, SCHEMAS["snapshot_files"]) if self.archive is None else self.archive]

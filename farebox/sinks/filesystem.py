@@ -19,6 +19,13 @@ def absolute(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """A path as the operating system knows it, or None if it lies in a store that only Spark reaches."""
+    filesystem, location = _locate(spark, path)
+    uri = filesystem.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     filesystem, location = _locate(spark, path)
