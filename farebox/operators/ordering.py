@@ -36,10 +36,10 @@ def with_range_blocks(df: DataFrame, order: Order) -> DataFrame:
     return checkpoint(partition_by_range(df, order).withColumn(BLOCK, F.spark_partition_id()))
 
 
-def number_rows(df: DataFrame, order: Order, name: str) -> DataFrame:
+def number_rows(df: DataFrame, order: Order, name: str, partitions: int | None = None) -> DataFrame:
     """Sort with a single shuffle and number the rows 1..N. The result is still in that order."""
     ordered = checkpoint(
-        cluster_by(df, order).withColumns(
+        cluster_by(df, order, partitions).withColumns(
             {BLOCK: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
     )

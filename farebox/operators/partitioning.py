@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -12,6 +13,7 @@ from farebox.sinks import filesystem
 
 _ROW_GROUP_BYTES = 128 << 20
 _MIN_BYTES_PER_TASK = 64 << 10
+_MIN_TASK_FILL = 1 / 32
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -51,16 +53,28 @@ def full_parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def partition_by_range(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def tasks_for(spark: SparkSession, amount: int, per_task: int) -> int:
+    """A partition count that grows with the work, so that a task's share of it stays within ``per_task``.
+
+    Less work is still spread over the cores, as far as the shares are worth a task.
+    """
+    full_tasks = amount / per_task
+    busy_cores = min(spark.sparkContext.defaultParallelism, int(full_tasks / _MIN_TASK_FILL))
+    return max(math.ceil(full_tasks), busy_cores, 1)
+
+
+def partition_by_range(df: DataFrame, order: Sequence[Column | str], partitions: int | None = None) -> DataFrame:
     """Range-partition by ``order`` such that even a value shared by most rows spans many partitions.
 
     The input partition is the last range key. Unlike a random salt it is the same when a lost task is
-    rerun, and it limits any one key to the size of an input partition.
+    rerun, and it limits any one key to the size of an input partition. Without a number of ``partitions``,
+    Spark chooses one from its settings and the bytes shuffled.
     """
     salted = df.withColumn("_origin", F.spark_partition_id())
-    return salted.repartitionByRange(*order, "_origin").drop("_origin")
+    count = [] if partitions is None else [partitions]
+    return salted.repartitionByRange(*count, *order, "_origin").drop("_origin")
 
 
-def cluster_by(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+def cluster_by(df: DataFrame, keys: Sequence[Column | str], partitions: int | None = None) -> DataFrame:
     """Sort totally by ``keys``, so that Parquet min/max statistics let a lookup skip nearly all data."""
-    return partition_by_range(df, keys).sortWithinPartitions(*keys)
+    return partition_by_range(df, keys, partitions).sortWithinPartitions(*keys)

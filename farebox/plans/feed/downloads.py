@@ -160,7 +160,9 @@ class Downloads:
 
     def stage_unfinished(self, target: Database, now: datetime) -> DataFrame:
         """Store the pages and ``restart_positions`` of the unfinished downloads as one whole; return the latter."""
-        pages = self._responses.join(self.pages(complete=False), _PAGE_KEY, "left_semi")
+        # Stored, so that Spark sees how few they are and leaves the records of complete downloads where they lie.
+        unfinished = materialize(self.pages(complete=False).select(*_PAGE_KEY))
+        pages = self._responses.join(unfinished, _PAGE_KEY, "left_semi")
         tables = {STAGED_TABLE: pages, POSITIONS_TABLE: self.restart_positions()}
         dated = {name: rows.withColumn("staged_at", utc_literal(now)) for name, rows in tables.items()}
         return target.replace_tables(**dated)[POSITIONS_TABLE].rows.drop("staged_at")

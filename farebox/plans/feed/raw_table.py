@@ -15,6 +15,7 @@ from farebox.functions.text import matches_regex
 from farebox.operators.columns import UNNAMED_PREFIX
 from farebox.operators.layout import layout_of, own_names
 from farebox.operators.ordering import running_totals
+from farebox.operators.partitioning import broadcast_if_small
 from farebox.plans.feed.downloads import POSITIONS_TABLE, RECORD_FIELDS, STAGED_TABLE, Downloads
 from farebox.plans.feed.snapshot_folder import SavedSnapshots, SnapshotFolder
 from farebox.plans.feed.snapshots import MAX_AGE
@@ -22,7 +23,7 @@ from farebox.sinks.database import Database, StoredTable
 from farebox.sinks.scratch import materialize, run_together
 from farebox.sources.csv_parts import parse_in_parts
 from farebox.sources.csv_tables import infer_columns, typed_table
-from farebox.sources.csv_text import csv_records, parse_csv
+from farebox.sources.csv_text import count_records, csv_records, parse_csv
 from farebox.sources.paged_feed import DOWNLOAD_KEY, PageSource
 
 log = logging.getLogger(__name__)
@@ -73,11 +74,15 @@ class SnapshotRecords:
 
 
 def numbered_records(parts: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """``feed_id``, ``record_no`` from 1 and some fields as text, from the parts of one saved snapshot per feed."""
-    parsed = materialize(parse_csv(parts).withColumn("size", F.size("records")))
+    """``feed_id``, ``record_no`` from 1 and some fields as text, from the parts of one saved snapshot per feed.
+
+    A first pass only counts the records of each part, so that the parsed cells are neither stored nor shuffled.
+    """
+    sizes = materialize(parts.select("feed_id", "part_no", count_records(F.col("csv_text")).alias("size")))
     block = F.floor(F.col("part_no") / _PARTS_PER_BLOCK)
-    totals = running_totals(parsed, ["feed_id"], ["part_no"], block, end=F.col("size"))
-    placed = parsed.join(totals.selectExpr("feed_id", "part_no", "end - size AS start"), ["feed_id", "part_no"])
+    totals = running_totals(sizes, ["feed_id"], ["part_no"], block, end=F.col("size"))
+    starts = materialize(totals.selectExpr("feed_id", "part_no", "end - size AS start"))
+    placed = parse_csv(parts.join(broadcast_if_small(starts), ["feed_id", "part_no"]))
     records = csv_records(placed, ["feed_id", "start"], own_names(fields), place="place")
     return records.select("feed_id", F.expr("start + place + 1 AS record_no"), *fields)
 

@@ -12,7 +12,7 @@ from farebox.functions.arrays import constant_array
 from farebox.functions.periods import local_time_stamp, utc_literal
 from farebox.operators.columns import empty_frame, union_all
 from farebox.operators.joins import lookup_join
-from farebox.operators.partitioning import broadcast_if_small, full_parallelism
+from farebox.operators.partitioning import broadcast_if_small, full_parallelism, tasks_for
 from farebox.plans.feed.downloads import RECORD_FIELDS, Downloads
 from farebox.plans.feed.snapshots import MAX_AGE, is_fresh, newest_files
 from farebox.sinks import filesystem
@@ -34,6 +34,8 @@ _MANIFEST = (
     "modified_at timestamp_ntz"
 )
 _SAME_SNAPSHOT = [*DOWNLOAD_KEY, "file_name", "records_kept"]
+_PAGE_PLACE = [*DOWNLOAD_KEY, "page_no", "page_id", "records_before", "bytes_before"]
+_RESPONSE_BYTES_PER_TASK = 128 << 20
 _PARTS = "feed_id bigint, part_no bigint, csv_text string"
 _PART_PATH = r"/feed_id=(-?[0-9]+)/snapshot=[^/]+/part_no=([0-9]+)/[^/]+\z"
 _PLAIN_PATH = r"/feed_id=(-?[0-9]+)/([^/]+)\z"
@@ -104,27 +106,30 @@ class SnapshotFolder:
         )
         new = plan.where("snapshot IS NOT NULL AND earlier IS NULL")
         if not new.isEmpty():
-            pages = lookup_join(downloads.kept_pages, new.select(*DOWNLOAD_KEY, "snapshot", "header"), DOWNLOAD_KEY)
-            self._write_parts(downloads.with_records(pages.where("record_count > 0")))
+            filled = downloads.kept_pages.where("record_count > 0")
+            pages = downloads.with_records(filled.select(*_PAGE_PLACE))
+            headed = lookup_join(pages, new.select(*DOWNLOAD_KEY, "snapshot", "header"), DOWNLOAD_KEY)
+            self._write_parts(headed, response_bytes=filled.agg(F.sum("byte_count")).first()[0] or 0)
             entries = new.select(*_SAME_SNAPSHOT, "snapshot", utc_literal(datetime.now(UTC)).alias("modified_at"))
             self.manifest.append(entries, self.manifest.next_batch())
         return SavedSnapshots(_outcomes(plan), plan.where("snapshot IS NOT NULL").select("feed_id", "snapshot"))
 
-    def _write_parts(self, pages: DataFrame) -> None:
+    def _write_parts(self, pages: DataFrame, response_bytes: int) -> None:
         def line(record: Column) -> Column:
             return to_csv_line(F.transform("header", lambda key: F.try_element_at(record, key)))
 
         # A group is one part, so it holds about ``bytes_per_part`` however large the download is.
         part = ["feed_id", "snapshot", "part_no"]
         part_no = F.expr(f"bytes_before DIV {self.bytes_per_part}")
-        numbered = pages.withColumn("part_no", F.format_string("%010d", part_no))
-        rendered = numbered.repartition(full_parallelism(self.spark), *part).select(
+        # Pages are shuffled as CSV, which unlike their records does not repeat every key.
+        rendered = pages.withColumn("part_no", F.format_string("%010d", part_no)).select(
             *part,
             to_csv_line(F.col("header")).alias("first_line"),
             F.struct("records_before", F.array_join(F.transform("records", line), "\n").alias("text")).alias("page"),
         )
         text = F.concat_ws("\n", "first_line", F.sort_array(F.collect_list("page")).text)
-        parts = rendered.groupBy(*part, "first_line").agg(text.alias("value")).drop("first_line")
+        tasks = max(full_parallelism(self.spark), tasks_for(self.spark, response_bytes, _RESPONSE_BYTES_PER_TASK))
+        parts = rendered.repartition(tasks, *part).groupBy(*part, "first_line").agg(text.alias("value"))
         write_text_files(parts, f"{self.root}/downloads", part)
 
     def _plain_files(self, wanted: Column) -> DataFrame:

@@ -132,6 +132,11 @@ def parse_csv(files: DataFrame) -> DataFrame:
     return evaluate_once(parse_headers(files), records=_parsing_steps()[2]).drop("csv_text")
 
 
+def count_records(text: Column) -> Column:
+    """How many ``records`` ``parse_csv`` finds in a text, without splitting them into cells."""
+    return F.greatest(F.regexp_count(without_byte_order_mark(text), F.lit(RECORD)) - 1, F.lit(0))
+
+
 def csv_columns(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per file and column: ``keep``, ``position``, ``raw_name``, ``column_name`` and ``cells``."""
 

@@ -22,12 +22,13 @@ from urllib.parse import urlencode
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from farebox.functions.periods import utc_literal
 from farebox.operators.columns import quoted, union_all
 from farebox.operators.joins import lookup_join
 from farebox.operators.ordering import number_rows
-from farebox.operators.partitioning import full_parallelism
+from farebox.operators.partitioning import full_parallelism, tasks_for
 from farebox.sinks.scratch import materialize
 from farebox.sources.json_pages import parse_pages
 
@@ -121,35 +122,57 @@ class RecordedPages(PageSource):
 
 
 class TablePages(PageSource):
-    """Serves a table as one feed, sorted by ``order``: pages of JSON objects with text values and no null fields."""
+    """Serves a table as one feed, sorted by ``order``: pages of JSON objects with text values and no null fields.
 
-    _ROWS_PER_BLOCK = 1000
+    Rows keep their types until they reach the task that serves their page, since JSON is several times as large.
+    """
+
+    _ROWS_PER_TASK = 250_000
 
     def __init__(self, table: DataFrame, order: str, now: datetime, page_size: int = PageSource.page_size):
         if page_size < 1:
             raise ValueError("The page size must be at least 1")
         self.now, self.page_size = now, page_size
-        texts = F.struct(*[F.col(quoted(name)).cast("string").alias(name) for name in table.columns])
-        as_json = F.to_json(texts, {"ignoreNullFields": "true"})
-        objects = table.select(F.col(order).alias("key"), as_json.alias("object"))
-        self._rows = number_rows(objects, ["key"], "n").selectExpr("n - 1 AS n", "object")
+        self._as_texts = StructType([StructField(name, StringType()) for name in table.columns])
+        self._row_count = table.count()
+        rows = table.select(F.struct(*map(quoted, table.columns)).alias("row"))
+        tasks = tasks_for(table.sparkSession, self._row_count, self._ROWS_PER_TASK)
+        self._rows = number_rows(rows, [F.col(f"row.{order}")], "n", tasks).selectExpr("n - 1 AS n", "row")
 
     def downloads(self) -> DataFrame:
         started = round(self.now.timestamp() * 1000)
         return self._rows.sparkSession.range(1).selectExpr("id AS feed_id", f"{started}L AS download_id")
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        size = self._ROWS_PER_BLOCK
-        blocks = F.expr(f"explode(sequence(page_offset DIV {size}, (page_offset + page_limit - 1) DIV {size}))")
-        asked, rows = requests.withColumn("block", blocks), self._rows.withColumn("row_block", F.expr(f"n DIV {size}"))
-        on_page = F.expr("block = row_block AND n >= page_offset AND n < page_offset + page_limit")
-        served = asked.join(rows, on_page, "left")
+        as_json = F.to_json(F.col("row").cast(self._as_texts), {"ignoreNullFields": "true"})
+        served = self._rows_asked_for(requests).select("block", *REQUEST, "n", as_json.alias("object"))
         objects = F.array_join(F.sort_array(F.collect_list(F.struct("n", "object")))["object"], ",")
-        pages = served.repartition(full_parallelism(requests.sparkSession), *REQUEST).groupBy(*REQUEST)
-        return pages.agg(F.concat(F.lit("["), objects, F.lit("]")).alias("response_text")).withColumns(
+        pages = served.groupBy("block", *REQUEST).agg(F.concat(F.lit("["), objects, F.lit("]")).alias("response_text"))
+        return pages.drop("block").withColumns(
             {"page_id": F.lit(0).cast("bigint"), "http_status": F.lit(200), "fetched_at": utc_literal(self.now)}
         )
 
+    def _rows_asked_for(self, requests: DataFrame) -> DataFrame:
+        """Each request with its rows, if any, partitioned by the ``block`` of ``page_size`` rows in which it starts.
+
+        Only the stretch of the table that the requests span is shuffled. If pages run over the end of their
+        block, the rows of that overhang are sent to the earlier block as well.
+        """
+        spark, size = requests.sparkSession, self.page_size
+        span = requests.selectExpr(
+            "coalesce(min(page_offset), 0)",
+            f"least(coalesce(max(page_offset + page_limit), 0), {self._row_count})",
+            f"greatest(max(page_offset % {size} + page_limit - {size}), 0)",
+        )
+        start, end, overhang = span.first()
+        blocks = F.expr(f"explode(sequence(greatest(n - {overhang}, 0) DIV {size}, n DIV {size}))")
+        rows = self._rows.where(f"n >= {start} AND n < {end}").withColumn("row_block", blocks)
+        asked = requests.withColumn("block", F.expr(f"page_offset DIV {size}"))
+        on_page = F.expr("block = row_block AND n >= page_offset AND n < page_offset + page_limit")
+        # With fewer partitions than the session's, Spark may shuffle both sides again for the join.
+        tasks = max(full_parallelism(spark), tasks_for(spark, end - start, self._ROWS_PER_TASK))
+        return asked.repartition(tasks, "block").join(rows.repartition(tasks, "row_block"), on_page, "left")
+
 
 def http_get(url: str, timeout: float) -> Response:
     """The status and text of a GET request; both are None if no answer came."""
