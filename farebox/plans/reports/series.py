@@ -6,7 +6,7 @@ agency has in the master.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.arrays import array_count, array_median
@@ -63,13 +63,23 @@ def recovery(master: DataFrame, base_year: int, recovered_at: float) -> DataFram
 
 
 def _service_steps(master: DataFrame) -> DataFrame:
-    """Each service's month totals, with the ``next_riders`` it reports and the ``step`` in months to them."""
-    in_time = Window.partitionBy(*SERVICE_KEY).orderBy("period")
-    following = {
-        "step": F.lead("period").over(in_time) - F.col("period"),
-        "next_riders": F.lead("riders").over(in_time),
-    }
-    return MonthlyRiders(service_rows(master)).by_month(SERVICE_KEY).withColumns(following)
+    """Each service's month totals, with the ``next_riders`` it reports and the ``step`` in months to them.
+
+    The next month is taken from the service's own array. A window would sort a row per service and month, in
+    tasks that were sized for a row per service.
+    """
+
+    def with_next(month: Column, place: Column) -> Column:
+        following = F.get("reported", place + 1)
+        return F.struct(
+            month.period.alias("period"),
+            month.riders.alias("riders"),
+            (following.period - month.period).alias("step"),
+            following.riders.alias("next_riders"),
+        )
+
+    services = MonthlyRiders(service_rows(master)).reported_series(SERVICE_KEY)
+    return services.select(*SERVICE_KEY, F.inline(F.transform("reported", with_next)))
 
 
 def gaps(master: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.arrays import pick
 from farebox.functions.periods import YearMonth, month_index
+from farebox.operators.columns import evaluate_once
 from farebox.operators.reshape import parse_columns
 from farebox.plans.warehouse.master import RIDERS, calendar_columns
 
@@ -61,7 +62,7 @@ class MonthlyRiders:
         totals = ", ".join(f"sum({self._cell_sql(month)})" for month in self.months)
         return self.rows.groupBy(*keys).agg(F.expr(f"array({totals})").cast("array<bigint>").alias("totals"))
 
-    def month_of(self, slot: str) -> tuple[Column, Column]:
+    def month_of(self, slot: Column | str) -> tuple[Column, Column]:
         """The ``year`` and ``month`` of a position in ``months``."""
         return (
             pick([year for year, _ in self.months], slot, "int").alias("year"),
@@ -74,6 +75,15 @@ class MonthlyRiders:
         dated = totals.where("riders IS NOT NULL").select(*keys, *self.month_of("slot"), "riders")
         return dated.withColumn("period", month_index(F.col("year"), F.col("month")))
 
+    def reported_series(self, keys: Sequence[str]) -> DataFrame:
+        """One row per key with ``reported``: ``period`` and ``riders`` of the months that have any, in order."""
+
+        def dated(total: Column, slot: Column) -> Column:
+            return F.struct(month_index(*self.month_of(slot)).alias("period"), total.alias("riders"))
+
+        reported = F.filter(F.transform("totals", dated), lambda month: month.riders.isNotNull())
+        return evaluate_once(self.series(keys), reported=reported).drop("totals")
+
     def by_year(self, keys: Sequence[str], **others: Column) -> DataFrame:
         """``riders`` and their number of ``cells`` per key and ``year`` that has any.
 
