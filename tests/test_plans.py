@@ -62,6 +62,11 @@ def test_interpolation_sorts_no_months(spark, odd_dir, plan_of):
     assert not re.search("Sort|Window", plan_of(reports.interpolate_missing_months(spark, odd_dir)))
 
 
+def test_gaps_are_found_without_sorting_months(spark, odd_dir, plan_of):
+    plan = plan_of(reports.reporting_gaps(spark, odd_dir))
+    assert shuffles(plan) == 1 and not re.search("Sort|Window", plan)
+
+
 def test_the_facts_need_no_shuffle_and_read_only_their_columns(spark, odd_dir, plan_of):
     master = read_table(spark, odd_dir, "curated_master")
     monthly, costs = plan_of(facts.ridership_unpivoted(facts.ridership(master))), plan_of(facts.costs_and_trips(master))
