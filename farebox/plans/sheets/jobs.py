@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farebox.operators.partitioning import partition_by_range
 from farebox.plans.sheets import facts, inspection
 from farebox.plans.sheets.loading import load_master, load_pieced_master, rejections
 from farebox.plans.warehouse import dimensions
-from farebox.plans.warehouse.facts import METRIC_RATIOS, costs_and_trips, for_lookups, publish_metrics_view
+from farebox.plans.warehouse.facts import (
+    METRIC_RATIOS,
+    costs_and_trips,
+    for_lookups,
+    in_agency_ranges,
+    publish_metrics_view,
+)
 from farebox.plans.warehouse.master import agency_key
 from farebox.sinks.database import Database
 from farebox.sources.csv_parts import parse_in_parts
@@ -48,8 +54,9 @@ def sheets_to_monthly_ridership(spark: SparkSession, data_dir: str, target: Data
     target = target or Database.scratch(spark, "curated")
     sheets = inspection.validate_sheets(read_table(spark, data_dir, "master_files"))
     records = facts.record_months(sheets)
+    ranges = in_agency_ranges(records, ["cells"], F.array_size("cells"))
     stored = target.replace_tables(
-        ridership_unpivoted=for_lookups(facts.monthly_fact(partition_by_range(records, ["agency_id"]))),
+        ridership_unpivoted=for_lookups(facts.monthly_fact(ranges)),
         unusable_cells=facts.unusable_cells(records),
         rejected_sheets=rejections(sheets),
     )
