@@ -14,6 +14,7 @@ from farebox.sinks import filesystem
 _ROW_GROUP_BYTES = 128 << 20
 _MIN_BYTES_PER_TASK = 64 << 10
 _MIN_TASK_FILL = 1 / 32
+_COALESCING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -56,11 +57,14 @@ def full_parallelism(spark: SparkSession) -> int:
 def tasks_for(spark: SparkSession, amount: int, per_task: int) -> int:
     """A partition count that grows with the work, so that a task's share of it stays within ``per_task``.
 
-    Less work is still spread over the cores, as far as the shares are worth a task.
+    Less work is still spread over the cores, as far as the shares are worth a task. A session that does not
+    coalesce partitions gets at least as many as it asks for, like any of its other shuffles.
     """
+    coalesces = all(spark.conf.get(name).lower() == "true" for name in _COALESCING_SETTINGS)
+    fewest = 1 if coalesces else int(spark.conf.get("spark.sql.shuffle.partitions"))
     full_tasks = amount / per_task
     busy_cores = min(spark.sparkContext.defaultParallelism, int(full_tasks / _MIN_TASK_FILL))
-    return max(math.ceil(full_tasks), busy_cores, 1)
+    return max(math.ceil(full_tasks), busy_cores, fewest)
 
 
 def partition_by_range(df: DataFrame, order: Sequence[Column | str], partitions: int | None = None) -> DataFrame:
