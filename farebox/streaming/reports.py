stream_monthly_totals: keep report state in a built-in aggregate

Symptom: The stream took 2,697 CPU seconds per GB to keep a few sums current.
Evidence: 2,320 of them were Python, mostly building pandas frames for each state entry; records also went through JSON, two scans and two full shuffles (161 MB for 45 MB of input).
Fix: with_earlier_versions now uses Spark's bounded top-k aggregate on typed rows, and a version that one batch pushes out of the state is read from a new table of revisions. stream_revision_alerts shares this state; its format changed, so start both streams under a new root.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1545 -> 613 s, shuffle 1.67 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.57 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 235 -> 36 MB; at 6 GB of input CPU 7538 -> 2216 s, shuffle 9.77 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 3.34 GB, longest task 46 -> 16 s, peak JVM execution memory of a task 436 -> 84 MB; with hot keys, at 1 GB of input CPU 1519 -> 646 s, shuffle 1.67 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.57 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 235 -> 36 MB.

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.numbers import safe_ratio
+from farebox.operators.joins import bounds_of, lookup_join
 from farebox.operators.ordering import with_previous
 from farebox.plans.feed.records import VERSION_ORDER
 from farebox.plans.warehouse.master import state_label
-from farebox.sinks.incremental import AppendTable, KeyedTable
-from farebox.sinks.scratch import checkpoint, run_together
+from farebox.sinks.incremental import KEY_RANGES, AppendTable, KeyedTable
+from farebox.sinks.scratch import cached, checkpoint, run_together
 from farebox.streaming.base import StreamJob
 from farebox.streaming.state import with_earlier_versions
 
@@ -73,9 +74,11 @@ class MonthlyTotals(StreamJob):
     """Keeps riders per state, mode and month over the current version of every report.
 
     Totals are never recomputed. A revision takes its earlier version out of that version's group and
-    adds itself to its own.
+    adds itself to its own. The earlier version comes from keyed state. Only if a single batch brings so many records
+    of a report that they push it out is it read from the table of revisions instead.
     """
 
+    _REMEMBERED_RECORDS = 8
     _GROUP = ("state", "mode_code", "year", "month")
     _GROUP_SCHEMA = "state string, mode_code string, year int, month int"
     _REPORT = (*VERSION_ORDER, "riders", "vehicle_hours", *_GROUP)
@@ -92,6 +95,7 @@ class MonthlyTotals(StreamJob):
         super().__init__(spark, root)
         sums = ", ".join(f"{name} bigint" for name in self._SHARES)
         self._totals = KeyedTable(spark, f"{root}/totals", f"{self._GROUP_SCHEMA}, {sums}", self._GROUP)
+        self._revisions = AppendTable(spark, f"{root}/revisions", lookup_key="report_id")
 
     def result(self) -> DataFrame:
         """One row per group that has a report."""
@@ -104,15 +108,19 @@ class MonthlyTotals(StreamJob):
 
     def _transform(self, stream: DataFrame) -> DataFrame:
         group = {"state": state_label(), "year": F.year("report_date"), "month": F.month("report_date")}
-        return with_earlier_versions(stream.withColumns(group).select("report_id", *self._REPORT), keep=1)
+        records = stream.withColumns(group).select("report_id", *self._REPORT)
+        return with_earlier_versions(records, self._REMEMBERED_RECORDS)
 
-    def _store(self, versions: DataFrame, batch_no: int) -> None:
-        report = F.struct(*self._REPORT)
-        pairs = versions.groupBy("report_id").agg(
-            F.max(report).alias("new"), F.max(F.when(~F.col("is_new"), report)).alias("old")
-        )
-        # The totals are read as they were before this batch, so repeating it gives the same changes.
-        totals = self._revised_totals(pairs.where("new IS DISTINCT FROM old"), self._totals.read(before=batch_no))
+    def _store(self, reports: DataFrame, batch_no: int) -> None:
+        pairs = reports.selectExpr("report_id", "get(new, 0) AS new", "get(earlier, 0) AS old", "is_full")
+        folder = self._revisions.append(pairs.where("old IS NULL OR new > old"), batch_no)
+        written = self.spark.read.schema(pairs.schema).parquet(folder)
+        forgotten = written.where("is_full AND old IS NULL").select("report_id")
+        # Both tables are read as they were before this batch, so repeating it gives the same changes.
+        stored = self._revisions.look_up(written.schema.toDDL(), forgotten, before=batch_no)
+        replaced = stored.groupBy("report_id").agg(F.max("new").alias("old"))
+        revisions = written.unionByName(replaced, allowMissingColumns=True)
+        totals = self._revised_totals(revisions, self._totals.read(before=batch_no))
         self._totals.merge(totals, batch_no, delete_where=F.col("reports") == 0)
 
     def _revised_totals(self, revisions: DataFrame, totals: DataFrame) -> DataFrame:
@@ -147,18 +155,20 @@ class RevisionAlerts(StreamJob):
 
     def _transform(self, stream: DataFrame) -> DataFrame:
         versions = stream.select("record_id", "report_id", "ntd_id", "riders", "updated_at")
-        return with_earlier_versions(versions.where("riders IS NOT NULL"), REMEMBERED_VERSIONS)
+        counted = versions.where("riders IS NOT NULL")
+        return counted.unionByName(with_earlier_versions(counted, REMEMBERED_VERSIONS), allowMissingColumns=True)
 
     def _store(self, batch: DataFrame, batch_no: int) -> None:
-        remembered = checkpoint(batch)
-        versions = remembered.where("is_new").drop("is_new")
-        lengths = remembered.where("NOT is_new").groupBy("report_id").count()
-        outgrown = lengths.where(F.col("count") >= REMEMBERED_VERSIONS).select("report_id")
-        stored = self._history.look_up(f"{self._VERSION}, updated_at timestamp_ntz", outgrown, before=batch_no)
-        known = remembered.unionByName(stored.withColumn("is_new", F.lit(False)))
-        distinct = known.groupBy(*versions.columns).agg(F.bool_and("is_new").alias("is_new"))
-
-        steps = with_previous(distinct, ["report_id"], VERSION_ORDER, ["record_id", "riders", "is_new"])
+        # A batch holds its records, for the history, and beside them what is remembered of their reports.
+        rows = checkpoint(batch)
+        versions = rows.where("is_full IS NULL").drop("earlier", "new", "is_full")
+        remembered = rows.where("NOT is_full").selectExpr("*", "explode(concat(earlier, new)) AS version")
+        flagged = remembered.selectExpr("report_id", "version.*", "array_contains(new, version) AS is_new")
+        with cached(rows.where("is_full").select("report_id")) as outgrown:
+            known = flagged.unionByName(self._whole_histories(outgrown, versions, batch_no))
+            distinct = known.groupBy(*versions.columns).agg(F.bool_and("is_new").alias("is_new"))
+            steps = with_previous(distinct, ["report_id"], VERSION_ORDER, ["record_id", "riders", "is_new"])
+
         steps = steps.selectExpr("*", "previous.record_id AS prior_record_id", "previous.riders AS prior_riders")
         prior = F.col("prior_riders").cast("decimal(20,0)")
         alerts = F.abs(F.col("riders") - prior) * 2 > F.abs(prior)
@@ -168,3 +178,17 @@ class RevisionAlerts(StreamJob):
             lambda: self._alerts.merge(changes.select(*self._alerts.columns), batch_no, delete_where=~alerts),
             lambda: self._history.append(versions, batch_no),
         )
+
+    def _whole_histories(self, reports: DataFrame, versions: DataFrame, batch_no: int) -> DataFrame:
+        """All records of some cached reports: the stored ones and, as ``is_new``, those among ``versions``."""
+        # Counting fills the cache, whose size tells the joins whether the reports are few enough to broadcast.
+        count = reports.count()
+        stored = self._history.look_up(f"{self._VERSION}, updated_at timestamp_ntz", reports, before=batch_no)
+        known = stored.withColumn("is_new", F.lit(False))
+        if not count:
+            return known
+        # As a struct, a missing id joins too.
+        key = F.struct("report_id").alias("report")
+        nearby = versions.where(bounds_of(reports, KEY_RANGES) | F.isnull("report_id"))
+        arrived = lookup_join(nearby.select("*", key), reports.select(key), ["report"], "left_semi")
+        return known.unionByName(arrived.drop("report").withColumn("is_new", F.lit(True)))

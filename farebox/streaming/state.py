@@ -6,53 +6,36 @@ its records are. Looking them up in a table would scan more of it with every bat
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.internal import InternalFunction
 
-# 32 neighbouring reports share one state entry, which spares a Python call for each.
-_SHARED_BITS = 5
-_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+from farebox.plans.feed.records import VERSION_ORDER
 
 
 def with_earlier_versions(records: DataFrame, keep: int) -> DataFrame:
-    """The stream's records with ``is_new`` true, and with it false what earlier batches brought for their reports.
+    """One row per report that a batch touches, with the distinct versions among its ``keep`` newest records so far.
 
-    That is the ``keep`` newest distinct versions of each report, which bounds the state. Every task reduces its own
-    records in the same way first, so a report with very many does not burden one task.
+    The array ``earlier`` has those that earlier batches brought and ``new`` the others, both newest first. If the
+    report ``is_full``, it has had ``keep`` records or more, copies included, and older versions may be missing from
+    either. That bounds the state. Every task reduces its own records in the same way first, so a report with very
+    many does not burden one task. The records of a batch that have no ``report_id`` count as one new report.
     """
-    order = ["report_id", "updated", "record_id"]
-
-    def newest_of_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (batch.drop_duplicates(order).sort_values(order).groupby("report_id").tail(keep) for batch in batches)
-
-    def recall(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        earlier = defaultdict(list)
-        for version in zip(*state.get) if state.exists else ():
-            earlier[version[0]].append(version)
-        touched = {}
-        for batch in batches:
-            for version in zip(*(batch[name].tolist() for name in (*order, "record"))):
-                known = touched.get(version[0], earlier[version[0]])
-                touched[version[0]] = sorted({*known, version})[-keep:]
-        state.update(tuple(map(list, zip(*(version for own in (earlier | touched).values() for version in own)))))
-        if recalled := [version[-1] for report in touched for version in earlier[report]]:
-            yield pd.DataFrame({"record": recalled})
-
-    # Records pass through pandas as JSON, because it would turn integers with nulls into floats.
-    versions = records.select(
-        "report_id",
-        F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', updated_at)").alias("updated"),
-        "record_id",
-        F.to_json(F.struct("*"), _JSON).alias("record"),
+    # In a stream this is the time at which the batch was planned, which stays the same if the batch is repeated.
+    batch = F.current_timestamp()
+    version = F.struct(*VERSION_ORDER, *records.drop("report_id", *VERSION_ORDER).columns)
+    deliveries = records.select("report_id", version.alias("version"), batch.alias("batch"))
+    # Spark 4.1 has no public name for its top-k aggregate, and ``collect_set`` would grow without bound.
+    newest = InternalFunction.collect_top_k(F.struct("version", "batch"), keep, reverse=False)
+    reports = deliveries.groupBy("report_id", F.when(F.isnull("report_id"), F.col("batch"))).agg(newest.alias("kept"))
+    earlier = F.filter("kept", lambda delivery: delivery.batch != F.col("this_batch")).version
+    return (
+        reports.withColumn("this_batch", batch)
+        .withColumn("earlier", F.array_distinct(earlier))
+        .select(
+            "report_id",
+            "earlier",
+            F.array_except("kept.version", "earlier").alias("new"),
+            (F.size("kept") == keep).alias("is_full"),
+        )
     )
-    reduced = versions.mapInPandas(newest_of_each, versions.schema)
-    entries = reduced.withColumn("entry", F.shiftright("report_id", _SHARED_BITS)).groupBy("entry")
-    state = ", ".join(f"{name} array<{dtype}>" for name, dtype in versions.dtypes)
-    recalled = entries.applyInPandasWithState(recall, "record string", state, "update", GroupStateTimeout.NoTimeout)
-    earlier = recalled.select(F.inline(F.array(F.from_json("record", records.schema, _JSON))))
-    return records.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
