stream_revision_alerts: order only reports whose alerts can change

Symptom: For 45 MB of input the stream wrote 208 MB of shuffle and read 247 MB.
Evidence: After the state's shuffle, every version was shuffled three more times at 39 MB each, to drop copies and find predecessors, although most reports have one version and cannot alert.
Fix: Reports without a new version, or without a second one, are left out right after the state, which already holds distinct versions. Only histories that outgrew the state are still grouped to drop copies. The history table still gets every version.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1668 -> 740 s, shuffle 2.17 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 8024 -> 3012 s, shuffle 13.03 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.40 GB, longest task 39 -> 17 s, peak JVM execution memory of a task 369 -> 302 MB; with hot keys, at 1 GB of input CPU 1706 -> 729 s, shuffle 2.16 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -160,14 +160,14 @@ class RevisionAlerts(StreamJob):
 
     def _store(self, batch: DataFrame, batch_no: int) -> None:
         # A batch holds its records, for the history, and beside them what is remembered of their reports.
-        rows = checkpoint(batch)
+        # A report's alerts can change only if it has a new version, and another one to compare that with.
+        rows = checkpoint(batch.where("is_full IS NOT FALSE OR (size(new) > 0 AND size(new) + size(earlier) > 1)"))
         versions = rows.where("is_full IS NULL").drop("earlier", "new", "is_full")
         remembered = rows.where("NOT is_full").selectExpr("*", "explode(concat(earlier, new)) AS version")
         flagged = remembered.selectExpr("report_id", "version.*", "array_contains(new, version) AS is_new")
         with cached(rows.where("is_full").select("report_id")) as outgrown:
             known = flagged.unionByName(self._whole_histories(outgrown, versions, batch_no))
-            distinct = known.groupBy(*versions.columns).agg(F.bool_and("is_new").alias("is_new"))
-            steps = with_previous(distinct, ["report_id"], VERSION_ORDER, ["record_id", "riders", "is_new"])
+            steps = with_previous(known, ["report_id"], VERSION_ORDER, ["record_id", "riders", "is_new"])
 
         steps = steps.selectExpr("*", "previous.record_id AS prior_record_id", "previous.riders AS prior_riders")
         prior = F.col("prior_riders").cast("decimal(20,0)")
@@ -180,7 +180,7 @@ class RevisionAlerts(StreamJob):
         )
 
     def _whole_histories(self, reports: DataFrame, versions: DataFrame, batch_no: int) -> DataFrame:
-        """All records of some cached reports: the stored ones and, as ``is_new``, those among ``versions``."""
+        """The distinct versions of some cached reports: those stored and, as ``is_new``, others in ``versions``."""
         # Counting fills the cache, whose size tells the joins whether the reports are few enough to broadcast.
         count = reports.count()
         stored = self._history.look_up(f"{self._VERSION}, updated_at timestamp_ntz", reports, before=batch_no)
@@ -191,4 +191,5 @@ class RevisionAlerts(StreamJob):
         key = F.struct("report_id").alias("report")
         nearby = versions.where(bounds_of(reports, KEY_RANGES) | F.isnull("report_id"))
         arrived = lookup_join(nearby.select("*", key), reports.select(key), ["report"], "left_semi")
-        return known.unionByName(arrived.drop("report").withColumn("is_new", F.lit(True)))
+        known = known.unionByName(arrived.drop("report").withColumn("is_new", F.lit(True)))
+        return known.groupBy(*versions.columns).agg(F.bool_and("is_new").alias("is_new"))

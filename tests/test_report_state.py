@@ -9,7 +9,7 @@ from farebox.expected_sql import expected_sql
 from farebox.sinks.incremental import AppendTable
 from farebox.sources.tables import stream_table
 from farebox.streaming import jobs
-from farebox.streaming.reports import REMEMBERED_VERSIONS, MonthlyTotals
+from farebox.streaming.reports import REMEMBERED_VERSIONS, MonthlyTotals, RevisionAlerts
 from tests.compare import assert_same_rows, run_sql
 from tests.samples import write_table
 
@@ -52,6 +52,23 @@ def test_totals_scan_and_shuffle_their_records_once_without_python(spark, odd_di
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
 
 
+def test_alerts_shuffle_only_revised_reports_a_second_time(spark, tmp_path):
+    records = [version(n, n) for n in range(500)] + [version(1000, 3), version(7, 7)]
+    job, data_dir = RevisionAlerts(spark, str(tmp_path / "job")), write_table(tmp_path, "feed_records", records)
+    query = job.start(stream_table(spark, data_dir, "feed_records"), availableNow=True)
+    query.awaitTermination()
+    context, tracker = spark._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for run in tracker.getJobIdsForGroup(query.runId) for stage in tracker.getJobInfo(run).stageIds}
+    assert 500 <= sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages) < 550
+    assert job.result().select("prior_record_id", "record_id").collect() == [(3, 1000)]
+
+
+def test_a_lone_version_is_compared_with_those_that_later_batches_bring(assert_right_after):
+    assert_right_after(jobs.stream_revision_alerts, version(4, 1), version(5, 2), version(6, 3), version(7, 3))
+    assert_right_after(jobs.stream_revision_alerts, version(0, 1), version(9, 2), version(6, 3))
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_more_records_of_a_report_in_one_batch_than_the_state_holds(assert_right_after, monkeypatch, job):
     looked_up, look_up = set(), AppendTable.look_up
